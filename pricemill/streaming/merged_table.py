@@ -1,0 +1,67 @@
+"""Upserts whose cost follows the batch rather than the table."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pricemill.operators.keyed import latest
+from pricemill.sources.tables import Table
+from pricemill.sources.workspace import Workspace
+from pricemill.streaming.runner import batch_tag, catch_up_by_batch
+
+COMPACT_EVERY = 32
+
+
+class MergedTable:
+    """A table to which batches are appended and whose rows are merged when it is read.
+
+    `merge` reduces rows to those that still matter, keeping their columns. Merging some of the rows
+    early must not change the outcome, since every so often a batch is written together with the
+    merged table to keep reads short.
+    """
+
+    def __init__(
+        self,
+        table: Table,
+        merge: Callable[[DataFrame], DataFrame],
+        compact_every: int = COMPACT_EVERY,
+    ) -> None:
+        self._table = table
+        self._merge = merge
+        self._compact_every = compact_every
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Take in a batch, unless it has been taken in before."""
+        tag = batch_tag(batch_id)
+        if self._table.find(tag):
+            # A stateful stream saves its state only if the batch is computed.
+            rows.write.format("noop").mode("append").save()
+        elif len(self._table.current_commits()) < self._compact_every:
+            self._table.append(rows, tag)
+        else:
+            self._table.replace(self._merge(rows.unionByName(self._table.read())), tag)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._merge(self._table.read_or_empty())
+
+
+def keep_current(
+    workspace: Workspace, name: str, aggregate: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """Mirror a streaming aggregate in the table `name`, and return the table once caught up."""
+
+    def versioned(rows: DataFrame, batch_id: int) -> DataFrame:
+        return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+
+    table = MergedTable(
+        workspace.table(name, versioned(aggregate, 0).schema),
+        lambda rows: latest(rows, keys, ["batch_id"]),
+    )
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        table.upsert(versioned(changed, batch_id), batch_id)
+
+    catch_up_by_batch(workspace, name, aggregate, write)
+    return table.read().select(*aggregate.columns)
