@@ -1,4 +1,4 @@
-"""Judge one captured attempt by its `status`, `body` and `error` columns."""
+"""What became of one captured attempt, going by its `status`, `body` and `error` columns."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

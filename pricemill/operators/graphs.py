@@ -7,7 +7,7 @@ number of passes. Neighbours are only ever aggregated, so a hub needs no task of
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricemill.operators.keyed import earliest, union_all
@@ -17,13 +17,6 @@ from pricemill.operators.staging import materialize
 _LONGEST_JUMP = 2**30
 
 
-def _materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """Materialize `rows` and count, in the same pass, those that meet `condition`."""
-    observation = Observation()
-    written = materialize(rows.observe(observation, F.expr(f"count_if({condition}) AS matches")))
-    return written, observation.get["matches"]
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """One row per `node` with its `component`, named after an arbitrary member.
 
@@ -41,13 +34,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         choices = choices.withColumn("priority", F.expr(f"xxhash64(component, {seed})"))
         merge = materialize(earliest(choices, ["node"], ["priority"]).drop("priority"))
         merges.append(merge)
-        contracted = (
+        merged = (
             edges.join(merge.toDF("source", "new_source"), "source")
             .join(merge.toDF("target", "new_target"), "target")
             .selectExpr("new_source AS source", "new_target AS target")
         )
-        edges, left = _materialize_counting(contracted.where("source <> target").distinct())
-        if not left:
+        edges = materialize(merged.where("source <> target").distinct())
+        if edges.isEmpty():
             break
 
     components = merges.pop()
@@ -79,8 +72,8 @@ def shortest_hops(links: DataFrame, starts: DataFrame) -> DataFrame:
 
     jump, improved = 1, True
     while improved:
-        nodes, improved = _materialize_counting(_spread(nodes, links, jump), "improved")
-        jump *= 2
+        nodes = materialize(_spread(nodes, links, jump))
+        jump, improved = jump * 2, not nodes.where("improved").isEmpty()
 
     reached = nodes.where("hops IS NOT NULL").select("node", "hops")
     return (

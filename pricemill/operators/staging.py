@@ -38,7 +38,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def run_together(*steps: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions at once and return their results when all have ended."""
-    in_same_job_group = inheritable_thread_target(SparkSession.active())
+    session = SparkSession.active()
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        futures = [pool.submit(in_same_job_group(step)) for step in steps]
+        futures = [pool.submit(inheritable_thread_target(session)(step)) for step in steps]
     return [future.result() for future in futures]

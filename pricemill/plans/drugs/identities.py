@@ -35,11 +35,13 @@ def _mentions(workspace: Workspace) -> DataFrame:
     """Every `drug_name` with the `source` it was seen in and the product id it had there."""
     captures = workspace.read("captures")
     equivalents = parse_json_object(F.col("drug_equivalents"), EQUIVALENTS)
-    ids = "transform(map_values(entry.forms), form -> map_values(form.dosages).drug_id)"
+    ids = """flatten(array_compact(
+        transform(map_values(entry.forms), form -> map_values(form.dosages).drug_id)
+    ))"""
     displayed = (
         drug_details(captures)
         .withColumn("entry", lookup_ignoring_case(equivalents, F.col("display")))
-        .selectExpr("display AS drug_name", f"explode_outer(flatten(array_compact({ids}))) AS drug_id")
+        .selectExpr("display AS drug_name", f"explode_outer({ids}) AS drug_id")
     )
     sources = {
         "names": workspace.read("drug_names"),
@@ -49,7 +51,8 @@ def _mentions(workspace: Workspace) -> DataFrame:
         "display": displayed,
     }
     mentions = union_all(rows.withColumn("source", F.lit(name)) for name, rows in sources.items())
-    return mentions.where("drug_name IS NOT NULL").select("drug_name", "drug_id", "source").distinct()
+    named = mentions.where("drug_name IS NOT NULL")
+    return named.select("drug_name", "drug_id", "source").distinct()
 
 
 def _links_by_product(mentions: DataFrame) -> DataFrame:
@@ -79,8 +82,8 @@ def resolve_drug_identities(
 ) -> DataFrame:
     """Give one identity to the spellings, bracketed names and display names of each drug.
 
-    One row per exact spelling, with the tables it was `seen_in`. The `canonical_name` is that of the
-    identity's spellings which is tidy, shown by the service and widely used, in this order of
+    One row per exact spelling, with the tables it was `seen_in`. The `canonical_name` is the
+    identity's spelling that is tidy, shown by the service and widely used, in this order of
     importance; `identity_id` is its hash.
     """
     mentions = _mentions(Workspace(spark, data_dir, out_dir))

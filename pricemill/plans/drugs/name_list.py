@@ -12,7 +12,7 @@ from pricemill.sources.workspace import Workspace
 def duplicate_drug_names(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Report the names that are listed more than once, which make a restart by position ambiguous."""
+    """Report the names listed more than once, which make a restart by position ambiguous."""
     names = Workspace(spark, data_dir, out_dir).read("drug_names")
     return (
         names.where("drug_name IS NOT NULL")
@@ -42,10 +42,10 @@ def catalog_name_changes(
     A vanished name is only called NOT_SEEN, since its page may have failed to load.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    fresh = names_on_pages(workspace.read("index_pages")).selectExpr("drug_name", "true AS is_fresh")
-    stored = workspace.read("drug_names").selectExpr("drug_name", "false AS is_fresh")
     return (
-        fresh.union(stored)
+        names_on_pages(workspace.read("index_pages"))
+        .selectExpr("drug_name", "true AS is_fresh")
+        .union(workspace.read("drug_names").selectExpr("drug_name", "false"))
         .where("drug_name IS NOT NULL")
         .groupBy("drug_name")
         .agg(

@@ -16,6 +16,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricemill.functions.scoring import linear_score
 from pricemill.operators.keyed import lookup, union_all
 from pricemill.operators.staging import materialize, run_together
 from pricemill.plans.pricing.offers import PACK, current_offers, products, side_by_side
@@ -26,13 +27,13 @@ FOLDS = 3
 # Log prices that hint at a row's coupon price, from the most to the least telling.
 _HINTS = ["gold", "rival_coupon", "cash", "pack_cash", "other_pack_coupon"]
 _CATEGORIES = ["pharmacy", "form", "generic_status"]
-_CATEGORY_BUCKETS = 512
+_HASH_BUCKETS = 512
 _RIDGE = 1e-3
 _LOWEST_PRICE, _HIGHEST_PRICE = 0.01, 1e9
 
 
 def _with_hints(prices: DataFrame) -> DataFrame:
-    """Add the hints. Sums of decimals are exact, so taking a row's own price out leaves no trace."""
+    """Add the hints. Sums of decimals are exact, so a price that is taken out leaves no trace."""
     logs = prices.selectExpr(
         "*",
         "CAST(ln(coupon_price) AS decimal(8,6)) AS coupon",
@@ -79,7 +80,7 @@ def _with_features(rows: DataFrame) -> DataFrame:
 
     # A pharmacy's own gold price already reflects how dear the pharmacy is.
     rows = rows.withColumn("pharmacy", F.expr("IF(gold IS NULL, string(pharmacy_id), NULL)"))
-    hasher = FeatureHasher(inputCols=_CATEGORIES, outputCol="effects", numFeatures=_CATEGORY_BUCKETS)
+    hasher = FeatureHasher(inputCols=_CATEGORIES, outputCol="effects", numFeatures=_HASH_BUCKETS)
     assembler = VectorAssembler(inputCols=[*names, "effects"], outputCol="features")
     return assembler.transform(hasher.transform(rows))
 
@@ -95,7 +96,7 @@ def _predict_fold(rows: DataFrame, fold: int) -> DataFrame:
     model = LinearRegression(solver="normal", regParam=_RIDGE).fit(
         training.selectExpr("features", "coupon - guess AS label")
     )
-    return model.transform(held_out).withColumn("estimate", F.expr("guess + prediction"))
+    return held_out.withColumn("estimate", F.col("guess") + linear_score(model))
 
 
 def coupon_estimates(price_rows: DataFrame, combo_rows: DataFrame) -> DataFrame:

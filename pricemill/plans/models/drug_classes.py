@@ -23,7 +23,8 @@ def _described_drugs(info_rows: DataFrame) -> DataFrame:
     drugs = latest(without_nulls(info_rows, ["drug_id"]).select(*columns), ["drug_id"], ["line_no"])
     text = F.lower(F.upper(strip_tags(F.col("description"))))
     words = F.array_distinct(F.regexp_extract_all(text, F.lit(_WORD), 0))
-    return drugs.where("description IS NOT NULL").select("drug_id", "drug_class", words.alias("words"))
+    described = drugs.where("description IS NOT NULL")
+    return described.select("drug_id", "drug_class", words.alias("words"))
 
 
 def _vocabulary(occurrences: DataFrame) -> DataFrame:
@@ -73,14 +74,13 @@ def class_predictions(info_rows: DataFrame) -> DataFrame:
     # A drug that shares no word with a classified one gets the most common class of the others.
     two_largest = classes.orderBy(F.desc("members"), "candidate").limit(2)
     largest = two_largest.selectExpr("collect_list(struct(members, candidate))").scalar()
-    most_common = """array_min(filter(
-        transform(largest, c -> struct(int(c.candidate <=> drug_class) - c.members AS rank, c.candidate)),
-        c -> c.rank < 0
-    )).candidate"""
+    ranked = "c -> struct(int(c.candidate <=> drug_class) - c.members AS rank, c.candidate)"
+    most_common = f"array_min(filter(transform(largest, {ranked}), c -> c.rank < 0)).candidate"
     return (
         drugs.withColumn("largest", largest)
         .join(likeliest, "drug_id", "left")
-        .selectExpr("drug_id", "drug_class", f"coalesce(candidate, {most_common}) AS predicted_class")
+        .withColumn("predicted_class", F.expr(f"coalesce(candidate, {most_common})"))
+        .select("drug_id", "drug_class", "predicted_class")
     )
 
 

@@ -7,11 +7,11 @@ the logistic regression iterates over those weighted counts instead of over the
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricemill.functions.clock import MICROS_PER_DAY, utc_hour
+from pricemill.functions.scoring import linear_score
 from pricemill.operators.keyed import lookup
 from pricemill.operators.ordered import Sequences, max_before
 from pricemill.operators.staging import materialize, run_together
@@ -48,7 +48,8 @@ def _situations(captures: DataFrame) -> DataFrame:
     )
     time = F.unix_micros("captured_at")
     cutoff = attempts.agg(F.max(time)).scalar() - HOLDOUT_DAYS * MICROS_PER_DAY
-    rows = attempts.withColumns({"hour": utc_hour(F.col("captured_at")), "is_held_out": time >= cutoff})
+    hour = utc_hour(F.col("captured_at"))
+    rows = attempts.withColumns({"hour": hour, "is_held_out": time >= cutoff})
     rows = lookup(rows, per_request, [*ANY_REQUEST, "captured_at"])
     rows = lookup(rows, per_session, [*SESSION, "captured_at"])
     return rows.select("seq", *_SITUATION, "failed", "is_held_out")
@@ -70,8 +71,9 @@ def failure_risks(captures: DataFrame) -> DataFrame:
     failures, total = training.selectExpr("sum(label * count)", "sum(count)").fillna(0).first()
     if 0 < failures < total:
         regression = LogisticRegression(weightCol="count", regParam=_RIDGE, maxIter=_MAX_ITERATIONS)
-        scored = regression.fit(hasher.transform(training)).transform(hasher.transform(upcoming))
-        risks = scored.select(*_SITUATION, vector_to_array("probability")[1].alias("risk"))
+        log_odds = linear_score(regression.fit(hasher.transform(training)))
+        risk = (1 / (1 + F.exp(-log_odds))).alias("risk")
+        risks = hasher.transform(upcoming).select(*_SITUATION, risk)
     else:
         risks = upcoming.withColumn("risk", F.lit((failures + 1) / (total + 2)))
     held_out = lookup(attempts.where("is_held_out"), risks, _SITUATION)

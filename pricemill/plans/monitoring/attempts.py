@@ -105,10 +105,12 @@ def retry_rounds(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     by_phase = Window.partitionBy("phase")
     reaching = F.expr("sum(succeeded + abandoned)").over(by_phase.orderBy(F.desc("length")))
     shorter = F.lag("length", default=0).over(by_phase.orderBy("length"))
+    # The numbers up to a length are made in slices, as one request may have failed without end.
+    high = f"least(low + {_NUMBERS_PER_ROW} - 1, length)"
     return (
         lengths.withColumns({"attempts": reaching, "shorter": shorter})
         .selectExpr("*", f"explode(sequence(shorter + 1, length, {_NUMBERS_PER_ROW})) AS low")
-        .selectExpr("*", f"explode(sequence(low, least(low + {_NUMBERS_PER_ROW} - 1, length))) AS n")
+        .selectExpr("*", f"explode(sequence(low, {high})) AS n")
         .selectExpr(
             "phase",
             "int(n) AS attempt_no",

@@ -45,7 +45,9 @@ def class_price_summary(
     workspace = Workspace(spark, data_dir, out_dir)
     offers = current_offers(workspace.read("price_rows")).select("type", "drug_id", "price")
     classes = _described_products(workspace, "drug_class").select("drug_id", "drug_class")
-    levels = "array(struct(false AS is_total, drug_class), struct(true AS is_total, NULL AS drug_class))"
+    levels = """array(
+        struct(false AS is_total, drug_class), struct(true AS is_total, NULL AS drug_class)
+    )"""
     counted_twice = materialize(lookup(offers, classes, ["drug_id"])).selectExpr(
         "type", f"inline({levels})", "drug_id", "price"
     )
@@ -69,7 +71,8 @@ def generic_savings(spark: SparkSession, data_dir: str, out_dir: str | None = No
     and dosage. The saving can be negative.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    best = coupon_offers(workspace.read("price_rows")).groupBy(*PACK).agg(F.min("price").alias("price"))
+    offers = coupon_offers(workspace.read("price_rows"))
+    best = offers.groupBy(*PACK).agg(F.min("price").alias("price"))
     described = _described_products(workspace, "sub_name").selectExpr(
         "drug_id",
         "generic_status",

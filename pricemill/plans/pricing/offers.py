@@ -19,8 +19,8 @@ RECENCY = ["fetched_at", "line_no"]
 
 def pharmacy_prices(price_rows: DataFrame) -> DataFrame:
     """The stored rows that have a real pharmacy and a plain price, with that price as an amount."""
-    priced = price_rows.where("pharmacy_id <> 0").withColumn("price", once(plain_price(F.col("price"))))
-    return priced.where("price IS NOT NULL")
+    price = once(plain_price(F.col("price")))
+    return price_rows.where("pharmacy_id <> 0").withColumn("price", price).where("price >= 0")
 
 
 def usable_prices(price_rows: DataFrame) -> DataFrame:
@@ -45,8 +45,11 @@ def coupon_offers(price_rows: DataFrame) -> DataFrame:
 
 def side_by_side(offers: DataFrame) -> DataFrame:
     """One row per pack and pharmacy, with `coupon_price`, `cash_price` and `gold_price`."""
-    prices = [f"max(IF(type = '{name}', price, NULL)) AS {name.lower()}_price" for name in PRICE_TYPES]
-    return offers.groupBy(*PACK, "pharmacy_id").agg(*map(F.expr, prices))
+    prices = [
+        F.expr(f"max(IF(type = '{name}', price, NULL)) AS {name.lower()}_price")
+        for name in PRICE_TYPES
+    ]
+    return offers.groupBy(*PACK, "pharmacy_id").agg(*prices)
 
 
 def products(combo_rows: DataFrame) -> DataFrame:

@@ -77,7 +77,7 @@ def routing_by_pharmacy(
 def approx_price_quantiles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Estimate the spread of all prices ever seen, per pharmacy and type, from mergeable sketches."""
+    """Estimate the spread of all prices ever seen, per pharmacy and type, from sketches."""
     prices = pharmacy_prices(Workspace(spark, data_dir, out_dir).read("price_rows"))
     fractions = [percent / 100 for percent in PERCENTILES]
     sketched = prices.groupBy("pharmacy_id", "type").agg(

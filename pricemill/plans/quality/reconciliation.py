@@ -47,8 +47,8 @@ def stage_reconcile(spark: SparkSession, data_dir: str, out_dir: str | None = No
     )
     return (
         phases.selectExpr("*", "result_rows > 0 AND missing = 0 AND log_complete AS complete")
-        .selectExpr("collect_list(struct(*)) AS phases", "min(IF(complete, NULL, step)) AS next_step")
-        .selectExpr("inline(phases)", "next_step")
+        .selectExpr("collect_list(struct(*)) AS four", "min(IF(complete, NULL, step)) AS next_step")
+        .selectExpr("inline(four)", "next_step")
         .selectExpr("* EXCEPT (step, next_step)", "step <=> next_step AS run_next")
     )
 

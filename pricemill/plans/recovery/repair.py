@@ -1,8 +1,8 @@
 """Put the rows of requests that failed, and were answered later, back where they were missed.
 
-Recovered rows go right after their failure's anchor, or to the end if it has none. Each job replaces
-its phase's stored table with a renumbered one, and only then takes the repaired requests off
-`failed_requests`. Recovered rows keep their `failure_id`, so a run that stops between the two
+Recovered rows go right after their failure's anchor, or to the end if it has none. Each job
+replaces its phase's stored table with a renumbered one, and only then takes the repaired requests
+off `failed_requests`. Recovered rows keep their `failure_id`, so a run that stops between the two
 writes inserts nothing twice when it is started again. Recovered requests without an anchor are
 listed in `reports/PHASE_unanchored_repairs`.
 
@@ -27,7 +27,7 @@ from pricemill.sources.workspace import Workspace
 def recovered_answers(
     queue: DataFrame, captures: DataFrame, stored: DataFrame, phase: Phase
 ) -> DataFrame:
-    """The accepted answer to each queued request, with its first `failure_id` and that's anchor."""
+    """The accepted answer to each queued request, with the id and anchor of its first failure."""
     keys = list(phase.request)
     queued = without_nulls(queue.where(F.col("phase") == phase.name), keys)
     first_failures = queued.groupBy(*keys).agg(F.min("failure_id").alias("failure_id"))
@@ -68,9 +68,10 @@ def _repair(workspace: Workspace, phase: Phase) -> DataFrame:
     inserted_before = stored.where("failure_id IS NOT NULL").select("failure_id").distinct()
     recovered = rows_as_stored(answers.join(inserted_before, "failure_id", "left_anti"), phase)
     unanchored = answers.where("anchor_line_no IS NULL").select("failure_id", *phase.request)
+    report = workspace.json_table(f"reports/{phase.name}_unanchored_repairs")
     repaired, _ = run_together(
         lambda: table.replace(insert_after_anchors(stored, recovered)),
-        lambda: workspace.json_table(f"reports/{phase.name}_unanchored_repairs").replace(unanchored),
+        lambda: report.replace(unanchored),
     )
 
     settled = answers.select(F.lit(phase.name).alias("phase"), *phase.request)
@@ -84,7 +85,7 @@ def _repair(workspace: Workspace, phase: Phase) -> DataFrame:
 
 
 def repair_drug_info(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge later answers to failed info requests into `info_rows`; error answers repair nothing."""
+    """Merge later answers to failed info requests into `info_rows`, unless they are errors."""
     return _repair(Workspace(spark, data_dir, out_dir), INFO)
 
 

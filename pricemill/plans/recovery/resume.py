@@ -1,8 +1,8 @@
 """Restart a stopped run at its checkpoint, the last request that it is known to have answered.
 
 The checkpoint is the last whole request in the log of the phase's newest session. If that session
-completed or logged none, it is the last stored row. A phase without stored rows starts over, and one
-whose checkpoint is not on the work list gets no work: a position would be a guess.
+completed or logged none, it is the last stored row. A phase without stored rows starts over, and
+one whose checkpoint is not on the work list gets no work: a position would be a guess.
 
 Each job replaces `PHASE_batches` with the rest of the work list and describes the checkpoint in
 `reports/PHASE_restart`.

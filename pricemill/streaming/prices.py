@@ -27,10 +27,11 @@ def stream_price_rows(spark: SparkSession, data_dir: str, out_dir: str | None =
     Each capture's rows are appended exactly once to the Parquet folder `price_observations`.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    captures = landed_stream(workspace, "captures").where(f"phase = '{PRICES.name}' AND status = 200")
+    captures = landed_stream(workspace, "captures").where("phase = 'prices' AND status = 200")
     rows = observations(captures.dropDuplicates(["seq"]))
     path = workspace.path("price_observations")
-    catch_up(workspace, "price_observations", rows.writeStream.format("parquet").option("path", path))
+    writer = rows.writeStream.format("parquet").option("path", path)
+    catch_up(workspace, "price_observations", writer)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -40,7 +40,8 @@ def landed_stream(workspace: Workspace, name: str) -> DataFrame:
         path = deliveries.current_commits()[0].path
 
     per_batch = min(max(math.ceil(files / MIN_BATCHES), 1), MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(LANDED[name]).option("maxFilesPerTrigger", per_batch).parquet(path)
+    reader = spark.readStream.schema(LANDED[name]).option("maxFilesPerTrigger", per_batch)
+    return reader.parquet(path)
 
 
 def catch_up(workspace: Workspace, name: str, writer: DataStreamWriter) -> None:
