@@ -138,3 +138,30 @@ def stop_before_writing(table_name, skip=0):
 
     with patch.object(Table, "_write", guarded), pytest.raises(Exception, match="stopped by the test"):
         yield
+
+
+@contextmanager
+def settings(spark, changed):
+    """Change session settings for the length of the block."""
+    before = {key: spark.conf.get(key, None) for key in changed}
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def planned(frame):
+    """The text of a frame's physical plan."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def executed_plan(frame):
+    """Run a frame and return the plan that adaptive execution ended up with."""
+    frame.toArrow()
+    return planned(frame).partition("== Initial Plan ==")[0]
