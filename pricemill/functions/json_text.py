@@ -48,9 +48,9 @@ def variant_text(value: Column) -> Column:
 
 def variant_integer(value: Column, data_type: str) -> Column:
     """The whole number that a variant holds (12.0 is 12), or null if it holds anything else."""
-    number = value.try_cast("decimal(38,18)")
-    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number & (number == F.floor(number)), number.try_cast(data_type))
+    kind, number = F.schema_of_variant(value), value.try_cast("decimal(38,18)")
+    has_zero_fraction = kind.rlike("^(DECIMAL|DOUBLE)") & (number == F.floor(number))
+    return F.when((kind == "BIGINT") | has_zero_fraction, value.try_cast(data_type))
 
 
 def lookup_ignoring_case(entries: Column, key: Column) -> Column:

@@ -3,7 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pricemill.functions.binding import let
 from pricemill.functions.clock import utc_text
 from pricemill.functions.json_text import parse_json_object, variant_integer, variant_text
 from pricemill.functions.text import one_line
@@ -38,23 +37,20 @@ def line_level(line: Column) -> Column:
     return F.regexp_extract(line, f"{_TIME}{SEPARATOR}([A-Z]+){SEPARATOR}", 1)
 
 
-def logged_request(text: Column) -> Column:
-    """The request in a logged JSON object as a struct, or null if the text is no such object.
+def logged_object(text: Column) -> Column:
+    """The request fields of a logged JSON object, still untyped; null if the text is no object."""
+    return parse_json_object(text, _REQUEST_OBJECT)
 
-    A field that is absent or does not fit its type is null.
-    """
 
-    def typed(fields: Column) -> Column:
-        request = F.struct(
-            variant_text(fields["drug_name"]).alias("drug_name"),
-            variant_integer(fields["drug_id"], "bigint").alias("drug_id"),
-            variant_integer(fields["qty"], "int").alias("qty"),
-            variant_integer(fields["pharmacy_id"], "bigint").alias("pharmacy_id"),
-            variant_text(fields["type"]).alias("type"),
-        )
-        return F.when(fields.isNotNull(), request)
-
-    return let(parse_json_object(text, _REQUEST_OBJECT), typed)
+def request_columns(logged: Column) -> list[Column]:
+    """The typed fields of a `logged_object`. One that is absent or does not fit is null."""
+    return [
+        variant_text(logged["drug_name"]).alias("drug_name"),
+        variant_integer(logged["drug_id"], "bigint").alias("drug_id"),
+        variant_integer(logged["qty"], "int").alias("qty"),
+        variant_integer(logged["pharmacy_id"], "bigint").alias("pharmacy_id"),
+        variant_text(logged["type"]).alias("type"),
+    ]
 
 
 def request_message(phase: Phase) -> Column:

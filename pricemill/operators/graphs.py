@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricemill.operators.keyed import earliest, union_all
+from pricemill.operators.keyed import earliest, lookup, union_all
 from pricemill.operators.staging import materialize
 
 # A longer jump would not fit the integer that counts the hops.
@@ -60,12 +60,8 @@ def shortest_hops(links: DataFrame, starts: DataFrame) -> DataFrame:
     whose distance from it doubles with each pass, so a chain of n links takes log n passes.
     """
     starts = starts.selectExpr("node", "0L AS hops").distinct()
-    links = materialize(
-        links.where("source <> target")
-        .select("source", "target")
-        .distinct()
-        .join(starts.selectExpr("node AS target"), "target", "left_anti")
-    )
+    links = links.where("source <> target").select("source", "target").distinct()
+    links = materialize(lookup(links, starts.selectExpr("node AS target"), ["target"], "left_anti"))
     useful_starts = starts.join(links.selectExpr("source AS node").distinct(), "node", "left_semi")
     targets = links.groupBy(F.col("target").alias("node")).agg(F.min("source").alias("ancestor"))
     nodes = materialize(union_all([useful_starts, targets]))
@@ -87,17 +83,15 @@ def shortest_hops(links: DataFrame, starts: DataFrame) -> DataFrame:
 def _spread(nodes: DataFrame, links: DataFrame, jump: int) -> DataFrame:
     """One pass of `shortest_hops`, in which each node's ancestor is `jump` links away."""
     reached = nodes.where("hops IS NOT NULL").selectExpr("node AS source", "hops")
+    no_ancestor = F.lit(None).cast(nodes.schema["node"].dataType)
     paths = [
-        nodes.selectExpr("node", "hops", "hops AS known"),
+        nodes.selectExpr("node", "hops", "hops AS known").withColumn("ancestor", no_ancestor),
         links.join(reached, "source").selectExpr("target AS node", "hops + 1 AS hops"),
     ]
-    ancestors = nodes.selectExpr("node AS ancestor", "hops", "ancestor AS farther")
-    paths.append(
-        nodes.select("node", "ancestor")
-        .where(F.lit(jump <= _LONGEST_JUMP))
-        .join(ancestors, "ancestor")
-        .selectExpr("node", f"hops + {min(jump, _LONGEST_JUMP)} AS hops", "farther AS ancestor")
-    )
+    if jump <= _LONGEST_JUMP:
+        ancestors = nodes.selectExpr("node AS ancestor", "hops", "ancestor AS farther")
+        jumps = nodes.select("node", "ancestor").join(ancestors, "ancestor")
+        paths.append(jumps.selectExpr("node", f"hops + {jump} AS hops", "farther AS ancestor"))
     return (
         union_all(paths)
         .groupBy("node")

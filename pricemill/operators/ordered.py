@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from pricemill.functions.binding import once
 from pricemill.operators.keyed import lookup
 
 PIECES_PER_PARTITION = 4
@@ -39,18 +40,19 @@ def _cut_points(keys: DataFrame) -> list[dict]:
     return sample[step::step]
 
 
-def _piece_of(cuts: list[dict], key: StructType) -> Column:
-    """How many cut points lie at or before the row's key, found by binary search."""
-    if not cuts:
-        return F.lit(0)
-    points = F.sort_array(F.from_json(F.lit(json.dumps(cuts)), ArrayType(key)))
-    strides = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
+def _with_piece(rows: DataFrame, cuts: list[dict], key: StructType, where: str) -> DataFrame:
+    """Give the rows that meet `where` their `_piece`: the number of cut points up to their key.
 
-    def advance(passed: Column, stride: Column) -> Column:
-        reached = F.get(points, passed + stride - 1) <= F.struct(*key.names)
-        return F.when(reached, passed + stride).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    This is a binary search that finds one bit of the number per step. A step is a projection of its
+    own, which keeps it in generated code, and holds only the cut points that it can come upon.
+    """
+    first = F.expr(f"IF({where}, 0, NULL)")
+    rows = rows.withColumns({"_key": F.struct(*key.names), "_piece": first})
+    for bit in reversed(range(len(cuts).bit_length())):
+        pivots = F.from_json(F.lit(json.dumps(cuts[2**bit - 1 :: 2 ** (bit + 1)])), ArrayType(key))
+        step = F.expr("2 * _piece + IF(get(_pivots, _piece) <= _key, 1, 0)")
+        rows = rows.withColumn("_pivots", pivots).withColumn("_piece", step)
+    return rows.drop("_pivots", "_key").withColumn("_piece", once(F.col("_piece")))
 
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
@@ -60,7 +62,7 @@ def numbered(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -
     """
     keys = rows.select(*order)
     cuts = _cut_points(keys)
-    pieces = rows.withColumn("_piece", _piece_of(cuts, keys.schema))
+    pieces = _with_piece(rows, cuts, keys.schema, where="true")
     sizes = dict(pieces.groupBy("_piece").count().collect())
     offsets = accumulate((sizes.get(piece, 0) for piece in range(len(cuts))), initial=start - 1)
     offset = F.get(F.from_json(F.lit(json.dumps(list(offsets))), "array<bigint>"), "_piece")
@@ -127,10 +129,10 @@ class Sequences:
         keys = hashed.select("_hash", *order)
         cuts = _cut_points(keys)
         hot = {key for key, count in Counter(cut["_hash"] for cut in cuts).items() if count > 1}
-        is_hot = F.expr(f"_hash IN ({', '.join(map(str, sorted(hot)))})") if hot else F.lit(False)
-        piece = _piece_of([cut for cut in cuts if cut["_hash"] in hot], keys.schema)
-        pieces = hashed.withColumn("_piece", F.when(is_hot, piece)).drop("_hash")
-        return cls(pieces, group, order, bool(hot))
+        is_hot = f"_hash IN ({', '.join(map(str, sorted(hot)))})" if hot else "false"
+        hot_cuts = [cut for cut in cuts if cut["_hash"] in hot]
+        pieces = _with_piece(hashed, hot_cuts, keys.schema, where=is_hot)
+        return cls(pieces.drop("_hash"), group, order, bool(hot))
 
     @property
     def rows(self) -> DataFrame:

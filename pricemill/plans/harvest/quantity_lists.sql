@@ -3,8 +3,9 @@ SELECT * EXCLUDE (numbers), CASE WHEN list_count(numbers) = len(numbers) THEN nu
 FROM (
     SELECT
         *,
-        CASE WHEN regexp_full_match(qtys, '\s*\[\s*(-?(0|[1-9]\d*)\s*(,\s*-?(0|[1-9]\d*)\s*)*)?\]\s*')
-            THEN TRY_CAST(regexp_extract_all(qtys, '-?\d+') AS INTEGER[])
+        CASE WHEN
+            regexp_full_match(qtys, '\s*\[\s*(-?(0|[1-9]\d*)\s*(,\s*-?(0|[1-9]\d*)\s*)*)?\]\s*')
+        THEN TRY_CAST(regexp_extract_all(qtys, '-?\d+') AS INTEGER[])
         END AS numbers
     FROM combo_rows
 )

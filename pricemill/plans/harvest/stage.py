@@ -8,7 +8,6 @@ from its stored answers, skipping the writes that were completed, before it look
 
 from collections.abc import Callable
 from functools import partial
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -69,16 +68,14 @@ class Stage:
 
     def run(self, requests: DataFrame, captures: DataFrame) -> None:
         """Answer the requests that are not done yet. Failed and quarantined ones are not done."""
-        for session in count(1):
-            chosen = self.answers.find(_tag(session))
-            if chosen is None:
-                break
-            if self.log.find(_tag(session)) is None:
-                self._publish(self.answers.read_commits([chosen]), session)
-
-        if self.answers.exists():
+        earlier = self.answers.current_commits()
+        if earlier:
+            if not self.is_complete():
+                self._publish(self.answers.read_commits(earlier[-1:]), session=len(earlier))
             done = self.answers.read().where(F.col("outcome").isin(*ACCEPTED, ERROR))
             requests = missing_keys(requests, done, self.phase.request)
+
+        session = len(earlier) + 1
         answers = answer_requests(requests, captures, self.phase)
         self._publish(self.answers.append(answers, _tag(session)), session)
 
@@ -110,7 +107,7 @@ class Stage:
             F.when(is_open, "ERROR").otherwise("INFO").alias("level"),
             F.when(is_open, failure).otherwise(request_message(self.phase)).alias("message"),
         )
-        last_seq = F.expr("greatest(max(seq), 0) + 1")
+        last_seq = F.expr("greatest(try_add(max(seq), 1), max(seq), 1)")
         completion = answers.agg(last_seq, F.lit("INFO"), F.lit(COMPLETED))
         return requests.union(completion).select(
             "seq",

@@ -102,18 +102,11 @@ def _predict_fold(rows: DataFrame, fold: int) -> DataFrame:
 def coupon_estimates(price_rows: DataFrame, combo_rows: DataFrame) -> DataFrame:
     """For each pack and pharmacy with any offer, the `actual_price` and the `predicted_price`."""
     hinted = _with_hints(materialize(side_by_side(current_offers(price_rows))))
-    described = lookup(hinted, products(combo_rows), ["drug_id"]).selectExpr(
-        *PACK,
-        "pharmacy_id",
-        "coupon_price",
-        "coupon",
-        *_HINTS,
-        "relative_size",
-        "form",
-        "generic_status",
-        f"pmod(xxhash64(drug_id), {FOLDS}) AS fold",
+    rows = materialize(
+        _with_features(lookup(hinted, products(combo_rows), ["drug_id"]))
+        .withColumn("fold", F.pmod(F.xxhash64("drug_id"), F.lit(FOLDS)))
+        .select(*PACK, "pharmacy_id", "coupon_price", "coupon", "guess", "features", "fold")
     )
-    rows = _with_features(materialize(described))
     folds = run_together(*[partial(_predict_fold, rows, fold) for fold in range(FOLDS)])
     plausible = f"least(greatest(exp(estimate), {_LOWEST_PRICE}D), {_HIGHEST_PRICE}D)"
     return union_all(

@@ -4,6 +4,8 @@ The circumstances are few and discrete. The attempts are therefore counted per s
 the logistic regression iterates over those weighted counts instead of over the attempts.
 """
 
+from collections.abc import Sequence
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
@@ -14,8 +16,8 @@ from pricemill.functions.clock import MICROS_PER_DAY, utc_hour
 from pricemill.functions.scoring import linear_score
 from pricemill.operators.keyed import lookup
 from pricemill.operators.ordered import Sequences, max_before
-from pricemill.operators.staging import materialize, run_together
-from pricemill.phases import ANY_REQUEST
+from pricemill.operators.staging import materialize
+from pricemill.phases import ADJ, ANY_REQUEST
 from pricemill.plans.monitoring.attempts import distinct_attempts
 from pricemill.plans.monitoring.run_logs import SESSION
 from pricemill.sources.workspace import Workspace
@@ -28,31 +30,27 @@ _RIDGE = 0.01
 _MAX_ITERATIONS = 25
 
 
-def _outcomes_before(attempts: DataFrame, group: list[str], name: str) -> DataFrame:
-    """Per group and time, whether the group's attempt at the nearest earlier time failed."""
-    moments = attempts.groupBy(*group, "captured_at").agg(F.bool_or("failed").alias("failed"))
+def _with_outcome_before(attempts: DataFrame, group: Sequence[str], name: str) -> DataFrame:
+    """Add whether the group's previous attempt failed; null unless it was strictly earlier."""
     return (
-        Sequences.of(materialize(moments), group, ["captured_at"])
-        .with_running(before=max_before(F.struct("captured_at", "failed")))
-        .rows.selectExpr(*group, "captured_at", f"before.failed AS {name}")
+        Sequences.of(materialize(attempts), group, ["time", "seq"])
+        .with_running(before=max_before(F.struct("time", "seq", "failed")))
+        .rows.withColumn(name, F.expr("IF(before.time < time, before.failed, NULL)"))
+        .drop("before")
     )
 
 
 def _situations(captures: DataFrame) -> DataFrame:
     """Each attempt's situation, whether it `failed`, and whether it `is_held_out`."""
-    attempts = distinct_attempts(captures, *ANY_REQUEST, "session_id", "captured_at")
-    attempts = materialize(attempts.withColumn("failed", ~F.col("succeeded")))
-    per_request, per_session = run_together(
-        lambda: _outcomes_before(attempts, list(ANY_REQUEST), "request_failed_before"),
-        lambda: _outcomes_before(attempts, SESSION, "session_failed_before"),
-    )
     time = F.unix_micros("captured_at")
-    cutoff = attempts.agg(F.max(time)).scalar() - HOLDOUT_DAYS * MICROS_PER_DAY
-    hour = utc_hour(F.col("captured_at"))
-    rows = attempts.withColumns({"hour": hour, "is_held_out": time >= cutoff})
-    rows = lookup(rows, per_request, [*ANY_REQUEST, "captured_at"])
-    rows = lookup(rows, per_session, [*SESSION, "captured_at"])
-    return rows.select("seq", *_SITUATION, "failed", "is_held_out")
+    cutoff = captures.agg(F.max(time) - HOLDOUT_DAYS * MICROS_PER_DAY).scalar()
+    attempts = distinct_attempts(captures, *ANY_REQUEST, "session_id", "captured_at").withColumns(
+        {"time": time, "hour": utc_hour(F.col("captured_at")), "failed": ~F.col("succeeded")}
+    )
+    attempts = _with_outcome_before(attempts, ANY_REQUEST, "request_failed_before")
+    attempts = _with_outcome_before(attempts.drop(*ADJ.request), SESSION, "session_failed_before")
+    is_held_out = (F.col("time") >= cutoff).alias("is_held_out")
+    return attempts.select("seq", *_SITUATION, "failed", is_held_out)
 
 
 def failure_risks(captures: DataFrame) -> DataFrame:

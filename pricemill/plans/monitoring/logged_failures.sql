@@ -13,7 +13,8 @@ WITH failures AS (
         *,
         regexp_extract(
             parts.request,
-            '(?s)^(.*?)(?: with ID: (\d+|None)(?:, Qty: (\d+|None), and Pharmacy ID: (\d+|None))?)?$',
+            '(?s)^(.*?)'
+            || '(?: with ID: (\d+|None)(?:, Qty: (\d+|None), and Pharmacy ID: (\d+|None))?)?$',
             ['name', 'id', 'qty', 'pharmacy']
         ) AS request
     FROM failures

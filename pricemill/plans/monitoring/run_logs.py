@@ -42,6 +42,7 @@ def parse_lines(run_log: DataFrame) -> DataFrame:
         .when(message == COMPLETED, "COMPLETED")
         .otherwise("OTHER")
     )
+    request = log_lines.request_columns(F.col("request"))
     return (
         run_log.distinct()
         .withColumns({"logged_at": log_lines.line_time(line), "level": log_lines.line_level(line)})
@@ -54,8 +55,8 @@ def parse_lines(run_log: DataFrame) -> DataFrame:
             "IF(is_parsed, level, NULL) AS level",
             f"IF(is_parsed, substr(line, {head_length} + length(level) + 1), line) AS message",
         )
-        .withColumn("request", once(log_lines.logged_request(request_text)))
-        .select("seq", *SESSION, "logged_at", "level", kind.alias("kind"), "message", "request.*")
+        .withColumn("request", once(log_lines.logged_object(request_text)))
+        .select("seq", *SESSION, "logged_at", "level", kind.alias("kind"), "message", *request)
     )
 
 
@@ -75,12 +76,13 @@ def checkpoints(run_log: DataFrame) -> DataFrame:
     request_text = after_first(line, REQUEST_PREFIX)
     logged = F.when(is_json_object(request_text), F.struct("seq", request_text.alias("text")))
     completed = F.max("seq").eqNullSafe(F.max(F.when(line.contains(COMPLETED), F.col("seq"))))
+    request = log_lines.request_columns(F.col("request"))
     return (
         run_log.groupBy(*SESSION)
         .agg(completed.alias("completed"), F.max(logged).alias("last"))
         .withColumn("last", F.expr("IF(completed, NULL, last)"))
-        .withColumn("request", once(log_lines.logged_request(F.col("last.text"))))
-        .selectExpr(*SESSION, "completed", "last.seq AS checkpoint_seq", "request.*")
+        .withColumn("request", once(log_lines.logged_object(F.col("last.text"))))
+        .select(*SESSION, "completed", F.col("last.seq").alias("checkpoint_seq"), *request)
     )
 
 

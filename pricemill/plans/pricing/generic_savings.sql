@@ -5,7 +5,8 @@ WITH packs AS (
     GROUP BY ALL
 )
 SELECT
-    b.drug_id, b.qty, b.price AS brand_price, g.drug_id AS generic_drug_id, g.price AS generic_price,
+    b.drug_id, b.qty, b.price AS brand_price,
+    g.drug_id AS generic_drug_id, g.price AS generic_price,
     (b.price - g.price)::DECIMAL(12, 2) AS saving
 FROM packs b
 JOIN {{last_info_rows}} i ON i.drug_name = b.drug_name

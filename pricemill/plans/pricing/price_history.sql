@@ -6,8 +6,9 @@ WITH observed AS (
     SELECT
         *,
         row_number() OVER (PARTITION BY drug_id, qty, pharmacy_id, type ORDER BY fetched_at)
-        - row_number() OVER (PARTITION BY drug_id, qty, pharmacy_id, type, price ORDER BY fetched_at)
-            AS run
+        - row_number() OVER (
+            PARTITION BY drug_id, qty, pharmacy_id, type, price ORDER BY fetched_at
+        ) AS run
     FROM observed
 )
 SELECT

@@ -8,7 +8,8 @@ WITH weekly AS (
 ), moves AS (
     SELECT
         *,
-        lag(price) OVER (PARTITION BY drug_id, qty, pharmacy_id, type ORDER BY week_start) AS earlier
+        lag(price) OVER (PARTITION BY drug_id, qty, pharmacy_id, type ORDER BY week_start)
+            AS earlier
     FROM weekly
 )
 SELECT

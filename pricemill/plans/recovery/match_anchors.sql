@@ -9,10 +9,12 @@ WITH records AS (
 ), contents AS (
     SELECT
         failure_id, line_no, phase,
-        if(regexp_full_match(price, '\d+(\.\d+)?'), price, NULL)::DECIMAL(38, 20)::VARCHAR AS amount,
+        if(regexp_full_match(price, '\d+(\.\d+)?'), price, NULL)::DECIMAL(38, 20)::VARCHAR
+            AS amount,
         CASE phase
-            WHEN 'info' THEN
-                json_array(drug_name, drug_id, drug_class, sub_name, schedule, description, image_url)
+            WHEN 'info' THEN json_array(
+                drug_name, drug_id, drug_class, sub_name, schedule, description, image_url
+            )
             WHEN 'combos' THEN json_array(drug_id, drug_name, generic_status, form, dosage, qtys)
             WHEN 'prices' THEN
                 json_array(drug_id, drug_name, qty, pharmacy_id, pharmacy_name, type, amount)

@@ -1,6 +1,7 @@
 SELECT
     phase,
-    row_number() OVER (PARTITION BY phase ORDER BY drug_name, drug_id, qty, pharmacy_id) AS position,
+    row_number() OVER (PARTITION BY phase ORDER BY drug_name, drug_id, qty, pharmacy_id)
+        AS position,
     (position + 99) // 100 AS batch_no,
     drug_name,
     CASE phase WHEN 'info' THEN slug WHEN 'prices' THEN drug_name END AS var_drug,

@@ -5,7 +5,8 @@ WITH stored AS (
     UNION BY NAME SELECT 'prices' AS phase, drug_name, drug_id, qty FROM price_rows
     UNION BY NAME SELECT 'adj' AS phase, drug_name, drug_id, qty, pharmacy_id FROM adj_rows
 )
-SELECT DISTINCT w.phase, w.drug_name, w.drug_id, w.qty, w.pharmacy_id, s.phase IS NOT NULL AS is_done
+SELECT DISTINCT
+    w.phase, w.drug_name, w.drug_id, w.qty, w.pharmacy_id, s.phase IS NOT NULL AS is_done
 FROM {{work_lists}} w
 LEFT JOIN stored s
     ON w.phase = s.phase

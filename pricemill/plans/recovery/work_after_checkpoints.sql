@@ -4,7 +4,10 @@ WITH last_rows AS (
     UNION ALL BY NAME
     (SELECT 'combos' AS phase, drug_name FROM combo_rows ORDER BY line_no DESC LIMIT 1)
     UNION ALL BY NAME
-    (SELECT 'prices' AS phase, drug_name, drug_id, qty FROM price_rows ORDER BY line_no DESC LIMIT 1)
+    (
+        SELECT 'prices' AS phase, drug_name, drug_id, qty
+        FROM price_rows ORDER BY line_no DESC LIMIT 1
+    )
     UNION ALL BY NAME
     (
         SELECT 'adj' AS phase, drug_name, drug_id, qty, pharmacy_id

@@ -2,7 +2,11 @@
 WITH messages AS (
     SELECT line_no, regexp_extract(line, '(?s)^.*? - .*? - .*? - (.*)', 1) AS message FROM image_log
 )
-SELECT line_no, message[len('Downloaded image from ') + 1:] AS image_url, false AS failed, NULL AS error
+SELECT
+    line_no,
+    message[len('Downloaded image from ') + 1:] AS image_url,
+    false AS failed,
+    NULL AS error
 FROM messages
 WHERE starts_with(message, 'Downloaded image from ')
 UNION ALL

@@ -1,13 +1,16 @@
 """Live figures on how the collector is doing.
 
-Rows are reduced to a few flags and made unique by `seq` before they are counted. A long session or
-a busy hour is thus spread over all tasks, and only their partial counts meet.
+A redelivered row must not count twice, however late it comes. Instead of remembering every `seq`,
+these streams keep, for each block of 64 consecutive ones, a bit mask of the rows that count.
+Setting a bit again changes nothing, the state is up to 64 times smaller, and the blocks spread a
+long session or a busy hour over all tasks. The tables hold the masks, and the jobs add them up.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricemill.functions.attempts import succeeded
+from pricemill.functions.binding import once
 from pricemill.functions.log_lines import COMPLETED, line_time
 from pricemill.plans.monitoring.run_logs import FAILURE_MARKER, REQUEST_MARKER, SESSION
 from pricemill.sources.workspace import Workspace
@@ -18,57 +21,74 @@ from pricemill.streaming.runner import landed_stream
 REFUSED_STATUSES = (403, 429)
 
 
+def _block() -> Column:
+    return F.shiftright("seq", 6).alias("block")
+
+
+def _masks(conditions: dict[str, Column]) -> list[Column]:
+    bit = F.expr("shiftleft(1L, int(seq & 63))")
+    return [F.bit_or(F.when(met, bit).otherwise(0)).alias(name) for name, met in conditions.items()]
+
+
+def _counts(conditions: dict[str, Column]) -> list[Column]:
+    return [F.sum(F.bit_count(name)).alias(name) for name in conditions]
+
+
 def stream_failure_rates(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep the attempts and the failure rate of each phase and UTC hour in `failure_rates`.
+    """Watch the attempts and the failure rate of each phase by UTC hour.
 
-    A late capture counts in the hour in which it was made.
+    A late capture counts in the hour in which it was made. Keeps `failure_rates` current.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    rates = (
+    counted = {
+        "attempts": F.lit(True),
+        "failures": ~succeeded(),
+        "no_response": F.col("status").isNull(),
+        "refused": F.col("status").isin(*REFUSED_STATUSES),
+    }
+    blocks = (
         landed_stream(workspace, "captures")
-        .select("seq", "phase", "captured_at", "status", succeeded().alias("succeeded"))
-        .dropDuplicates(["seq"])
-        .groupBy("phase", F.window("captured_at", "1 hour")["start"].alias("hour_start"))
-        .agg(
-            F.count("*").alias("attempts"),
-            F.expr("count_if(NOT succeeded) AS failures"),
-            F.expr("count_if(status IS NULL) AS no_response"),
-            F.expr(f"count_if(status IN {REFUSED_STATUSES}) AS refused"),
-        )
+        .groupBy("phase", F.window("captured_at", "1 hour")["start"].alias("hour_start"), _block())
+        .agg(*_masks(counted))
+    )
+    return (
+        keep_current(workspace, "failure_rates", blocks, ["phase", "hour_start", "block"])
+        .groupBy("phase", "hour_start")
+        .agg(*_counts(counted))
         .withColumn("failure_rate", F.expr("failures / attempts"))
     )
-    return keep_current(workspace, "failure_rates", rates, ["phase", "hour_start"])
 
 
 def stream_session_progress(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Follow the run logs and keep each session's progress in `session_progress`.
+    """Follow the run logs and tell each session's progress.
 
-    A session is `completed` only while its last line says so.
+    A session is `completed` only while its last line says so. Keeps `session_progress` current.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     line = F.col("line")
-    progress = (
+    counted = {"requests": line.contains(REQUEST_MARKER), "failures": line.contains(FAILURE_MARKER)}
+    blocks = (
         landed_stream(workspace, "run_log")
-        .select(
-            "seq",
-            *SESSION,
-            line.contains(REQUEST_MARKER).alias("is_request"),
-            line.contains(FAILURE_MARKER).alias("is_failure"),
-            line.contains(COMPLETED).alias("is_completion"),
-            line_time(line).alias("logged_at"),
-        )
-        .dropDuplicates(["seq"])
-        .groupBy(*SESSION)
+        .withColumn("logged_at", once(line_time(line)))
+        .groupBy(*SESSION, _block())
         .agg(
-            F.count_if("is_request").alias("requests"),
-            F.count_if("is_failure").alias("failures"),
+            *_masks(counted),
             F.min("logged_at").alias("started_at"),
             F.max("logged_at").alias("last_active_at"),
-            F.max_by("is_completion", "seq").alias("completed"),
+            F.max_by(line.contains(COMPLETED), "seq").alias("completed"),
+        )
+    )
+    return (
+        keep_current(workspace, "session_progress", blocks, [*SESSION, "block"])
+        .groupBy(*SESSION)
+        .agg(
+            *_counts(counted),
+            F.min("started_at").alias("started_at"),
+            F.max("last_active_at").alias("last_active_at"),
+            F.max_by("completed", "block").alias("completed"),
         )
     )
-    return keep_current(workspace, "session_progress", progress, SESSION)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricemill.functions.attempts import succeeded
 from pricemill.operators.keyed import lookup
-from pricemill.operators.staging import cached, run_together
+from pricemill.operators.staging import cached, materialize, run_together
 from pricemill.phases import ANY_REQUEST, PHASE_NAMES
 from pricemill.sources.workspace import Workspace
 from pricemill.streaming.merged_table import MergedTable
@@ -47,7 +47,7 @@ def stream_ingest_captures(
 
         tag = batch_tag(batch_id)
         with cached(batch):
-            new_answers = _newest_answers(routed("answered").selectExpr("*", "1L AS answers"))
+            new_answers = routed("answered").selectExpr("*", "1L AS answers").select(*table.columns)
             run_together(
                 partial(answers.upsert, new_answers, batch_id),
                 partial(workspace.table("failed_captures").append, routed("failed"), tag),
@@ -70,6 +70,14 @@ def _last_successes(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*ANY_REQUEST).agg(F.max("success_seq").alias("success_seq"))
 
 
+def _still_open(failures: DataFrame, successes: DataFrame) -> DataFrame:
+    """While the failures are few, the successes of all other requests are dropped at the scan."""
+    failing = failures.select(*ANY_REQUEST).distinct()
+    relevant = lookup(successes, failing, ANY_REQUEST, "left_semi")
+    compared = lookup(failures, relevant, ANY_REQUEST)
+    return compared.where("success_seq IS NULL OR success_seq < seq").drop("success_seq")
+
+
 def stream_open_failures(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -90,11 +98,8 @@ def stream_open_failures(
             answered = batch.where("succeeded").withColumnRenamed("seq", "success_seq")
             successes.upsert(_last_successes(answered), batch_id)
             failed = batch.where("NOT succeeded").drop("succeeded")
-            candidates = queue.read_or_empty().unionByName(failed).distinct()
-            still_open = lookup(candidates, successes.read(), ANY_REQUEST).where(
-                "success_seq IS NULL OR success_seq < seq"
-            )
-            queue.replace(still_open.drop("success_seq"), batch_tag(batch_id))
+            candidates = materialize(queue.read_or_empty().unionByName(failed).distinct())
+        queue.replace(_still_open(candidates, successes.read()), batch_tag(batch_id))
 
     captures = landed_stream(workspace, "captures")
     attempts = captures.select(*queue.columns, succeeded().alias("succeeded"))

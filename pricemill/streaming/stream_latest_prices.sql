@@ -1,7 +1,8 @@
 WITH observed AS (
     SELECT drug_id, qty, pharmacy_id, type, arg_max(r.price, pos) AS price, captured_at, seq
     FROM {{stream_price_rows}} r
-    WHERE drug_id IS NOT NULL AND qty IS NOT NULL AND pharmacy_id IS NOT NULL AND r.price IS NOT NULL
+    WHERE drug_id IS NOT NULL AND qty IS NOT NULL AND pharmacy_id IS NOT NULL
+        AND r.price IS NOT NULL
     GROUP BY ALL
 )
 SELECT *, lead(price) OVER newest_first AS previous_price

@@ -1,6 +1,7 @@
 WITH answers AS (
     SELECT
-        seq, captured_at, drug_id, drug_name, qty, doc ->> '$.data.apiV4Prices.results[*]' AS results
+        seq, captured_at, drug_id, drug_name, qty,
+        doc ->> '$.data.apiV4Prices.results[*]' AS results
     FROM {{distinct_attempts}}
     WHERE phase = 'prices' AND (doc ->> '$.data.apiV4Prices') IS NOT NULL
 ), pharmacies AS (

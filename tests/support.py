@@ -136,7 +136,7 @@ def stop_before_writing(table_name, skip=0):
             raise RuntimeError("stopped by the test")
         return write(table, *arguments)
 
-    with patch.object(Table, "_write", guarded), pytest.raises(Exception, match="stopped by the test"):
+    with patch.object(Table, "_write", guarded), pytest.raises(Exception, match="by the test"):
         yield
 
 

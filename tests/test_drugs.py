@@ -26,7 +26,8 @@ def test_spellings_share_an_identity_and_different_drugs_do_not(site):
         combo_rows=[],
         captures=[make.capture(1, "combos", ["Brand", 2], body)],
     )
-    assert dict(values(site.run(resolve_drug_identities), "drug_name", "canonical_name")) == expected
+    resolved = site.run(resolve_drug_identities)
+    assert dict(values(resolved, "drug_name", "canonical_name")) == expected
 
 
 def test_every_name_gets_one_identity_and_so_does_every_product(spark, sample_dir):

@@ -43,7 +43,8 @@ def test_coupon_estimates_are_good_and_blind_to_their_own_price(spark, sample_di
     drug_id, qty, pharmacy_id, _, before = known[len(known) // 2]
     own = f"drug_id = {drug_id} AND qty = {qty} AND pharmacy_id = {pharmacy_id}"
     read = Workspace(spark, sample_dir).read
-    raised = read("price_rows").withColumn("price", F.expr(f"IF({own} AND type = 'COUPON', '99999', price)"))
+    price = F.expr(f"IF({own} AND type = 'COUPON', '99999', price)")
+    raised = read("price_rows").withColumn("price", price)
     [after] = values(coupon_estimates(raised, read("combo_rows")).where(own), "predicted_price")
     assert after == pytest.approx(before, rel=1e-9)
 
@@ -114,7 +115,8 @@ def test_failure_risks_without_a_past(site):
 
 
 def spread(points, labels):
-    return sum(((points[labels == k] - points[labels == k].mean(0)) ** 2).sum() for k in set(labels))
+    segments = [points[labels == label] for label in set(labels)]
+    return sum(((segment - segment.mean(0)) ** 2).sum() for segment in segments)
 
 
 def least_spread_found(points, tries=200):
@@ -150,5 +152,5 @@ def test_segments_are_tight_groups_of_exact_indexes(spark, sample_dir):
 
 def test_fewer_distinct_points_give_fewer_segments(spark):
     rows = [(1, 2.0, 1.0), (2, 1.0, 1.0), (3, 2.0, 1.0)]
-    indexes = spark.createDataFrame(rows, "pharmacy_id long, coupon_index double, cash_index double")
+    indexes = spark.createDataFrame(rows, ["pharmacy_id", "coupon_index", "cash_index"])
     assert values(with_segments(indexes), "pharmacy_id", "segment") == [(1, 2), (2, 1), (3, 2)]

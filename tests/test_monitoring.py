@@ -37,8 +37,8 @@ def test_kinds_of_log_lines(site):
         f"2024-13-02 03:04:05,678 - INFO - {make.logged('a')}": "UNPARSED",
         "": "UNPARSED",
     }
-    site.land(run_log=[{**log_row(n, "info", ""), "line": line} for n, line in enumerate(kinds)] * 2)
-    site.run(run_logs.parse_run_log)
+    rows = [{**log_row(seq, "info", ""), "line": line} for seq, line in enumerate(kinds)]
+    site.land(run_log=rows * 2).run(run_logs.parse_run_log)
     parsed = records(site.table("parsed_log").orderBy("seq"))
     assert [row["kind"] for row in parsed] == list(kinds.values())
     assert [row["drug_id"] for row in parsed if row["drug_name"]] == [12]
@@ -98,7 +98,9 @@ def test_the_written_log_gives_back_every_request(spark, sample_dir, site):
     assert values(run_logs.parse_lines(lines), *written.columns) == values(written)
 
 
-@pytest.mark.parametrize("job", [attempts.dead_letters, attempts.failure_bursts, attempts.retry_rounds])
+@pytest.mark.parametrize(
+    "job", [attempts.dead_letters, attempts.failure_bursts, attempts.retry_rounds]
+)
 def test_one_long_session_with_a_polled_request_and_a_long_outage(site, job):
     generator = random.Random(6)
     captures = [

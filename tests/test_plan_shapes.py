@@ -27,7 +27,7 @@ def workspace(spark, sample_dir):
 def test_bodies_are_parsed_in_one_step_and_never_shuffled(workspace, phase, shuffles):
     answers = answer_requests(work_list(workspace, phase), workspace.read("captures"), phase)
     steps = planned(result_rows(answers, phase)).splitlines()
-    [parsing] = [place for place, step in enumerate(steps) if "from_json" in step and "body#" in step]
+    [parsing] = [n for n, step in enumerate(steps) if "from_json" in step and "body#" in step]
     assert not any("body#" in step for step in steps[:parsing])
     assert any(f"EqualTo(phase,{phase.name})" in step for step in steps)
     assert sum("Exchange" in step for step in steps) == shuffles

@@ -14,7 +14,10 @@ def test_the_first_incomplete_phase_runs_next(site):
         drug_names=make.names("a", "b"),
         info_rows=make.lines(make.request("a", 1), make.request("b", 2)),
         combo_rows=make.lines(make.combo("a", 7, "[]"), make.combo("a", 8, "[]")),
-        run_log=[make.log_row(n, phase, make.COMPLETED) for n, phase in enumerate(["info", "combos"])],
+        run_log=[
+            make.log_row(1, "info", make.COMPLETED),
+            make.log_row(2, "combos", make.COMPLETED),
+        ],
     )
     assert values(site.run(stage_reconcile)) == [
         ("adj", 0, 0, 0, 0, False, False, False),

@@ -76,7 +76,8 @@ def test_last_records(spark, sample_dir):
     columns = ["drug_name", "drug_id", "qty", "pharmacy_id", "type"]
     expected = []
     for file, header, rows in parsed_files(sample_dir):
-        if rows and re.fullmatch(r"drug_(prices|adj) .*\.csv", "{folder} {file_name}".format(**file)):
+        is_wanted = file["folder"] in ("drug_prices", "drug_adj")
+        if is_wanted and file["file_name"].endswith(".csv") and rows:
             texts = texts_by_name(header, rows[-1], columns)
             request = [typed(texts[name], RESULT_COLUMNS["adj"][name]) for name in columns]
             complete = len(rows[-1]) == len(header)
@@ -94,7 +95,8 @@ def test_audit(spark, sample_dir):
         findings = {"EMPTY": not header, "HEADER_ONLY": not rows, "MISSING_COLUMNS": missing}
         findings |= {"BAD_RECORDS": wrong, "OK": True}
         described = file["file_id"], file["folder"], file["file_name"]
-        expected.append((*described, len(rows), wrong, missing, next(filter(findings.get, findings))))
+        verdict = next(filter(findings.get, findings))
+        expected.append((*described, len(rows), wrong, missing, verdict))
     assert values(result_files.audit_result_files(spark, sample_dir)) == sorted(expected)
 
 
@@ -108,7 +110,8 @@ def write_files(folder, contents):
 def test_a_large_file_is_read_by_many_tasks_although_its_fields_hold_line_breaks(site, tmp_path):
     rows = [(f"drug {n}", f'line\r\n\n"{n}",\n' * (n % 3) or None) for n in range(1, 3001)]
     csv.writer(buffer := io.StringIO()).writerows([("drug_name", "description"), *rows])
-    folder = write_files(tmp_path / "csv", {"big.csv": "\n" + buffer.getvalue(), "a.csv.bak": "x\n1"})
+    contents = {"big.csv": "\n" + buffer.getvalue(), "a.csv.bak": "x\n1"}
+    folder = write_files(tmp_path / "csv", contents)
     with settings(site.spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
         merged = site.run(result_files.merge_info_files, csv_dir=folder)
     expected = [(number, *row) for number, row in enumerate(rows, 1)]
@@ -123,7 +126,8 @@ def test_a_folder_is_audited_with_its_empty_files(site, tmp_path):
         "drug_combos/short.csv": f"{header}\r\n\r\n1\r\n",
         "notes/title.txt": "title\n",
     }
-    audit = site.run(result_files.audit_result_files, csv_dir=write_files(tmp_path / "csv", contents))
+    folder = write_files(tmp_path / "csv", contents)
+    audit = site.run(result_files.audit_result_files, csv_dir=folder)
     assert values(audit, "file_name", "record_count", "missing_columns", "verdict") == [
         ("a+b %.csv", 1, "", "OK"),
         ("empty.csv", 0, header, "EMPTY"),

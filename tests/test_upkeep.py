@@ -15,8 +15,9 @@ def test_rewrites_of_the_info_table_build_on_each_other(site):
         site.run(formatting.format_drug_info)
     assert values(site.table("info_rows"), "description") == [None, "<b>a</b> < b"]
 
-    for job in (formatting.format_drug_info, images.localize_image_urls, images.localize_image_urls):
-        site.run(job)
+    site.run(formatting.format_drug_info)
+    for _ in range(2):
+        site.run(images.localize_image_urls)
     cleaned = values(site.table("info_rows"), "description", "image_url")
     assert cleaned == [(None, None), ("a < b", "/images/a.png")]
 
