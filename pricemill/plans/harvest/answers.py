@@ -197,14 +197,17 @@ def read_answers(captures: DataFrame, phase: Phase) -> DataFrame:
     )
 
 
-def answer_requests(requests: DataFrame, captures: DataFrame, phase: Phase) -> DataFrame:
-    """The newest answer to each request that was tried, or its last failure if it has none."""
-    keys = list(phase.request)
-    requests = requests.select(*keys).distinct()
-    attempts = read_answers(without_nulls(captures, keys), phase)
+def newest_answers(captures: DataFrame, phase: Phase) -> DataFrame:
+    """The newest answer to each whole request that was tried, or its last failure without one."""
+    attempts = read_answers(without_nulls(captures, phase.request), phase)
     attempts = attempts.withColumn("answered", F.col("outcome") != FAILED)
-    newest = latest(attempts, keys, ["answered", "seq"]).drop("answered")
-    answers = newest.join(requests, keys, "left_semi")
+    return latest(attempts, phase.request, ["answered", "seq"]).drop("answered")
+
+
+def answer_requests(requests: DataFrame, captures: DataFrame, phase: Phase) -> DataFrame:
+    """The `newest_answers` to the given requests, and the answers that need no capture."""
+    requests = requests.select(*phase.request).distinct()
+    answers = newest_answers(captures, phase).join(requests, list(phase.request), "left_semi")
     return union_all([answers, _answer_without_pharmacy(requests)]) if phase is ADJ else answers
 
 

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricemill.functions.log_lines import COMPLETED, failure_message, log_line, request_message
-from pricemill.operators.keyed import missing_keys
-from pricemill.operators.staging import run_together
+from pricemill.operators.keyed import missing_keys, narrowed
+from pricemill.operators.staging import materialize, run_together
 from pricemill.phases import ADJ, COMBOS, INFO, PRICES, Phase
 from pricemill.plans.harvest.answers import (
     ACCEPTED,
@@ -73,7 +73,8 @@ class Stage:
             if not self.is_complete():
                 self._publish(self.answers.read_commits(earlier[-1:]), session=len(earlier))
             done = self.answers.read().where(F.col("outcome").isin(*ACCEPTED, ERROR))
-            requests = missing_keys(requests, done, self.phase.request)
+            requests = materialize(missing_keys(requests, done, self.phase.request))
+            captures = narrowed(captures, requests, self.phase.request)
 
         session = len(earlier) + 1
         answers = answer_requests(requests, captures, self.phase)

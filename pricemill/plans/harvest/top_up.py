@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricemill.functions.numbers import MONEY, NO_PRICE_TEXT
-from pricemill.operators.keyed import missing_keys, union_all
+from pricemill.operators.keyed import missing_keys, narrowed, union_all
 from pricemill.operators.ordered import numbered
 from pricemill.operators.staging import materialize
 from pricemill.phases import ADJ, PRICES, Phase
@@ -26,7 +26,8 @@ def append_missing(workspace: Workspace, phase: Phase, input_rows: DataFrame) ->
     if missing.isEmpty():
         return stored.limit(0)
 
-    answers = answer_requests(missing, workspace.read("captures"), phase)
+    captures = narrowed(workspace.read("captures"), missing, phase.request)
+    answers = answer_requests(missing, captures, phase)
     content = [column for column in table.columns if column != "line_no"]
     rows = materialize(rows_as_stored(answers, phase).select(*content))
     if rows.isEmpty():

@@ -110,6 +110,7 @@ def retry_rounds(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return (
         lengths.withColumns({"attempts": reaching, "shorter": shorter})
         .selectExpr("*", f"explode(sequence(shorter + 1, length, {_NUMBERS_PER_ROW})) AS low")
+        .repartition(spark.sparkContext.defaultParallelism, "phase", "low")
         .selectExpr("*", f"explode(sequence(low, {high})) AS n")
         .selectExpr(
             "phase",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricemill.functions.numbers import canonical_number
-from pricemill.operators.keyed import lookup, union_all
+from pricemill.operators.keyed import lookup, narrowed, union_all
 from pricemill.operators.ordered import Sequences, sum_before
 from pricemill.operators.staging import materialize
 from pricemill.phases import ADJ, PHASES, PRICES, Phase
@@ -28,9 +28,8 @@ def anchor_matches(failures: DataFrame, stored: DataFrame, phase: Phase) -> Data
     anchored = failures.where("last_success_row IS NOT NULL")
     anchors = _comparable(anchored.select("failure_id", "last_success_row.*"), phase)
     # Many failures share an anchor and many stored rows can equal it, so they meet only as counts.
-    wanted = anchors.select(*content).distinct()
     matches = (
-        lookup(_comparable(stored, phase), wanted, content, "left_semi")
+        narrowed(_comparable(stored, phase), anchors, content)
         .groupBy(*content)
         .agg(
             F.count("*").alias("match_count"),

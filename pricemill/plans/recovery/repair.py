@@ -13,11 +13,11 @@ it had before any repair.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricemill.operators.keyed import lookup, union_all, without_nulls
+from pricemill.operators.keyed import lookup, narrowed, union_all, without_nulls
 from pricemill.operators.ordered import numbered
 from pricemill.operators.staging import materialize, run_together
 from pricemill.phases import ADJ, COMBOS, INFO, PRICES, Phase
-from pricemill.plans.harvest.answers import ACCEPTED, answer_requests
+from pricemill.plans.harvest.answers import ACCEPTED, newest_answers
 from pricemill.plans.harvest.stored_rows import rows_as_stored
 from pricemill.plans.recovery.anchors import anchor_matches
 from pricemill.sources.schemas import LANDED, RESULT_COLUMNS
@@ -32,7 +32,7 @@ def recovered_answers(
     queued = without_nulls(queue.where(F.col("phase") == phase.name), keys)
     first_failures = queued.groupBy(*keys).agg(F.min("failure_id").alias("failure_id"))
     return (
-        answer_requests(queued, captures, phase)
+        newest_answers(narrowed(captures, queued, keys), phase)
         .where(F.col("outcome").isin(*ACCEPTED))
         .join(first_failures, keys)
         .join(anchor_matches(queued, stored, phase), "failure_id", "left")

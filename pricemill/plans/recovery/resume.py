@@ -45,9 +45,10 @@ def _resumes_by_name(phase: Phase) -> bool:
 def find_checkpoint(run_log: DataFrame, results: DataFrame, phase: Phase) -> Checkpoint | None:
     """Where the phase stopped, or None if it has stored nothing."""
     compared = INFO.request if _resumes_by_name(phase) else phase.request
-    sessions = checkpoints(run_log.where(F.col("phase") == phase.name))
+    lines = run_log.where(F.col("phase") == phase.name)
+    newest_session = lines.agg(F.max("session_id")).scalar()
     session, last_row = run_together(
-        sessions.orderBy(F.desc("session_id")).first,
+        checkpoints(lines.where(F.col("session_id") == newest_session)).first,
         results.orderBy(F.desc("line_no")).select(*compared).first,
     )
     if last_row is None:

@@ -44,6 +44,7 @@ def merge_prices(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """The newest answer to each request, with one row per pharmacy and type, the last listed.
 
     `stored` rows are ordered by `fetched_at` and `line_no`; `fresh` ones are newer than them all.
+    Pharmacy 0 is no pharmacy and becomes null.
     """
     candidates = union_all(
         [
@@ -52,6 +53,7 @@ def merge_prices(stored: DataFrame, fresh: DataFrame) -> DataFrame:
         ]
     )
     order = ["is_fresh", "fetched_at", "line_no"]
+    candidates = candidates.withColumn("pharmacy_id", F.expr("nullif(pharmacy_id, 0)"))
     candidates = candidates.select(*_PRICE_KEY, *order, "pharmacy_name", "price")
     # After this reduction a request has at most one row per pharmacy and type, however often it was
     # polled, so the window is small.
@@ -78,9 +80,8 @@ def upsert_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None
     if table.exists():
         stored = table.read().selectExpr("*", "timestamp(NULL) AS fetched_at", "0L AS line_no")
     else:
-        stored = without_nulls(workspace.read_or_empty("price_rows"), PRICES.request).withColumns(
-            {"pharmacy_id": F.expr("nullif(pharmacy_id, 0)"), "price": plain_price(F.col("price"))}
-        )
+        stored = without_nulls(workspace.read_or_empty("price_rows"), PRICES.request)
+        stored = stored.withColumn("price", plain_price(F.col("price")))
     return table.replace(merge_prices(stored, _fresh_rows(workspace, PRICES)))
 
 

@@ -20,8 +20,8 @@ class Workspace:
 
     `data_dir` holds `NAME.parquet`, a file or a folder, for each landed table and is never
     changed. A job that rewrites such a table puts the new version in `out_dir/NAME`, where every
-    later job with the same `out_dir` finds it. Without `out_dir`, a new folder in the cluster's
-    shared folder is used. `locations` moves single tables elsewhere.
+    later job with the same `out_dir` finds it instead of the landed files. Without `out_dir`, a new
+    folder in the cluster's shared folder is used. `locations` moves single tables elsewhere.
     """
 
     def __init__(

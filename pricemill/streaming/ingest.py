@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricemill.functions.attempts import succeeded
-from pricemill.operators.keyed import lookup
+from pricemill.operators.keyed import lookup, narrowed
 from pricemill.operators.staging import cached, materialize, run_together
 from pricemill.phases import ANY_REQUEST, PHASE_NAMES
 from pricemill.sources.workspace import Workspace
@@ -70,14 +70,6 @@ def _last_successes(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*ANY_REQUEST).agg(F.max("success_seq").alias("success_seq"))
 
 
-def _still_open(failures: DataFrame, successes: DataFrame) -> DataFrame:
-    """While the failures are few, the successes of all other requests are dropped at the scan."""
-    failing = failures.select(*ANY_REQUEST).distinct()
-    relevant = lookup(successes, failing, ANY_REQUEST, "left_semi")
-    compared = lookup(failures, relevant, ANY_REQUEST)
-    return compared.where("success_seq IS NULL OR success_seq < seq").drop("success_seq")
-
-
 def stream_open_failures(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -89,9 +81,8 @@ def stream_open_failures(
     """
     workspace = Workspace(spark, data_dir, out_dir)
     queue = workspace.table("open_failures", f"{_REQUEST}, seq bigint, status int, error string")
-    successes = MergedTable(
-        workspace.table("last_successes", f"{_REQUEST}, success_seq bigint"), _last_successes
-    )
+    success_rows = workspace.table("last_successes", f"{_REQUEST}, success_seq bigint")
+    successes = MergedTable(success_rows, _last_successes)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -99,7 +90,10 @@ def stream_open_failures(
             successes.upsert(_last_successes(answered), batch_id)
             failed = batch.where("NOT succeeded").drop("succeeded")
             candidates = materialize(queue.read_or_empty().unionByName(failed).distinct())
-        queue.replace(_still_open(candidates, successes.read()), batch_tag(batch_id))
+        relevant = _last_successes(narrowed(success_rows.read(), candidates, ANY_REQUEST))
+        compared = lookup(candidates, relevant, ANY_REQUEST)
+        still_open = compared.where("success_seq IS NULL OR success_seq < seq")
+        queue.replace(still_open.drop("success_seq"), batch_tag(batch_id))
 
     captures = landed_stream(workspace, "captures")
     attempts = captures.select(*queue.columns, succeeded().alias("succeeded"))

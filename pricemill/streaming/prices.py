@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricemill.operators.keyed import latest, union_all, without_nulls
-from pricemill.phases import ADJ, PRICES
+from pricemill.phases import ADJ, PRICES, Phase
 from pricemill.plans.harvest.answers import FAILED, read_answers, result_rows
 from pricemill.plans.pricing.offers import OFFER
 from pricemill.sources.schemas import RESULT_COLUMNS
@@ -15,9 +15,12 @@ from pricemill.streaming.runner import catch_up, catch_up_by_batch, landed_strea
 _OBSERVATION = [*OFFER, "captured_at", "seq"]
 
 
-def observations(captures: DataFrame) -> DataFrame:
-    """The price rows of every capture that answers a prices request. Works on streams too."""
-    rows = result_rows(read_answers(captures, PRICES), PRICES)
+def _answers(captures: DataFrame, phase: Phase) -> DataFrame:
+    return read_answers(captures, phase).where(F.col("outcome") != FAILED)
+
+
+def _observations(answers: DataFrame) -> DataFrame:
+    rows = result_rows(answers, PRICES)
     return rows.select("seq", "pos", "captured_at", *RESULT_COLUMNS[PRICES.name])
 
 
@@ -27,8 +30,8 @@ def stream_price_rows(spark: SparkSession, data_dir: str, out_dir: str | None =
     Each capture's rows are appended exactly once to the Parquet folder `price_observations`.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    captures = landed_stream(workspace, "captures").where("phase = 'prices' AND status = 200")
-    rows = observations(captures.dropDuplicates(["seq"]))
+    answers = _answers(landed_stream(workspace, "captures"), PRICES)
+    rows = _observations(answers.dropDuplicates(["seq"]))
     path = workspace.path("price_observations")
     writer = rows.writeStream.format("parquet").option("path", path)
     catch_up(workspace, "price_observations", writer)
@@ -55,8 +58,8 @@ def stream_latest_prices(
     or repeated observation can change, so the stream needs no other state.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    rows = without_nulls(observations(landed_stream(workspace, "captures")), [*OFFER, "price"])
-    rows = rows.select(*_OBSERVATION, "pos", "price")
+    observed = _observations(_answers(landed_stream(workspace, "captures"), PRICES))
+    rows = without_nulls(observed, [*OFFER, "price"]).select(*_OBSERVATION, "pos", "price")
     table = MergedTable(workspace.table("latest_prices", rows.schema), _last_two)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -81,8 +84,8 @@ def stream_adj_backlog(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     workspace = Workspace(spark, data_dir, out_dir)
     captures = landed_stream(workspace, "captures")
-    priced = observations(captures).where("type = 'COUPON'")
-    routed = read_answers(captures, ADJ).where(F.col("outcome") != FAILED)
+    priced = _observations(_answers(captures, PRICES)).where("type = 'COUPON'")
+    routed = _answers(captures, ADJ)
     events = union_all(
         [
             priced.selectExpr(*ADJ.request, "captured_at AS priced_at"),

@@ -21,8 +21,8 @@ _BYTES_PER_DELIVERY = 8 << 20
 def landed_stream(workspace: Workspace, name: str) -> DataFrame:
     """The rows of a landed table as a stream.
 
-    A folder is followed in place. A file stream cannot read a table that is a single file, so its
-    rows are first dealt out, unchanged, over several files in the workspace.
+    A folder is followed in place. A batch is made of whole files, so the rows of a table that is a
+    single file are first dealt out, unchanged, over several files in the workspace.
     """
     spark, path = workspace.spark, workspace.landed_path(name)
     if not folders.exists(spark, path):

@@ -107,6 +107,13 @@ def test_reductions_and_lookups_treat_null_as_a_key(spark):
     assert values(keyed.with_group_size(rows, "grp", "n"), "n") == [1, 2, 2, 2, 2]
 
 
+def test_rows_are_narrowed_only_while_the_keys_are_few(spark):
+    rows = frame(spark, [("a", 1, 0), (None, 2, 0), ("b", 3, 0)])
+    wanted = rows.where("place < 3")
+    assert values(keyed.narrowed(rows, wanted, ["grp"], max_keys=2), "place") == [1, 2]
+    assert keyed.narrowed(rows, wanted, ["grp"], max_keys=1) is rows
+
+
 def test_lookup_lets_spark_split_a_hot_key_against_a_grouped_table(spark):
     rows = spark.range(300_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
     table = spark.range(100_000).groupBy(F.expr("id DIV 2 AS key")).count()

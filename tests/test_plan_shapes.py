@@ -2,8 +2,9 @@
 
 import pytest
 
+from pricemill.operators.keyed import narrowed
 from pricemill.phases import ADJ, COMBOS, INFO, PRICES
-from pricemill.plans.harvest.answers import answer_requests, result_rows
+from pricemill.plans.harvest.answers import answer_requests, newest_answers, result_rows
 from pricemill.plans.harvest.work_lists import work_list
 from pricemill.plans.pricing.offers import coupon_offers
 from pricemill.plans.upkeep.result_files import load_records
@@ -33,6 +34,13 @@ def test_bodies_are_parsed_in_one_step_and_never_shuffled(workspace, phase, shuf
     assert sum("Exchange" in step for step in steps) == shuffles
 
 
+def test_narrowed_captures_are_dropped_before_they_are_parsed(workspace):
+    captures, queue = workspace.read("captures"), workspace.read("failed_requests")
+    plan = planned(newest_answers(narrowed(captures, queue, PRICES.request), PRICES))
+    assert plan.index("from_json") < plan.index("BroadcastHashJoin")
+    assert "EqualTo(phase,prices)" in plan
+
+
 def test_offers_take_one_shuffle_and_a_pruned_filtered_scan(workspace):
     plan = planned(coupon_offers(workspace.read("price_rows")))
     assert plan.count("Exchange") == 1
@@ -41,8 +49,9 @@ def test_offers_take_one_shuffle_and_a_pruned_filtered_scan(workspace):
     assert "_name" not in plan
 
 
-def test_loading_csv_text_needs_no_shuffle_and_no_python(workspace):
+def test_csv_text_is_split_once_in_the_jvm_and_only_long_files_are_shuffled(workspace):
     plan = planned(load_records(CsvExports.from_table(workspace.read("csv_files")), PRICES).typed)
-    assert "Exchange" not in plan
     assert "Python" not in plan
-    assert plan.count("regexp_extract_all(content") == 1
+    short_files, long_files = plan.split("Exchange")
+    assert short_files.count("regexp_extract_all(content") == 1
+    assert long_files.count("regexp_extract_all(content") == 1

@@ -10,6 +10,7 @@ import pytest
 from pricemill.plans.recovery.resume import resume_info_harvest
 from pricemill.plans.upkeep import result_files
 from pricemill.plans.upkeep.migration import import_collector_files
+from pricemill.sources.csv_exports import LONG_FILE_BYTES
 from pricemill.sources.schemas import RESULT_COLUMNS
 from tests import builders as make
 from tests.support import assert_same_records, landed_records, records, settings, values
@@ -100,6 +101,22 @@ def test_audit(spark, sample_dir):
     assert values(result_files.audit_result_files(spark, sample_dir)) == sorted(expected)
 
 
+def test_long_and_short_files_in_old_and_new_layouts_load_together(site):
+    count = LONG_FILE_BYTES // 8
+    contents = [
+        "qty,coupon_price\n" + "".join(f"{n},1.005\n" for n in range(1, count + 1)),
+        "coupon_price,price,qty\n9,$2,1.0\n9,2,2147483648",
+    ]
+    file = {"folder": "drug_prices", "file_name": "a.csv"}
+    site.land(csv_files=[{**file, "file_id": n, "content": c} for n, c in enumerate(contents)])
+    loaded = site.run(result_files.load_price_files).where("record_no = qty")
+    assert values(loaded.groupBy("file_id", "price", "price_status").count()) == [
+        (0, Decimal("1.01"), "OK", count),
+        (1, None, "INVALID", 1),
+    ]
+    assert values(site.table("loaded_prices_quarantine"), "text") == ["9,2,2147483648"]
+
+
 def write_files(folder, contents):
     for name, content in contents.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)

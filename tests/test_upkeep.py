@@ -79,7 +79,7 @@ def test_merging_prices_inserts_updates_and_deletes(site):
         *[make.price(0, "1", qty=60, day=2), make.price(None, "$2", qty=60, day=2)],
         *[make.price(7, "3", qty=60, day=1), make.price(1, "4", name=None)],
     ]
-    fresh = make.prices_body(make.result(1, COUPON=8), make.result(3, COUPON=9))
+    fresh = make.prices_body(make.result(1, COUPON=8), make.result(0, COUPON=9))
     site.land(
         price_rows=make.lines(*stored),
         combo_rows=make.lines(make.combo("Abc", 1, "[30, 60]")),
@@ -88,8 +88,8 @@ def test_merging_prices_inserts_updates_and_deletes(site):
     for _ in range(2):
         site.run(merging.upsert_prices)
         assert values(site.table("current_prices"), "qty", "pharmacy_id", "price", "origin") == [
+            (30, None, Decimal(9), "fresh"),
             (30, 1, Decimal(8), "fresh"),
-            (30, 3, Decimal(9), "fresh"),
             (60, None, None, "stored"),
         ]
 
