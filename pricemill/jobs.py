@@ -25,6 +25,7 @@ _JOBS = [
     formatting.format_drug_info,
     formatting.format_drug_combos,
     formatting.clean_price_rows,
+    formatting.restore_bin_zeros,
     images.plan_image_downloads,
     images.localize_image_urls,
     images.image_name_collisions,
@@ -44,6 +45,7 @@ _JOBS = [
     anchors.failed_groups,
     anchors.failed_group_members,
     backlog.remaining_work,
+    backlog.unanswered_requests,
     backlog.request_manifest,
     repair.repair_drug_info,
     repair.repair_drug_combos,

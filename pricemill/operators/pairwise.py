@@ -32,8 +32,15 @@ def _sum_by(slots: np.ndarray, size: int, values: np.ndarray) -> np.ndarray:
     return totals
 
 
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The ranges with the given starts and lengths, one after the other."""
+    offsets = np.cumsum(lengths) - lengths
+    return np.repeat(starts - offsets, lengths) + np.arange(lengths.sum())
+
+
 def _batch_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        # The groups lie end to end, each sorted, so an entry's higher neighbours follow it.
         sizes = batch["members"].value_lengths().to_numpy()
         members = batch["members"].flatten().to_numpy()
         values = batch["values"].flatten().to_numpy()
@@ -42,9 +49,8 @@ def _batch_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
         by_member = np.argsort(members)
         for places in np.split(by_member, np.flatnonzero(np.diff(members[by_member])) + 1):
-            counts = followers[places]
-            own = np.repeat(places, counts)
-            other = own + 1 + np.arange(len(own)) - np.repeat(np.cumsum(counts) - counts, counts)
+            own = np.repeat(places, followers[places])
+            other = _ranges(places + 1, followers[places])
             neighbours, slots = np.unique(members[other], return_inverse=True)
             size, difference = len(neighbours), values[own] - values[other]
             yield pa.record_batch(

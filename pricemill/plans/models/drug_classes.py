@@ -4,17 +4,18 @@ The model is nothing but counts, so a drug's own part can be subtracted from it.
 predicted from all the others in one pass, and the vocabulary stays a table however large it grows.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricemill.functions.text import strip_tags
-from pricemill.operators.keyed import earliest, latest, lookup, without_nulls
+from pricemill.operators.keyed import latest, lookup, without_nulls
 from pricemill.operators.staging import materialize
 from pricemill.sources.workspace import Workspace
 
 SMOOTHING = 0.5
 
 _WORD = r"[\p{L}\p{N}]+"
+# What a drug itself has added to the counts of a candidate class.
 _IS_OWN = "IF(candidate <=> drug_class, 1, 0)"
 
 
@@ -42,18 +43,16 @@ def _vocabulary(occurrences: DataFrame) -> DataFrame:
     )
 
 
-def class_predictions(info_rows: DataFrame) -> DataFrame:
-    """For each described `drug_id`, its stored `drug_class` and the `predicted_class`."""
-    drugs = materialize(_described_drugs(info_rows))
+def _likeliest_classes(drugs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Each drug's best `candidate` among the classes in which another drug has one of its words.
+
+    A class scores ln(members) plus, for each word, ln((uses + s) / (class length + s * words)),
+    with s the smoothing. Only the words that the class uses need a row; the rest is a closed term.
+    """
     occurrences = drugs.selectExpr(
         "drug_id", "drug_class", "size(words) AS length", "explode(words) AS word"
     )
     vocabulary = materialize(_vocabulary(occurrences))
-    classes = (
-        drugs.where("drug_class IS NOT NULL")
-        .groupBy(F.col("drug_class").alias("candidate"))
-        .agg(F.count("*").alias("members"), F.expr("sum(size(words)) AS class_length"))
-    )
 
     # Decimals add up to the same sum in any order, so close calls come out alike in every run.
     weight = f"CAST(log1p((uses - {_IS_OWN}) / {SMOOTHING}D) AS decimal(8,6))"
@@ -64,23 +63,42 @@ def class_predictions(info_rows: DataFrame) -> DataFrame:
         .groupBy("drug_id", "drug_class", "length", "candidate")
         .agg(F.expr(f"sum({weight}) AS evidence"))
     )
-    spread = f"class_length - {_IS_OWN} * length + {SMOOTHING * vocabulary.count()}D"
-    surprise = f"length * ln({spread}) - ln(members - {_IS_OWN}) - evidence"
-    scored = lookup(evidence, classes, ["candidate"], "inner").selectExpr(
-        "drug_id", f"{surprise} AS surprise", "candidate"
-    )
-    likeliest = earliest(scored, ["drug_id"], ["surprise", "candidate"])
+    smoothed_length = f"class_length - {_IS_OWN} * length + {SMOOTHING * vocabulary.count()}D"
+    score = f"ln(members - {_IS_OWN}) + evidence - length * ln({smoothed_length}) AS score"
+    scored = lookup(evidence, classes, ["candidate"]).selectExpr("drug_id", score, "candidate")
+    return latest(scored, ["drug_id"], ["score", "candidate"])
+
+
+def _with_most_common_class(drugs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Leaving one drug out can only swap the two largest classes, so those are all it takes."""
+    two_largest = classes.orderBy(F.desc("members"), F.desc("candidate")).limit(2)
+    contenders = two_largest.agg(F.collect_list(F.struct("members", "candidate"))).scalar()
 
-    # A drug that shares no word with a classified one gets the most common class of the others.
-    two_largest = classes.orderBy(F.desc("members"), "candidate").limit(2)
-    largest = two_largest.selectExpr("collect_list(struct(members, candidate))").scalar()
-    ranked = "c -> struct(int(c.candidate <=> drug_class) - c.members AS rank, c.candidate)"
-    most_common = f"array_min(filter(transform(largest, {ranked}), c -> c.rank < 0)).candidate"
+    def without_own(contender: Column) -> Column:
+        own = contender.candidate.eqNullSafe(F.col("drug_class")).cast("int")
+        return contender.withField("members", contender.members - own)
+
+    largest = F.array_max(F.transform("contenders", without_own))
+    most_common = F.when(largest.members > 0, largest.candidate)
+    return drugs.withColumn("contenders", contenders).withColumn("most_common", most_common)
+
+
+def class_predictions(info_rows: DataFrame) -> DataFrame:
+    """For each described `drug_id`, its stored `drug_class` and the `predicted_class`.
+
+    A drug that shares no word with a classified one gets the most common class of the others.
+    """
+    drugs = materialize(_described_drugs(info_rows))
+    classes = (
+        drugs.where("drug_class IS NOT NULL")
+        .groupBy(F.col("drug_class").alias("candidate"))
+        .agg(F.count("*").alias("members"), F.expr("sum(size(words)) AS class_length"))
+    )
+    predicted_class = F.coalesce("candidate", "most_common").alias("predicted_class")
     return (
-        drugs.withColumn("largest", largest)
-        .join(likeliest, "drug_id", "left")
-        .withColumn("predicted_class", F.expr(f"coalesce(candidate, {most_common})"))
-        .select("drug_id", "drug_class", "predicted_class")
+        _with_most_common_class(drugs, classes)
+        .join(_likeliest_classes(drugs, classes), "drug_id", "left")
+        .select("drug_id", "drug_class", predicted_class)
     )
 
 

@@ -45,11 +45,15 @@ def stage_reconcile(spark: SparkSession, data_dir: str, out_dir: str | None = No
         F.max("result_rows").alias("result_rows"),
         F.expr("count_if(log_complete) > 0 AS log_complete"),
     )
+    phases = phases.selectExpr("*", "result_rows > 0 AND missing = 0 AND log_complete AS complete")
+    together = phases.agg(
+        F.collect_list(F.struct("*")).alias("four_phases"),
+        F.expr("min(step) FILTER (WHERE NOT complete) AS next_step"),
+    )
     return (
-        phases.selectExpr("*", "result_rows > 0 AND missing = 0 AND log_complete AS complete")
-        .selectExpr("collect_list(struct(*)) AS four", "min(IF(complete, NULL, step)) AS next_step")
-        .selectExpr("inline(four)", "next_step")
-        .selectExpr("* EXCEPT (step, next_step)", "step <=> next_step AS run_next")
+        together.select(F.inline("four_phases"), "next_step")
+        .withColumn("run_next", F.expr("step <=> next_step"))
+        .drop("step", "next_step")
     )
 
 

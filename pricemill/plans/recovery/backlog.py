@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricemill.functions.text import slug
-from pricemill.operators.keyed import keys_with_presence, lookup, union_all
+from pricemill.operators.keyed import keys_with_presence, lookup, union_all, without_nulls
 from pricemill.operators.ordered import Sequences, sum_before
 from pricemill.operators.staging import materialize
 from pricemill.phases import ADJ, ANY_REQUEST, COMBOS, PHASES, Phase
+from pricemill.plans.harvest.answers import FAILED, newest_answers
 from pricemill.plans.harvest.work_lists import entries_of
 from pricemill.plans.recovery.resume import batch_no
 from pricemill.sources.workspace import Workspace
@@ -45,6 +46,28 @@ def remaining_work(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return progress.where("NOT is_done").select(*ANY_REQUEST)
 
 
+def unanswered_requests(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """List the remaining requests that the new crawl has not answered either, and why.
+
+    `reason` is that of the last attempt, `seq`; both are null for a request that was never tried.
+    All other remaining work can be done from the captures without fetching anything.
+    """
+    workspace = Workspace(spark, data_dir, out_dir)
+    captures = workspace.read("captures")
+
+    def unanswered(phase: Phase) -> DataFrame:
+        remaining = without_nulls(_progress(workspace, phase).where("NOT is_done"), phase.request)
+        tried = remaining.join(newest_answers(captures, phase), list(phase.request), "left")
+        is_open = F.col("outcome").isNull() | (F.col("outcome") == FAILED)
+        return tried.where(is_open).selectExpr(
+            f"'{phase.name}' AS phase", *phase.request, "seq", "detail AS reason"
+        )
+
+    return union_all(map(unanswered, PHASES)).select(*ANY_REQUEST, "seq", "reason")
+
+
 def manifest_of(requests: DataFrame) -> DataFrame:
     """Number each phase's requests in key order and give them the variables to send."""
     phase, name = F.col("phase"), F.col("drug_name")

@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from pricemill.functions.numbers import integer_list, plain_price, price_status
 from pricemill.functions.text import strip_tags
-from pricemill.operators.staging import run_together
+from pricemill.operators.keyed import lookup
+from pricemill.operators.staging import materialize, run_together
 from pricemill.sources.workspace import Workspace
 
+BIN_DIGITS = 6
+
 
 def format_drug_info(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace `info_rows` with a version whose descriptions have no HTML tags.
@@ -72,3 +75,19 @@ def clean_price_rows(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     workspace = Workspace(spark, data_dir, out_dir)
     return workspace.table("typed_prices").replace(typed_prices(workspace.read("price_rows")))
+
+
+def restore_bin_zeros(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replace `adj_rows` with a version whose bins have their lost leading zeros again.
+
+    A tool that reads the column as a number drops them, and a claim with such a bin is refused. A
+    short bin is padded only if that gives a bin that some row has in full.
+    """
+    adj = Workspace(spark, data_dir, out_dir).existing_table("adj_rows")
+    rows = adj.read()
+    is_digits = F.col("bin").rlike(rf"\A[0-9]{{1,{BIN_DIGITS}}}\z")
+    whole = rows.where(is_digits & (F.length("bin") == BIN_DIGITS))
+    known = materialize(whole.selectExpr("bin AS padded", "bin AS known_bin").distinct())
+    padded = rows.withColumn("padded", F.when(is_digits, F.lpad("bin", BIN_DIGITS, "0")))
+    restored = lookup(padded, known, ["padded"]).withColumn("bin", F.coalesce("known_bin", "bin"))
+    return adj.replace(restored.select(*rows.columns))

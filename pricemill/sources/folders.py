@@ -20,11 +20,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int | None:
-    """The size in bytes of the file at `path`, or None if it is a folder."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether what exists at `path` is a file rather than a folder."""
     file_system, location = _resolve(spark, path)
-    status = file_system.getFileStatus(location)
-    return status.getLen() if status.isFile() else None
+    return file_system.getFileStatus(location).isFile()
+
+
+def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
+    """How many files there are at or below `path`, and their total size."""
+    file_system, location = _resolve(spark, path)
+    summary = file_system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
 
 
 def child_names(spark: SparkSession, path: str) -> list[str]:

@@ -15,7 +15,7 @@ from pricemill.sources.workspace import Workspace
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
-_BYTES_PER_DELIVERY = 8 << 20
+_BYTES_PER_DELIVERY = 4 << 20
 
 
 def landed_stream(workspace: Workspace, name: str) -> DataFrame:
@@ -27,19 +27,16 @@ def landed_stream(workspace: Workspace, name: str) -> DataFrame:
     spark, path = workspace.spark, workspace.landed_path(name)
     if not folders.exists(spark, path):
         raise MissingTableError(f"table {name} is missing: there is nothing at {path}")
-    landed = spark.read.schema(LANDED[name]).parquet(path)
 
-    size = folders.file_size(spark, path)
-    if size is None:
-        files = len(landed.inputFiles())
-    else:
-        files = max(size // _BYTES_PER_DELIVERY, MIN_BATCHES)
+    files, size = folders.files_and_bytes(spark, path)
+    if folders.is_file(spark, path):
+        files = MIN_BATCHES * math.ceil(size / MIN_BATCHES / _BYTES_PER_DELIVERY)
         deliveries = workspace.table(f"deliveries/{name}")
         if not deliveries.exists():
-            deliveries.replace(landed.repartition(files))
+            deliveries.replace(spark.read.schema(LANDED[name]).parquet(path).repartition(files))
         path = deliveries.current_commits()[0].path
 
-    per_batch = min(max(math.ceil(files / MIN_BATCHES), 1), MAX_FILES_PER_BATCH)
+    per_batch = min(max(files // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
     reader = spark.readStream.schema(LANDED[name]).option("maxFilesPerTrigger", per_batch)
     return reader.parquet(path)
 

@@ -1,10 +1,12 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from pricemill.jobs import JOBS
 from pricemill.session import build_session
-from tests.support import Site
+from tests.support import Site, records
 
 
 @pytest.fixture(scope="session")
@@ -30,3 +32,21 @@ def sample_dir():
 def site(spark, tmp_path):
     """Empty input and output folders for tables that the test builds."""
     return Site(spark, tmp_path)
+
+
+@pytest.fixture(scope="module")
+def result_of(request, spark, data_dir, tmp_path_factory):
+    """A function that gives a job's rows on the module's `data_dir`.
+
+    Small jobs mostly wait, so those that the selected tests `name` are run a few at a time.
+    """
+
+    def run(name, out_dir):
+        return records(JOBS[name](spark, data_dir, out_dir))
+
+    tests = [test for test in request.session.items if test.module is request.module]
+    names = [test.callspec.params["name"] for test in tests]
+    pool = ThreadPoolExecutor(max_workers=4)
+    runs = {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in names}
+    yield lambda name: runs[name].result()
+    pool.shutdown(cancel_futures=True)

@@ -4,11 +4,16 @@ import pytest
 
 from pricemill import crosscheck
 from pricemill.jobs import JOBS
-from tests.support import assert_same_records, records, stated_records
+from tests.support import assert_same_records, stated_records
+
+
+@pytest.fixture(scope="module")
+def data_dir(sample_dir):
+    return sample_dir
 
 
 @pytest.mark.parametrize("name", list(filter(crosscheck.covers, JOBS)))
-def test_job_gives_what_its_sql_states(spark, sample_dir, tmp_path, name):
-    expected = stated_records(sample_dir, name)
+def test_job_gives_what_its_sql_states(result_of, data_dir, name):
+    expected = stated_records(data_dir, name)
     assert expected
-    assert_same_records(records(JOBS[name](spark, sample_dir, str(tmp_path))), expected)
+    assert_same_records(result_of(name), expected)

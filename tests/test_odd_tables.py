@@ -9,11 +9,10 @@ import random
 
 import pytest
 
-from pricemill.jobs import JOBS
 from pricemill.phases import PHASES
 from pricemill.sources.schemas import RESULT_COLUMNS
 from tests import builders as make
-from tests.support import Site, assert_same_records, records, stated_records
+from tests.support import Site, assert_same_records, stated_records
 
 BIG = 2**60
 VALUES = {
@@ -102,7 +101,7 @@ class OddRows:
 
 
 @pytest.fixture(scope="module")
-def odd_dir(spark, tmp_path_factory):
+def data_dir(spark, tmp_path_factory):
     return Site(spark, tmp_path_factory.mktemp("odd")).land(**OddRows(seed=9).tables()).data_dir
 
 
@@ -125,12 +124,13 @@ def odd_dir(spark, tmp_path_factory):
         "stage_reconcile",
         "stream_failure_rates",
         "top_up_prices_and_adjudications",
+        "unanswered_requests",
         "upsert_drug_info",
         "upsert_prices",
         "verify_checkpoints",
     ],
 )
-def test_job_gives_what_its_sql_states(spark, odd_dir, tmp_path, name):
-    expected = stated_records(odd_dir, name)
+def test_job_gives_what_its_sql_states(result_of, data_dir, name):
+    expected = stated_records(data_dir, name)
     assert expected
-    assert_same_records(records(JOBS[name](spark, odd_dir, tmp_path)), expected)
+    assert_same_records(result_of(name), expected)

@@ -32,6 +32,14 @@ def test_every_combo_is_exploded_or_quarantined(site):
     assert values(site.table("exploded_combos_quarantine"), "qtys") == ["[30", "[None]"]
 
 
+def test_only_bins_that_are_known_in_full_get_their_zeros_back(site):
+    bins = ["000123", "123", "0123", "456", "1234567", "", "x", None]
+    site.land(adj_rows=make.lines(*({"bin": text} for text in bins)))
+    site.run(formatting.restore_bin_zeros)
+    restored = [text for _, text in values(site.table("adj_rows"), "line_no", "bin")]
+    assert restored == ["000123"] * 3 + bins[3:]
+
+
 def test_image_attempts_are_read_from_the_log(site):
     messages = [
         "An error occurred while downloading http://h.example/a b: no: route",
