@@ -10,12 +10,9 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricemill.operators.keyed import earliest, lookup, union_all
+from pricemill.operators.keyed import earliest, lookup
 from pricemill.operators.staging import materialize
 
-# A longer jump would not fit the integer that counts the hops.
-_LONGEST_JUMP = 2**30
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """One row per `node` with its `component`, named after an arbitrary member.
@@ -56,48 +53,60 @@ def shortest_hops(links: DataFrame, starts: DataFrame) -> DataFrame:
     Each has the least number of `hops` from a start and, as `via`, the lowest node one hop nearer
     that links to it.
 
-    In every pass the distances spread along all links. Each node also remembers one `ancestor`,
-    whose distance from it doubles with each pass, so a chain of n links takes log n passes.
+    A shortest path never turns back. If there is just one other way into a link's source, the link
+    can therefore be extended backwards along it, to a farther `origin` and a greater `length`. Each
+    pass doubles these extensions while it spreads the distances, so a chain of n links, one-way or
+    mutual, takes log n passes.
     """
-    starts = starts.selectExpr("node", "0L AS hops").distinct()
+    starts = starts.selectExpr("node AS source", "1L AS hops").distinct()
     links = links.where("source <> target").select("source", "target").distinct()
-    links = materialize(lookup(links, starts.selectExpr("node AS target"), ["target"], "left_anti"))
-    useful_starts = starts.join(links.selectExpr("source AS node").distinct(), "node", "left_semi")
-    targets = links.groupBy(F.col("target").alias("node")).agg(F.min("source").alias("ancestor"))
-    nodes = materialize(union_all([useful_starts, targets]))
+    links = lookup(links, starts.selectExpr("source AS target"), ["target"], "left_anti")
+    paths = materialize(_with_only_way_in(materialize(lookup(links, starts, ["source"]))))
+    while True:
+        paths = materialize(_spread(_extend(paths), paths))
+        if paths.where("improved").isEmpty():
+            break
+    reached = paths.where("hops IS NOT NULL").select("target", "hops", "source")
+    nearest = earliest(reached, ["target"], ["hops", "source"])
+    return nearest.selectExpr("target AS node", "int(hops) AS hops", "source AS via")
 
-    jump, improved = 1, True
-    while improved:
-        nodes = materialize(_spread(nodes, links, jump))
-        jump, improved = jump * 2, not nodes.where("improved").isEmpty()
 
-    reached = nodes.where("hops IS NOT NULL").select("node", "hops")
+def _with_only_way_in(links: DataFrame) -> DataFrame:
+    """Each link as a path of length 1, and the node that must come `before` it if there is one."""
+    ways_in = links.groupBy(F.col("target").alias("source")).agg(
+        F.expr("IF(count(*) <= 2, array(min(source), max(source)), NULL) AS ways_in")
+    )
+    other_ways = F.array_except("ways_in", F.array("target"))
+    before = F.when(F.array_size(other_ways) == 1, other_ways[0])
     return (
-        links.join(reached.toDF("target", "hops"), "target")
-        .join(reached.selectExpr("node AS source", "hops + 1 AS hops"), ["source", "hops"])
-        .groupBy(F.col("target").alias("node"), F.col("hops").cast("int").alias("hops"))
-        .agg(F.min("source").alias("via"))
+        lookup(links, ways_in, ["source"])
+        .withColumn("before", before)
+        .selectExpr("source", "target", "hops", "source AS origin", "1L AS length", "before")
+    )
+
+
+def _extend(paths: DataFrame) -> DataFrame:
+    earlier = paths.selectExpr(
+        "source AS before", "target AS origin", "struct(origin, length, before) AS earlier"
+    )
+    # Around a cycle that nothing leads into, the length doubles without end.
+    return lookup(paths, earlier, ["before", "origin"]).selectExpr(
+        "source",
+        "target",
+        "hops",
+        "coalesce(earlier.origin, origin) AS origin",
+        "try_add(length, zeroifnull(earlier.length)) AS length",
+        "earlier.before",
     )
 
 
-def _spread(nodes: DataFrame, links: DataFrame, jump: int) -> DataFrame:
-    """One pass of `shortest_hops`, in which each node's ancestor is `jump` links away."""
-    reached = nodes.where("hops IS NOT NULL").selectExpr("node AS source", "hops")
-    no_ancestor = F.lit(None).cast(nodes.schema["node"].dataType)
-    paths = [
-        nodes.selectExpr("node", "hops", "hops AS known").withColumn("ancestor", no_ancestor),
-        links.join(reached, "source").selectExpr("target AS node", "hops + 1 AS hops"),
-    ]
-    if jump <= _LONGEST_JUMP:
-        ancestors = nodes.selectExpr("node AS ancestor", "hops", "ancestor AS farther")
-        jumps = nodes.select("node", "ancestor").join(ancestors, "ancestor")
-        paths.append(jumps.selectExpr("node", f"hops + {jump} AS hops", "farther AS ancestor"))
+def _spread(paths: DataFrame, known: DataFrame) -> DataFrame:
+    """A link with known hops tells the distance of both its ends, and so that of the starts."""
+    ends = "array(struct(target AS origin, hops), struct(source AS origin, hops - 1 AS hops))"
+    reached = known.where("hops IS NOT NULL").selectExpr(f"inline({ends})").groupBy("origin")
     return (
-        union_all(paths)
-        .groupBy("node")
-        .agg(
-            F.min("hops").alias("hops"),
-            F.min("ancestor").alias("ancestor"),
-            F.expr("NOT (min(hops) <=> min(known)) AS improved"),
-        )
+        lookup(paths, reached.agg(F.min("hops").alias("to_origin")), ["origin"])
+        .withColumn("best", F.expr("least(hops, to_origin + length)"))
+        .withColumns({"improved": F.expr("NOT best <=> hops"), "hops": F.col("best")})
+        .drop("to_origin", "best")
     )

@@ -27,10 +27,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute `rows` now and keep them in the executors' caches until the block ends."""
+    """Keep `rows` in the executors' caches from their first use until the block ends."""
     rows.persist()
     try:
-        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -216,8 +216,9 @@ def result_rows(answers: DataFrame, phase: Phase) -> DataFrame:
     if phase is COMBOS:
         answers = answers.withColumnRenamed("drug_id", "request_drug_id")
     others = [column for column in answers.columns if column != "rows"]
-    exploded = answers.selectExpr(*others, "posexplode(rows) AS (pos, row)")
-    rows = exploded.selectExpr(*others, "pos + 1 AS pos", "row.*")
+    # For an inner explode, Spark would first filter on the array and so build it three times.
+    exploded = answers.selectExpr(*others, "posexplode_outer(rows) AS (pos, row)")
+    rows = exploded.where("pos IS NOT NULL").selectExpr(*others, "pos + 1 AS pos", "row.*")
     if phase is PRICES:
         rows = rows.selectExpr("*", "IF(price IS NULL, 'NO_PRICE', 'OK') AS price_status")
     return rows

@@ -27,9 +27,10 @@ def anchor_matches(failures: DataFrame, stored: DataFrame, phase: Phase) -> Data
     content = [name for name in RESULT_COLUMNS[phase.name] if (phase, name) != (ADJ, "type")]
     anchored = failures.where("last_success_row IS NOT NULL")
     anchors = _comparable(anchored.select("failure_id", "last_success_row.*"), phase)
+    similar = narrowed(stored, anchors, [name for name in content if name != "price"])
     # Many failures share an anchor and many stored rows can equal it, so they meet only as counts.
     matches = (
-        narrowed(_comparable(stored, phase), anchors, content)
+        _comparable(similar, phase)
         .groupBy(*content)
         .agg(
             F.count("*").alias("match_count"),

@@ -41,6 +41,12 @@ def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
+def single_row(spark: SparkSession, **values: object) -> DataFrame:
+    """A frame of one row with the given columns and values."""
+    columns = [F.lit(value).alias(name) for name, value in values.items()]
+    return spark.range(1, numPartitions=1).select(*columns)
+
+
 class Table:
     """The table at `path`.
 

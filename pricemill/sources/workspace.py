@@ -5,12 +5,11 @@ from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricemill.sources import folders
 from pricemill.sources.schemas import LANDED
-from pricemill.sources.tables import MissingTableError, Table
+from pricemill.sources.tables import MissingTableError, Table, single_row
 
 log = logging.getLogger(__name__)
 
@@ -70,8 +69,11 @@ class Workspace:
         return self.existing_table(name).read()
 
     def read_or_empty(self, name: str) -> DataFrame:
-        """The current rows of a landed table; none if it is missing."""
-        return self.table(name).read_or_empty()
+        """The current rows of a landed table; none, with a warning, if it is missing."""
+        table = self.table(name)
+        if not table.exists():
+            log.warning("table %s is missing from %s and counts as empty", name, self.data_dir)
+        return table.read_or_empty()
 
     def columns_on_file(self, name: str) -> list[str]:
         """The columns that a table's newest files really have, whatever is declared."""
@@ -86,6 +88,4 @@ class Workspace:
     def report(self, name: str, **figures: object) -> None:
         """Log a few figures about a run and keep them as a JSON record in `reports/NAME`."""
         log.info("%s: %s", name, figures)
-        values = [F.lit(value).alias(key) for key, value in figures.items()]
-        record = self.spark.range(1, numPartitions=1).select(*values)
-        self.json_table(f"reports/{name}").replace(record)
+        self.json_table(f"reports/{name}").replace(single_row(self.spark, **figures))

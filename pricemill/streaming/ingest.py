@@ -9,11 +9,20 @@ from pricemill.functions.attempts import succeeded
 from pricemill.operators.keyed import lookup, narrowed
 from pricemill.operators.staging import cached, materialize, run_together
 from pricemill.phases import ANY_REQUEST, PHASE_NAMES
+from pricemill.sources.tables import single_row
 from pricemill.sources.workspace import Workspace
 from pricemill.streaming.merged_table import MergedTable
 from pricemill.streaming.runner import batch_tag, catch_up_by_batch, landed_stream
 
 _REQUEST = "phase string, drug_name string, drug_id bigint, qty int, pharmacy_id bigint"
+_ROUTES = ("answered", "failed", "unknown")
+_CAPTURES_PER_TASK = 50_000
+
+
+def _routed(batch: DataFrame, route: str, size: int) -> DataFrame:
+    """A route's captures, in so few partitions that a rare route does not make many tiny files."""
+    captures = batch.where(F.col("route") == route).drop("route")
+    return captures.coalesce(size // _CAPTURES_PER_TASK + 1)
 
 
 def _newest_answers(rows: DataFrame) -> DataFrame:
@@ -40,21 +49,21 @@ def stream_ingest_captures(
     schema = f"{_REQUEST}, seq bigint, captured_at timestamp, body string, answers bigint"
     table = workspace.table("newest_answers", schema, partition_by=["phase"])
     answers = MergedTable(table, _newest_answers)
+    failed, unknown = workspace.table("failed_captures"), workspace.table("quarantined_captures")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        def routed(route: str) -> DataFrame:
-            return batch.where(F.col("route") == route).drop("route")
-
         tag = batch_tag(batch_id)
         with cached(batch):
-            new_answers = routed("answered").selectExpr("*", "1L AS answers").select(*table.columns)
+            sizes = batch.selectExpr(*(f"count_if(route = '{r}') AS {r}" for r in _ROUTES)).first()
+            routed = {route: _routed(batch, route, sizes[route]) for route in _ROUTES}
+            new_answers = routed["answered"].selectExpr("*", "1L AS answers").select(*table.columns)
             run_together(
                 partial(answers.upsert, new_answers, batch_id),
-                partial(workspace.table("failed_captures").append, routed("failed"), tag),
-                partial(workspace.table("quarantined_captures").append, routed("unknown"), tag),
+                partial(failed.append, routed["failed"], tag),
+                partial(unknown.append, routed["unknown"], tag),
             )
-            counts = batch.groupBy(F.lit(batch_id).alias("batch_id"), "route").count()
-            workspace.json_table("ingest_log").append(counts, tag)
+        entry = single_row(spark, batch_id=batch_id, **sizes.asDict())
+        workspace.json_table("ingest_log").append(entry, tag)
 
     route = (
         F.when(~F.col("phase").isin(*PHASE_NAMES), "unknown")

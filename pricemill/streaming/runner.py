@@ -11,36 +11,39 @@ from pricemill.sources.schemas import LANDED
 from pricemill.sources.tables import MissingTableError
 from pricemill.sources.workspace import Workspace
 
-# A backlog is taken in at least this many batches, so that a stop does not lose all of the work.
-MIN_BATCHES = 3
+# A backlog is taken in about this many batches, so that a stop does not lose all of the work.
+BATCHES_PER_BACKLOG = 3
 MAX_FILES_PER_BATCH = 10_000
 
 _BYTES_PER_DELIVERY = 4 << 20
 
 
 def landed_stream(workspace: Workspace, name: str) -> DataFrame:
-    """The rows of a landed table as a stream.
-
-    A folder is followed in place. A batch is made of whole files, so the rows of a table that is a
-    single file are first dealt out, unchanged, over several files in the workspace.
-    """
+    """The rows of a landed table as a stream. A folder is followed in place."""
     spark, path = workspace.spark, workspace.landed_path(name)
     if not folders.exists(spark, path):
         raise MissingTableError(f"table {name} is missing: there is nothing at {path}")
-
-    files, size = folders.files_and_bytes(spark, path)
     if folders.is_file(spark, path):
-        files = MIN_BATCHES * math.ceil(size / MIN_BATCHES / _BYTES_PER_DELIVERY)
-        deliveries = workspace.table(f"deliveries/{name}")
-        if not deliveries.exists():
-            deliveries.replace(spark.read.schema(LANDED[name]).parquet(path).repartition(files))
-        path = deliveries.current_commits()[0].path
-
-    per_batch = min(max(files // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
+        path = _as_several_files(workspace, name)
+    files, _ = folders.files_and_bytes(spark, path)
+    per_batch = min(max(round(files / BATCHES_PER_BACKLOG), 1), MAX_FILES_PER_BATCH)
     reader = spark.readStream.schema(LANDED[name]).option("maxFilesPerTrigger", per_batch)
     return reader.parquet(path)
 
 
+def _as_several_files(workspace: Workspace, name: str) -> str:
+    """Batches are made of whole files, so a table that landed as one file is cut up, once."""
+    spark, path = workspace.spark, workspace.landed_path(name)
+    rows = spark.read.schema(LANDED[name]).parquet(path)
+    _, size = folders.files_and_bytes(spark, path)
+    files = max(size // _BYTES_PER_DELIVERY, BATCHES_PER_BACKLOG)
+    options = {"maxRecordsPerFile": str(math.ceil(rows.count() / files))}
+    deliveries = workspace.table(f"deliveries/{name}", options=options)
+    if not deliveries.exists():
+        deliveries.replace(rows)
+    return deliveries.current_commits()[0].path
+
+
 def catch_up(workspace: Workspace, name: str, writer: DataStreamWriter) -> None:
     """Process all that has landed, resuming from the progress saved in `progress/NAME`."""
     progress = workspace.path(f"progress/{name}")

@@ -139,9 +139,15 @@ def test_connected_components_of_chains_hubs_and_loners(spark):
 
 def test_shortest_hops_equal_a_breadth_first_search(spark):
     generator = random.Random(4)
-    links = [(generator.randrange(150), generator.randrange(150)) for _ in range(260)]
-    links += [(1, 1000), *pairwise(range(1000, 1600)), (1100, 1300), (1599, 1000), (None, 5)]
-    links += [(2000, 2001), (2001, 2000), (2001, 1500), (1, None)]
+    links = []
+    for first in range(10_000, 13_000, 10):
+        nodes = [0, *range(first, first + 10)]
+        tangle = [tuple(generator.choices(nodes, k=2)) for _ in range(generator.randint(8, 20))]
+        links += tangle + [link[::-1] for link in tangle[:4]]
+    links += [*pairwise([1, *range(1000, 1600), 1200]), (1100, 1300), (None, 5), (1, None)]
+    mutual = [1599, *generator.sample(range(3000, 3400), 400)]
+    links += [*pairwise(mutual), *pairwise(reversed(mutual))]
+    links += [*pairwise([4000, 4001, 4002, 4000]), (4001, 1500)]
 
     expected, frontier, seen, hops = [], {0, 1}, {0, 1, None}, 0
     while frontier:

@@ -72,8 +72,8 @@ def test_ingestion_sets_failures_aside_and_logs_a_batch_last(site):
     assert values(site.table("failed_captures"), "seq") == [2]
     assert values(site.table("quarantined_captures"), "seq") == [3]
     assert list(site.out_dir.glob("newest_answers/*/phase=info"))
-    logged = values(site.workspace.json_table("ingest_log").read(), "batch_id", "route", "count")
-    assert logged == [(0, "answered", 1), (0, "failed", 1), (0, "unknown", 1)]
+    log = site.workspace.json_table("ingest_log").read()
+    assert values(log, "batch_id", "answered", "failed", "unknown") == [(0, 1, 1, 1), (1, 0, 0, 0)]
 
 
 def test_the_queue_follows_failures_and_successes_in_any_order(site):
