@@ -28,11 +28,14 @@ PIECES_PER_PARTITION = 4
 MAX_PIECES = 32_768
 SAMPLED_KEYS_PER_PIECE = 20
 
+_ADAPTIVE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 def _cut_points(keys: DataFrame) -> list[dict]:
     """Sorted rows of `keys` that cut it into pieces of similar size."""
-    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = min(partitions * PIECES_PER_PARTITION, MAX_PIECES)
+    setting = keys.sparkSession.conf.get
+    partitions = setting(_ADAPTIVE_PARTITIONS, None) or setting("spark.sql.shuffle.partitions")
+    pieces = min(int(partitions) * PIECES_PER_PARTITION, MAX_PIECES)
     fraction = min(1.0, pieces * SAMPLED_KEYS_PER_PIECE / max(keys.count(), 1))
     in_order = F.expr("to_json(sort_array(collect_list(struct(*))))")
     sample = json.loads(keys.sample(fraction, seed=0).agg(in_order).first()[0])

@@ -23,3 +23,6 @@ PHASE_NAMES = tuple(phase.name for phase in PHASES)
 
 # Identifies a request of any phase; the columns that a phase does not use are null.
 ANY_REQUEST = ("phase", *ADJ.request)
+
+# Identifies one run of the collector.
+SESSION = ("phase", "session_id")

@@ -1,6 +1,6 @@
 """The batch jobs, by subject.
 
 Every job is a function `(spark, data_dir, out_dir=None)` that returns a DataFrame; see
-`pricemill.sources.workspace` for the two folders. Beside each job stands the transformation that it
-applies, which takes and returns DataFrames.
+`pricemill.sources.workspace` for the two folders. Beside most jobs stands the transformation that
+they apply, which takes DataFrames from wherever you keep them.
 """

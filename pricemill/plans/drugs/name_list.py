@@ -9,11 +9,8 @@ from pricemill.plans.harvest.names import names_on_pages
 from pricemill.sources.workspace import Workspace
 
 
-def duplicate_drug_names(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """Report the names listed more than once, which make a restart by position ambiguous."""
-    names = Workspace(spark, data_dir, out_dir).read("drug_names")
+def repeated_names(names: DataFrame) -> DataFrame:
+    """The names with more than one row, with their first and last line."""
     return (
         names.where("drug_name IS NOT NULL")
         .groupBy("drug_name")
@@ -26,26 +23,31 @@ def duplicate_drug_names(
     )
 
 
-def drug_slugs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Make the lookup slug of every name; names that share one would get the same info answer."""
-    names = Workspace(spark, data_dir, out_dir).read("drug_names")
+def duplicate_drug_names(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Report the names listed more than once, which make a restart by position ambiguous."""
+    return repeated_names(Workspace(spark, data_dir, out_dir).read("drug_names"))
+
+
+def slugs_of(names: DataFrame) -> DataFrame:
+    """Each distinct name with its slug and the number of names that have that slug."""
     distinct = names.where("drug_name IS NOT NULL").select("drug_name").distinct()
     slugs = distinct.withColumn("slug", slug(F.col("drug_name")))
     return with_group_size(slugs, "slug", "names_with_slug")
 
 
-def catalog_name_changes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """Compare the fresh index pages with the stored names to find added and vanished drugs.
+def drug_slugs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Make the lookup slug of every name; names that share one would get the same info answer."""
+    return slugs_of(Workspace(spark, data_dir, out_dir).read("drug_names"))
 
-    A vanished name is only called NOT_SEEN, since its page may have failed to load.
-    """
-    workspace = Workspace(spark, data_dir, out_dir)
+
+def name_changes(pages: DataFrame, names: DataFrame) -> DataFrame:
+    """The names that are only on the pages or only on the stored list."""
     return (
-        names_on_pages(workspace.read("index_pages"))
+        names_on_pages(pages)
         .selectExpr("drug_name", "true AS is_fresh")
-        .union(workspace.read("drug_names").selectExpr("drug_name", "false"))
+        .union(names.selectExpr("drug_name", "false"))
         .where("drug_name IS NOT NULL")
         .groupBy("drug_name")
         .agg(
@@ -56,3 +58,14 @@ def catalog_name_changes(
         .withColumn("change", F.expr("IF(stored_count = 0, 'ADDED', 'NOT_SEEN')"))
         .select("drug_name", "change", "fresh_count", "stored_count")
     )
+
+
+def catalog_name_changes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Compare the fresh index pages with the stored names to find added and vanished drugs.
+
+    A vanished name is only called NOT_SEEN, since its page may have failed to load.
+    """
+    read = Workspace(spark, data_dir, out_dir).read
+    return name_changes(read("index_pages"), read("drug_names"))

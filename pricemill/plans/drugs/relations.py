@@ -25,15 +25,9 @@ def drug_details(captures: DataFrame) -> DataFrame:
     )
 
 
-def equivalent_drug_groups(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """Join brands and generics into groups of equivalent drugs, by their lower-cased names.
-
-    Names in one response's equivalents are equivalent, and that carries over through shared names.
-    A group is named after its lowest name.
-    """
-    details = drug_details(Workspace(spark, data_dir, out_dir).read("captures"))
+def equivalence_groups(captures: DataFrame) -> DataFrame:
+    """Each lower-cased name in any equivalents, with the name and size of its group."""
+    details = drug_details(captures)
     text = F.col("drug_equivalents")
     keys = F.when(is_json_object(text), F.json_object_keys(text))
     # Linking every name of a response to one of them connects as much as linking them all.
@@ -50,22 +44,37 @@ def equivalent_drug_groups(
     return grouped.selectExpr("node AS name", "group_name", "group_size")
 
 
-def discover_unlisted_drugs(
+def equivalent_drug_groups(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Follow similar-drug links outward from the stored names to find drugs that the list lacks.
+    """Join brands and generics into groups of equivalent drugs, by their lower-cased names.
 
-    `hops` is the least number of links from a listed name, and `found_via` the lowest name one hop
-    nearer that links to the drug.
+    Names in one response's equivalents are equivalent, and that carries over through shared names.
+    A group is named after its lowest name.
     """
-    workspace = Workspace(spark, data_dir, out_dir)
+    return equivalence_groups(Workspace(spark, data_dir, out_dir).read("captures"))
+
+
+def unlisted_drugs(captures: DataFrame, names: DataFrame) -> DataFrame:
+    """The names that similar-drug links lead to from `names` and that are not among them."""
     links = (
-        workspace.read("captures")
-        .where(F.col("phase") == INFO.name)
+        captures.where(F.col("phase") == INFO.name)
         .withColumn("doc", response(_SIMILAR_DRUGS))
         .selectExpr(
             "drug_name AS source", "explode(doc.data.drugConcept.similar_drugs.name) AS target"
         )
     )
-    listed = workspace.read("drug_names").selectExpr("drug_name AS node")
+    listed = names.selectExpr("drug_name AS node")
     return shortest_hops(links, listed).toDF("drug_name", "hops", "found_via")
+
+
+def discover_unlisted_drugs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Follow similar-drug links outward from the stored names to find drugs that the list lacks.
+
+    `hops` is the least number of links from a listed name, and `found_via` the lowest name one hop
+    nearer that links to the drug.
+    """
+    read = Workspace(spark, data_dir, out_dir).read
+    return unlisted_drugs(read("captures"), read("drug_names"))

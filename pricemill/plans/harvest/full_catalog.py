@@ -1,5 +1,6 @@
 """A whole harvest, from index pages to routed prices, in which each stage feeds the next."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from pricemill.plans.harvest.work_lists import complete_requests
 from pricemill.sources.tables import MissingTableError
 from pricemill.sources.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 STAGE_NAMES = ("names", *PHASE_NAMES)
 
 _PACKS = """drug_name string, drug_id bigint, qty int, pos int,
@@ -100,4 +103,7 @@ def harvest_full_catalog(
     for name in [phase] if phase else STAGE_NAMES:
         if refresh or not crawl.is_complete(name):
             crawl.run(name)
+            log.info("stage %s is complete", name)
+        else:
+            log.info("skipping stage %s: it was complete already", name)
     return crawl.routed_prices()

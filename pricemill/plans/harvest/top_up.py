@@ -1,5 +1,7 @@
 """Finish the stored prices and adj tables from the captures."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from pricemill.plans.harvest.work_lists import entries_of
 from pricemill.sources.schemas import LANDED
 from pricemill.sources.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 
 def append_missing(workspace: Workspace, phase: Phase, input_rows: DataFrame) -> DataFrame:
     """Append to a phase's stored table the rows of the requests it lacks, and return those rows.
@@ -24,6 +28,7 @@ def append_missing(workspace: Workspace, phase: Phase, input_rows: DataFrame) ->
     stored = table.read_or_empty()
     missing = materialize(missing_keys(entries_of(input_rows, phase), stored, phase.request))
     if missing.isEmpty():
+        log.info("skipping phase %s: no request is missing", phase.name)
         return stored.limit(0)
 
     captures = narrowed(workspace.read("captures"), missing, phase.request)
@@ -31,6 +36,7 @@ def append_missing(workspace: Workspace, phase: Phase, input_rows: DataFrame) ->
     content = [column for column in table.columns if column != "line_no"]
     rows = materialize(rows_as_stored(answers, phase).select(*content))
     if rows.isEmpty():
+        log.info("phase %s has missing requests, but no capture gives rows for them", phase.name)
         return stored.limit(0)
 
     last_line_no = stored.agg(F.max("line_no")).first()[0] or 0

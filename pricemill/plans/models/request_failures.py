@@ -17,9 +17,8 @@ from pricemill.functions.scoring import linear_score
 from pricemill.operators.keyed import lookup
 from pricemill.operators.ordered import Sequences, max_before
 from pricemill.operators.staging import materialize
-from pricemill.phases import ADJ, ANY_REQUEST
+from pricemill.phases import ADJ, ANY_REQUEST, SESSION
 from pricemill.plans.monitoring.attempts import distinct_attempts
-from pricemill.plans.monitoring.run_logs import SESSION
 from pricemill.sources.workspace import Workspace
 
 HOLDOUT_DAYS = 7

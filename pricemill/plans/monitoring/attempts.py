@@ -1,6 +1,6 @@
 """Failures, retries and coverage in the sequence of attempts.
 
-An attempt succeeded if it got status 200 and a well-formed JSON object. Bodies are judged where
+An attempt succeeded if it got status 200 and a well-formed JSON object. Bodies are checked where
 they are scanned and never shuffled. Long sessions and constantly polled requests are split over
 many tasks.
 """
@@ -12,8 +12,7 @@ from pricemill.functions.attempts import succeeded
 from pricemill.functions.clock import utc_date
 from pricemill.operators.ordered import Sequences, max_before, min_after
 from pricemill.operators.staging import materialize
-from pricemill.phases import ADJ, ANY_REQUEST
-from pricemill.plans.monitoring.run_logs import SESSION
+from pricemill.phases import ADJ, ANY_REQUEST, SESSION
 from pricemill.sources.workspace import Workspace
 
 MIN_BURST_LENGTH = 3
@@ -28,7 +27,7 @@ def distinct_attempts(captures: DataFrame, *columns: str) -> DataFrame:
     return captures.select("seq", *columns, succeeded().alias("succeeded")).distinct()
 
 
-def _with_next_success(captures: DataFrame, group: list[str], *columns: str) -> DataFrame:
+def _with_next_success(captures: DataFrame, group: tuple[str, ...], *columns: str) -> DataFrame:
     attempts = materialize(distinct_attempts(captures, *group, *columns))
     next_success = min_after(F.expr("IF(succeeded, seq, NULL)"))
     return Sequences.of(attempts, group, ["seq"]).with_running(next_success=next_success).rows
@@ -62,12 +61,8 @@ def dead_letters(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return workspace.table("dead_letters").replace(failure_records(workspace.read("captures")))
 
 
-def failure_bursts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Find three or more failures in a row within a session, the sign of a block or an outage.
-
-    `recovered` tells whether the session had a success afterwards.
-    """
-    captures = Workspace(spark, data_dir, out_dir).read("captures")
+def bursts(captures: DataFrame, min_length: int = MIN_BURST_LENGTH) -> DataFrame:
+    """The unbroken runs of failures in each session: those that share their next success."""
     return (
         _with_next_success(captures, SESSION, "captured_at")
         .where("NOT succeeded")
@@ -79,22 +74,25 @@ def failure_bursts(spark: SparkSession, data_dir: str, out_dir: str | None = Non
             F.min("captured_at").alias("started_at"),
             F.max("captured_at").alias("ended_at"),
         )
-        .where(F.col("failures") >= MIN_BURST_LENGTH)
+        .where(F.col("failures") >= min_length)
         .withColumn("recovered", F.col("next_success").isNotNull())
         .drop("next_success")
     )
 
 
-def retry_rounds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Measure per phase how much each further retry recovers and how many requests are given up.
+def failure_bursts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Find three or more failures in a row within a session, the sign of a block or an outage.
 
-    A request's attempts are numbered from 1, and anew after each success. Of the `attempts` with a
-    number, some `succeeded`, some failed and were `retried`, and the rest were `abandoned`.
+    `recovered` tells whether the session had a success afterwards.
     """
-    captures = Workspace(spark, data_dir, out_dir).read("captures")
+    return bursts(Workspace(spark, data_dir, out_dir).read("captures"))
+
+
+def outcomes_by_attempt_no(captures: DataFrame) -> DataFrame:
+    """Per phase, what became of the first, second and each further attempt at a request."""
     # A streak is the attempts up to and including a success, or those after the last success.
     streaks = (
-        _with_next_success(captures, list(ANY_REQUEST))
+        _with_next_success(captures, ANY_REQUEST)
         .groupBy(*ANY_REQUEST, F.expr("IF(succeeded, seq, next_success) AS ended_by"))
         .agg(F.count("*").alias("length"))
     )
@@ -110,7 +108,7 @@ def retry_rounds(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return (
         lengths.withColumns({"attempts": reaching, "shorter": shorter})
         .selectExpr("*", f"explode(sequence(shorter + 1, length, {_NUMBERS_PER_ROW})) AS low")
-        .repartition(spark.sparkContext.defaultParallelism, "phase", "low")
+        .repartition(captures.sparkSession.sparkContext.defaultParallelism, "phase", "low")
         .selectExpr("*", f"explode(sequence(low, {high})) AS n")
         .selectExpr(
             "phase",
@@ -123,15 +121,17 @@ def retry_rounds(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     )
 
 
-def approx_daily_coverage(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """Estimate how many distinct requests each phase has had answered, per UTC day and so far.
+def retry_rounds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Measure per phase how much each further retry recovers and how many requests are given up.
 
-    Only one HyperLogLog sketch per phase and day is shuffled, and their running union gives the
-    totals.
+    A request's attempts are numbered from 1, and anew after each success. Of the `attempts` with a
+    number, some `succeeded`, some failed and were `retried`, and the rest were `abandoned`.
     """
-    captures = Workspace(spark, data_dir, out_dir).read("captures")
+    return outcomes_by_attempt_no(Workspace(spark, data_dir, out_dir).read("captures"))
+
+
+def coverage_by_day(captures: DataFrame) -> DataFrame:
+    """Estimated distinct answered requests per phase and day, and up to that day."""
     sketch = F.hll_sketch_agg(F.to_json(F.struct(*ADJ.request)), _SKETCH_PRECISION)
     so_far = F.hll_union_agg("sketch").over(Window.partitionBy("phase").orderBy("day"))
     return (
@@ -145,3 +145,14 @@ def approx_daily_coverage(
             F.hll_sketch_estimate(so_far).alias("total_requests"),
         )
     )
+
+
+def approx_daily_coverage(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Estimate how many distinct requests each phase has had answered, per UTC day and so far.
+
+    Only one HyperLogLog sketch per phase and day is shuffled, and their running union gives the
+    totals.
+    """
+    return coverage_by_day(Workspace(spark, data_dir, out_dir).read("captures"))

@@ -63,12 +63,8 @@ def route_captures(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return written.select("seq", "phase", "outcome", "route", "detail")
 
 
-def price_entry_census(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Count the price entries that the harvest keeps or drops, by type and reason.
-
-    All price responses count, superseded ones too, so a new price type shows as soon as it occurs.
-    """
-    captures = Workspace(spark, data_dir, out_dir).read("captures")
+def entry_fates(captures: DataFrame) -> DataFrame:
+    """Per price type and fate, the number of entries and of captures that hold any."""
     entries = f"""flatten(array_compact(transform(doc.data.apiV4Prices.results, result ->
         transform(result.prices, entry -> struct(
             entry.type AS type,
@@ -94,6 +90,14 @@ def price_entry_census(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
+def price_entry_census(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Count the price entries that the harvest keeps or drops, by type and reason.
+
+    All price responses count, superseded ones too, so a new price type shows as soon as it occurs.
+    """
+    return entry_fates(Workspace(spark, data_dir, out_dir).read("captures"))
+
+
 def _field_paths(fields: Column, depth: int, prefix: Column) -> Column:
     """The paths into a map of JSON fields, each with whether its value is JSON null."""
 
@@ -109,14 +113,8 @@ def _field_paths(fields: Column, depth: int, prefix: Column) -> Column:
     return F.flatten(F.transform(F.map_entries(fields), paths_through))
 
 
-def response_field_drift(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """Show which response fields occur in each phase and when, to catch changes of the service.
-
-    A path is a chain of up to three object keys. Lists and JSON inside strings are not entered.
-    """
-    captures = Workspace(spark, data_dir, out_dir).read("captures")
+def field_presence(captures: DataFrame) -> DataFrame:
+    """Per phase and field path, in how many responses it occurs, as null, and from when to when."""
     shape = F.sort_array(_field_paths(F.col("doc"), FIELD_PATH_DEPTH, F.lit("")))
     # Most responses share a few shapes, so paths are exploded per shape instead of per capture.
     shapes = (
@@ -142,3 +140,13 @@ def response_field_drift(
             F.max("last_seen").alias("last_seen"),
         )
     )
+
+
+def response_field_drift(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Show which response fields occur in each phase and when, to catch changes of the service.
+
+    A path is a chain of up to three object keys. Lists and JSON inside strings are not entered.
+    """
+    return field_presence(Workspace(spark, data_dir, out_dir).read("captures"))

@@ -13,13 +13,9 @@ from pricemill.functions.log_lines import COMPLETED, FAILURE_PREFIX, REQUEST_PRE
 from pricemill.functions.numbers import whole_number
 from pricemill.functions.text import after_first, before_first
 from pricemill.operators.keyed import lookup
-from pricemill.phases import ADJ, PHASE_NAMES, PHASES
+from pricemill.phases import ADJ, PHASE_NAMES, PHASES, SESSION
 from pricemill.sources.workspace import Workspace
 
-SESSION = ["phase", "session_id"]
-FAILURE_MARKER = f"{SEPARATOR}ERROR{SEPARATOR}{FAILURE_PREFIX}"
-REQUEST_MARKER = f"{SEPARATOR}INFO{SEPARATOR}{REQUEST_PREFIX}"
-
 _NUMBER = f"([0-9]+|{log_lines.MISSING_VALUE})"
 _IDS_AFTER_NAME = (
     f"{re.escape(log_lines.FAILURE_ID_LABEL)}{_NUMBER}"
@@ -95,7 +91,7 @@ def session_checkpoints(
     """
     run_log = Workspace(spark, data_dir, out_dir).read("run_log")
     sizes = run_log.groupBy(*SESSION).agg(F.count_distinct("seq").alias("line_count"))
-    return sizes.join(checkpoints(run_log), SESSION)
+    return sizes.join(checkpoints(run_log), list(SESSION))
 
 
 def newest_sessions(run_log: DataFrame) -> DataFrame:
@@ -123,12 +119,8 @@ def rotate_run_logs(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return table.replace(newest_sessions(workspace.read("run_log"))).fillna("", ["phase"])
 
 
-def logged_failures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild the list of failed requests from the log, for runs that stopped before their repair.
-
-    `had_success` tells whether the session had written any row before the failure.
-    """
-    run_log = Workspace(spark, data_dir, out_dir).read("run_log")
+def parse_failures(run_log: DataFrame) -> DataFrame:
+    """The request and the error of each log line that records a failure."""
     line, failure, rest, request = map(F.col, ["line", "failure", "rest", "request"])
 
     def number(group: int, data_type: str) -> Column:
@@ -136,9 +128,9 @@ def logged_failures(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     last_row = before_first(failure, log_lines.FAILURE_NAME_LABEL)
     return (
-        run_log.where(line.contains(FAILURE_MARKER))
+        run_log.where(line.contains(log_lines.FAILURE_MARKER))
         .distinct()
-        .withColumn("failure", after_first(line, FAILURE_MARKER))
+        .withColumn("failure", after_first(line, log_lines.FAILURE_MARKER))
         .withColumn("rest", once(after_first(failure, log_lines.FAILURE_NAME_LABEL)))
         .where(rest.contains(log_lines.FAILURE_ERROR_LABEL))
         .withColumn("request", before_first(rest, log_lines.FAILURE_ERROR_LABEL))
@@ -155,6 +147,14 @@ def logged_failures(spark: SparkSession, data_dir: str, out_dir: str | None = No
     )
 
 
+def logged_failures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild the list of failed requests from the log, for runs that stopped before their repair.
+
+    `had_success` tells whether the session had written any row before the failure.
+    """
+    return parse_failures(Workspace(spark, data_dir, out_dir).read("run_log"))
+
+
 def log_entries(captures: DataFrame) -> DataFrame:
     """One log entry per attempt in a known phase: its request, or its failure with the cause."""
     attempts = (

@@ -18,9 +18,14 @@ from pricemill.plans.pricing.offers import (
 from pricemill.sources.workspace import Workspace
 
 
-def _described_products(workspace: Workspace, *info_columns: str) -> DataFrame:
-    known = products(workspace.read("combo_rows"))
-    return with_drug_info(known, workspace.read("info_rows"), *info_columns)
+def described_offers(
+    price_rows: DataFrame, combo_rows: DataFrame, info_rows: DataFrame
+) -> DataFrame:
+    """Every offer with what is known about its product and its drug."""
+    offers = current_offers(price_rows, "pharmacy_name")
+    offers = offers.select(*OFFER, "price", "pharmacy_name", "fetched_at")
+    described = with_drug_info(products(combo_rows), info_rows, "drug_class", "schedule")
+    return lookup(offers, described, ["drug_id"])
 
 
 def price_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -29,22 +34,17 @@ def price_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None
     An offer stays even if nothing is known about its product.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    offers = current_offers(workspace.read("price_rows"), "pharmacy_name")
-    offers = offers.select(*OFFER, "price", "pharmacy_name", "fetched_at")
-    described = _described_products(workspace, "drug_class", "schedule")
-    return workspace.table("price_catalog").replace(lookup(offers, described, ["drug_id"]))
+    offers = described_offers(*map(workspace.read, ["price_rows", "combo_rows", "info_rows"]))
+    return workspace.table("price_catalog").replace(offers)
 
 
-def class_price_summary(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+def summary_by_class(
+    price_rows: DataFrame, combo_rows: DataFrame, info_rows: DataFrame
 ) -> DataFrame:
-    """Summarize the offers by price type and drug class, with a total for each type.
-
-    Offers of an unknown class form a class of their own. The medians are exact.
-    """
-    workspace = Workspace(spark, data_dir, out_dir)
-    offers = current_offers(workspace.read("price_rows")).select("type", "drug_id", "price")
-    classes = _described_products(workspace, "drug_class").select("drug_id", "drug_class")
+    """Counts and the lowest, median and highest offer per type and class, and per type in total."""
+    offers = current_offers(price_rows).select("type", "drug_id", "price")
+    described = with_drug_info(products(combo_rows), info_rows, "drug_class")
+    classes = described.select("drug_id", "drug_class")
     levels = """array(
         struct(false AS is_total, drug_class), struct(true AS is_total, NULL AS drug_class)
     )"""
@@ -64,16 +64,24 @@ def class_price_summary(
     )
 
 
-def generic_savings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Compare each brand pack with the cheapest like pack of its generic, at best coupon prices.
+def class_price_summary(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Summarize the offers by price type and drug class, with a total for each type.
 
-    A brand's generic is the drug that its `sub_name` names, in any letter case, in the same form
-    and dosage. The saving can be negative.
+    Offers of an unknown class form a class of their own. The medians are exact.
     """
-    workspace = Workspace(spark, data_dir, out_dir)
-    offers = coupon_offers(workspace.read("price_rows"))
+    read = Workspace(spark, data_dir, out_dir).read
+    return summary_by_class(read("price_rows"), read("combo_rows"), read("info_rows"))
+
+
+def brands_against_generics(
+    price_rows: DataFrame, combo_rows: DataFrame, info_rows: DataFrame
+) -> DataFrame:
+    """Each priced brand pack with the cheapest like pack of its generic."""
+    offers = coupon_offers(price_rows)
     best = offers.groupBy(*PACK).agg(F.min("price").alias("price"))
-    described = _described_products(workspace, "sub_name").selectExpr(
+    described = with_drug_info(products(combo_rows), info_rows, "sub_name").selectExpr(
         "drug_id",
         "generic_status",
         "lower(IF(generic_status = 'brand', sub_name, drug_name)) AS generic_name",
@@ -95,3 +103,13 @@ def generic_savings(spark: SparkSession, data_dir: str, out_dir: str | None = No
         "generic_price",
         f"CAST(brand_price - generic_price AS {MONEY}) AS saving",
     )
+
+
+def generic_savings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Compare each brand pack with the cheapest like pack of its generic, at best coupon prices.
+
+    A brand's generic is the drug that its `sub_name` names, in any letter case, in the same form
+    and dosage. The saving can be negative.
+    """
+    read = Workspace(spark, data_dir, out_dir).read
+    return brands_against_generics(read("price_rows"), read("combo_rows"), read("info_rows"))

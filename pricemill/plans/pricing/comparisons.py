@@ -16,14 +16,8 @@ MIN_OFFERS_FOR_OUTLIERS = 3
 ROUTE = ["group_id", "bin", "pcn"]
 
 
-def cheapest_pharmacies(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """Find the three cheapest pharmacies for every pack and price type.
-
-    `saving` is measured against the dearest offer. Ties go to the lower pharmacy id.
-    """
-    price_rows = Workspace(spark, data_dir, out_dir).read("price_rows")
+def cheapest_offers(price_rows: DataFrame, places: int = CHEAPEST_PLACES) -> DataFrame:
+    """The cheapest offers of each pack and type, with their `place` and `saving`."""
     by_price = Window.partitionBy(*PACK, "type").orderBy("price", "pharmacy_id")
     all_rivals = by_price.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = current_offers(price_rows, "pharmacy_name").select(
@@ -36,15 +30,21 @@ def cheapest_pharmacies(
         F.count("*").over(all_rivals).alias("pharmacy_count"),
         (F.max("price").over(all_rivals) - F.col("price")).cast(MONEY).alias("saving"),
     )
-    return ranked.where(F.col("place") <= CHEAPEST_PLACES)
+    return ranked.where(F.col("place") <= places)
 
 
-def coupon_savings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Set the cash, coupon and gold price side by side for every pack and pharmacy.
+def cheapest_pharmacies(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Find the three cheapest pharmacies for every pack and price type.
 
-    A tie for `best_type` goes to the type that asks least of the customer: cash, then coupon.
+    `saving` is measured against the dearest offer. Ties go to the lower pharmacy id.
     """
-    price_rows = Workspace(spark, data_dir, out_dir).read("price_rows")
+    return cheapest_offers(Workspace(spark, data_dir, out_dir).read("price_rows"))
+
+
+def savings_by_pharmacy(price_rows: DataFrame) -> DataFrame:
+    """Per pack and pharmacy, the three prices, the best type and what the coupon saves on cash."""
     best_type = """CASE least(cash_price, coupon_price, gold_price)
         WHEN cash_price THEN 'CASH'
         WHEN coupon_price THEN 'COUPON'
@@ -63,6 +63,14 @@ def coupon_savings(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     )
 
 
+def coupon_savings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Set the cash, coupon and gold price side by side for every pack and pharmacy.
+
+    A tie for `best_type` goes to the type that asks least of the customer: cash, then coupon.
+    """
+    return savings_by_pharmacy(Workspace(spark, data_dir, out_dir).read("price_rows"))
+
+
 def current_routes(adj_rows: DataFrame) -> DataFrame:
     """The routing ids last stored for each pack and real pharmacy, whatever the drug's name."""
     keys = [*PACK, "pharmacy_id"]
@@ -70,27 +78,27 @@ def current_routes(adj_rows: DataFrame) -> DataFrame:
     return latest(known.select(*keys, "line_no", *ROUTE), keys, ["line_no"]).drop("line_no")
 
 
+def cheapest_claimable(price_rows: DataFrame, adj_rows: DataFrame) -> DataFrame:
+    """Each pack's cheapest coupon offer among those with all three routing ids."""
+    cheaper = F.rank().over(Window.partitionBy(*PACK).orderBy("price")).cast("bigint") - 1
+    offers = coupon_offers(price_rows).withColumn("cheaper_unrouted", cheaper)
+    routes = without_nulls(current_routes(adj_rows), ROUTE)
+    best = earliest(offers.join(routes, [*PACK, "pharmacy_id"]), PACK, ["price", "pharmacy_id"])
+    return best.select(*PACK, "pharmacy_id", "price", *ROUTE, "cheaper_unrouted")
+
+
 def best_coupon_cards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give for every pack the cheapest coupon that can be claimed, with its routing ids.
 
     A coupon can be claimed if its current routing has all three ids. `cheaper_unrouted` counts the
     coupons that would beat it if they had them.
     """
-    workspace = Workspace(spark, data_dir, out_dir)
-    cheaper = F.rank().over(Window.partitionBy(*PACK).orderBy("price")).cast("bigint") - 1
-    offers = coupon_offers(workspace.read("price_rows")).withColumn("cheaper_unrouted", cheaper)
-    routes = without_nulls(current_routes(workspace.read("adj_rows")), ROUTE)
-    best = earliest(offers.join(routes, [*PACK, "pharmacy_id"]), PACK, ["price", "pharmacy_id"])
-    return best.select(*PACK, "pharmacy_id", "price", *ROUTE, "cheaper_unrouted")
-
+    read = Workspace(spark, data_dir, out_dir).read
+    return cheapest_claimable(read("price_rows"), read("adj_rows"))
 
-def best_pack_size(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Find for every product the coupon offer with the lowest price per unit.
 
-    Ties go to the smaller pack, then the lower pharmacy id. `smallest_pack_unit_price` is what a
-    unit costs at best in the smallest pack.
-    """
-    price_rows = Workspace(spark, data_dir, out_dir).read("price_rows")
+def cheapest_per_unit(price_rows: DataFrame) -> DataFrame:
+    """Each product's coupon offer with the lowest `unit_price`."""
     # The quotient has 23 decimals, enough to tell apart any two that differ; doubles are not.
     unit_price = F.expr("CAST(price AS decimal(22,12)) / qty")
     return (
@@ -116,17 +124,22 @@ def best_pack_size(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     )
 
 
-def price_outliers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Flag offers above five times or below a fifth of their pack's median, to be fetched again.
+def best_pack_size(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Find for every product the coupon offer with the lowest price per unit.
 
-    It takes at least three offers of a type to tell which one is off.
+    Ties go to the smaller pack, then the lower pharmacy id. `smallest_pack_unit_price` is what a
+    unit costs at best in the smallest pack.
     """
-    price_rows = Workspace(spark, data_dir, out_dir).read("price_rows")
+    return cheapest_per_unit(Workspace(spark, data_dir, out_dir).read("price_rows"))
+
+
+def outlying_offers(price_rows: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
+    """The offers more than `factor` times above or below the median of their pack and type."""
     rivals = Window.partitionBy(*PACK, "type")
     middle_price = F.expr("IF(abs(2 * place - 1 - pharmacy_count) <= 1, price, NULL)")
     direction = f"""CASE
-        WHEN price > median * {OUTLIER_FACTOR} THEN 'HIGH'
-        WHEN price * {OUTLIER_FACTOR} < median THEN 'LOW'
+        WHEN price > median * {factor} THEN 'HIGH'
+        WHEN price * {factor} < median THEN 'LOW'
     END"""
     return (
         current_offers(price_rows)
@@ -144,3 +157,11 @@ def price_outliers(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         )
         .where("direction IS NOT NULL")
     )
+
+
+def price_outliers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Flag offers above five times or below a fifth of their pack's median, to be fetched again.
+
+    It takes at least three offers of a type to tell which one is off.
+    """
+    return outlying_offers(Workspace(spark, data_dir, out_dir).read("price_rows"))

@@ -15,13 +15,13 @@ from pricemill.sources.workspace import Workspace
 STALE_AFTER_DAYS = 30
 
 
-def price_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Condense repeated sweeps into the periods during which each pharmacy's price held.
+def price_periods(price_rows: DataFrame) -> DataFrame:
+    """One row per run of observations of an offer at the same price.
 
-    A period ends where the next begins, and the last is open. Rows take their place by fetch time,
-    wherever they are stored; of several at the same time, the last line counts.
+    A run starts wherever the price differs from the one `before`. Its length is the number of
+    `later` observations at its start less that at the next start.
     """
-    prices = usable_prices(Workspace(spark, data_dir, out_dir).read("price_rows"))
+    prices = usable_prices(price_rows)
     observed = latest(prices.select(*OFFER, *RECENCY, "price"), [*OFFER, "fetched_at"], ["line_no"])
     return (
         Sequences.of(materialize(observed.drop("line_no")), OFFER, ["fetched_at"])
@@ -39,13 +39,18 @@ def price_history(spark: SparkSession, data_dir: str, out_dir: str | None = None
     )
 
 
-def weekly_price_moves(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Measure week by week how the prices of the same packs at the same pharmacies moved.
+def price_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Condense repeated sweeps into the periods during which each pharmacy's price held.
 
-    Each series counts once per week, with its last price, and is compared with its nearest earlier
-    week. `mean_ratio` is the geometric mean of new over earlier price. Weeks start on Monday, UTC.
+    A period ends where the next begins, and the last is open. Rows take their place by fetch time,
+    wherever they are stored; of several at the same time, the last line counts.
     """
-    prices = usable_prices(Workspace(spark, data_dir, out_dir).read("price_rows"))
+    return price_periods(Workspace(spark, data_dir, out_dir).read("price_rows"))
+
+
+def weekly_moves(price_rows: DataFrame) -> DataFrame:
+    """Per week and type, how many prices rose or fell since their last week, and by what ratio."""
+    prices = usable_prices(price_rows)
     week_start = utc_week_start(F.col("fetched_at")).alias("week_start")
     dated = prices.select(*OFFER, week_start, *RECENCY, "price")
     earlier = F.lag("price").over(Window.partitionBy(*OFFER).orderBy("week_start"))
@@ -63,30 +68,45 @@ def weekly_price_moves(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
-def stale_price_requests(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """List the price requests whose newest answer is over 30 days old, for the next sweep.
+def weekly_price_moves(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Measure week by week how the prices of the same packs at the same pharmacies moved.
 
-    Stored rows and captured answers both count. Age is measured from the newest answer of all
-    rather than from the clock, so the same data always gives the same list.
+    Each series counts once per week, with its last price, and is compared with its nearest earlier
+    week. `mean_ratio` is the geometric mean of new over earlier price. Weeks start on Monday, UTC.
     """
-    workspace = Workspace(spark, data_dir, out_dir)
+    return weekly_moves(Workspace(spark, data_dir, out_dir).read("price_rows"))
+
+
+def stale_requests(
+    price_rows: DataFrame, captures: DataFrame, days: int = STALE_AFTER_DAYS
+) -> DataFrame:
+    """The requests last answered more than `days` before the newest answer of all."""
     request = ["drug_id", "drug_name", "qty"]
     captured = (
-        workspace.read("captures")
-        .where(F.col("phase") == PRICES.name)
+        captures.where(F.col("phase") == PRICES.name)
         .withColumn("doc", response("struct<data: struct<apiV4Prices: struct<>>>"))
         .where("doc.data.apiV4Prices IS NOT NULL")
         .select(*request, "captured_at")
     )
-    answers = workspace.read("price_rows").select(*request, "fetched_at").union(captured)
+    answers = price_rows.select(*request, "fetched_at").union(captured)
     newest = F.max("fetched_at").alias("last_answered")
     requests = materialize(without_nulls(answers, request).groupBy(*request).agg(newest))
 
     present = requests.agg(F.max("last_answered")).scalar()
     return (
         requests.withColumn("age", F.unix_micros(present) - F.unix_micros("last_answered"))
-        .where(F.col("age") > STALE_AFTER_DAYS * MICROS_PER_DAY)
+        .where(F.col("age") > days * MICROS_PER_DAY)
         .selectExpr(*request, "last_answered", f"int(age DIV {MICROS_PER_DAY}) AS age_days")
     )
+
+
+def stale_price_requests(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """List the price requests whose newest answer is over 30 days old, for the next sweep.
+
+    Stored rows and captured answers both count. Age is measured from the newest answer of all
+    rather than from the clock, so the same data always gives the same list.
+    """
+    read = Workspace(spark, data_dir, out_dir).read
+    return stale_requests(read("price_rows"), read("captures"))

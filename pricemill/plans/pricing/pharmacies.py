@@ -17,9 +17,9 @@ PERCENTILES = (10, 50, 90, 99)
 _QUANTILE_ACCURACY = 1_000
 
 
-def pharmacy_directory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Derive the list of pharmacies from the stored prices, with current names and coverage."""
-    rows = Workspace(spark, data_dir, out_dir).read("price_rows").where("pharmacy_id <> 0")
+def known_pharmacies(price_rows: DataFrame) -> DataFrame:
+    """One row per real pharmacy with its latest name, its counts and when it was seen."""
+    rows = price_rows.where("pharmacy_id <> 0")
     per_name = rows.groupBy("pharmacy_id", "pharmacy_name").agg(
         F.expr("bool_or(type = 'GOLD') AS has_gold"),
         F.min("fetched_at").alias("first_seen"),
@@ -44,15 +44,13 @@ def pharmacy_directory(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
-def routing_by_pharmacy(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """Show which claim routes each pharmacy uses, its main one, and which have a damaged bin.
+def pharmacy_directory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Derive the list of pharmacies from the stored prices, with current names and coverage."""
+    return known_pharmacies(Workspace(spark, data_dir, out_dir).read("price_rows"))
 
-    The main route has the most packs; ties go to the lowest ids, nulls last. A valid bin has six
-    digits.
-    """
-    adj_rows = Workspace(spark, data_dir, out_dir).read("adj_rows")
+
+def routes_in_use(adj_rows: DataFrame) -> DataFrame:
+    """One row per pharmacy and current route, with its share of the pharmacy's packs."""
     routes = (
         current_routes(adj_rows)
         .where(F.coalesce(*ROUTE).isNotNull())
@@ -74,11 +72,20 @@ def routing_by_pharmacy(
     )
 
 
-def approx_price_quantiles(
+def routing_by_pharmacy(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Estimate the spread of all prices ever seen, per pharmacy and type, from sketches."""
-    prices = pharmacy_prices(Workspace(spark, data_dir, out_dir).read("price_rows"))
+    """Show which claim routes each pharmacy uses, its main one, and which have a damaged bin.
+
+    The main route has the most packs; ties go to the lowest ids, nulls last. A valid bin has six
+    digits.
+    """
+    return routes_in_use(Workspace(spark, data_dir, out_dir).read("adj_rows"))
+
+
+def price_quantiles(price_rows: DataFrame) -> DataFrame:
+    """The exact count and estimated percentiles of the prices per pharmacy and type."""
+    prices = pharmacy_prices(price_rows)
     fractions = [percent / 100 for percent in PERCENTILES]
     sketched = prices.groupBy("pharmacy_id", "type").agg(
         F.count("*").alias("price_count"),
@@ -88,19 +95,21 @@ def approx_price_quantiles(
     return sketched.selectExpr("pharmacy_id", "type", "price_count", *quantiles)
 
 
+def approx_price_quantiles(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Estimate the spread of all prices ever seen, per pharmacy and type, from sketches."""
+    return price_quantiles(Workspace(spark, data_dir, out_dir).read("price_rows"))
+
+
 def _rivalries(offers: DataFrame) -> DataFrame:
     in_cents = offers.withColumn("cents", F.expr("bigint(price * 100)"))
     return pair_totals(in_cents, PACK, "pharmacy_id", "cents")
 
 
-def pharmacy_head_to_head(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """Compare every two pharmacies on the coupon prices of the packs that both sell.
-
-    `total_difference` is the sum of a's prices minus b's.
-    """
-    offers = coupon_offers(Workspace(spark, data_dir, out_dir).read("price_rows"))
+def head_to_head(price_rows: DataFrame) -> DataFrame:
+    """One row per two pharmacies with a coupon offer for the same pack."""
+    offers = coupon_offers(price_rows)
     return _rivalries(offers).selectExpr(
         "a AS pharmacy_a",
         "b AS pharmacy_b",
@@ -111,17 +120,19 @@ def pharmacy_head_to_head(
     )
 
 
-def pharmacy_price_levels(
+def pharmacy_head_to_head(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Rate how dear each pharmacy's coupons are, corrected for the packs that it happens to sell.
+    """Compare every two pharmacies on the coupon prices of the packs that both sell.
 
-    Fits ln(price) = pack effect + pharmacy effect by least squares, with a unit ridge penalty on
-    the pharmacy effects; `price_level` is e to that effect. A pack's best effect is the mean of
-    what the pharmacy effects leave of its prices. Putting that in leaves one equation per pharmacy,
-    whose terms are sums over the offers, so the offers need no iteration.
+    `total_difference` is the sum of a's prices minus b's.
     """
-    offers = materialize(coupon_offers(Workspace(spark, data_dir, out_dir).read("price_rows")))
+    return head_to_head(Workspace(spark, data_dir, out_dir).read("price_rows"))
+
+
+def price_levels(price_rows: DataFrame) -> DataFrame:
+    """One row per pharmacy with its number of coupon offers and its fitted `price_level`."""
+    offers = materialize(coupon_offers(price_rows))
     pack = Window.partitionBy(*PACK)
     centered = offers.select(
         F.col("pharmacy_id").alias("id"),
@@ -139,3 +150,16 @@ def pharmacy_price_levels(
     return equations.join(solve_symmetric(equations, couplings), "id").selectExpr(
         "id AS pharmacy_id", "offer_count", "exp(solution) AS price_level"
     )
+
+
+def pharmacy_price_levels(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Rate how dear each pharmacy's coupons are, corrected for the packs that it happens to sell.
+
+    Fits ln(price) = pack effect + pharmacy effect by least squares, with a unit ridge penalty on
+    the pharmacy effects; `price_level` is e to that effect. A pack's best effect is the mean of
+    what the pharmacy effects leave of its prices. Putting that in leaves one equation per pharmacy,
+    whose terms are sums over the offers, so the offers need no iteration.
+    """
+    return price_levels(Workspace(spark, data_dir, out_dir).read("price_rows"))

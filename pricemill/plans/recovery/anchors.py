@@ -69,13 +69,8 @@ def match_anchors(spark: SparkSession, data_dir: str, out_dir: str | None = None
     )
 
 
-def failed_groups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Group the queued failures by the row written before them, with their requests in order.
-
-    A group's requests are one array and so have to fit in one row. For a queue in which a long
-    outage may have put millions behind one anchor, use `failed_group_members`.
-    """
-    queue = Workspace(spark, data_dir, out_dir).read("failed_requests")
+def groups_by_anchor(queue: DataFrame) -> DataFrame:
+    """One row per phase and last success row, with the queued requests as an array."""
     queued = F.struct("failure_id", F.struct(*_QUEUED_REQUEST).alias("request"))
     return (
         queue.groupBy(*_GROUP)
@@ -89,14 +84,17 @@ def failed_groups(spark: SparkSession, data_dir: str, out_dir: str | None = None
     )
 
 
-def failed_group_members(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """Give every queued failure its group and its place in it, for groups of any size.
+def failed_groups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Group the queued failures by the row written before them, with their requests in order.
 
-    The groups are those of `failed_groups`, as one row per failure instead of one array per group.
+    A group's requests are one array and so have to fit in one row. For a queue in which a long
+    outage may have put millions behind one anchor, use `failed_group_members`.
     """
-    queue = Workspace(spark, data_dir, out_dir).read("failed_requests")
+    return groups_by_anchor(Workspace(spark, data_dir, out_dir).read("failed_requests"))
+
+
+def places_in_groups(queue: DataFrame) -> DataFrame:
+    """One row per failure, with the first failure of its group and its `place` in the group."""
     groups = queue.groupBy(*_GROUP).agg(F.min("failure_id").alias("first_failure_id"))
     columns = ["failure_id", "phase", *_QUEUED_REQUEST]
     members = materialize(lookup(queue, groups, _GROUP).select("first_failure_id", *columns))
@@ -105,3 +103,13 @@ def failed_group_members(
         .with_running(earlier=sum_before(F.lit(1)))
         .rows.selectExpr("first_failure_id", "earlier + 1 AS place", *columns)
     )
+
+
+def failed_group_members(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Give every queued failure its group and its place in it, for groups of any size.
+
+    The groups are those of `failed_groups`, as one row per failure instead of one array per group.
+    """
+    return places_in_groups(Workspace(spark, data_dir, out_dir).read("failed_requests"))

@@ -57,14 +57,8 @@ def localize_image_urls(
     return info.replace(info.read().withColumn("image_url", local_url))
 
 
-def image_name_collisions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """Find images that would overwrite each other, or be saved where the catalog does not look.
-
-    `file_name` is what the fetcher saves and `local_name` what the localized address points to.
-    """
-    info = Workspace(spark, data_dir, out_dir).read("info_rows")
+def colliding_names(info: DataFrame) -> DataFrame:
+    """The image URLs whose two file names differ or are shared with another URL."""
     url = F.col("image_url")
     urls = info.where(url.isNotNull()).select(url).distinct()
     names = urls.withColumns({"file_name": download_name(url), "local_name": path_name(url)})
@@ -75,6 +69,16 @@ def image_name_collisions(
     )
 
 
+def image_name_collisions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Find images that would overwrite each other, or be saved where the catalog does not look.
+
+    `file_name` is what the fetcher saves and `local_name` what the localized address points to.
+    """
+    return colliding_names(Workspace(spark, data_dir, out_dir).read("info_rows"))
+
+
 def download_attempts(image_log: DataFrame) -> DataFrame:
     """The log lines that record an attempt, as `line_no`, `image_url`, `failed` and `error`."""
     message = F.col("message")

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from pricemill.functions.attempts import succeeded
 from pricemill.functions.binding import once
-from pricemill.functions.log_lines import COMPLETED, line_time
-from pricemill.plans.monitoring.run_logs import FAILURE_MARKER, REQUEST_MARKER, SESSION
+from pricemill.functions.log_lines import COMPLETED, FAILURE_MARKER, REQUEST_MARKER, line_time
+from pricemill.phases import SESSION
 from pricemill.sources.workspace import Workspace
 from pricemill.streaming.merged_table import keep_current
 from pricemill.streaming.runner import landed_stream
