@@ -1 +1 @@
-"""How the collector is doing, judged by its logs, its attempts and the responses it gets."""
+"""How the collector is doing, going by its logs, its attempts and the responses it gets."""

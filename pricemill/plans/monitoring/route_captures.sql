@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT
         *,
         CASE
@@ -30,4 +30,4 @@ SELECT
         WHEN 'HTTP_ERROR' THEN status::VARCHAR
         WHEN 'API_ERROR' THEN doc ->> '$.errors[0].message'
     END AS detail
-FROM judged
+FROM checked

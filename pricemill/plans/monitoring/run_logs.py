@@ -111,12 +111,14 @@ def newest_sessions(run_log: DataFrame) -> DataFrame:
 def rotate_run_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the log of each phase's current and previous session and drop the older ones.
 
-    Replaces `rotated_logs`, which has a folder for each phase and slot.
+    Replaces `rotated_logs`, which has a folder for each phase and slot. Not every text survives as
+    a folder name, so the rows also hold their phase as `exact_phase`.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    table = workspace.table("rotated_logs", partition_by=["phase", "slot"])
-    # Spark reads the partition of an empty string back as null.
-    return table.replace(newest_sessions(workspace.read("run_log"))).fillna("", ["phase"])
+    kept = newest_sessions(workspace.read("run_log"))
+    filed = kept.withColumns({"exact_phase": F.col("phase"), "phase": F.url_encode("phase")})
+    written = workspace.table("rotated_logs", partition_by=["phase", "slot"]).replace(filed)
+    return written.withColumn("phase", F.col("exact_phase")).select(*kept.columns)
 
 
 def parse_failures(run_log: DataFrame) -> DataFrame:

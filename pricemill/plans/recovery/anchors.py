@@ -8,7 +8,7 @@ from pricemill.operators.keyed import lookup, narrowed, union_all
 from pricemill.operators.ordered import Sequences, sum_before
 from pricemill.operators.staging import materialize
 from pricemill.phases import ADJ, PHASES, PRICES, Phase
-from pricemill.sources.schemas import RESULT_COLUMNS
+from pricemill.sources.schemas import REQUIRED_COLUMNS
 from pricemill.sources.workspace import Workspace
 
 _GROUP = ["phase", "last_success_row"]
@@ -24,7 +24,7 @@ def _comparable(rows: DataFrame, phase: Phase) -> DataFrame:
 
 def anchor_matches(failures: DataFrame, stored: DataFrame, phase: Phase) -> DataFrame:
     """Per `failure_id` whose last success row is stored: how often, and the line if just once."""
-    content = [name for name in RESULT_COLUMNS[phase.name] if (phase, name) != (ADJ, "type")]
+    content = REQUIRED_COLUMNS[phase.name]
     anchored = failures.where("last_success_row IS NOT NULL")
     anchors = _comparable(anchored.select("failure_id", "last_success_row.*"), phase)
     similar = narrowed(stored, anchors, [name for name in content if name != "price"])

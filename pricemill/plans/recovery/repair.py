@@ -7,7 +7,7 @@ writes inserts nothing twice when it is started again. Recovered requests withou
 listed in `reports/PHASE_unanchored_repairs`.
 
 The jobs return the repaired table: `position` is a row's new line number and `line_no` the one that
-it had before any repair.
+it had before any repair. With nothing to insert, the stored table is not rewritten.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,11 +69,12 @@ def _repair(workspace: Workspace, phase: Phase) -> DataFrame:
     recovered = rows_as_stored(answers.join(inserted_before, "failure_id", "left_anti"), phase)
     unanchored = answers.where("anchor_line_no IS NULL").select("failure_id", *phase.request)
     report = workspace.json_table(f"reports/{phase.name}_unanchored_repairs")
-    repaired, _ = run_together(
-        lambda: table.replace(insert_after_anchors(stored, recovered)),
-        lambda: report.replace(unanchored),
-    )
 
+    def rewrite() -> DataFrame:
+        merged = insert_after_anchors(stored, recovered)
+        return merged if recovered.isEmpty() else table.replace(merged)
+
+    repaired, _ = run_together(rewrite, lambda: report.replace(unanchored))
     settled = answers.select(F.lit(phase.name).alias("phase"), *phase.request)
     failed_list.replace(lookup(queue, settled, settled.columns, "left_anti"))
     return repaired.selectExpr(

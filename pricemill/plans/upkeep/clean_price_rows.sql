@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT
         *,
         CASE
@@ -12,6 +12,6 @@ SELECT
     line_no, drug_id, drug_name, qty, nullif(pharmacy_id, 0) AS pharmacy_id, pharmacy_name, type,
     if(price_status = 'OK', price, NULL)::DECIMAL(12, 2) AS price,
     price_status,
-    if(price_status = 'INVALID', judged.price, NULL) AS invalid_text,
+    if(price_status = 'INVALID', checked.price, NULL) AS invalid_text,
     fetched_at AT TIME ZONE 'UTC' AS fetched_at
-FROM judged
+FROM checked

@@ -42,6 +42,12 @@ RESULT_COLUMNS = {
     },
 }
 
+# The columns that every record of a phase has. Adj records without a pharmacy lack `type`.
+REQUIRED_COLUMNS = {
+    phase: [name for name in columns if (phase, name) != ("adj", "type")]
+    for phase, columns in RESULT_COLUMNS.items()
+}
+
 
 def _ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())

@@ -65,13 +65,14 @@ def test_failures_are_read_back_from_their_messages(site):
 
 
 def test_rotation_keeps_any_phase_text_intact(site):
-    sessions = [("a/b", 1), ("a/b", 3), ("a/b", 2), ("", 1), ("007", 1)]
+    sessions = [("a/b", 1), ("a/b", 3), ("a/b", 2), ("", 1), ("007", 1), ("ü ", 1)]
     site.land(run_log=[log_row(n, phase, "", number) for n, (phase, number) in enumerate(sessions)])
     assert values(site.run(run_logs.rotate_run_logs), "phase", "session_id", "slot") == [
         ("", 1, "current"),
         ("007", 1, "current"),
         ("a/b", 2, "previous"),
         ("a/b", 3, "current"),
+        ("ü ", 1, "current"),
     ]
 
 

@@ -128,6 +128,7 @@ def test_a_repair_puts_rows_where_they_were_missed_and_only_once(gappy_site):
     check_repair(gappy_site)
     assert [row["failure_id"] for row in gappy_site.report("prices_unanchored_repairs")] == [1]
     check_repair(gappy_site)
+    assert len(list((gappy_site.out_dir / "price_rows").iterdir())) == 1
 
 
 @pytest.mark.parametrize("table", ["price_rows", "failed_requests"])
