@@ -3,26 +3,59 @@
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Self, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from pricemill.sources.folders import scratch_folder
+from pricemill.sources.folders import ScratchFolder
 
 T = TypeVar("T")
 
 
+def _stored(rows: DataFrame, folder: ScratchFolder) -> DataFrame:
+    rows.write.mode("append").parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write `rows` to the cluster's shared folder and return a scan of them.
 
     This cuts the lineage in a way that survives lost executors. Unlike `checkpoint()`, it also
     lets later passes prune columns, and it tells Spark the true size when it considers a broadcast.
+    The files stay until the application ends; `Scratch` frees them sooner.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark)
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, ScratchFolder(rows.sparkSession))
+
+
+class Scratch:
+    """Materialized rows that are needed only inside a `with` block, and removed when it ends."""
+
+    def __init__(self) -> None:
+        self._held: list[tuple[DataFrame, ScratchFolder]] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*(scan for scan, _ in self._held))
+
+    def materialize(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Like `materialize`. An earlier scan that `rows` supersede is released afterwards."""
+        folder = ScratchFolder(rows.sparkSession)
+        scan = _stored(rows, folder)
+        self._held.append((scan, folder))
+        if replacing is not None:
+            self.release(replacing)
+        return scan
+
+    def release(self, *scans: DataFrame) -> None:
+        """Remove the files of scans that this object made. Other frames are left alone."""
+        released = set(map(id, scans))
+        for scan, folder in self._held:
+            if id(scan) in released:
+                folder.remove()
+        self._held = [(scan, folder) for scan, folder in self._held if id(scan) not in released]
 
 
 @contextmanager

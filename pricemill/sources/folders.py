@@ -1,6 +1,5 @@
 """Folders on whatever file system Spark is set up for: local, HDFS or an object store."""
 
-import tempfile
 import uuid
 
 from py4j.java_gateway import JavaObject
@@ -42,15 +41,15 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
+    """The folder that every executor can reach: the checkpoint folder, or one in the warehouse."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if warehouse.startswith("file:") and context.master.partition("[")[0] != "local":
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="pricemill-"))
-    return context.getCheckpointDir()
+    return f"{warehouse}/checkpoints"
 
 
 def unused_folder(spark: SparkSession, label: str) -> str:
@@ -58,10 +57,16 @@ def unused_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/pricemill/{label}-{uuid.uuid4().hex}"
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty folder for intermediate rows. It is removed when the application ends."""
-    path = unused_folder(spark, "scratch")
-    file_system, location = _resolve(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class ScratchFolder:
+    """A new, empty folder for intermediate rows. It lasts no longer than the application."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.path = unused_folder(spark, "scratch")
+        self._file_system, self._location = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Free the space now."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

@@ -2,10 +2,12 @@
 
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 
+from pricemill.operators.staging import Scratch, materialize
 from pricemill.sources import folders
 from pricemill.sources.tables import MissingTableError, Table
 from pricemill.sources.workspace import Workspace
@@ -77,21 +79,39 @@ def test_output_goes_to_a_new_place_in_the_shared_folder_by_default(spark):
     assert first.startswith(folders.shared_folder(spark))
 
 
-def session_without_shared_folder(master):
+def session_without_shared_folder(master, warehouse):
     session = Mock()
-    session.conf.get.return_value = None
+    session.conf = {"spark.sql.warehouse.dir": warehouse}
     context = session.sparkContext
     context.master = master
     context.getCheckpointDir.return_value = None
     return session
 
 
-def test_a_cluster_has_to_name_its_shared_folder():
+def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        folders.shared_folder(session_without_shared_folder("yarn"))
-
-
-def test_a_local_session_gets_a_temporary_folder():
-    session = session_without_shared_folder("local[2]")
-    folders.shared_folder(session)
-    assert Path(session.sparkContext.setCheckpointDir.call_args.args[0]).is_dir()
+        folders.shared_folder(session_without_shared_folder("yarn", "file:/work/warehouse"))
+
+
+@pytest.mark.parametrize(
+    ("master", "warehouse"), [("local[2]", "file:/work/warehouse"), ("yarn", "hdfs:/warehouse")]
+)
+def test_the_warehouse_stands_in_for_the_checkpoint_folder(master, warehouse):
+    session = session_without_shared_folder(master, warehouse)
+    assert folders.shared_folder(session) == f"{warehouse}/checkpoints"
+    session.sparkContext.setCheckpointDir.assert_not_called()
+
+
+def test_scratch_rows_are_removed_when_superseded_or_when_their_block_ends(spark):
+    def folder_of(scan):
+        return Path(urlparse(scan.inputFiles()[0]).path).parent
+
+    lasting = materialize(spark.range(2))
+    with Scratch() as scratch:
+        first = scratch.materialize(lasting, replacing=lasting)
+        first_folder = folder_of(first)
+        second = scratch.materialize(first.union(first), replacing=first)
+        assert not first_folder.exists()
+        assert values(second, "id") == [0, 0, 1, 1]
+    assert not folder_of(second).exists()
+    assert values(lasting, "id") == [0, 1]
