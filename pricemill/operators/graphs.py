@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricemill.operators.keyed import earliest, lookup
-from pricemill.operators.staging import materialize
+from pricemill.operators.staging import Scratch, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,32 +19,38 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Direction does not matter, and an edge from a node to itself only introduces the node.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): in each pass every node merges
-    into the neighbour with the lowest hash, which leaves at most three quarters of the nodes in
-    expectation, until no edge is left.
+    In each pass every node merges into its first neighbour, until no edge is left. Every other pass
+    orders the nodes by a fresh hash, which leaves at most three quarters of them in expectation
+    (Bögeholz, Brand and Todor, 2020). The passes between take the nodes' own order, which finishes
+    a star around its lowest node at once.
     """
     both_ways = "inline(array(struct(source, target), struct(target AS source, source AS target)))"
-    edges = materialize(edges.selectExpr(both_ways).distinct())
-    merges = []
-    for seed in count():
-        choices = edges.selectExpr("source AS node", "explode(array(source, target)) AS component")
-        choices = choices.withColumn("priority", F.expr(f"xxhash64(component, {seed})"))
-        merge = materialize(earliest(choices, ["node"], ["priority"]).drop("priority"))
-        merges.append(merge)
-        merged = (
-            edges.join(merge.toDF("source", "new_source"), "source")
-            .join(merge.toDF("target", "new_target"), "target")
-            .selectExpr("new_source AS source", "new_target AS target")
-        )
-        edges = materialize(merged.where("source <> target").distinct())
-        if edges.isEmpty():
-            break
-
-    components = merges.pop()
-    for merge in reversed(merges):
-        onward = merge.join(components.toDF("component", "final"), "component", "left")
-        components = onward.selectExpr("node", "coalesce(final, component) AS component")
-    return materialize(components) if merges else components
+    with Scratch() as scratch:
+        edges = scratch.materialize(edges.selectExpr(both_ways))
+        merges = []
+        for seed in count():
+            merges.append(merge := scratch.materialize(_first_neighbours(edges, seed)))
+            merged = (
+                edges.join(merge.toDF("source", "new_source"), "source")
+                .join(merge.toDF("target", "new_target"), "target")
+                .selectExpr("new_source AS source", "new_target AS target")
+            )
+            edges = scratch.materialize(merged.where("source <> target").distinct(), edges)
+            if edges.isEmpty():
+                break
+
+        components = merges.pop()
+        for merge in reversed(merges):
+            onward = merge.join(components.toDF("component", "final"), "component", "left")
+            components = onward.selectExpr("node", "coalesce(final, component) AS component")
+        return materialize(components)
+
+
+def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """For each `node`, the first of itself and its neighbours as its `component`."""
+    choices = edges.selectExpr("source AS node", "explode(array(source, target)) AS component")
+    first = f"min_by(component, xxhash64(component, {seed}))" if seed % 2 else "min(component)"
+    return choices.groupBy("node").agg(F.expr(first).alias("component"))
 
 
 def shortest_hops(links: DataFrame, starts: DataFrame) -> DataFrame:
