@@ -108,7 +108,7 @@ class JaccardJoin:
     def _profiles(self, docs: DataFrame) -> DataFrame:
         texts = docs.select("doc_id", row_key(), whole_text(), F.lit(True).alias("counted"))
         schema = StructType([texts.schema["row_key"], *StructType.fromDDL(_PROFILE)]).toNullable()
-        prefixes, words = _Prefixes.of(self.threshold, self.class_bounds), self.shingle_words
+        prefixes, words = Prefixes.of(self.threshold, self.class_bounds), self.shingle_words
         # A count that is too high only moves a token back in the order, so short keys will do.
         return map_with_counts(
             texts,
@@ -134,7 +134,7 @@ class JaccardJoin:
         index = sets.selectExpr("id", "explode(indexed) AS signature", "true AS indexed")
         probes = index.union(sets.selectExpr("id", "explode(probed)", "false"))
         items = sets.select("id", "weight", "copies", "n_shingles", "shared")
-        ratio = _Prefixes.of(self.threshold, self.class_bounds).ratio
+        ratio = Prefixes.of(self.threshold, self.class_bounds).ratio
         return (
             arrange_meetings(items, index, probes, self.cell_tokens, scratch)
             .groupBy("batch")
@@ -169,14 +169,14 @@ def _shingle_sets(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.nd
 
 
 @dataclass(frozen=True)
-class _Prefixes:
+class Prefixes:
     """Chooses the signatures of sets whose tokens have known document frequencies."""
 
     ratio: Fraction
     class_bounds: tuple[int, ...]
 
     @classmethod
-    def of(cls, threshold: float, class_bounds: tuple[int, ...]) -> "_Prefixes":
+    def of(cls, threshold: float, class_bounds: tuple[int, ...]) -> "Prefixes":
         return cls(Fraction(threshold).limit_denominator(1_000_000), class_bounds)
 
     def least_overlap(self, size: int | np.ndarray) -> int | np.ndarray:
@@ -198,7 +198,7 @@ class _Prefixes:
             at = offsets[row] + np.flatnonzero(is_shared[offsets[row] : offsets[row + 1]])
             shared[row] = tokens[at].tobytes()
             at = at[np.argsort(counts[at], kind="stable")]
-            indexed[row], probed[row] = self._signatures(tokens[at], counts[at], int(sizes[row]))
+            indexed[row], probed[row] = self.signatures(tokens[at], counts[at], int(sizes[row]))
         digests = [blake2b(tokens[a:b], digest_size=16).digest() for a, b in pairwise(offsets)]
         return pa.table(
             {
@@ -213,7 +213,7 @@ class _Prefixes:
             }
         )
 
-    def _signatures(
+    def signatures(
         self, shared: np.ndarray, counts: np.ndarray, size: int
     ) -> tuple[list[int], list[int]]:
         """What a set is indexed under for partners at least as large, and what else it probes.
