@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pricemill.llm.arrays import text_udf
 from pricemill.llm.documents import unwrapped, whole_text, wrapped
-from pricemill.llm.toxicity_features import Lexicon, text_features, text_terms
+from pricemill.llm.toxicity_features import MAX_VOTES, Lexicon, term_votes, text_features
 from pricemill.operators.staging import Scratch
 
 FOLDS = 5
@@ -115,28 +115,30 @@ def _sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
 
 
 def _learn_lexicon(sample: DataFrame, base_rate: float, max_terms: int) -> Lexicon:
-    """Weigh a term by how far its share of toxic texts surely lies above the base rate."""
-    terms = F.explode_outer(F.array_distinct(text_udf(text_terms, "array<long>")("text")))
+    """Weigh a term by how far its share of toxic votes surely lies above the base rate.
+
+    It takes more votes than one text has to list a term.
+    """
     editions = range(FOLDS + 1)
-    tallies = []
-    for edition in editions:
-        seen = F.col("fold") != edition
-        tallies.append(F.count_if(seen).alias(f"texts_{edition}"))
-        tallies.append(F.count_if(seen & (F.col("label") == 1)).alias(f"toxic_{edition}"))
+    tallies = [
+        F.expr(f"sum(IF(fold <> {edition}, {votes}, 0)) AS {name}_{edition}")
+        for edition in editions
+        for name, votes in [("votes", "votes"), ("toxic", "votes * label")]
+    ]
 
     def weight(edition: int) -> Column:
-        texts, toxic = F.col(f"texts_{edition}"), F.col(f"toxic_{edition}")
+        votes, toxic = F.col(f"votes_{edition}"), F.col(f"toxic_{edition}")
         # The lower end of Wilson's interval, two standard deviations wide.
-        spread = 2 * F.sqrt(toxic * (texts - toxic) / F.greatest(texts, F.lit(1)) + 1)
-        lift = ((toxic + 2 - spread) / (texts + 4) - base_rate) / (1 - base_rate)
-        return F.when(lift >= _LEAST_WEIGHT, lift).otherwise(0.0)
+        spread = 2 * F.sqrt(toxic * (votes - toxic) / F.greatest(votes, F.lit(1)) + 1)
+        lift = ((toxic + 2 - spread) / (votes + 4) - base_rate) / (1 - base_rate)
+        return F.when((toxic > MAX_VOTES) & (lift >= _LEAST_WEIGHT), lift).otherwise(0.0)
 
     listed = (
-        sample.select("fold", "label", terms.alias("term"))
+        sample.mapInArrow(term_votes, "term long, fold int, label int, votes long")
         .groupBy("term")
         .agg(*tallies)
         .select("term", F.array(*map(weight, editions)).alias("weights"))
-        .where("term IS NOT NULL AND array_max(weights) > 0")
+        .where("array_max(weights) > 0")
         .orderBy(F.array_max("weights").desc(), "term")
         .limit(max_terms)
         .toArrow()

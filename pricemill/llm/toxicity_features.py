@@ -1,13 +1,14 @@
 """The dense features by which texts are scored for toxicity."""
 
 import unicodedata
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from pricemill.llm.arrays import offsets_of, row_sums, runs, slice_hashes
+from pricemill.llm.arrays import eight_bytes, offsets_of, row_sums, runs, slice_hashes, text_spans
 
 # Words that address the reader, in English, German, French and Spanish.
 SECOND_PERSON = """you your yours yourself u ur du dich dir dein deine euch tu toi ton vous votre
@@ -15,7 +16,9 @@ SECOND_PERSON = """you your yours yourself u ur du dich dir dein deine euch tu t
 # Digits and signs that are written for letters, and the letters they stand for.
 LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 
-STEM_LETTERS = 5
+STEM_LETTERS = (3, 5, 7)
+# A text speaks for a term this often at most.
+MAX_VOTES = 3
 NEAR_WORDS = 3
 PEAK_WORDS = 100
 STRONG_WEIGHT = 0.7
@@ -60,6 +63,7 @@ def _folded(character: str) -> int:
 class Words(NamedTuple):
     """The words of some texts as hashes, without case, lookalikes and repeated letters.
 
+    `stems` has a row of word beginnings for each of `STEM_LETTERS`, with 0 for a shorter word.
     `kinds` and `repeats` describe the texts' characters, which `char_offsets` divides.
     """
 
@@ -87,15 +91,25 @@ class Words(NamedTuple):
         letters = letters[~repeats]
         starts, ends, offsets = runs(in_word[~repeats], squeezed_offsets)
         whole = slice_hashes(letters, starts, ends).view(np.int64)
-        stems = ~slice_hashes(letters, starts, np.minimum(ends, starts + STEM_LETTERS))
-        return cls(whole, stems.view(np.int64), offsets, kinds, repeats, char_offsets)
-
-
-def text_terms(texts: pa.Array) -> pa.Array:
-    """The words and stems of each text, with repeats."""
-    words = Words.of(texts)
-    terms = np.column_stack([words.whole, words.stems]).ravel()
-    return pa.ListArray.from_arrays((2 * words.offsets).astype(np.int32), terms)
+        heads, sizes = eight_bytes(letters)[starts].view(np.int64), np.array(STEM_LETTERS)[:, None]
+        stems = (heads & (1 << 8 * sizes) - 1) * (ends - starts >= sizes)
+        return cls(whole, stems, offsets, kinds, repeats, char_offsets)
+
+
+def term_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each `term`, `fold` and `label` of a batch: its uses, up to `MAX_VOTES` in each text."""
+    for batch in batches:
+        per_text = []
+        for run in text_spans(batch["text"]):
+            words = Words.of(batch["text"][run])
+            terms = np.split(np.vstack([words.whole, words.stems]), words.offsets[1:-1], axis=1)
+            per_text += [np.unique(own[own != 0], return_counts=True) for own in terms]
+        terms, uses = map(np.concatenate, zip(*per_text, strict=True))
+        sizes = [len(own) for own, _ in per_text]
+        marks = {name: np.repeat(batch[name].to_numpy(), sizes) for name in ("fold", "label")}
+        votes = pa.table({"term": terms, **marks, "votes": np.minimum(uses, MAX_VOTES)})
+        summed = votes.group_by(["term", *marks], use_threads=False).aggregate([("votes", "sum")])
+        yield from summed.rename_columns(votes.column_names).to_batches()
 
 
 class Lexicon(NamedTuple):
@@ -105,11 +119,11 @@ class Lexicon(NamedTuple):
     weights: np.ndarray
 
     def weigh(self, terms: np.ndarray, editions: np.ndarray) -> np.ndarray:
-        """The weight of each term in the edition given for it; 0 if it is not listed."""
-        rows = pc.index_in(terms, pa.array(self.terms)).fill_null(-1).to_numpy()
-        found, listed = np.zeros(len(terms)), rows >= 0
-        found[listed] = self.weights[rows[listed], editions[listed]]
-        return found
+        """The weights of a matrix of terms in the edition given for each column; 0 if unlisted."""
+        rows = pc.index_in(terms.ravel(), pa.array(self.terms)).fill_null(-1).to_numpy()
+        found, listed = np.zeros(terms.size), np.flatnonzero(rows >= 0)
+        found[listed] = self.weights[rows[listed], editions[listed % len(editions)]]
+        return found.reshape(terms.shape)
 
 
 def text_features(texts: pa.Array, editions: pa.Array, lexicon: Lexicon) -> pa.Array:
@@ -118,7 +132,8 @@ def text_features(texts: pa.Array, editions: pa.Array, lexicon: Lexicon) -> pa.A
     sizes, kinds = np.diff(words.offsets), words.kinds
     text_of = np.repeat(np.arange(len(texts)), sizes)
     edition = editions.to_numpy()[text_of]
-    by_word, by_stem = lexicon.weigh(words.whole, edition), lexicon.weigh(words.stems, edition)
+    weights = lexicon.weigh(np.vstack([words.whole, words.stems]), edition)
+    by_word, by_stem = weights[0], weights[1:].max(axis=0)
     weight = np.maximum(by_word, by_stem)
     hits = np.flatnonzero(weight)
     pronouns = Words.of(pa.array([SECOND_PERSON])).whole
