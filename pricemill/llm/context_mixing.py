@@ -35,7 +35,7 @@ _LEVELS = len(_CONFIDENCE_STEPS) + 1
 _GATES = _LEVELS * _LEVELS * 8
 # The adaptive map has a knot at each whole log-odds from -12 to 12, for each partial byte.
 _KNOTS = 25
-_GRAMS_PER_STEP = 512
+_STEPS_PER_PASS = 1024
 _GRAMS_AT_ONCE = 2048
 _MIXER_RATE = 0.08
 _MAP_RATE = 0.02
@@ -135,8 +135,9 @@ class Mixer:
         rates = np.full(len(self.parameters), _MAP_RATE)
         rates[: _PREDICTORS * _GATES] = _MIXER_RATE
         squares = np.ones(len(self.parameters))
-        for start in range(0, len(grams), _GRAMS_PER_STEP):
-            step = slice(start, start + _GRAMS_PER_STEP)
+        per_step = len(grams) // _STEPS_PER_PASS + 1
+        for start in range(0, len(grams), per_step):
+            step = slice(start, start + per_step)
             bits, weight = Bits.of(grams[step], table_bits), np.repeat(times[step], 8)
             # Each bit is taken out of its own counters, or the longest context would never err.
             seen = counts.take(bits.slots, axis=0)
