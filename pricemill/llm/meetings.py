@@ -18,6 +18,8 @@ from pricemill.operators.staging import Scratch
 
 CELLS_PER_BATCH = 4
 
+_BATCHES_PER_CORE = 3
+
 
 def arrange_meetings(
     items: DataFrame, index: DataFrame, probes: DataFrame, cell_weight: int, scratch: Scratch
@@ -39,7 +41,8 @@ def arrange_meetings(
     placed = scratch.materialize(contacts.drop("first").join(cells, "id"), replacing=contacts)
     seats = scratch.materialize(_seats(placed), replacing=placed)
 
-    batches = (seats.agg(F.sum("weight")).first()[0] or 0) // (CELLS_PER_BATCH * cell_weight) + 1
+    full_batches = (seats.agg(F.sum("weight")).first()[0] or 0) // (CELLS_PER_BATCH * cell_weight)
+    batches = full_batches + _BATCHES_PER_CORE * items.sparkSession.sparkContext.defaultParallelism
     seated = seats.drop("weight").join(members.drop("home"), "id")
     return seated.withColumn("batch", F.pmod("meeting", F.lit(batches)))
 
