@@ -13,7 +13,7 @@ many signatures and partners it has there.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricemill.operators.keyed import lookup
+from pricemill.operators.keyed import lookup, narrowed
 from pricemill.operators.staging import Scratch
 
 CELLS_PER_BATCH = 4
@@ -31,8 +31,8 @@ def arrange_meetings(
     `batch`, so that a task can verify many at once.
     """
     contacts = scratch.materialize(_contacts(index, probes, scratch))
-    homes = contacts.groupBy("id").agg(F.min("first").alias("home"))
-    members = scratch.materialize(items.join(homes, "id"))
+    homes = scratch.materialize(contacts.groupBy("id").agg(F.min("first").alias("home")))
+    members = scratch.materialize(narrowed(items, homes, ["id"]).join(homes, "id"), replacing=homes)
 
     loads = members.groupBy("home").agg(F.ceil(F.sum("weight") / cell_weight).alias("cells"))
     cells = lookup(members, loads, ["home"]).selectExpr(
