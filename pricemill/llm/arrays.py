@@ -54,8 +54,8 @@ def text_udf(
     """A column function that calls `function` with runs of texts and of any further arguments."""
 
     def apply(*columns: pa.Array) -> pa.Array:
-        runs = text_spans(columns[0], chunk_bytes)
-        return pa.concat_arrays([function(*(column[run] for column in columns)) for run in runs])
+        parts = text_spans(columns[0], chunk_bytes)
+        return pa.concat_arrays([function(*(column[part] for column in columns)) for part in parts])
 
     return F.arrow_udf(apply, result_type)
 
@@ -65,6 +65,13 @@ def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
 
 
+def summed(table: pa.Table) -> pa.Table:
+    """The sum of a table's last column for each combination of the others."""
+    *keys, amount = table.column_names
+    sums = table.group_by(keys, use_threads=False).aggregate([(amount, "sum")])
+    return sums.rename_columns({f"{amount}_sum": amount}).select(table.column_names)
+
+
 def unpacked(
     column: pa.Array | pa.ChunkedArray, dtype: type | str = np.uint8
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -122,7 +122,8 @@ class Encoder:
     def pre_tokenize(self, chunks: pa.Array) -> pa.Array:
         """The bounds of each chunk, as far as the text after it cannot change them."""
         sure = (self._pattern.findall(chunk)[:-_UNSURE_AT_END] for chunk in chunks.to_pylist())
-        return pa.array([np.fromiter(map(len, each), "<u4").tobytes() for each in sure], pa.binary())
+        bounds = [np.fromiter(map(len, pre_tokens), "<u4").tobytes() for pre_tokens in sure]
+        return pa.array(bounds, pa.binary())
 
     def stitch(self, chunks: pa.Table) -> pa.Table:
         """Turn the chunks of one text into consecutive runs of whole pre-tokens.

@@ -1,8 +1,9 @@
-"""A byte-level language model by logistic context mixing, as in the PAQ compressors (Mahoney, 2005).
+"""A byte-level language model by logistic context mixing, as in PAQ (Mahoney, 2005).
 
-Each bit of a text is predicted from the zero to five bytes before it, by counters in a hashed table.
-A mixer adds up their log-odds with weights that are chosen by a gate: the bit's place in its byte,
-and how much the two longest contexts have seen. An adaptive map then corrects the mixed log-odds.
+Each bit of a text is predicted from the zero to five bytes before it, by counters in a hashed
+table. A mixer adds up their log-odds with weights that are chosen by a gate: the bit's place in its
+byte, and how much the two longest contexts have seen. An adaptive map then corrects the mixed
+log-odds.
 
 All that the model sees of a position is its gram, the byte and the five before it. Training
 therefore counts the grams of the whole corpus, and both learning and scoring work once per distinct
@@ -11,7 +12,7 @@ They stay fixed while scoring, so that no text learns from another that is held
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -42,7 +43,7 @@ _MAP_RATE = 0.02
 _SEGMENT_VALUES = 1 << 19
 _CHUNK_BYTES = 8 << 20
 
-# For each byte and each of its bits, high to low: the bits before it behind a leading 1, and itself.
+# For each bit of each byte, high to low: the bits before it behind a leading 1, and the bit itself.
 _NODES = (np.arange(256, 512)[:, None] >> np.arange(8, 0, -1)).astype(np.int32)
 _BITS = (np.arange(256)[:, None] >> np.arange(7, -1, -1) & 1).astype(np.float32)
 
@@ -130,8 +131,10 @@ class Mixer:
         refined = mixed + corrections[knots] * (1 - past) + corrections[knots + 1] * past
         return refined, mixed, knots, past
 
-    def learn(self, grams: np.ndarray, times: np.ndarray, counts: np.ndarray, table_bits: int) -> None:
-        """One online pass, with AdaGrad steps, over grams that occur the given number of `times`."""
+    def learn(
+        self, grams: np.ndarray, times: np.ndarray, counts: np.ndarray, table_bits: int
+    ) -> None:
+        """One online pass of AdaGrad over grams that occur the given number of `times`."""
         rates = np.full(len(self.parameters), _MAP_RATE)
         rates[: _PREDICTORS * _GATES] = _MIXER_RATE
         squares = np.ones(len(self.parameters))
@@ -187,10 +190,11 @@ class ContextMixingModel:
             grams, offsets = text_grams(texts)
             coded = pa.array(grams).dictionary_encode()
             costs = self.gram_bits(coded.dictionary.to_numpy())[coded.indices.to_numpy()]
-            return arrays.struct_of(bits=arrays.row_sums(costs, offsets, float), size=np.diff(offsets))
+            bits = arrays.row_sums(costs, offsets, float)
+            return arrays.struct_of(score=-math.log10(2) * bits, rate=bits / np.diff(offsets))
 
-        coded = arrays.text_udf(code, "bits double, size long", _CHUNK_BYTES)(whole_text())
-        return {"score": -math.log10(2) * coded["bits"], "bits_per_byte": coded["bits"] / coded["size"]}
+        coded = arrays.text_udf(code, "score double, rate double", _CHUNK_BYTES)(whole_text())
+        return {"score": coded["score"], "bits_per_byte": coded["rate"]}
 
     def score(self, docs: DataFrame) -> DataFrame:
         """The rows with the columns of `scores`."""
@@ -226,8 +230,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in arrays.text_spans(batch["text"], _CHUNK_BYTES // 4):
             grams, times = np.unique(text_grams(batch["text"][run])[0], return_counts=True)
             parts.append(pa.table({"gram": grams.view(np.int64), "times": times}))
-        summed = pa.concat_tables(parts).group_by("gram", use_threads=False)
-        yield from summed.aggregate([("times", "sum")]).rename_columns(["gram", "times"]).to_batches()
+        yield from arrays.summed(pa.concat_tables(parts)).to_batches()
 
 
 def _shuffled(part: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -265,20 +268,22 @@ def _averaged_mixer(parts: DataFrame, counts: np.ndarray, table_bits: int) -> Mi
     return Mixer(sums[:-1] / sums[-1])
 
 
-def _sum_over_parts(parts: DataFrame, vector_of) -> np.ndarray:
+def _sum_over_parts(parts: DataFrame, vector_of: Callable[[pa.Table], np.ndarray]) -> np.ndarray:
     """The sum of one vector per part. Tasks add up a segment each, so one vector is collected."""
 
     def cut(part: pa.Table) -> pa.Table:
         vector = vector_of(part)
         starts = np.arange(0, len(vector), _SEGMENT_VALUES)
-        return pa.table({"start": starts, "values": arrays.packed(vector, np.append(starts, len(vector)))})
+        values = arrays.packed(vector, np.append(starts, len(vector)))
+        return pa.table({"start": starts, "values": values})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0.0
         for batch in batches:
             values, _ = arrays.unpacked(batch["values"], np.float32)
             total += values.reshape(len(batch), -1).sum(axis=0, dtype=float)
-        yield pa.record_batch({"start": batch["start"][:1], "values": [total.astype(np.float32).tobytes()]})
+        segment = total.astype(np.float32).tobytes()
+        yield pa.record_batch({"start": batch["start"][:1], "values": [segment]})
 
     schema = "start long, values binary"
     segments = parts.groupBy("part").applyInArrow(cut, schema)

@@ -32,8 +32,9 @@ def wrapped(docs: DataFrame, *columns: Column) -> DataFrame:
 
 
 def unwrapped(rows: DataFrame, results: Mapping[str, Column | str]) -> DataFrame:
-    """The fields of `doc` with `results`, each in place of a field of its name or else at the end."""
-    columns = {name.lower(): F.col("doc")[name].alias(name) for name in rows.select("doc.*").columns}
+    """The fields of `doc` and the `results`, which take the place of fields with their names."""
+    fields = rows.schema["doc"].dataType.names
+    columns = {name.lower(): F.col("doc")[name].alias(name) for name in fields}
     for name, value in results.items():
         columns[name] = (F.col(value) if isinstance(value, str) else value).alias(name)
     return rows.select(*columns.values())

@@ -1,8 +1,8 @@
 """Whether pairs of strings are within a few edits of each other, for many pairs at once.
 
-The strings are ranges of one array of code points. Only the diagonals that a cheap alignment can use
-are computed, as the bits of one machine word per pair (Hyyrö, "A bit-vector algorithm for computing
-Levenshtein and Damerau edit distances", 2003).
+The strings are ranges of one array of code points. Only the diagonals that a cheap alignment can
+use are computed, as the bits of one machine word per pair (Hyyrö, "A bit-vector algorithm for
+computing Levenshtein and Damerau edit distances", 2003).
 """
 
 import numpy as np
@@ -35,7 +35,7 @@ def within_edits(
 def _equal_run(
     codes: np.ndarray, left: np.ndarray, right: np.ndarray, limits: np.ndarray, step: int
 ) -> np.ndarray:
-    """How many characters agree from two positions on, in the direction of `step`, up to a limit."""
+    """How many characters agree from two positions on, going by `step`, up to a limit."""
     run, active, width = np.zeros(len(left), np.int64), np.flatnonzero(limits > 0), 4
     while len(active):
         width = max(min(2 * width, _COMPARISONS_AT_ONCE // len(active)), 1)

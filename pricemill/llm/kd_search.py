@@ -6,6 +6,7 @@ boxes from the start and keeps worse results out of the final shuffle.
 """
 
 import heapq
+from collections.abc import Iterator
 from itertools import count
 from typing import NamedTuple
 
@@ -51,11 +52,13 @@ def top_inner_products(
 
     Both inputs are as `quantized` makes them; other columns are ignored. Equal scores go to the
     smaller id, and a query never finds its own id. A shorter vector counts as filled up with zeros.
-    Repeated rows are queries and candidates once each. Without queries or vectors there are no rows.
+    Repeated rows are queries and candidates once each. Without queries or vectors there are no
+    rows.
     """
     parallelism = vectors.sparkSession.sparkContext.defaultParallelism
     vector_count = vectors.count()
-    shards = max(vector_count // shard_rows + 1, min(parallelism, vector_count // _LEAST_SHARD_ROWS))
+    busy_cores = min(parallelism, vector_count // _LEAST_SHARD_ROWS)
+    shards = max(vector_count // shard_rows + 1, busy_cores)
     queries = materialize(
         queries.select("vec_id", "vector", F.monotonically_increasing_id().alias("query"))
     )
@@ -110,7 +113,9 @@ def build_tree(points: np.ndarray, rows: np.ndarray, leaf_rows: int) -> Box:
     return Box(low, high, rows, tuple(build_tree(points, half, leaf_rows) for half in halves))
 
 
-def promising_leaves(root: Box, queries: np.ndarray, kth: np.ndarray):
+def promising_leaves(
+    root: Box, queries: np.ndarray, kth: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield the rows of leaves, best bound first, with the queries that can still gain from them.
 
     The caller raises `kth`, the score that each query has to reach, between the leaves.

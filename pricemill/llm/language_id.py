@@ -1,8 +1,8 @@
 """Identify languages by cross-parsing (Ziv and Merhav, 1993).
 
 A text is cut greedily into the longest phrases that occur in a reference text of each language. The
-closer the language, the longer and fewer the phrases. A suffix automaton of each reference finds the
-phrases in one step per byte.
+closer the language, the longer and fewer the phrases. A suffix automaton of each reference finds
+the phrases in one step per byte.
 """
 
 from dataclasses import dataclass
@@ -152,7 +152,9 @@ class LanguageModel:
             F.col("lang").isNotNull() & _has_letter(F.col("text"))
         )
         labelled = labelled.withColumn("draw", F.xxhash64("doc_id", "lang"))
-        draws = _lowest_per_language(labelled.select("lang", "draw"), ["draw"], documents_per_language)
+        draws = _lowest_per_language(
+            labelled.select("lang", "draw"), ["draw"], documents_per_language
+        )
         with Scratch() as scratch:
             draws = scratch.materialize(draws)
             if draws.where("place = 1").count() > max_languages:
@@ -177,8 +179,8 @@ class LanguageModel:
         """The rows with `lang_pred` and a `score` from 0 to 1. Only `text` is looked at.
 
         Phrases are weighed by the bits it takes to point into their reference, which evens out
-        references of different length. The score is the share of bits that the winner saves over the
-        next language; a tie goes to the first name and scores 0. A text that is null or has no
+        references of different length. The score is the share of bits that the winner saves over
+        the next language; a tie goes to the first name and scores 0. A text that is null or has no
         letter is `und` with score 0, and so is every text if no language was learned.
         """
         lang, score = F.lit(UNDETERMINED), F.lit(0.0)
@@ -203,9 +205,8 @@ def _build(passages: pa.Table) -> pa.Table:
 
 def _classify(texts: pa.Array, automata: dict[str, Automaton]) -> pa.Array:
     # A phrase is a place in the reference or one of the 256 bytes.
-    bits = np.array(
-        [each.count_phrases(texts) * np.log2(each.reference_bytes + 256) for each in automata.values()]
-    )
+    phrase_bits = np.log2([[each.reference_bytes + 256] for each in automata.values()])
+    bits = phrase_bits * [each.count_phrases(texts) for each in automata.values()]
     best, runner_up = np.sort(np.vstack([bits, np.full(len(texts), np.inf)]), axis=0)[:2]
     return struct_of(
         lang=pa.array(list(automata)).take(bits.argmin(axis=0)),

@@ -3,8 +3,8 @@
 Equal lines are merged first. Each distinct line is then cut into one segment more than the edits
 allowed, so a line that is close to it contains one of the segments unchanged, near its old place
 (Li, Deng, Wang and Feng, "Pass-Join", 2011). Segments are indexed by the length of their line and
-their number. A line probes the few substrings that could be a segment of a line of its own length or
-a little shorter, and the candidates are verified by their edit distance.
+their number. A line probes the few substrings that could be a segment of a line of its own length
+or a little shorter, and the candidates are verified by their edit distance.
 """
 
 from collections.abc import Iterator
@@ -146,7 +146,9 @@ class Segments:
             found.append(mix(mix(content) + (length * parts + number).astype(np.uint64)))
         return np.concatenate(found).view(np.int64)
 
-    def postings(self, batches: Iterator[pa.RecordBatch], probing: bool) -> Iterator[pa.RecordBatch]:
+    def postings(
+        self, batches: Iterator[pa.RecordBatch], probing: bool
+    ) -> Iterator[pa.RecordBatch]:
         """The `signatures` of lines, one per row."""
         for batch in batches:
             signatures = self.signatures(batch["line"], probing)

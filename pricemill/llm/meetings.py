@@ -6,8 +6,8 @@ weight, neighbours mostly in the same one, and a group too heavy for one cell is
 or a cell and itself, meet if they share a signature, and only the items concerned attend.
 
 Each candidate pair is therefore in exactly one meeting, the indexed item as a host and the probing
-one as a guest. No meeting is larger than two cells, and an item is shipped once per meeting, however
-many signatures and partners it has there.
+one as a guest. No meeting is larger than two cells, and an item is shipped once per meeting,
+however many signatures and partners it has there.
 """
 
 from pyspark.sql import DataFrame

@@ -50,8 +50,8 @@ def pack_documents(
     """One row per piece of a document, with its `ids` as little-endian 32-bit integers.
 
     A piece has `doc_id`, `start`, `length`, `doc_tokens`, `sequence_id`, `offset` and `cost`. Every
-    document ends in `end_id`, so a null or empty text is one token, and each token is in exactly one
-    piece. Repeated rows are each packed, and equal lengths go in the order of `doc_id`. Other
+    document ends in `end_id`, so a null or empty text is one token, and each token is in exactly
+    one piece. Repeated rows are each packed, and equal lengths go in the order of `doc_id`. Other
     columns are ignored. All sequences of a group of about `group_bytes` of text together lack fewer
     than `capacity` tokens. Sequence ids are unique but have gaps.
     """
@@ -146,7 +146,9 @@ class _Encoder:
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
         ranks, pattern = self._vocabulary.ranks, self._vocabulary.pattern
-        return tiktoken.Encoding("packing", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        return tiktoken.Encoding(
+            "packing", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}
+        )
 
     def ids(self, text: str) -> bytes:
         ids = self._encoding.encode_to_numpy(text, disallowed_special=())

@@ -1,12 +1,13 @@
 """Quality rules whose limits follow each language and source. Built-in functions only.
 
 Five ratios are measured for every document and sketched per language and source. A document fails
-if a ratio lies beyond the fences of its group: some spreads outside the quartiles. Unlike a cut at a
-percentile, fences reject nothing in a clean source, and junk does not move them until it makes up a
-quarter of the group.
+if a ratio lies beyond the fences of its group: some spreads outside the quartiles. Unlike a cut at
+a percentile, fences reject nothing in a clean source, and junk does not move them until it makes up
+a quarter of the group.
 """
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -70,7 +71,8 @@ def _verdicts(docs: DataFrame, spreads: float, min_group_rows: int) -> DataFrame
     measured = materialize(counts).selectExpr(
         "*", f"{base_failed} AS base_failed", f"map({ratios}) AS ratios"
     )
-    values = measured.where("NOT base_failed").selectExpr(*_GROUP, "explode(ratios) AS (rule, ratio)")
+    passing = measured.where("NOT base_failed")
+    values = passing.selectExpr(*_GROUP, "explode(ratios) AS (rule, ratio)")
     sketches = quantile_sketch.sketch(values, [*_GROUP, "rule"], "ratio")
     per_group = (
         fences(sketches, spreads, min_group_rows)
@@ -94,7 +96,8 @@ def fences(sketches: DataFrame, spreads: float, min_group_rows: int) -> DataFram
         return found.select(*keys, F.struct("count", "lower", "upper").alias(name))
 
     own = quartiles(sketches, [*_GROUP, "rule"], "own")
-    pooled = quartiles(quantile_sketch.merge(sketches, ["lang", "rule"]), ["lang", "rule"], "pooled")
+    per_language = quantile_sketch.merge(sketches, ["lang", "rule"])
+    pooled = quartiles(per_language, ["lang", "rule"], "pooled")
     chosen = F.when(F.col("own.count") >= min_group_rows, F.col("own")).otherwise(F.col("pooled"))
     least_spreads = F.map_from_arrays(
         F.lit(list(RULES)), F.lit([rule.least_spread for rule in RULES.values()])
@@ -127,7 +130,7 @@ def text_counts(text: Column) -> Column:
     def split(text: Column) -> Column:
         all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
         all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-        return let(all_words, lambda words: let(all_lines, lambda lines: counts(text, words, lines)))
+        return let(all_words, lambda words: let(all_lines, partial(counts, text, words)))
 
     return let(text, split)
 
@@ -152,7 +155,9 @@ def _repeated_words(words: Column) -> Column:
 
     def covered(starts: Column) -> Column:
         gaps = F.transform(starts, lambda start, place: F.get(starts, place + 1) - start)
-        return F.aggregate(gaps, F.lit(0), lambda sum_, gap: sum_ + F.least(gap, F.lit(WINDOW_WORDS)))
+        return F.aggregate(
+            gaps, F.lit(0), lambda sum_, gap: sum_ + F.least(gap, F.lit(WINDOW_WORDS))
+        )
 
     numbers = F.transform(F.slice(words, WINDOW_WORDS, F.size(words)), as_number)
     suspects = _not_alone(numbers, lambda number: F.shiftright(number, 32))

@@ -1,7 +1,7 @@
 """Mergeable quantile sketches as plain rows: the `count` of values in each logarithmic `bucket`.
 
-This is DDSketch (Masson, Rim and Lee, 2019). Merging adds counts, so a sketch does not depend on how
-the rows were partitioned, and those of several sources or days merge into exactly the sketch of
+This is DDSketch (Masson, Rim and Lee, 2019). Merging adds counts, so a sketch does not depend on
+how the rows were partitioned, and those of several sources or days merge into exactly the sketch of
 their union. A quantile is within one percent of a true one.
 """
 

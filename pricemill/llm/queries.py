@@ -113,7 +113,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Digests of each document's token ids, and of the bytes that these decode to."""
     vocabulary = Vocabulary.from_rank_file(tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
     return encode_texts(read_table(spark, data_dir, "documents"), vocabulary).select(

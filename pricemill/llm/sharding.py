@@ -1,8 +1,8 @@
 """Cut a corpus into shards of bounded size by extendible hashing. Built-in functions only.
 
-A bucket is a prefix of the documents' hashes, written as a number with a 1 before its bits: bucket 1
-holds everything, and bucket n splits into 2n and 2n + 1. Only a bucket over the limit is split, so
-when the corpus grows, a document either stays in its shard or moves to a part of it.
+A bucket is a prefix of the documents' hashes, written as a number with a 1 before its bits: bucket
+1 holds everything, and bucket n splits into 2n and 2n + 1. Only a bucket over the limit is split,
+so when the corpus grows, a document either stays in its shard or moves to a part of it.
 
 The directory maps every prefix of one length to its bucket. The few prefixes that are still too
 heavy at that length lead on to a further page of longer ones, so that a single deep bucket does not
@@ -99,8 +99,10 @@ def build_directory(docs: DataFrame, max_bytes: int) -> list[Page]:
 
 
 def _entries(sizes: DataFrame, top: int, depth: int, max_bytes: int) -> DataFrame:
-    """For each prefix of `depth` bits, the widest bucket from depth `top` on that needs no split."""
-    summary = [F.sum("n_bytes").alias("n_bytes"), F.min("low").alias("low"), F.max("high").alias("high")]
+    """For each prefix of `depth` bits, its widest bucket from depth `top` on that is final."""
+    summary = [
+        F.sum("n_bytes").alias("n_bytes"), F.min("low").alias("low"), F.max("high").alias("high")
+    ]
     prefixes = sizes.selectExpr("*", "path AS low", "path AS high").groupBy(_prefix(depth))
     ancestors = (
         prefixes.agg(*summary)

@@ -1,14 +1,13 @@
 """Score texts for toxicity with gradient-boosted trees over dense features, then calibrate.
 
-The lexicon behind the density features is learned from the labels, so it follows the corpus into any
-language. A lexicon always fits the texts it came from. The labelled texts are therefore dealt into
-folds, and each is described by an edition of the lexicon that has not seen its fold. One fold is
-also kept from the trees, to fit the isotonic map from their output to a probability.
+The lexicon behind the density features is learned from the labels, so it follows the corpus into
+any language. A lexicon always fits the texts it came from. The labelled texts are therefore dealt
+into folds, and each is described by an edition of the lexicon that has not seen its fold. One fold
+is also kept from the trees, to fit the isotonic map from their output to a probability.
 """
 
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow.compute as pc
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -70,8 +69,8 @@ def fit_toxicity(
 
     The sample is bounded: at most `max_training_rows` labelled ids, drawn by hash, and a lexicon of
     `max_terms`. Null labels are ignored. An id or a text that occurs more than once counts once, as
-    toxic if any of its labels says so. Unless there are examples of both kinds to grow trees on, the
-    model gives every text the smoothed share of toxic labels, which is 0.25 without any.
+    toxic if any of its labels says so. Unless there are examples of both kinds to grow trees on,
+    the model gives every text the smoothed share of toxic labels, which is 0.25 without any.
     """
     with Scratch() as scratch:
         sample = scratch.materialize(_sample(docs, labels, max_training_rows))

@@ -20,7 +20,7 @@ _SUMS = "n_tokens long, n_known long, log_counts double, vocabulary_share double
 def unigram_scores(
     docs: DataFrame, is_training: Column, *carried: Column, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """Per row: `doc_id`, the `carried` columns, `n_tokens`, `n_known`, `train_tokens`, `base_score`.
+    """Per row: `doc_id`, what is `carried`, `n_tokens`, `n_known`, `train_tokens`, `base_score`.
 
     The tokens of a text are its words, with A-Z in lower case and told apart by 64-bit hashes, and
     one end token, which is all that a null or empty text has. A token with count c among the N

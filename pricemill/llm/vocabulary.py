@@ -51,8 +51,8 @@ class Vocabulary:
         if merged != sorted(merged):
             raise ValueError(f"the ids in {path} do not follow the order of its merges")
         special, byte_of = {token["id"] for token in spec["added_tokens"]}, _byte_alphabet()
-        tokens = model["vocab"].items()
-        return cls({bytes(map(byte_of.get, text)): id_ for text, id_ in tokens if id_ not in special})
+        ordinary = ((text, id_) for text, id_ in model["vocab"].items() if id_ not in special)
+        return cls({bytes(map(byte_of.get, text)): id_ for text, id_ in ordinary})
 
 
 def _byte_alphabet() -> dict[str, int]:

@@ -47,7 +47,7 @@ def with_clashing_columns(frame):
 
 
 def odd_rows():
-    """Null, empty, blank and very long texts, repeated rows, shared ids and nulls in every column."""
+    """Empty, blank and very long texts, repeated rows, shared ids and nulls in every column."""
     return [
         (901, None),
         (902, ""),

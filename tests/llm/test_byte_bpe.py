@@ -56,7 +56,9 @@ def test_odd_rows_make_the_round_trip(spark, vocabulary, library_ids):
 
 
 def test_every_assigned_character_is_split_alike(vocabulary, library_ids):
-    characters = [c for c in map(chr, range(0x1F000)) if unicodedata.category(c) not in ("Cn", "Cs")]
+    characters = [
+        c for c in map(chr, range(0x1F000)) if unicodedata.category(c) not in ("Cn", "Cs")
+    ]
     text = "".join(f"{character}'s" for character in characters) + "  \x1c  \x85  ᠎"
     assert Encoder(vocabulary, 1, 0).encode(pa.array([text])).to_pylist() == [library_ids(text)]
 

@@ -88,9 +88,11 @@ def test_sets_that_just_reach_the_threshold_share_a_signature(threshold):
         counts = np.sort(rng.choice([2, 3, 4], union, p=rng.dirichlet([0.3] * 3)))
         # The tokens that only one set has stand early in the order, where they hurt most.
         lonely = rng.permutation(min(union, 2 * apart))[:apart]
-        sides = [np.delete(np.arange(union), part) for part in np.split(lonely, [rng.integers(apart + 1)])]
+        lacking = np.split(lonely, [rng.integers(apart + 1)])
+        sides = [np.delete(np.arange(union), part) for part in lacking]
         small, large = (
-            prefixes.signatures(tokens[side], counts[side], len(side)) for side in sorted(sides, key=len)
+            prefixes.signatures(tokens[side], counts[side], len(side))
+            for side in sorted(sides, key=len)
         )
         assert set(small[0]) & {*large[0], *large[1]}
 

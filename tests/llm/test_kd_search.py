@@ -16,7 +16,9 @@ def every_pair(rows, k):
     vectors = [(id_, [math.floor(256 * x) for x in vector]) for id_, vector in rows]
     found = []
     for query_id, query in (row for row in vectors if row[0] % 10 == 0):
-        scored = sorted((-sum(a * b for a, b in zip(query, v)), i) for i, v in vectors if i != query_id)
+        scored = sorted(
+            (-sum(a * b for a, b in zip(query, v)), i) for i, v in vectors if i != query_id
+        )
         found += [(query_id, rank, i, -score) for rank, (score, i) in enumerate(scored[:k], 1)]
     return sorted(found)
 

@@ -37,7 +37,8 @@ def test_phrases_are_the_longest_substrings_of_the_reference(reference):
 
 def labelled(ids):
     languages = ["aa"] * 6 + ["bb", "cc"]
-    return [(n, corpus.prose(n, 30, syllables=SYLLABLES[languages[n % 8]]), languages[n % 8]) for n in ids]
+    chosen = [(n, languages[n % 8]) for n in ids]
+    return [(n, corpus.prose(n, 30, syllables=SYLLABLES[lang]), lang) for n, lang in chosen]
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +50,9 @@ def model(spark):
 
 def test_unseen_texts_get_their_language_whatever_their_label(spark, model):
     rows = labelled(range(1000, 1080))
-    docs = corpus.documents(spark, [(n, text.upper().replace(" ", "!! "), "bb") for n, text, _ in rows])
+    docs = corpus.documents(
+        spark, [(n, text.upper().replace(" ", "!! "), "bb") for n, text, _ in rows]
+    )
     assert list(model.automata) == ["aa", "bb", "cc"]
     assert values(model.predict(docs), "doc_id", "lang_pred") == [(n, lang) for n, _, lang in rows]
 
@@ -68,7 +71,8 @@ def test_odd_rows(spark, model):
 
 def test_a_tie_goes_to_the_first_name(spark):
     twins = LanguageModel.fit(corpus.documents(spark, [(1, "same", "y"), (2, "same", "x")]))
-    assert values(twins.predict(corpus.documents(spark, ["same"])), "lang_pred", "score") == [("x", 0)]
+    found = twins.predict(corpus.documents(spark, ["same"]))
+    assert values(found, "lang_pred", "score") == [("x", 0)]
 
 
 def test_without_labelled_texts_nothing_is_determined(spark):

@@ -58,8 +58,8 @@ def test_a_line_goes_if_any_earlier_line_is_close(spark, edits, cell_chars):
     rng = random.Random(5)
     stock = ["", " ", "ok", *(" ".join(corpus.words(n, 2 + n % 4)) for n in range(12))]
     texts = [
-        "\n".join(edited(rng, rng.choice(stock), rng.randint(0, 4)) for _ in range(rng.randrange(9)))
-        for _ in range(70)
+        "\n".join(edited(rng, rng.choice(stock), rng.randint(0, 4)) for _ in range(size))
+        for size in rng.choices(range(9), k=70)
     ]
 
     def is_close(a, b):

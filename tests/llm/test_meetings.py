@@ -28,7 +28,11 @@ def test_a_hot_signature_is_split_and_no_pair_is_lost_or_repeated(spark):
         for (host, is_host, _), (guest, _, is_guest) in product(present, present)
         if is_host and is_guest
     )
-    candidates = {(a, b) for (a, s, indexed), (b, t, _) in product(postings, postings) if indexed and s == t and a != b}
+    candidates = {
+        (host, guest)
+        for (host, signature, indexed), (guest, probe, _) in product(postings, postings)
+        if indexed and signature == probe and host != guest
+    }
     assert {met[pair] for pair in candidates} == {1}
     assert max(map(len, attending.values())) < 80
     assert max(item for _, item, *_ in seats) == 399

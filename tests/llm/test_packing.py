@@ -38,7 +38,9 @@ def test_every_token_is_in_one_piece_and_the_sequences_are_full(spark, vocabular
         assert len(ids) == piece["length"] > 0
         assert piece["offset"] == filled[piece["sequence_id"]]
         filled[piece["sequence_id"]] += len(ids)
-        placed += [(piece["doc_id"], piece["doc_tokens"], *at) for at in enumerate(ids, piece["start"])]
+        placed += [
+            (piece["doc_id"], piece["doc_tokens"], *at) for at in enumerate(ids, piece["start"])
+        ]
     assert corpus.in_order(placed) == corpus.in_order(expected)
     assert max(filled.values()) == 512
     assert len(expected) > 0.99 * 512 * len(filled)
@@ -69,7 +71,9 @@ def test_attention_makes_one_long_piece_dearer_than_more_tokens_in_short_ones():
 
 
 @pytest.mark.parametrize(("texts", "padding"), [(3, 5), (4, 0)])
-def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(spark, vocabulary, texts, padding):
+def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(
+    spark, vocabulary, texts, padding
+):
     pieces = pack_documents(corpus.documents(spark, [""] * texts), vocabulary, END, 8)
     [(ids, lengths)] = values(assemble_sequences(pieces, PAD, 8), "ids", "lengths")
     assert np.frombuffer(ids, "<u4").tolist() == [END] * texts + [PAD] * padding

@@ -20,7 +20,9 @@ def plain_counts(text):
     lines = [line for line in text.split("\n") if line.encode().strip()]
     windows = list(zip(words, words[1:], words[2:]))
     times = Counter(windows)
-    repeated = {at + step for at, each in enumerate(windows) if times[each] > 1 for step in range(3)}
+    repeated = {
+        at + step for at, each in enumerate(windows) if times[each] > 1 for step in range(3)
+    }
     return (
         len(words),
         len("".join(words)),
@@ -57,7 +59,7 @@ def test_limits_follow_the_source_and_a_small_source_takes_those_of_its_language
         (301, marked_up(301), "en", "web"),
         (302, marked_up(302), "en", "small"),
         (303, corpus.prose(303).upper(), "en", "wiki"),
-        (304, corpus.prose(304, 400).replace("a ", "a").replace("o ", "o").replace("e ", "e"), "en", "web"),
+        (304, re.sub("(?<=[aoe]) ", "", corpus.prose(304, 400)), "en", "web"),
         (305, "\nhome\n".join(corpus.prose(305, 120).split("\n")), "en", "web"),
     ]
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows))
@@ -82,7 +84,9 @@ def test_merged_sketches_are_the_sketch_of_all_values(spark):
     numbers = np.append(np.random.default_rng(0).lognormal(0, 3, 800), np.zeros(200))
     rows = [(place % 7, value) for place, value in enumerate([*numbers.tolist(), None])]
     frame = corpus.table(spark, rows, "part int, value double").selectExpr("*", "0 AS whole")
-    merged = quantile_sketch.merge(quantile_sketch.sketch(frame, ["whole", "part"], "value"), ["whole"])
+    merged = quantile_sketch.merge(
+        quantile_sketch.sketch(frame, ["whole", "part"], "value"), ["whole"]
+    )
     assert values(merged) == values(quantile_sketch.sketch(frame, ["whole"], "value"))
 
     shares = {"low": 0.1, "middle": 0.5, "high": 0.99}

@@ -21,7 +21,8 @@ def split(rows, limit, depth=0):
 def test_only_oversized_buckets_are_split(spark, limit):
     rows = [(n, corpus.prose(n if n % 3 else 0)) for n in range(400)] + corpus.odd_rows()
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows))
-    sizes = [(path, len((text or "").encode())) for path, text in values(docs.select(hash_path(), "text"))]
+    hashed = values(docs.select(hash_path(), "text"))
+    sizes = [(path, len((text or "").encode())) for path, text in hashed]
     assigned = assign_shards(docs, limit)
     found = assigned.select(hash_path(), "n_bytes", "shard_id", "shard_depth", "shard_bytes")
     assert values(found) == sorted(split(sizes, limit))

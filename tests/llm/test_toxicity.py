@@ -16,7 +16,9 @@ LABELS = "doc_id long, toxic int"
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(n, corpus.rude(n) if n % 6 == 0 else corpus.prose(n, 60 + n % 200)) for n in range(480)]
+    rows = [
+        (n, corpus.rude(n) if n % 6 == 0 else corpus.prose(n, 60 + n % 200)) for n in range(480)
+    ]
     labels = [(n, int(n % 6 == 0)) for n in range(480)]
     labels += [(0, 0), (1, None), (None, 1), (901, 0), (905, 0), (12_345, 1)]
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows + corpus.odd_rows()))
@@ -27,7 +29,9 @@ def test_unseen_texts_are_told_apart_even_with_disguised_insults(spark, model):
     clean = [corpus.prose(n, random.Random(n).randrange(20, 900)) for n in range(1000, 1100)]
     rude = [corpus.rude(n) for n in range(1100, 1130)]
     disguised = [text.replace("zorgblat", "Z0RGBL@T").replace("quex", "quuuex") for text in rude]
-    scored = values(model.score(corpus.documents(spark, clean + rude + disguised)), "doc_id", "predicted")
+    scored = values(
+        model.score(corpus.documents(spark, clean + rude + disguised)), "doc_id", "predicted"
+    )
     assert [predicted for _, predicted in scored] == [0] * 100 + [1] * 60
 
 
@@ -58,7 +62,8 @@ def test_features_of_single_texts():
     shouted, distant, _, next_text, empty = (dict(zip(FEATURES, row)) for row in rows)
     assert shouted["word_density"] == shouted["second_person_rate"] == 0.5
     assert shouted["second_person_proximity"] == 1
-    assert [round(11 * shouted[f"{kind}_rate"]) for kind in ("capital", "exclamation", "lookalike")] == [4, 2, 1]
+    rates = [shouted[f"{kind}_rate"] for kind in ("capital", "exclamation", "lookalike")]
+    assert rates == [4 / 11, 2 / 11, 1 / 11]
     assert distant["strongest_term"] == 1 and distant["stretching_rate"] > 0
     assert distant["second_person_proximity"] == next_text["second_person_proximity"] == 0
     assert not any(empty.values())
