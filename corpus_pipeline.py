@@ -22,7 +22,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def filter_by_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents and drop those predicted toxic. Without labels, all stay."""
+    """Learn from the labels and drop the documents predicted toxic. Without labels, all stay."""
     return fit_toxicity(docs, training_labels(spark, sf_dir)).drop_toxic(docs)
 
 
