@@ -1,10 +1,14 @@
 """Strict JSON parsing.
 
 On its own, `from_json` accepts single quotes and ignores whatever follows the first value, and it
-cannot tell a cut-off text from one with a field of the wrong type. Here the text is parsed inside
-an envelope whose closing field is reached only if the text is exactly one JSON value.
+cannot tell a cut-off text from one with a field of the wrong type. Here the text is parsed as the
+first value of a map with two keys. The map comes out with exactly those keys only if the text is
+one JSON value. The keys hold a random mark, so a text cannot close the map itself and forge the
+rest.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,17 +19,25 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unparsed",
 }
+_MARK = f"m{uuid.uuid4().hex}"
+_KEYS = ["text", _MARK]
 
 
 def _envelope(text: Column, data_type: str) -> Column:
-    wrapped = F.concat(F.lit('{"content":['), text, F.lit('],"closed":true}'))
-    schema = f"content array<{data_type}>, closed boolean, unparsed string"
-    return F.from_json(wrapped, schema, _STRICT)
+    wrapped = F.concat(F.lit(f'{{"{_MARK}":{{"text":'), text, F.lit(f',"{_MARK}":null}}}}'))
+    return F.from_json(wrapped, f"{_MARK} map<string, {data_type}>, unparsed string", _STRICT)
+
+
+def _is_flawless(parsed: Column) -> Column:
+    return parsed.unparsed.isNull() & F.map_keys(parsed[_MARK]).eqNullSafe(F.lit(_KEYS))
 
 
 def is_json_object(text: Column) -> Column:
     """Whether `text` is one well-formed JSON object. Never null."""
-    return _envelope(text, "struct<>").eqNullSafe(_envelope(F.lit("{}"), "struct<>"))
+    return let(
+        _envelope(text, "struct<>"),
+        lambda parsed: _is_flawless(parsed) & parsed[_MARK]["text"].isNotNull(),
+    )
 
 
 def parse_json_object(text: Column, data_type: str) -> Column:
@@ -35,8 +47,7 @@ def parse_json_object(text: Column, data_type: str) -> Column:
     """
 
     def content(parsed: Column) -> Column:
-        flawless = parsed.unparsed.isNull() & parsed.closed & (F.size(parsed.content) == 1)
-        return F.when(flawless | is_json_object(text), F.get(parsed.content, 0))
+        return F.when(_is_flawless(parsed) | is_json_object(text), parsed[_MARK]["text"])
 
     return let(_envelope(text, data_type), content)
 
