@@ -12,7 +12,7 @@ pieces. The sample and the summaries grow with `spark.sql.shuffle.partitions`, n
 
 import json
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 from typing import NamedTuple
@@ -31,12 +31,13 @@ SAMPLED_KEYS_PER_PIECE = 20
 _ADAPTIVE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
-def _cut_points(keys: DataFrame) -> list[dict]:
+def _cut_points(keys: DataFrame, row_count: int | None = None) -> list[dict]:
     """Sorted rows of `keys` that cut it into pieces of similar size."""
     setting = keys.sparkSession.conf.get
     partitions = setting(_ADAPTIVE_PARTITIONS, None) or setting("spark.sql.shuffle.partitions")
     pieces = min(int(partitions) * PIECES_PER_PARTITION, MAX_PIECES)
-    fraction = min(1.0, pieces * SAMPLED_KEYS_PER_PIECE / max(keys.count(), 1))
+    row_count = keys.count() if row_count is None else row_count
+    fraction = min(1.0, pieces * SAMPLED_KEYS_PER_PIECE / max(row_count, 1))
     in_order = F.expr("to_json(sort_array(collect_list(struct(*))))")
     sample = json.loads(keys.sample(fraction, seed=0).agg(in_order).first()[0])
     step = max(len(sample) // pieces, 1)
@@ -58,19 +59,40 @@ def _with_piece(rows: DataFrame, cuts: list[dict], key: StructType, where: str)
     return rows.drop("_pivots", "_key").withColumn("_piece", once(F.col("_piece")))
 
 
-def numbered(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
+def numbered(
+    rows: DataFrame,
+    order: Sequence[str],
+    name: str,
+    start: int = 1,
+    *,
+    row_count: int | None = None,
+    sums_before: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Add a gapless numbering by `order`, nulls first. No two rows may be equal in `order`.
 
-    The `order` columns are read several times, so `rows` should be a scan or materialized.
+    `sums_before` names further columns, each the sum of an integer column over the earlier rows.
+    The `order` columns are read several times, so `rows` should be a scan or materialized. A rough
+    `row_count` saves one of these passes; it decides only how finely the work is cut.
     """
-    keys = rows.select(*order)
-    cuts = _cut_points(keys)
+    keys, sums_before = rows.select(*order), sums_before or {}
+    cuts = _cut_points(keys, row_count)
     pieces = _with_piece(rows, cuts, keys.schema, where="true")
-    sizes = dict(pieces.groupBy("_piece").count().collect())
-    offsets = accumulate((sizes.get(piece, 0) for piece in range(len(cuts))), initial=start - 1)
-    offset = F.get(F.from_json(F.lit(json.dumps(list(offsets))), "array<bigint>"), "_piece")
-    place = F.row_number().over(Window.partitionBy("_piece").orderBy(*order))
-    return pieces.withColumn(name, offset + place).drop("_piece")
+    per_piece = pieces.groupBy("_piece").agg(
+        F.count("*").alias(name), *[F.sum(term).alias(sum_) for sum_, term in sums_before.items()]
+    )
+    totals = {row["_piece"]: row for row in per_piece.collect()}
+
+    def in_earlier_pieces(column: str) -> Column:
+        amounts = (totals[piece][column] if piece in totals else 0 for piece in range(len(cuts)))
+        offsets = json.dumps(list(accumulate(amounts, initial=0)))
+        return F.get(F.from_json(F.lit(offsets), "array<bigint>"), "_piece")
+
+    window = Window.partitionBy("_piece").orderBy(*order)
+    so_far = window.rowsBetween(Window.unboundedPreceding, 0)
+    columns = {name: in_earlier_pieces(name) + F.row_number().over(window) + (start - 1)}
+    for sum_, term in sums_before.items():
+        columns[sum_] = in_earlier_pieces(sum_) + F.sum(term).over(so_far) - F.col(term)
+    return pieces.withColumns(columns).drop("_piece")
 
 
 class Running(NamedTuple):

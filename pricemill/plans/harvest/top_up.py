@@ -13,7 +13,7 @@ from pricemill.phases import ADJ, PRICES, Phase
 from pricemill.plans.harvest.answers import answer_requests
 from pricemill.plans.harvest.stored_rows import rows_as_stored
 from pricemill.plans.harvest.work_lists import entries_of
-from pricemill.sources.schemas import LANDED
+from pricemill.sources.schemas import NOTE_COLUMNS
 from pricemill.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -24,8 +24,8 @@ def append_missing(workspace: Workspace, phase: Phase, input_rows: DataFrame) ->
 
     The table itself tells what is done, so there is no other state to get out of step with it.
     """
-    table = workspace.table(phase.result_table, f"{LANDED[phase.result_table]}, pos int")
-    stored = table.read_or_empty()
+    table = workspace.table(phase.result_table)
+    stored = table.read_or_empty().drop(*NOTE_COLUMNS).withColumn("pos", F.lit(None).cast("int"))
     missing = materialize(missing_keys(entries_of(input_rows, phase), stored, phase.request))
     if missing.isEmpty():
         log.info("skipping phase %s: no request is missing", phase.name)
@@ -33,7 +33,7 @@ def append_missing(workspace: Workspace, phase: Phase, input_rows: DataFrame) ->
 
     captures = narrowed(workspace.read("captures"), missing, phase.request)
     answers = answer_requests(missing, captures, phase)
-    content = [column for column in table.columns if column != "line_no"]
+    content = [column for column in stored.columns if column != "line_no"]
     rows = materialize(rows_as_stored(answers, phase).select(*content))
     if rows.isEmpty():
         log.info("phase %s has missing requests, but no capture gives rows for them", phase.name)
@@ -41,7 +41,7 @@ def append_missing(workspace: Workspace, phase: Phase, input_rows: DataFrame) ->
 
     last_line_no = stored.agg(F.max("line_no")).first()[0] or 0
     rows = numbered(rows, [*phase.request, "pos"], "line_no", start=last_line_no + 1)
-    return table.append(rows.select(*table.columns))
+    return table.append(rows.select(*stored.columns))
 
 
 def top_up_prices_and_adjudications(

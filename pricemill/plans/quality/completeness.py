@@ -1,8 +1,10 @@
 """Required columns and missing values of the stored tables."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from pricemill.operators.keyed import union_all
 from pricemill.phases import PHASES
@@ -21,6 +23,30 @@ def require_columns(table_name: str, present: Iterable[str], required: Iterable[
         raise MissingColumnError(f"table {table_name} lacks required columns: {', '.join(absent)}")
 
 
+def columns_in_every_file(
+    spark: SparkSession, paths: Sequence[str], schema: StructType
+) -> list[str]:
+    """The columns of `schema` that some Parquet file at `paths` has and no file with rows lacks.
+
+    Spark fills a column that a file lacks with the column's default value, and leaves true nulls
+    alone. Such a column therefore has more values when it is read with a default than without.
+    """
+
+    def with_default(field: StructField) -> StructField:
+        text = "2000" if isinstance(field.dataType, TimestampType) else "0"
+        default = f"CAST('{text}' AS {field.dataType.simpleString()})"
+        return StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": default})
+
+    def value_counts(read_as: StructType) -> DataFrame:
+        rows = spark.read.schema(read_as).parquet(*paths)
+        return rows.agg(*[F.count(name).alias(name) for name in schema.names])
+
+    anywhere = spark.read.parquet(*paths, mergeSchema=True).columns
+    defaulted = StructType([with_default(field) for field in schema])
+    one, other = value_counts(schema).union(value_counts(defaulted)).collect()
+    return [name for name in schema.names if name in anywhere and one[name] == other[name]]
+
+
 def missing_values(rows: DataFrame, table_name: str, columns: Mapping[str, str]) -> DataFrame:
     """One row per column with its nulls and, for text, its empty or all-space values."""
 
@@ -42,13 +68,14 @@ def required_fields(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Check that the stored tables have their columns, and count the missing values in each.
 
     Placeholders such as `NA`, `No Price Found` or the id 0 are values. A declared schema would read
-    an absent column as nulls, so the files' own columns are checked first.
+    an absent column as nulls, so the columns of all files are checked first.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     counts = []
     for phase in PHASES:
         name = phase.result_table
         rows = workspace.read(name)
-        require_columns(name, workspace.columns_on_file(name), rows.columns)
+        present = columns_in_every_file(spark, workspace.current_paths(name), rows.schema)
+        require_columns(name, present, rows.columns)
         counts.append(missing_values(rows, name, RESULT_COLUMNS[phase.name]))
     return union_all(counts)

@@ -7,9 +7,9 @@ from pricemill.functions.numbers import canonical_number
 from pricemill.operators.keyed import lookup, narrowed, union_all
 from pricemill.operators.ordered import Sequences, sum_before
 from pricemill.operators.staging import materialize
-from pricemill.phases import ADJ, PHASES, PRICES, Phase
+from pricemill.phases import ADJ, INFO, PHASES, PRICES, Phase
 from pricemill.sources.schemas import REQUIRED_COLUMNS
-from pricemill.sources.workspace import Workspace
+from pricemill.sources.workspace import Workspace, as_harvested
 
 _GROUP = ["phase", "last_success_row"]
 _QUEUED_REQUEST = [*ADJ.request, "type"]
@@ -25,6 +25,7 @@ def _comparable(rows: DataFrame, phase: Phase) -> DataFrame:
 def anchor_matches(failures: DataFrame, stored: DataFrame, phase: Phase) -> DataFrame:
     """Per `failure_id` whose last success row is stored: how often, and the line if just once."""
     content = REQUIRED_COLUMNS[phase.name]
+    stored = as_harvested(stored) if phase is INFO else stored
     anchored = failures.where("last_success_row IS NOT NULL")
     anchors = _comparable(anchored.select("failure_id", "last_success_row.*"), phase)
     similar = narrowed(stored, anchors, [name for name in content if name != "price"])
@@ -51,7 +52,7 @@ def match_anchors(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
     def matched(phase: Phase) -> DataFrame:
         failures = queue.where(F.col("phase") == phase.name)
-        stored = workspace.read_or_empty(phase.result_table)
+        stored = workspace.table(phase.result_table).read_or_empty()
         return failures.join(anchor_matches(failures, stored, phase), "failure_id", "left")
 
     verdict = """CASE

@@ -20,7 +20,7 @@ from pricemill.phases import ADJ, COMBOS, INFO, PRICES, Phase
 from pricemill.plans.harvest.answers import ACCEPTED, newest_answers
 from pricemill.plans.harvest.stored_rows import rows_as_stored
 from pricemill.plans.recovery.anchors import anchor_matches
-from pricemill.sources.schemas import LANDED, RESULT_COLUMNS
+from pricemill.sources.schemas import RESULT_COLUMNS
 from pricemill.sources.workspace import Workspace
 
 
@@ -31,15 +31,17 @@ def recovered_answers(
     keys = list(phase.request)
     queued = without_nulls(queue.where(F.col("phase") == phase.name), keys)
     first_failures = queued.groupBy(*keys).agg(F.min("failure_id").alias("failure_id"))
-    return (
-        newest_answers(narrowed(captures, queued, keys), phase)
-        .where(F.col("outcome").isin(*ACCEPTED))
-        .join(first_failures, keys)
-        .join(anchor_matches(queued, stored, phase), "failure_id", "left")
+    answers, anchors = run_together(
+        lambda: newest_answers(narrowed(captures, queued, keys), phase),
+        lambda: anchor_matches(queued, stored, phase),
     )
+    accepted = answers.where(F.col("outcome").isin(*ACCEPTED))
+    return accepted.join(first_failures, keys).join(anchors, "failure_id", "left")
 
 
-def insert_after_anchors(stored: DataFrame, recovered: DataFrame) -> DataFrame:
+def insert_after_anchors(
+    stored: DataFrame, recovered: DataFrame, row_count: int | None = None
+) -> DataFrame:
     """Both sets of rows, with `line_no` renumbered so that recovered rows follow their anchor."""
     # Stored rows have a null `turn`, which sorts before the rows inserted at their place.
     placed = union_all(
@@ -53,26 +55,30 @@ def insert_after_anchors(stored: DataFrame, recovered: DataFrame) -> DataFrame:
             ),
         ]
     )
-    return numbered(placed, ["at_end", "place", "turn", "pos"], "line_no").select(*stored.columns)
+    order = ["at_end", "place", "turn", "pos"]
+    return numbered(placed, order, "line_no", row_count=row_count).select(*stored.columns)
 
 
 def _repair(workspace: Workspace, phase: Phase) -> DataFrame:
-    schema = f"{LANDED[phase.result_table]}, original_line_no bigint, failure_id bigint"
-    table = workspace.table(phase.result_table, schema)
+    table = workspace.table(phase.result_table)
     original = F.expr("IF(failure_id IS NULL, coalesce(original_line_no, line_no), NULL)")
     stored = table.read_or_empty().withColumn("original_line_no", original)
     failed_list = workspace.existing_table("failed_requests")
     queue = failed_list.read()
 
-    answers = materialize(recovered_answers(queue, workspace.read("captures"), stored, phase))
+    captures = workspace.read("captures")
+    answers, stored_count = run_together(
+        lambda: materialize(recovered_answers(queue, captures, stored, phase)), stored.count
+    )
     inserted_before = stored.where("failure_id IS NOT NULL").select("failure_id").distinct()
     recovered = rows_as_stored(answers.join(inserted_before, "failure_id", "left_anti"), phase)
     unanchored = answers.where("anchor_line_no IS NULL").select("failure_id", *phase.request)
     report = workspace.json_table(f"reports/{phase.name}_unanchored_repairs")
 
     def rewrite() -> DataFrame:
-        merged = insert_after_anchors(stored, recovered)
-        return merged if recovered.isEmpty() else table.replace(merged)
+        recovered_count = recovered.count()
+        merged = insert_after_anchors(stored, recovered, stored_count + recovered_count)
+        return table.replace(merged) if recovered_count else merged
 
     repaired, _ = run_together(rewrite, lambda: report.replace(unanchored))
     settled = answers.select(F.lit(phase.name).alias("phase"), *phase.request)

@@ -66,8 +66,8 @@ def entries_after(entries: DataFrame, checkpoint: Checkpoint, phase: Phase) -> D
     matching = entries
     for column, value in checkpoint.request.items():
         matching = matching.where(F.col(column).eqNullSafe(value))
-    pick = F.min if _resumes_by_name(phase) else F.max
-    place = matching.agg(pick(F.struct("line_no", "pos"))).first()[0]
+    places = matching.select("line_no", "pos")
+    place = places.orderBy("line_no", "pos", ascending=_resumes_by_name(phase)).first()
     if place is None:
         return None
     line_no, pos = place
@@ -77,7 +77,9 @@ def entries_after(entries: DataFrame, checkpoint: Checkpoint, phase: Phase) -> D
 def _resume(workspace: Workspace, phase: Phase, columns: list[str]) -> DataFrame:
     entries = work_list(workspace, phase)
     results = workspace.read_or_empty(phase.result_table)
-    checkpoint = find_checkpoint(workspace.read_or_empty("run_log"), results, phase)
+    checkpoint, entry_count = run_together(
+        lambda: find_checkpoint(workspace.read_or_empty("run_log"), results, phase), entries.count
+    )
     rest = entries_after(entries, checkpoint, phase) if checkpoint else entries
 
     def report() -> None:
@@ -86,7 +88,8 @@ def _resume(workspace: Workspace, phase: Phase, columns: list[str]) -> DataFrame
         workspace.report(f"{phase.name}_restart", source=source, on_work_list=is_listed, **request)
 
     def write_batches() -> DataFrame:
-        work = numbered(entries.limit(0) if rest is None else rest, ["line_no", "pos"], "position")
+        work = entries.limit(0) if rest is None else rest
+        work = numbered(work, ["line_no", "pos"], "position", row_count=entry_count)
         batches = work.select("position", batch_no(), "line_no", *columns)
         return workspace.table(f"{phase.name}_batches").replace(batches)
 

@@ -1,24 +1,36 @@
 """Turn the text in the stored tables into clean, typed values."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricemill.functions.numbers import integer_list, plain_price, price_status
 from pricemill.functions.text import strip_tags
 from pricemill.operators.keyed import lookup
 from pricemill.operators.staging import materialize, run_together
+from pricemill.sources.schemas import NOTE_COLUMNS, SOURCE_COLUMNS
 from pricemill.sources.workspace import Workspace
 
 BIN_DIGITS = 6
 
 
+def clean_info(workspace: Workspace, name: str, clean: Callable[[Column], Column]) -> DataFrame:
+    """Replace `info_rows` with a version in which one column is cleaned, and return it.
+
+    The value as harvested stays in a note, since anchors, upserts and image plans go by that.
+    """
+    info, source = workspace.existing_table("info_rows"), SOURCE_COLUMNS[name]
+    noted = info.read().withColumn(source, F.coalesce(source, name))
+    return info.replace(noted.withColumn(name, clean(F.col(source)))).drop(*NOTE_COLUMNS)
+
+
 def format_drug_info(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace `info_rows` with a version whose descriptions have no HTML tags.
 
     Entities and white space stay as they are.
     """
-    info = Workspace(spark, data_dir, out_dir).existing_table("info_rows")
-    return info.replace(info.read().withColumn("description", strip_tags(F.col("description"))))
+    return clean_info(Workspace(spark, data_dir, out_dir), "description", strip_tags)
 
 
 def explode_quantities(combos: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -90,4 +102,4 @@ def restore_bin_zeros(spark: SparkSession, data_dir: str, out_dir: str | None =
     known = materialize(whole.selectExpr("bin AS padded", "bin AS known_bin").distinct())
     padded = rows.withColumn("padded", F.when(is_digits, F.lpad("bin", BIN_DIGITS, "0")))
     restored = lookup(padded, known, ["padded"]).withColumn("bin", F.coalesce("known_bin", "bin"))
-    return adj.replace(restored.select(*rows.columns))
+    return adj.replace(restored.select(*rows.columns)).drop(*NOTE_COLUMNS)

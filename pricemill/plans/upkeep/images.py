@@ -8,7 +8,8 @@ from pricemill.functions.log_lines import SEPARATOR
 from pricemill.functions.text import after_first, before_first
 from pricemill.functions.urls import download_name, path_name
 from pricemill.operators.keyed import with_group_size
-from pricemill.sources.workspace import Workspace
+from pricemill.plans.upkeep.formatting import clean_info
+from pricemill.sources.workspace import Workspace, as_harvested
 
 # Where the fetcher saves images, and where the published catalog expects them.
 DOWNLOAD_FOLDER = "results/images/"
@@ -19,6 +20,10 @@ DOWNLOADED_PREFIX = "Downloaded image from "
 FAILED_PREFIX = "An error occurred while downloading "
 
 
+def _with_remote_urls(workspace: Workspace) -> DataFrame:
+    return as_harvested(workspace.existing_table("info_rows").read())
+
+
 def download_list(info: DataFrame) -> DataFrame:
     """Each distinct image URL with the file to save it as and the number of drugs that show it."""
     return (
@@ -39,7 +44,7 @@ def plan_image_downloads(
     Replaces `image_downloads` and reports the number of URLs.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    planned = download_list(workspace.read("info_rows"))
+    planned = download_list(_with_remote_urls(workspace))
     downloads = workspace.table("image_downloads").replace(planned)
     workspace.report("image_downloads", distinct_urls=downloads.count())
     return downloads
@@ -52,9 +57,10 @@ def localize_image_urls(
 
     Running it on its own output changes nothing.
     """
-    info = Workspace(spark, data_dir, out_dir).existing_table("info_rows")
-    local_url = F.concat(F.lit(PUBLIC_FOLDER), path_name(F.col("image_url")))
-    return info.replace(info.read().withColumn("image_url", local_url))
+    workspace = Workspace(spark, data_dir, out_dir)
+    return clean_info(
+        workspace, "image_url", lambda url: F.concat(F.lit(PUBLIC_FOLDER), path_name(url))
+    )
 
 
 def colliding_names(info: DataFrame) -> DataFrame:
@@ -76,7 +82,7 @@ def image_name_collisions(
 
     `file_name` is what the fetcher saves and `local_name` what the localized address points to.
     """
-    return colliding_names(Workspace(spark, data_dir, out_dir).read("info_rows"))
+    return colliding_names(_with_remote_urls(Workspace(spark, data_dir, out_dir)))
 
 
 def download_attempts(image_log: DataFrame) -> DataFrame:
@@ -134,7 +140,7 @@ def pending_image_downloads(
     workspace = Workspace(spark, data_dir, out_dir)
     history = download_history(workspace.read_or_empty("image_log"))
     return (
-        download_list(workspace.read("info_rows"))
+        download_list(_with_remote_urls(workspace))
         .join(history, "image_url", "left")
         .where("failures <=> attempts")
         .selectExpr("image_url", "target_path", "drug_count", "coalesce(failures, 0) AS failures")

@@ -9,7 +9,7 @@ from pricemill.phases import COMBOS, INFO, PRICES, Phase
 from pricemill.plans.harvest.answers import answer_requests, result_rows
 from pricemill.plans.harvest.work_lists import work_list
 from pricemill.sources.schemas import RESULT_COLUMNS
-from pricemill.sources.workspace import Workspace
+from pricemill.sources.workspace import Workspace, as_harvested
 
 _INFO_VALUES = [column for column in RESULT_COLUMNS[INFO.name] if column != "drug_name"]
 _PRICE_KEY = ["drug_id", "drug_name", "qty", "pharmacy_id", "type"]
@@ -72,17 +72,14 @@ def upsert_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Merge freshly harvested prices into the stored ones, keeping each request's newest answer.
 
     A fresh answer replaces all rows of its request, so pharmacies that it no longer lists vanish.
-    Replaces `current_prices`, which starts from `price_rows` and carries on from one merge to the
-    next.
+    Replaces `current_prices`. Every run starts from what `price_rows` holds by then, so a rerun
+    gives the same as a first run.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    table = workspace.table("current_prices")
-    if table.exists():
-        stored = table.read().selectExpr("*", "timestamp(NULL) AS fetched_at", "0L AS line_no")
-    else:
-        stored = without_nulls(workspace.read_or_empty("price_rows"), PRICES.request)
-        stored = stored.withColumn("price", plain_price(F.col("price")))
-    return table.replace(merge_prices(stored, _fresh_rows(workspace, PRICES)))
+    stored = without_nulls(workspace.read_or_empty("price_rows"), PRICES.request)
+    stored = stored.withColumn("price", plain_price(F.col("price")))
+    merged = merge_prices(stored, _fresh_rows(workspace, PRICES))
+    return workspace.table("current_prices").replace(merged)
 
 
 def merge_info(stored: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -113,11 +110,12 @@ def merge_info(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 def upsert_drug_info(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge freshly harvested drug info into the stored info and tell what changed for each drug.
 
-    A fresh row wins as a whole, but an error answer erases nothing. Replaces `current_info`, which
-    starts from the last `info_rows` row of each name and carries on from one merge to the next.
+    A fresh row wins as a whole, but an error answer erases nothing. Replaces `current_info`. Every
+    run compares with the last row that `info_rows` holds for each name by then, as it was
+    harvested, so neither a rerun nor cleaning changes the verdicts.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    named = without_nulls(workspace.read_or_empty("info_rows"), INFO.request)
-    last_versions = latest(named, INFO.request, ["line_no"]).drop("line_no")
-    table = workspace.table("current_info", base=last_versions)
-    return table.replace(merge_info(table.read(), _fresh_rows(workspace, INFO)))
+    stored = as_harvested(workspace.table("info_rows").read_or_empty())
+    named = without_nulls(stored.select("line_no", *RESULT_COLUMNS[INFO.name]), INFO.request)
+    merged = merge_info(latest(named, INFO.request, ["line_no"]), _fresh_rows(workspace, INFO))
+    return workspace.table("current_info").replace(merged)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pricemill.functions.csv_text import field_at, split_fields
 from pricemill.functions.text import before_first
@@ -11,6 +12,7 @@ from pricemill.operators.staging import materialize
 from pricemill.phases import PHASE_NAMES, PHASES
 from pricemill.plans.upkeep.result_files import folder_of, load_records
 from pricemill.sources.csv_exports import CsvExports
+from pricemill.sources.schemas import LANDED
 from pricemill.sources.text_files import read_lines
 from pricemill.sources.workspace import Workspace
 
@@ -22,8 +24,8 @@ PREVIOUS_LOG_SUFFIX = "_log_prev.log"
 
 
 def _store(workspace: Workspace, name: str, rows: DataFrame, order: list[str]) -> None:
-    table = workspace.table(name)
-    table.replace(numbered(materialize(rows), order, table.columns[0]).select(*table.columns))
+    columns = StructType.fromDDL(LANDED[name]).names
+    workspace.table(name).replace(numbered(materialize(rows), order, columns[0]).select(*columns))
 
 
 def _import_results(workspace: Workspace, folder: str) -> None:

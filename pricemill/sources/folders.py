@@ -32,6 +32,13 @@ def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
+def file_version(spark: SparkSession, path: str) -> str:
+    """A file's size and modification time, which tell when it has been replaced."""
+    file_system, location = _resolve(spark, path)
+    status = file_system.getFileStatus(location)
+    return f"{status.getLen()}-{status.getModificationTime()}"
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = _resolve(spark, path)

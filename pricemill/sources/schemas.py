@@ -71,3 +71,16 @@ LANDED = {
     "image_log": "line_no bigint, line string",
     "csv_files": "file_id bigint, folder string, file_name string, content string",
 }
+
+# The info columns that cleaning changes, and where their values as harvested are kept.
+SOURCE_COLUMNS = {"description": "source_description", "image_url": "source_image_url"}
+
+# What jobs note about a stored row beside its landed columns. Every rewrite has to keep it.
+_REPAIR_NOTES = "original_line_no bigint, failure_id bigint"
+NOTES = {
+    "info_rows": f"{_REPAIR_NOTES}, {_ddl(dict.fromkeys(SOURCE_COLUMNS.values(), 'string'))}",
+    "combo_rows": _REPAIR_NOTES,
+    "price_rows": _REPAIR_NOTES,
+    "adj_rows": _REPAIR_NOTES,
+}
+NOTE_COLUMNS = ("original_line_no", "failure_id", *SOURCE_COLUMNS.values())

@@ -6,6 +6,9 @@ there. The table is its last replacement plus the appends after it:
     prices/commit=00000001-replace/
     prices/commit=00000002-append-session-2/
 
+A commit of the kind `since7` stands in for all commits from number 7 on, which lets a stream fold
+its recent appends without touching the bulk of the table.
+
 Nothing is overwritten or deleted, so a job can rewrite the table it is reading and a stop at any
 point leaves the old content whole. A table has one writer at a time.
 """
@@ -20,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from pricemill.sources import folders
 
-_COMMIT_FOLDER = re.compile(r"commit=(\d+)-(replace|append)(?:-(.+))?")
+_COMMIT_FOLDER = re.compile(r"commit=(\d+)-(replace|append|since\d+)(?:-(.+))?")
 
 
 class MissingTableError(FileNotFoundError):
@@ -35,6 +38,13 @@ class Commit(NamedTuple):
     tag: str | None
     path: str
 
+    @property
+    def first_number(self) -> int:
+        """The lowest number among this commit and those that it makes obsolete."""
+        if self.kind == "append":
+            return self.number
+        return 0 if self.kind == "replace" else int(self.kind.removeprefix("since"))
+
 
 def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows, which the optimizer removes from any plan it is part of."""
@@ -88,10 +98,9 @@ class Table:
         """The finished writes that make up the table, oldest first. Earlier ones are obsolete."""
         current = []
         for commit in reversed(self._commits()):
-            if self._is_finished(commit):
+            is_obsolete = current and commit.number >= current[-1].first_number
+            if not is_obsolete and self._is_finished(commit):
                 current.append(commit)
-                if commit.kind == "replace":
-                    break
         return current[::-1]
 
     def find(self, tag: str) -> Commit | None:
@@ -133,6 +142,11 @@ class Table:
         """Add `rows` to the table and return them as written."""
         return self._write(rows, "append", tag)
 
+    def replace_since(self, first: Commit, rows: DataFrame, tag: str | None = None) -> DataFrame:
+        """Put `rows` in place of a current commit and all after it, and return them as written."""
+        kind = f"since{first.first_number}" if first.first_number else "replace"
+        return self._write(rows, kind, tag)
+
     def _write(self, rows: DataFrame, kind: str, tag: str | None) -> DataFrame:
         """A write whose tag has been written before is skipped, so retries repeat no rows."""
         commit = self.find(tag) if tag else None

@@ -1,19 +1,27 @@
 """The tables that a job reads and writes."""
 
 import logging
+import zlib
 from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricemill.sources import folders
-from pricemill.sources.schemas import LANDED
+from pricemill.sources.schemas import LANDED, NOTE_COLUMNS, NOTES, SOURCE_COLUMNS
 from pricemill.sources.tables import MissingTableError, Table, single_row
 
 log = logging.getLogger(__name__)
 
 
+def as_harvested(info_rows: DataFrame) -> DataFrame:
+    """Stored info rows with the descriptions and image addresses that they had before cleaning."""
+    noted = {name: source for name, source in SOURCE_COLUMNS.items() if source in info_rows.columns}
+    return info_rows.withColumns({name: F.coalesce(source, name) for name, source in noted.items()})
+
+
 class Workspace:
     """Landed tables in `data_dir`, overlaid with what jobs have written to `out_dir`.
 
@@ -48,38 +56,55 @@ class Workspace:
         return self._locations.get(name, f"{self.out_dir}/{name}")
 
     def table(self, name: str, schema: StructType | str | None = None, **layout: Any) -> Table:
-        """A writable table. One with the name of a landed table starts with the landed rows."""
+        """A writable table. One with the name of a landed table starts with the landed rows.
+
+        A stored result table has the columns of `schemas.NOTES` too, so that a rewrite keeps them.
+        """
         if name in LANDED:
-            schema = schema or LANDED[name]
+            schema = f"{LANDED[name]}, {NOTES[name]}" if name in NOTES else LANDED[name]
             if folders.exists(self.spark, self.landed_path(name)):
                 reader = self.spark.read.schema(LANDED[name])
                 layout["base"] = reader.parquet(self.landed_path(name))
         return Table(self.spark, self.path(name), schema, **layout)
 
-    def existing_table(self, name: str, schema: StructType | str | None = None) -> Table:
+    def existing_table(self, name: str) -> Table:
         """Like `table`, but fails with the places it looked in if the table is missing."""
-        table = self.table(name, schema)
+        table = self.table(name)
         if not table.exists():
             places = f"{self.landed_path(name)} or {table.path}" if name in LANDED else table.path
             raise MissingTableError(f"table {name} is missing: there is nothing at {places}")
         return table
 
     def read(self, name: str) -> DataFrame:
-        """The current rows of a table that has to exist."""
-        return self.existing_table(name).read()
+        """The current rows of a table that has to exist, through its view if it has one."""
+        rows = self.existing_table(name).read()
+        if name in LANDED:
+            return rows.drop(*NOTE_COLUMNS) if name in NOTES else rows
+        view = self._view(name)
+        return self.spark.sql(view.read().first().sql, changes=rows) if view.exists() else rows
 
     def read_or_empty(self, name: str) -> DataFrame:
         """The current rows of a landed table; none, with a warning, if it is missing."""
         table = self.table(name)
         if not table.exists():
             log.warning("table %s is missing from %s and counts as empty", name, self.data_dir)
-        return table.read_or_empty()
+        rows = table.read_or_empty()
+        return rows.drop(*NOTE_COLUMNS) if name in NOTES else rows
+
+    def define_view(self, name: str, sql: str) -> None:
+        """Store how the current rows of a table follow from the `{changes}` appended to it."""
+        tag = f"{zlib.crc32(sql.encode()):08x}"
+        self._view(name).replace(single_row(self.spark, sql=sql), tag)
+
+    def _view(self, name: str) -> Table:
+        return self.json_table(f"views/{name}", schema="sql string")
 
-    def columns_on_file(self, name: str) -> list[str]:
-        """The columns that a table's newest files really have, whatever is declared."""
+    def current_paths(self, name: str) -> list[str]:
+        """The files and folders that hold the current rows of a landed table."""
         commits = self.existing_table(name).current_commits()
-        path = commits[-1].path if commits else self.landed_path(name)
-        return self.spark.read.parquet(path).columns
+        paths, landed = [commit.path for commit in commits], self.landed_path(name)
+        is_replaced = bool(commits) and commits[0].kind == "replace"
+        return paths if is_replaced or not folders.exists(self.spark, landed) else [landed, *paths]
 
     def json_table(self, name: str, **layout: Any) -> Table:
         """A table of JSON lines, with nulls written out, for programs other than Spark."""

@@ -3,7 +3,7 @@
 A redelivered row must not count twice, however late it comes. Instead of remembering every `seq`,
 these streams keep, for each block of 64 consecutive ones, a bit mask of the rows that count.
 Setting a bit again changes nothing, the state is up to 64 times smaller, and the blocks spread a
-long session or a busy hour over all tasks. The tables hold the masks, and the jobs add them up.
+long session or a busy hour over all tasks. The tables hold the masks, and their views add them up.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,23 +15,20 @@ from pricemill.functions.log_lines import COMPLETED, FAILURE_MARKER, REQUEST_MAR
 from pricemill.phases import SESSION
 from pricemill.sources.workspace import Workspace
 from pricemill.streaming.merged_table import keep_current
+from pricemill.streaming.redelivery import BIT, BLOCK
 from pricemill.streaming.runner import landed_stream
 
 # Forbidden and Too Many Requests: the service is up but turns the collector away.
 REFUSED_STATUSES = (403, 429)
 
 
-def _block() -> Column:
-    return F.shiftright("seq", 6).alias("block")
-
-
 def _masks(conditions: dict[str, Column]) -> list[Column]:
-    bit = F.expr("shiftleft(1L, int(seq & 63))")
+    bit = F.expr(BIT)
     return [F.bit_or(F.when(met, bit).otherwise(0)).alias(name) for name, met in conditions.items()]
 
 
-def _counts(conditions: dict[str, Column]) -> list[Column]:
-    return [F.sum(F.bit_count(name)).alias(name) for name in conditions]
+def _counts(conditions: dict[str, Column]) -> str:
+    return ", ".join(f"sum(bit_count({name})) AS {name}" for name in conditions)
 
 
 def stream_failure_rates(
@@ -50,15 +47,13 @@ def stream_failure_rates(
     }
     blocks = (
         landed_stream(workspace, "captures")
-        .groupBy("phase", F.window("captured_at", "1 hour")["start"].alias("hour_start"), _block())
+        .withColumn("hour_start", F.window("captured_at", "1 hour")["start"])
+        .groupBy("phase", "hour_start", F.expr(BLOCK))
         .agg(*_masks(counted))
     )
-    return (
-        keep_current(workspace, "failure_rates", blocks, ["phase", "hour_start", "block"])
-        .groupBy("phase", "hour_start")
-        .agg(*_counts(counted))
-        .withColumn("failure_rate", F.expr("failures / attempts"))
-    )
+    view = f"""SELECT *, failures / attempts AS failure_rate
+        FROM (SELECT phase, hour_start, {_counts(counted)} FROM merged GROUP BY ALL)"""
+    return keep_current(workspace, "failure_rates", blocks, ["phase", "hour_start", "block"], view)
 
 
 def stream_session_progress(
@@ -74,7 +69,7 @@ def stream_session_progress(
     blocks = (
         landed_stream(workspace, "run_log")
         .withColumn("logged_at", once(line_time(line)))
-        .groupBy(*SESSION, _block())
+        .groupBy(*SESSION, F.expr(BLOCK))
         .agg(
             *_masks(counted),
             F.min("logged_at").alias("started_at"),
@@ -82,13 +77,7 @@ def stream_session_progress(
             F.max_by(line.contains(COMPLETED), "seq").alias("completed"),
         )
     )
-    return (
-        keep_current(workspace, "session_progress", blocks, [*SESSION, "block"])
-        .groupBy(*SESSION)
-        .agg(
-            *_counts(counted),
-            F.min("started_at").alias("started_at"),
-            F.max("last_active_at").alias("last_active_at"),
-            F.max_by("completed", "block").alias("completed"),
-        )
-    )
+    view = f"""SELECT phase, session_id, {_counts(counted)}, min(started_at) AS started_at,
+            max(last_active_at) AS last_active_at, max_by(completed, block) AS completed
+        FROM merged GROUP BY ALL"""
+    return keep_current(workspace, "session_progress", blocks, [*SESSION, "block"], view)

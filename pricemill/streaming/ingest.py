@@ -6,34 +6,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricemill.functions.attempts import succeeded
-from pricemill.operators.keyed import lookup, narrowed
-from pricemill.operators.staging import cached, materialize, run_together
+from pricemill.operators.keyed import union_all
+from pricemill.operators.staging import run_together
 from pricemill.phases import ANY_REQUEST, PHASE_NAMES
 from pricemill.sources.tables import single_row
 from pricemill.sources.workspace import Workspace
 from pricemill.streaming.merged_table import MergedTable
+from pricemill.streaming.redelivery import catch_up_on_unseen
 from pricemill.streaming.runner import batch_tag, catch_up_by_batch, landed_stream
 
 _REQUEST = "phase string, drug_name string, drug_id bigint, qty int, pharmacy_id bigint"
+_KEY = ", ".join(ANY_REQUEST)
 _ROUTES = ("answered", "failed", "unknown")
-_CAPTURES_PER_TASK = 50_000
 
+_NEWEST_ANSWERS = f"""SELECT {_KEY}, newest.*, answers FROM (
+    SELECT {_KEY}, max(struct(seq, captured_at, body)) AS newest, sum(answers) AS answers
+    FROM {{changes}} GROUP BY ALL)"""
 
-def _routed(batch: DataFrame, route: str, size: int) -> DataFrame:
-    """A route's captures, in so few partitions that a rare route does not make many tiny files."""
-    captures = batch.where(F.col("route") == route).drop("route")
-    return captures.coalesce(size // _CAPTURES_PER_TASK + 1)
+# Each request's last success, and the failures that no success follows.
+_UNSETTLED = f"""
+    SELECT DISTINCT a.*
+    FROM {{changes}} a
+    LEFT JOIN (SELECT {_KEY}, max(seq) AS seq FROM {{changes}} WHERE succeeded GROUP BY ALL) s
+        ON {" AND ".join(f"a.{column} <=> s.{column}" for column in ANY_REQUEST)}
+    WHERE s.seq IS NULL OR a.seq >= s.seq"""
 
 
-def _newest_answers(rows: DataFrame) -> DataFrame:
-    return (
-        rows.groupBy(*ANY_REQUEST)
-        .agg(
-            F.max(F.struct("seq", "captured_at", "body")).alias("newest"),
-            F.sum("answers").alias("answers"),
-        )
-        .select(*ANY_REQUEST, "newest.*", "answers")
-    )
+def _answer_changes(answered: DataFrame) -> DataFrame:
+    """The bodies, which need no shuffle since copies do them no harm, and apart their numbers."""
+    bodies = answered.selectExpr(*ANY_REQUEST, "seq", "captured_at", "body", "0L AS answers")
+    counts = answered.groupBy(*ANY_REQUEST).agg(F.count_distinct("seq").alias("answers"))
+    return union_all([bodies, counts])
 
 
 def stream_ingest_captures(
@@ -46,23 +49,23 @@ def stream_ingest_captures(
     `ingest_log` only after all three are written.
     """
     workspace = Workspace(spark, data_dir, out_dir)
+    captures = landed_stream(workspace, "captures")
     schema = f"{_REQUEST}, seq bigint, captured_at timestamp, body string, answers bigint"
-    table = workspace.table("newest_answers", schema, partition_by=["phase"])
-    answers = MergedTable(table, _newest_answers)
+    answers = MergedTable(
+        workspace, "newest_answers", schema, _NEWEST_ANSWERS, partition_by=["phase"]
+    )
     failed, unknown = workspace.table("failed_captures"), workspace.table("quarantined_captures")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         tag = batch_tag(batch_id)
-        with cached(batch):
-            sizes = batch.selectExpr(*(f"count_if(route = '{r}') AS {r}" for r in _ROUTES)).first()
-            routed = {route: _routed(batch, route, sizes[route]) for route in _ROUTES}
-            new_answers = routed["answered"].selectExpr("*", "1L AS answers").select(*table.columns)
-            run_together(
-                partial(answers.upsert, new_answers, batch_id),
-                partial(failed.append, routed["failed"], tag),
-                partial(unknown.append, routed["unknown"], tag),
-            )
-        entry = single_row(spark, batch_id=batch_id, **sizes.asDict())
+        routed = {route: batch.where(F.col("route") == route).drop("route") for route in _ROUTES}
+        sizes, *_ = run_together(
+            batch.groupBy("route").agg(F.count_distinct("seq")).collect,
+            partial(answers.upsert, _answer_changes(routed["answered"]), batch_id),
+            partial(failed.append, routed["failed"].distinct(), tag),
+            partial(unknown.append, routed["unknown"].distinct(), tag),
+        )
+        entry = single_row(spark, batch_id=batch_id, **dict.fromkeys(_ROUTES, 0) | dict(sizes))
         workspace.json_table("ingest_log").append(entry, tag)
 
     route = (
@@ -70,45 +73,28 @@ def stream_ingest_captures(
         .when(succeeded(), "answered")
         .otherwise("failed")
     )
-    captures = landed_stream(workspace, "captures").dropDuplicates(["seq"])
-    catch_up_by_batch(workspace, "newest_answers", captures.withColumn("route", route), write)
+    catch_up_on_unseen(workspace, "newest_answers", captures.withColumn("route", route), write)
     return answers.read()
 
 
-def _last_successes(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*ANY_REQUEST).agg(F.max("success_seq").alias("success_seq"))
-
-
 def stream_open_failures(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep the dead letter queue current: a failure is open until a later attempt succeeds.
 
-    `open_failures` holds the open attempts and loses them as they are settled; the job returns them
-    summed up by request. `last_successes` remembers every request's newest success, which settles
-    even the failures that arrive after it.
+    `open_failures` shows the open attempts and loses them as they are settled; the job returns them
+    summed up by request. Behind its view it also remembers every request's newest success, which
+    settles even the failures that arrive after it. A batch reads nothing of what came before.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    queue = workspace.table("open_failures", f"{_REQUEST}, seq bigint, status int, error string")
-    success_rows = workspace.table("last_successes", f"{_REQUEST}, success_seq bigint")
-    successes = MergedTable(success_rows, _last_successes)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            answered = batch.where("succeeded").withColumnRenamed("seq", "success_seq")
-            successes.upsert(_last_successes(answered), batch_id)
-            failed = batch.where("NOT succeeded").drop("succeeded")
-            candidates = materialize(queue.read_or_empty().unionByName(failed).distinct())
-        relevant = _last_successes(narrowed(success_rows.read(), candidates, ANY_REQUEST))
-        compared = lookup(candidates, relevant, ANY_REQUEST)
-        still_open = compared.where("success_seq IS NULL OR success_seq < seq")
-        queue.replace(still_open.drop("success_seq"), batch_tag(batch_id))
-
-    captures = landed_stream(workspace, "captures")
-    attempts = captures.select(*queue.columns, succeeded().alias("succeeded"))
-    catch_up_by_batch(workspace, "open_failures", attempts, write)
+    attempts = landed_stream(workspace, "captures").select(
+        *ANY_REQUEST, "seq", "status", "error", succeeded().alias("succeeded")
+    )
+    view = "SELECT * EXCEPT (succeeded) FROM merged WHERE NOT succeeded"
+    queue = MergedTable(workspace, "open_failures", attempts.schema, _UNSETTLED, view)
+    catch_up_by_batch(workspace, "open_failures", attempts, queue.upsert)
     return (
-        queue.read_or_empty()
+        queue.read()
         .groupBy(*ANY_REQUEST)
         .agg(
             F.count("*").alias("open_failures"),

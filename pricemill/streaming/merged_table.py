@@ -1,67 +1,94 @@
 """Upserts whose cost follows the batch rather than the table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pricemill.operators.keyed import latest
-from pricemill.sources.tables import Table
+from pricemill.sources import folders
+from pricemill.sources.tables import Commit
 from pricemill.sources.workspace import Workspace
 from pricemill.streaming.runner import batch_tag, catch_up_by_batch
 
-COMPACT_EVERY = 32
+MAX_COMMITS = 32
 
 
 class MergedTable:
-    """A table to which batches are appended and whose rows are merged when it is read.
+    """A table to which batches append their changes, and which is read through a view.
 
-    `merge` reduces rows to those that still matter, keeping their columns. Merging some of the rows
-    early must not change the outcome, since every so often a batch is written together with the
-    merged table to keep reads short.
+    `merge` is SQL that reduces `{changes}` to the rows that still matter, keeping their columns,
+    and `view` is SQL that shows what is `merged` to readers. Both are stored with the table, so
+    `Workspace.read` gives the current rows without the stream. To keep reads short, the newest
+    commits are now and then folded into one; merging some rows early must not change the outcome.
     """
 
     def __init__(
         self,
-        table: Table,
-        merge: Callable[[DataFrame], DataFrame],
-        compact_every: int = COMPACT_EVERY,
+        workspace: Workspace,
+        name: str,
+        schema: StructType | str,
+        merge: str,
+        view: str = "SELECT * FROM merged",
+        *,
+        max_commits: int = MAX_COMMITS,
+        **layout: Any,
     ) -> None:
-        self._table = table
+        self._table = workspace.table(name, schema, **layout)
         self._merge = merge
-        self._compact_every = compact_every
+        self._view = f"WITH merged AS ({merge}) {view}"
+        self._max_commits = max_commits
+        workspace.define_view(name, self._view)
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+    def merged(self, changes: DataFrame) -> DataFrame:
+        """The changes that still matter."""
+        return changes.sparkSession.sql(self._merge, changes=changes)
+
+    def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Take in a batch, unless it has been taken in before."""
-        tag = batch_tag(batch_id)
-        if self._table.find(tag):
+        table, tag = self._table, batch_tag(batch_id)
+        if table.find(tag):
             # A stateful stream saves its state only if the batch is computed.
-            rows.write.format("noop").mode("append").save()
-        elif len(self._table.current_commits()) < self._compact_every:
-            self._table.append(rows, tag)
+            changes.write.format("noop").mode("append").save()
+        elif len(commits := table.current_commits()) < self._max_commits:
+            table.append(changes, tag)
         else:
-            self._table.replace(self._merge(rows.unionByName(self._table.read())), tag)
+            newest = self._worth_folding(commits)
+            folded = self.merged(changes.unionByName(table.read_commits(newest)))
+            table.replace_since(newest[0], folded, tag)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._merge(self._table.read_or_empty())
+        return self._table.spark.sql(self._view, changes=self._table.read_or_empty())
+
+    def _worth_folding(self, commits: list[Commit]) -> list[Commit]:
+        """The commits from the oldest one on that is no larger than all after it.
+
+        A row is thus rewritten only when its commit doubles, and small batches leave the bulk
+        alone.
+        """
+        sizes = [folders.files_and_bytes(self._table.spark, each.path)[1] for each in commits]
+        outweighed = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        return commits[next(outweighed, -1) :]
 
 
 def keep_current(
-    workspace: Workspace, name: str, aggregate: DataFrame, keys: Sequence[str]
+    workspace: Workspace, name: str, aggregate: DataFrame, keys: Sequence[str], view: str
 ) -> DataFrame:
-    """Mirror a streaming aggregate in the table `name`, and return the table once caught up."""
+    """Mirror a streaming aggregate in the table `name`, and return its `view` once caught up."""
 
     def versioned(rows: DataFrame, batch_id: int) -> DataFrame:
         return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
-    table = MergedTable(
-        workspace.table(name, versioned(aggregate, 0).schema),
-        lambda rows: latest(rows, keys, ["batch_id"]),
-    )
+    key = ", ".join(keys)
+    others = ", ".join(column for column in aggregate.columns if column not in keys)
+    newest = f"""SELECT {key}, newest.* FROM (
+        SELECT {key}, max(struct(batch_id, {others})) AS newest FROM {{changes}} GROUP BY {key})"""
+    table = MergedTable(workspace, name, versioned(aggregate, 0).schema, newest, view)
 
     def write(changed: DataFrame, batch_id: int) -> None:
         table.upsert(versioned(changed, batch_id), batch_id)
 
     catch_up_by_batch(workspace, name, aggregate, write)
-    return table.read().select(*aggregate.columns)
+    return table.read()

@@ -1,18 +1,32 @@
 """Prices as they are captured: all observations, the latest ones, and those that need routing."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricemill.operators.keyed import latest, union_all, without_nulls
+from pricemill.operators.keyed import union_all, without_nulls
 from pricemill.phases import ADJ, PRICES, Phase
 from pricemill.plans.harvest.answers import FAILED, read_answers, result_rows
 from pricemill.plans.pricing.offers import OFFER
 from pricemill.sources.schemas import RESULT_COLUMNS
 from pricemill.sources.workspace import Workspace
 from pricemill.streaming.merged_table import MergedTable, keep_current
-from pricemill.streaming.runner import catch_up, catch_up_by_batch, landed_stream
+from pricemill.streaming.redelivery import catch_up_on_unseen
+from pricemill.streaming.runner import batch_tag, catch_up_by_batch, landed_stream
 
-_OBSERVATION = [*OFFER, "captured_at", "seq"]
+_OFFER = ", ".join(OFFER)
+
+# Spark applies the limit in each task before the shuffle, so a polled offer stays small.
+_LAST_TWO = f"""SELECT * EXCEPT (age) FROM (
+    SELECT {_OFFER}, captured_at, seq, max(pos) AS pos, max_by(price, pos) AS price,
+        row_number() OVER (PARTITION BY {_OFFER} ORDER BY captured_at DESC, seq DESC) AS age
+    FROM {{changes}} GROUP BY {_OFFER}, captured_at, seq)
+    WHERE age <= 2"""
+
+_LATEST_AND_PREVIOUS = f"""SELECT {_OFFER}, last.price, last.captured_at, last.seq, previous_price
+    FROM (
+        SELECT {_OFFER}, max(struct(captured_at, seq, price)) AS last,
+            IF(count(*) > 1, min(struct(captured_at, seq, price)).price, NULL) AS previous_price
+        FROM merged GROUP BY ALL)"""
 
 
 def _answers(captures: DataFrame, phase: Phase) -> DataFrame:
@@ -27,26 +41,17 @@ def _observations(answers: DataFrame) -> DataFrame:
 def stream_price_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Extract prices from landing captures into an append-only table of all observations.
 
-    Each capture's rows are appended exactly once to the Parquet folder `price_observations`.
+    Each capture's rows are appended exactly once to `price_observations`.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     answers = _answers(landed_stream(workspace, "captures"), PRICES)
-    rows = _observations(answers.dropDuplicates(["seq"]))
-    path = workspace.path("price_observations")
-    writer = rows.writeStream.format("parquet").option("path", path)
-    catch_up(workspace, "price_observations", writer)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-def _last_two(rows: DataFrame) -> DataFrame:
-    """Spark applies the limit in each task before the shuffle, so a polled offer stays small."""
-    newest_first = Window.partitionBy(*OFFER).orderBy(F.desc("captured_at"), F.desc("seq"))
-    return (
-        latest(rows, _OBSERVATION, ["pos"])
-        .withColumn("age", F.row_number().over(newest_first))
-        .where("age <= 2")
-        .drop("age")
-    )
+    table = workspace.table("price_observations", _observations(answers).schema)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.append(_observations(batch.distinct()), batch_tag(batch_id))
+
+    catch_up_on_unseen(workspace, "price_observations", answers, write)
+    return table.read_or_empty()
 
 
 def stream_latest_prices(
@@ -54,33 +59,27 @@ def stream_latest_prices(
 ) -> DataFrame:
     """Keep each pharmacy's latest price for a pack current, together with the price before it.
 
-    `latest_prices` holds the last two observations of every offer by time. That is all that a late
-    or repeated observation can change, so the stream needs no other state.
+    Behind its view, `latest_prices` holds the last two observations of every offer by time. That is
+    all that a late or repeated observation can change, so the stream needs no other state.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     observed = _observations(_answers(landed_stream(workspace, "captures"), PRICES))
-    rows = without_nulls(observed, [*OFFER, "price"]).select(*_OBSERVATION, "pos", "price")
-    table = MergedTable(workspace.table("latest_prices", rows.schema), _last_two)
+    rows = without_nulls(observed, [*OFFER, "price"])
+    rows = rows.select(*OFFER, "captured_at", "seq", "pos", "price")
+    table = MergedTable(workspace, "latest_prices", rows.schema, _LAST_TWO, _LATEST_AND_PREVIOUS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(_last_two(batch), batch_id)
+        table.upsert(table.merged(batch), batch_id)
 
     catch_up_by_batch(workspace, "latest_prices", rows, write)
-    observation = F.struct("captured_at", "seq", "price")
-    previous_price = F.when(F.count("*") > 1, F.min(observation)["price"])
-    return (
-        table.read()
-        .groupBy(*OFFER)
-        .agg(F.max(observation).alias("last"), previous_price.alias("previous_price"))
-        .select(*OFFER, "last.price", "last.captured_at", "last.seq", "previous_price")
-    )
+    return table.read()
 
 
 def stream_adj_backlog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Track which coupon prices still wait for their routing ids, to feed the adj phase.
 
     A coupon is WAITING without routing, OUTDATED if it was priced again since, and else CURRENT.
-    `adj_backlog` also remembers routing that arrived before its price; that has no state yet.
+    Behind its view, `adj_backlog` also remembers routing that arrived before its price.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     captures = landed_stream(workspace, "captures")
@@ -103,4 +102,5 @@ def stream_adj_backlog(spark: SparkSession, data_dir: str, out_dir: str | None =
         .agg(F.max("priced_at").alias("priced_at"), F.max("routed_at").alias("routed_at"))
         .withColumn("state", F.expr(state))
     )
-    return keep_current(workspace, "adj_backlog", backlog, ADJ.request).where("state IS NOT NULL")
+    view = "SELECT * EXCEPT (batch_id) FROM merged WHERE state IS NOT NULL"
+    return keep_current(workspace, "adj_backlog", backlog, ADJ.request, view)

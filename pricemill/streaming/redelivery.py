@@ -1,0 +1,45 @@
+"""Keep rows that are delivered again, however late, out of a stream's batches.
+
+What has been seen is a table with one bit mask per block of 64 consecutive `seq`. A batch reads
+only the range of blocks that it touches and appends only its own masks, so the stream holds no
+state.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pricemill.operators.staging import cached
+from pricemill.sources.workspace import Workspace
+from pricemill.streaming.merged_table import MergedTable
+from pricemill.streaming.runner import catch_up_by_batch
+
+BLOCK = "shiftright(seq, 6) AS block"
+BIT = "shiftleft(1L, int(seq & 63))"
+
+
+def catch_up_on_unseen(
+    workspace: Workspace, name: str, stream: DataFrame, write: Callable[[DataFrame, int], None]
+) -> None:
+    """Like `catch_up_by_batch`, without the rows whose `seq` was in an earlier batch.
+
+    Copies within a batch stay, since `write` can drop them where that is cheapest. A batch counts
+    as seen only after `write` has ended, so an interrupted one is handed over again in full.
+    """
+    seen = MergedTable(
+        workspace,
+        f"seen/{name}",
+        "block bigint, mask bigint",
+        "SELECT block, bit_or(mask) AS mask FROM {changes} GROUP BY block",
+    )
+
+    def write_unseen(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch.selectExpr("*", BLOCK, f"{BIT} AS bit")) as rows:
+            first, last = rows.agg(F.min("block"), F.max("block")).first()
+            masks = seen.read().where(F.col("block").between(first, last))
+            unseen = rows.join(masks, "block", "left").where("zeroifnull(mask) & bit = 0")
+            write(unseen.select(*batch.columns), batch_id)
+            seen.upsert(seen.merged(rows.selectExpr("block", "bit AS mask")), batch_id)
+
+    catch_up_by_batch(workspace, name, stream, write_unseen)

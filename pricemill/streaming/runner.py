@@ -4,7 +4,6 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from pricemill.sources import folders
 from pricemill.sources.schemas import LANDED
@@ -23,29 +22,41 @@ def landed_stream(workspace: Workspace, name: str) -> DataFrame:
     spark, path = workspace.spark, workspace.landed_path(name)
     if not folders.exists(spark, path):
         raise MissingTableError(f"table {name} is missing: there is nothing at {path}")
+    reader, newest = spark.readStream.schema(LANDED[name]), path
     if folders.is_file(spark, path):
-        path = _as_several_files(workspace, name)
-    files, _ = folders.files_and_bytes(spark, path)
+        path, newest = _as_several_files(workspace, name)
+        reader = reader.option("recursiveFileLookup", True)
+    files, _ = folders.files_and_bytes(spark, newest)
     per_batch = min(max(round(files / BATCHES_PER_BACKLOG), 1), MAX_FILES_PER_BATCH)
-    reader = spark.readStream.schema(LANDED[name]).option("maxFilesPerTrigger", per_batch)
-    return reader.parquet(path)
+    return reader.option("maxFilesPerTrigger", per_batch).parquet(path)
 
 
-def _as_several_files(workspace: Workspace, name: str) -> str:
-    """Batches are made of whole files, so a table that landed as one file is cut up, once."""
+def _as_several_files(workspace: Workspace, name: str) -> tuple[str, str]:
+    """Batches are made of whole files, so a table that landed as one file is cut up.
+
+    Each version of the file is delivered once. A replaced file repeats the rows that it kept, which
+    changes no result. Returns the folder of all deliveries and that of the current version.
+    """
     spark, path = workspace.spark, workspace.landed_path(name)
-    rows = spark.read.schema(LANDED[name]).parquet(path)
-    _, size = folders.files_and_bytes(spark, path)
-    files = max(size // _BYTES_PER_DELIVERY, BATCHES_PER_BACKLOG)
-    options = {"maxRecordsPerFile": str(math.ceil(rows.count() / files))}
-    deliveries = workspace.table(f"deliveries/{name}", options=options)
-    if not deliveries.exists():
-        deliveries.replace(rows)
-    return deliveries.current_commits()[0].path
+    version, deliveries = folders.file_version(spark, path), workspace.table(f"deliveries/{name}")
+    if not deliveries.find(version):
+        rows = spark.read.schema(LANDED[name]).parquet(path)
+        _, size = folders.files_and_bytes(spark, path)
+        files = max(size // _BYTES_PER_DELIVERY, BATCHES_PER_BACKLOG)
+        options = {"maxRecordsPerFile": str(math.ceil(rows.count() / files))}
+        workspace.table(f"deliveries/{name}", options=options).append(rows, version)
+    return deliveries.path, deliveries.find(version).path
 
 
-def catch_up(workspace: Workspace, name: str, writer: DataStreamWriter) -> None:
-    """Process all that has landed, resuming from the progress saved in `progress/NAME`."""
+def catch_up_by_batch(
+    workspace: Workspace, name: str, stream: DataFrame, write: Callable[[DataFrame, int], None]
+) -> None:
+    """Hand all that has landed to `write`, as batches of new or changed rows with their ids.
+
+    Progress is saved in `progress/NAME`. After a stop, Spark hands the interrupted batch over again
+    under the same id.
+    """
+    writer = stream.writeStream.outputMode("update").foreachBatch(write)
     progress = workspace.path(f"progress/{name}")
     query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
     try:
@@ -54,16 +65,6 @@ def catch_up(workspace: Workspace, name: str, writer: DataStreamWriter) -> None:
         query.stop()
 
 
-def catch_up_by_batch(
-    workspace: Workspace, name: str, stream: DataFrame, write: Callable[[DataFrame, int], None]
-) -> None:
-    """Like `catch_up`, handing each batch's new or changed rows to `write` with the batch's id.
-
-    After a stop, Spark hands the interrupted batch over again under the same id.
-    """
-    catch_up(workspace, name, stream.writeStream.outputMode("update").foreachBatch(write))
-
-
 def batch_tag(batch_id: int) -> str:
     """The tag that makes a table skip a write that it has already taken from this batch."""
     return f"batch-{batch_id}"

@@ -68,3 +68,11 @@ def test_an_absent_column_is_named_with_its_table(site):
     without_bin.write.parquet(site.workspace.landed_path("adj_rows"))
     with pytest.raises(MissingColumnError, match="adj_rows lacks required columns: bin"):
         site.run(required_fields)
+
+
+@pytest.mark.parametrize("where", ["data/adj_rows.parquet", "out/adj_rows/commit=00000001-append"])
+def test_a_column_that_only_a_later_file_lacks_is_found(site, tmp_path, where):
+    site.land(info_rows=[], combo_rows=[], price_rows=[], adj_rows=make.lines({}))
+    site.table("adj_rows").drop("bin", "qty").write.mode("append").parquet(str(tmp_path / where))
+    with pytest.raises(MissingColumnError, match="adj_rows lacks required columns: bin, qty"):
+        site.run(required_fields)

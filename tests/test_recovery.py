@@ -145,3 +145,85 @@ def test_a_missing_anchor_is_not_an_anchor_of_nulls(site):
     assert [queued["drug_name"] for queued in groups[0][4][:2]] == ["drug 1", "drug 3"]
     members = values(site.run(anchors.failed_group_members), "failure_id", "place")
     assert members == [(n, (n + 1) // 2) for n in range(1, 201)]
+
+
+def test_remaining_work_goes_by_key_and_placeholders_count_as_done(site):
+    site.land(
+        drug_names=make.names("a", "A", "A", None, "b"),
+        info_rows=make.lines(make.request("a", 1), make.request("b"), make.request("c", 3)),
+        combo_rows=make.lines(make.combo("a", 7, "[30, 60, 60]"), make.combo("a", 8, "[1.5]")),
+        price_rows=make.lines(
+            *(make.price(pharmacy, None, name="a", drug_id=7) for pharmacy in (None, 0, 5)),
+            make.price(6, "1", "CASH", name="a", drug_id=7),
+        ),
+        adj_rows=make.lines(make.request("a", 7, 30, None), make.request("a", 7, 30, 5)),
+        captures=[
+            make.failed_capture(1, "info", ["A"]),
+            make.failed_capture(2, "info", ["A"], status=429),
+            capture(3, "prices", ["a", 7, 60], make.prices_body()),
+            make.failed_capture(4, "prices", ["a", 7, 60]),
+        ],
+    )
+    assert values(site.run(backlog.remaining_work)) == [
+        ("adj", "a", 7, 30, 0),
+        ("combos", "c", 3, None, None),
+        ("info", "A", None, None, None),
+        ("prices", "a", 7, 60, None),
+    ]
+    assert values(site.run(backlog.unanswered_requests), "phase", "seq", "reason") == [
+        ("adj", None, None),
+        ("combos", None, None),
+        ("info", 2, "HTTP status 429"),
+    ]
+
+
+def test_request_positions_skip_rows_that_are_not_on_the_work_list(site):
+    prices = [make.price(None, "1"), make.price(1, "1", "CASH"), make.price(1, "1")]
+    site.land(
+        drug_names=make.names("a", "b", "a", None, "c"), price_rows=make.lines(*prices, *prices[:2])
+    )
+    assert values(site.run(resume.request_positions)) == [
+        ("adj", "Abc", 1, 30, None, 2, 10, 40, None),
+        ("adj", "Abc", 1, 30, 1, 1, 30, 30, 40),
+        ("info", "a", None, None, None, 2, 10, 30, 50),
+        ("info", "b", None, None, None, 1, 20, 20, 30),
+        ("info", "c", None, None, None, 1, 50, 50, None),
+    ]
+
+
+def test_a_combos_run_resumes_after_the_first_entry_of_the_name_whatever_its_id(site):
+    drugs = [("a", 1), ("b", None), ("x", 9), ("b", 2), ("c", None), ("b", 3), ("d", 4)]
+    site.land(
+        info_rows=make.lines(*(make.request(*drug) for drug in drugs)),
+        combo_rows=make.lines(make.combo("a", 1, "[]")),
+        run_log=[log_row(1, "combos", logged("b", 3))],
+    )
+    assert values(site.run(resume.resume_combo_harvest)) == [(1, 1, 60, "b", 3), (2, 1, 70, "d", 4)]
+
+
+def test_repaired_combos_need_the_exact_list_text_as_anchor_and_survive_a_stop(site):
+    entry = make.entry(vial={"1": (5, [30, 60]), "2": (6, []), "3": (7, None)})
+    site.land(
+        combo_rows=make.lines(make.combo("a", 1, "[1, 2]"), make.combo("z", 9, "[9]")),
+        failed_requests=[
+            failure(1, "combos", ["b", 2], make.combo("a", 1, "[1,2]")),
+            failure(2, "combos", ["c", None], make.combo("a", 1, "[1, 2]")),
+            failure(3, "combos", ["c", 3], make.combo("a", 1, "[1, 2]")),
+        ],
+        captures=[
+            capture(
+                1, "combos", ["b", 2], make.combos_body({"b": make.entry(vial={"1": (4, [4])})})
+            ),
+            capture(2, "combos", ["c", 3], make.combos_body({"c": entry})),
+        ],
+    )
+    with stop_before_writing("failed_requests"):
+        site.run(repair.repair_drug_combos)
+    assert values(site.run(repair.repair_drug_combos), "position", "failure_id", "qtys") == [
+        (1, None, "[1, 2]"),
+        (2, 3, "[30, 60]"),
+        (3, 3, "[]"),
+        (4, 3, None),
+        (5, None, "[9]"),
+        (6, 1, "[4]"),
+    ]

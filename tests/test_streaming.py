@@ -1,15 +1,19 @@
 """The streams end up with the batch result, however their input arrives and wherever they stop."""
 
 import random
+import shutil
+from datetime import datetime
+from decimal import Decimal
 
 import pytest
 
 from pricemill.jobs import JOBS
-from pricemill.sources.tables import MissingTableError, Table
-from pricemill.streaming import ingest, prices
+from pricemill.sources.tables import MissingTableError
+from pricemill.streaming import health, ingest, prices
 from pricemill.streaming.merged_table import MergedTable
 from tests import builders as make
 from tests.support import (
+    Site,
     assert_same_records,
     landed_records,
     records,
@@ -89,13 +93,91 @@ def test_the_queue_follows_failures_and_successes_in_any_order(site):
     assert queue_after(failed(2), failed(4), failed(4)) == [4]
 
 
-def test_compaction_keeps_the_rows_and_bounds_the_commits(spark, tmp_path):
-    table = Table(spark, str(tmp_path / "table"), "id bigint")
-    merged = MergedTable(table, lambda rows: rows.distinct(), compact_every=2)
-    for batch_id in (0, 1, 2, 2, 3):
-        merged.upsert(spark.range(batch_id, batch_id + 2), batch_id)
-        assert len(table.current_commits()) <= 2
-    assert values(merged.read(), "id") == [0, 1, 2, 3, 4]
+def test_small_batches_are_folded_together_and_leave_the_bulk_alone(site):
+    distinct = "SELECT DISTINCT id FROM {changes}"
+    merged = MergedTable(site.workspace, "ids", "id bigint", distinct, max_commits=3)
+    merged.upsert(site.spark.range(-50_000, 0), 0)
+    for batch_id in (1, 2, 3, 3, 4, 5, 6):
+        merged.upsert(site.spark.range(batch_id, batch_id + 2), batch_id)
+        commits = site.workspace.table("ids").current_commits()
+        assert len(commits) <= 3
+        assert commits[0].tag == "batch-0"
+    assert values(site.table("ids").where("id >= -1"), "id") == [-1, *range(1, 8)]
+
+
+def test_a_single_file_that_is_replaced_is_taken_in_again(site):
+    site.data_dir.mkdir()
+    for count in (2, 5):
+        other = Site(site.spark, site.data_dir.parent / f"version-{count}")
+        other.land(run_log=[make.log_row(seq, "info", make.logged("a")) for seq in range(count)])
+        shutil.copy(next(other.data_dir.glob("*/*.parquet")), site.data_dir / "run_log.parquet")
+        assert values(site.run(health.stream_session_progress), "requests") == [count]
+
+
+def priced(seq, hour, *results):
+    body = make.prices_body(*results)
+    return make.capture(seq, "prices", ["a", 1, 30], body, captured_at=make.at(hours=hour))
+
+
+def test_every_answer_is_observed_once_and_an_empty_one_leaves_a_placeholder(site):
+    full, empty = priced(64, 0, make.result(1, COUPON=1.005, OTHER=1, CASH=None)), priced(-1, 0)
+    site.land(captures=[full, full]).land(captures=[empty, full, {**full, "seq": 0, "status": 503}])
+    observed = site.run(prices.stream_price_rows)
+    assert values(observed, "seq", "pos", "pharmacy_id", "type", "price") == [
+        (-1, 1, None, "COUPON", None),
+        (64, 1, 1, "COUPON", Decimal("1.01")),
+        (64, 2, 1, "CASH", None),
+    ]
+
+
+def test_a_late_price_takes_its_place_by_time_and_the_table_shows_the_result(site):
+    twice = [make.result(1, CASH=8), make.result(1, CASH=9)]
+    site.land(captures=[priced(1, 1, make.result(1, CASH=1, GOLD=5)), priced(3, 3, *twice)])
+    site.land(captures=[priced(9, 2, make.result(1, CASH=2)), priced(2, 3, make.result(1, CASH=7))])
+    result = site.run(prices.stream_latest_prices)
+    columns = ["type", "price", "seq", "previous_price"]
+    assert values(result, *columns) == [("CASH", 9, 3, 7), ("GOLD", 5, 1, None)]
+    assert values(site.table("latest_prices")) == values(result)
+
+
+def test_the_backlog_table_has_one_state_per_priced_coupon(site):
+    def routed(pharmacy, hour):
+        key = ["a", 1, 30, pharmacy]
+        return make.capture(pharmacy, "adj", key, make.adj_body(), captured_at=make.at(hours=hour))
+
+    coupons = [make.result(pharmacy, COUPON=1) for pharmacy in (1, 2, 3)]
+    site.land(captures=[routed(2, 0), routed(4, 0)])
+    site.land(captures=[priced(9, 1, *coupons, make.result(5, CASH=1))])
+    site.land(captures=[routed(3, 1)])
+    result = site.run(prices.stream_adj_backlog)
+    states = values(result, "pharmacy_id", "state")
+    assert states == [(1, "WAITING"), (2, "OUTDATED"), (3, "CURRENT")]
+    assert values(site.table("adj_backlog")) == values(result)
+
+
+def test_an_attempt_counts_in_the_hour_in_which_it_was_made(site):
+    outcomes = {0: 200, 1: None, 2: 429, 3599: 503, 3600: 200}
+    captures = [make.capture(seq, "info", ["a"], {}, status=s) for seq, s in outcomes.items()]
+    site.land(captures=captures[2:]).land(captures=captures[:4])
+    assert values(site.run(health.stream_failure_rates)) == [
+        ("info", make.naive(make.at()), 4, 3, 1, 1, 0.75),
+        ("info", make.naive(make.at(hours=1)), 1, 0, 0, 0, 0.0),
+    ]
+
+
+def test_a_line_after_the_completion_reopens_a_session(site):
+    lines = [
+        make.log_row(1, "info", make.logged("a")[:-3]),
+        make.log_row(2, "info", "Request failed at row None for Drug: b. Error: x", level="ERROR"),
+        make.log_row(3, "info", make.COMPLETED),
+        make.log_row(4, "info", make.COMPLETED, session_id=2),
+    ]
+    site.land(run_log=lines).land(run_log=[*lines, {**lines[0], "seq": 100, "line": ""}])
+    time = datetime(2024, 1, 2, 3, 4, 5, 678_000)
+    assert values(site.run(health.stream_session_progress)) == [
+        ("info", 1, 1, 1, time, time, False),
+        ("info", 2, 0, 0, time, time, True),
+    ]
 
 
 def test_a_stream_without_its_source_fails_clearly(site):

@@ -118,11 +118,50 @@ def test_merging_info_tells_the_changes_and_can_be_repeated(site):
     listed = make.names("same", "changed", "refused", "new")
     site.land(drug_names=listed, info_rows=make.lines(*stored), captures=captures)
     columns = ["drug_id", "description", "change", "changed_columns"]
-    assert values(site.run(merging.upsert_drug_info), *columns) == [
-        (1, None, "UNCHANGED", ""),
-        (2, None, "UPDATED", "drug_id,description"),
-        (3, None, "KEPT", ""),
-        (4, None, "INSERTED", ""),
+    for _ in range(2):
+        assert values(site.run(merging.upsert_drug_info), *columns) == [
+            (1, None, "UNCHANGED", ""),
+            (2, None, "UPDATED", "drug_id,description"),
+            (3, None, "KEPT", ""),
+            (4, None, "INSERTED", ""),
+        ]
+
+
+def test_a_repeated_merge_takes_in_what_was_stored_since(site):
+    site.land(price_rows=make.lines(make.price(1, "5")), info_rows=make.lines(make.request("a", 1)))
+    site.land(drug_names=[], combo_rows=[], captures=[])
+    site.run(merging.upsert_prices)
+    site.run(merging.upsert_drug_info)
+    site.land(
+        price_rows=[make.price(1, "7", day=1, line_no=20), make.price(1, "9", qty=60, line_no=30)],
+        info_rows=make.lines({}, make.request("a", 2), make.request("b", 3))[1:],
+    )
+    assert values(site.run(merging.upsert_prices), "qty", "price") == [(30, 7), (60, 9)]
+    assert values(site.run(merging.upsert_drug_info), "drug_id") == [2, 3]
+
+
+def test_stored_prices_are_rounded_once_and_other_texts_are_kept_apart(site):
+    texts = ["4.125", "4.1249999", "0", None, "No Price Found", "$4.10", "-1", "1234567890"]
+    site.land(price_rows=make.lines(*(make.price(n, text) for n, text in enumerate(texts))))
+    columns = ["pharmacy_id", "price", "price_status", "invalid_text"]
+    assert values(site.run(formatting.clean_price_rows), *columns) == [
+        (None, Decimal("4.13"), "OK", None),
+        (1, Decimal("4.12"), "OK", None),
+        (2, 0, "OK", None),
+        (3, None, "NO_PRICE", None),
+        (4, None, "NO_PRICE", None),
+        (5, None, "INVALID", "$4.10"),
+        (6, None, "INVALID", "-1"),
+        (7, None, "INVALID", "1234567890"),
+    ]
+
+
+def test_images_collide_by_name_but_not_by_sharing_an_address(site):
+    paths = ["1/a.png", "2/a.png", "3/a.png?w=1", "4/A.png", "b.png", "b.png"]
+    urls = [f"http://h.example/{path}" for path in paths]
+    site.land(info_rows=make.lines({}, *({"image_url": url} for url in urls)))
+    assert values(site.run(images.image_name_collisions)) == [
+        (urls[0], "a.png", "a.png", 2, 3),
+        (urls[1], "a.png", "a.png", 2, 3),
+        (urls[2], "a.png?w=1", "a.png", 1, 3),
     ]
-    again = values(site.run(merging.upsert_drug_info), "drug_id", "change")
-    assert again == [(1, "UNCHANGED"), (2, "UNCHANGED"), (3, "KEPT"), (4, "UNCHANGED")]
