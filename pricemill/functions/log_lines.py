@@ -63,14 +63,18 @@ def request_message(phase: Phase) -> Column:
     return F.concat(F.lit(REQUEST_PREFIX), F.to_json(F.struct(*fields), options))
 
 
-def failure_message(phase: Phase, row: Column, cause: Column) -> Column:
-    """The message that records the request in the current row as failed."""
+def failure_message(phase: Phase, last_success: Column, cause: Column) -> Column:
+    """The message that records the request in the current row as failed.
+
+    `last_success` points to what the session wrote last before it, and is null if there is nothing.
+    """
 
     def labelled(label: str, field: str) -> list[Column]:
         value = F.col(field).cast("string") if field in phase.request else F.lit(None)
         return [F.lit(label), F.coalesce(value, F.lit(MISSING_VALUE))]
 
-    parts = [F.lit(FAILURE_PREFIX), row.cast("string"), *labelled(FAILURE_NAME_LABEL, "drug_name")]
+    row = F.coalesce(last_success.cast("string"), F.lit(MISSING_VALUE))
+    parts = [F.lit(FAILURE_PREFIX), row, *labelled(FAILURE_NAME_LABEL, "drug_name")]
     if "drug_id" in phase.request:
         parts += labelled(FAILURE_ID_LABEL, "drug_id")
     if "qty" in phase.request:

@@ -17,10 +17,9 @@ def names_on_pages(pages: DataFrame) -> DataFrame:
     """One row per listed name of each page with status 200, numbered from 1 within the page."""
     return (
         pages.where((F.col("status") == 200) & F.col("html").contains(CONTAINER_ID))
-        .select("page_id", "letter", "html")
-        .distinct()
         .select("page_id", "letter", F.posexplode(listed_names("html")).alias("pos", "drug_name"))
         .selectExpr("page_id", "pos + 1 AS pos", "letter", "drug_name")
+        .distinct()
     )
 
 

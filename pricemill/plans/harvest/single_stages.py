@@ -1,8 +1,10 @@
 """Jobs that run one phase against the stored results of the phase before it.
 
-Each appends to the table named after its phase and returns that table. Requests that were tried
-without an answer go to `PHASE_failed` with the reason, and `PHASE_log` is written last. Running a
-job again with the same `out_dir` adds only what has been answered since.
+Each appends its typed rows to the table named after its phase and returns that table. The same rows
+go to the phase's stored table, such as `info_rows`, so the next phase and all reports see them.
+Requests that were tried without an answer go to `PHASE_failed` with the reason and are queued in
+`failed_requests`, and `run_log` is written last. Running a job again with the same `out_dir` adds
+only what has been answered since.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +13,14 @@ from pyspark.sql import functions as F
 from pricemill.operators.keyed import union_all
 from pricemill.phases import ADJ, COMBOS, INFO, PRICES, Phase
 from pricemill.plans.harvest.answers import ERROR, OK
-from pricemill.plans.harvest.stage import Stage
+from pricemill.plans.harvest.stage import Stage, StoredStage
 from pricemill.plans.harvest.work_lists import work_list
 from pricemill.sources.schemas import RESULT_COLUMNS
 from pricemill.sources.workspace import Workspace
 
 
 def _run(workspace: Workspace, phase: Phase) -> Stage:
-    stage = Stage(workspace, phase)
+    stage = StoredStage(workspace, phase)
     stage.run(work_list(workspace, phase), workspace.read("captures"))
     return stage
 

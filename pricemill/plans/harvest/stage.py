@@ -12,8 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricemill.functions.log_lines import COMPLETED, failure_message, log_line, request_message
-from pricemill.operators.keyed import missing_keys, narrowed
+from pricemill.operators.keyed import missing_keys, narrowed, union_all
 from pricemill.operators.staging import materialize, run_together
 from pricemill.phases import ADJ, COMBOS, INFO, PRICES, Phase
 from pricemill.plans.harvest.answers import (
@@ -24,6 +23,7 @@ from pricemill.plans.harvest.answers import (
     answer_requests,
     result_rows,
 )
+from pricemill.plans.harvest.session import Session
 from pricemill.sources.schemas import LANDED
 from pricemill.sources.workspace import Workspace
 
@@ -39,10 +39,6 @@ RESULT_SCHEMAS = {
 }
 
 
-def _tag(session: int) -> str:
-    return f"session-{session}"
-
-
 class Stage:
     """The tables of one phase. `tidy` is applied to result rows before they are stored."""
 
@@ -78,9 +74,20 @@ class Stage:
 
         session = len(earlier) + 1
         answers = answer_requests(requests, captures, self.phase)
-        self._publish(self.answers.append(answers, _tag(session)), session)
+        self._publish(self.answers.append(answers, self._tag(session)), session)
+
+    def _tag(self, session: int) -> str:
+        return f"{self.phase.name}-session-{session}"
 
     def _publish(self, answers: DataFrame, session: int) -> None:
+        tag = self._tag(session)
+        ordered, *_ = run_together(
+            partial(Session, answers, self.phase), *self._writes(answers, tag)
+        )
+        last_seq = self.log.read().agg(F.max("seq")).first()[0] if self.log.exists() else 0
+        self.log.append(ordered.log_lines(session, last_seq), tag)
+
+    def _writes(self, answers: DataFrame, tag: str) -> list[Callable[[], DataFrame]]:
         def having(outcomes: tuple[str, ...], *columns: str) -> DataFrame:
             matching = answers.where(F.col("outcome").isin(*outcomes))
             return matching.selectExpr(*self.phase.request, *columns, "seq")
@@ -95,24 +102,45 @@ class Stage:
         if self.phase is COMBOS:
             suspect = having(QUARANTINED, "outcome AS reason", "detail AS drug_equivalents")
             writes.append((self.quarantine.replace, suspect))
-        run_together(*[partial(write, frame, _tag(session)) for write, frame in writes])
-        self.log.append(self._log_lines(answers, session), _tag(session))
-
-    def _log_lines(self, answers: DataFrame, session: int) -> DataFrame:
-        """One line per request, then the completion line, in the layout of `run_log`."""
-        is_open = F.col("outcome").isin(FAILED, *QUARANTINED)
-        cause = F.expr(f"IF(outcome = '{FAILED}', detail, outcome)")
-        failure = failure_message(self.phase, F.col("seq"), cause)
-        requests = answers.withColumn("type", F.lit("COUPON")).select(
-            F.coalesce("seq", F.lit(0)).alias("seq"),
-            F.when(is_open, "ERROR").otherwise("INFO").alias("level"),
-            F.when(is_open, failure).otherwise(request_message(self.phase)).alias("message"),
+        return [partial(write, frame, tag) for write, frame in writes]
+
+
+class StoredStage(Stage):
+    """A stage that also carries on the stored tables, from which all other jobs read.
+
+    Its rows are appended to the phase's result table, where they are the next phase's work. Its
+    failures join `failed_requests` for repair, and its log is a new session of `run_log`.
+    """
+
+    def __init__(self, workspace: Workspace, phase: Phase) -> None:
+        super().__init__(workspace, phase)
+        self.stored = workspace.table(phase.result_table)
+        self.queue = workspace.table("failed_requests")
+        self.log = workspace.table("run_log")
+
+    def _publish(self, answers: DataFrame, session: int) -> None:
+        tag, queue = self._tag(session), self.queue.read_or_empty()
+        ordered, (line_no, failure_id, seq, session_id), *_ = run_together(
+            partial(Session, answers, self.phase), self._last_numbers, *self._writes(answers, tag)
+        )
+        session_id += 1
+        run_together(
+            lambda: self.stored.append(ordered.stored_rows(line_no), tag),
+            lambda: self.queue.replace(ordered.updated_queue(queue, session_id, failure_id), tag),
         )
-        last_seq = F.expr("greatest(try_add(max(seq), 1), max(seq), 1)")
-        completion = answers.agg(last_seq, F.lit("INFO"), F.lit(COMPLETED))
-        return requests.union(completion).select(
-            "seq",
-            F.lit(self.phase.name).alias("phase"),
-            F.lit(session).cast("bigint").alias("session_id"),
-            log_line(F.current_timestamp(), F.col("level"), F.col("message")).alias("line"),
+        self.log.append(ordered.log_lines(session_id, seq), tag)
+
+    def _last_numbers(self) -> tuple[int, int, int, int]:
+        """The highest line number, failure id, log line and session of the phase that are in use.
+
+        A repaired failure has left the queue, but its id still marks the rows that it brought.
+        """
+        own_session = f"IF(phase = '{self.phase.name}', session_id, NULL) AS session_id"
+        numbers = union_all(
+            [
+                self.stored.read_or_empty().select("line_no", "failure_id"),
+                self.queue.read_or_empty().select("failure_id"),
+                self.log.read_or_empty().selectExpr("seq", own_session),
+            ]
         )
+        return numbers.selectExpr(*(f"zeroifnull(max({name}))" for name in numbers.columns)).first()

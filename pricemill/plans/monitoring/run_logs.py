@@ -13,6 +13,8 @@ from pricemill.functions.log_lines import COMPLETED, FAILURE_PREFIX, REQUEST_PRE
 from pricemill.functions.numbers import whole_number
 from pricemill.functions.text import after_first, before_first
 from pricemill.operators.keyed import lookup
+from pricemill.operators.ordered import Sequences, max_before
+from pricemill.operators.staging import materialize
 from pricemill.phases import ADJ, PHASE_NAMES, PHASES, SESSION
 from pricemill.sources.workspace import Workspace
 
@@ -158,19 +160,24 @@ def logged_failures(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def log_entries(captures: DataFrame) -> DataFrame:
-    """One log entry per attempt in a known phase: its request, or its failure with the cause."""
-    attempts = (
+    """One log entry per attempt in a known phase: its request, or its failure with the cause.
+
+    A failure names the `seq` of the last success before it in its session.
+    """
+    attempts = materialize(
         captures.where(F.col("phase").isin(*PHASE_NAMES))
         .withColumn("cause", F.when(~succeeded(), failure_cause()))
         .select("seq", *SESSION, "captured_at", *ADJ.request, "type", "cause")
         .distinct()
     )
     cause = F.col("cause")
+    last_success = max_before(F.when(cause.isNull(), F.col("seq")))
+    attempts = Sequences.of(attempts, SESSION, ["seq"]).with_running(last_success=last_success).rows
     messages = [
         F.when(
             F.col("phase") == phase.name,
             F.when(cause.isNull(), log_lines.request_message(phase)).otherwise(
-                log_lines.failure_message(phase, F.col("seq"), cause)
+                log_lines.failure_message(phase, F.col("last_success"), cause)
             ),
         )
         for phase in PHASES
@@ -194,4 +201,5 @@ def write_request_log(spark: SparkSession, data_dir: str, out_dir: str | None =
     line = log_lines.log_line(F.col("logged_at"), F.col("level"), F.col("message"))
     entries = log_entries(workspace.read("captures")).withColumn("line", line)
     table = workspace.table("request_log", partition_by=["phase"])
-    return table.replace(entries.sortWithinPartitions(*SESSION, "seq")).drop("line")
+    in_order = entries.repartitionByRange(*SESSION, "seq").sortWithinPartitions(*SESSION, "seq")
+    return table.replace(in_order).drop("line")

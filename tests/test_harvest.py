@@ -91,12 +91,14 @@ def check_info_stage(site):
         ("retried", 2, "OK", None),
     ]
     assert values(site.table("info"), "drug_name") == ["retried"]
+    assert values(site.table("info_rows"), "line_no", "drug_name") == [(1, "retried")]
+    assert values(site.table("failed_requests"), "drug_name") == ["negative", "offline"]
     assert values(site.table("info_errors"), "drug_name") == ["refused"]
     assert values(site.table("info_failed"), "drug_name", "reason") == [
         ("negative", "no answer in the body"),
         ("offline", "no response: timeout"),
     ]
-    log = parse_lines(site.table("info_log").where("session_id = 1"))
+    log = parse_lines(site.table("run_log").where("session_id = 1"))
     kinds = [kind for _, kind in values(log, "seq", "kind")]
     assert kinds == ["REQUEST", "REQUEST", "FAILURE", "FAILURE", "COMPLETED"]
 
@@ -105,11 +107,13 @@ def test_info_takes_the_newest_answer_and_sets_the_rest_apart(info_site):
     check_info_stage(info_site)
 
 
-@pytest.mark.parametrize("table", ["info_answers", "info", "info_errors", "info_log"])
+@pytest.mark.parametrize(
+    "table", ["info_answers", "info", "info_errors", "info_rows", "failed_requests", "run_log"]
+)
 def test_a_stopped_stage_has_logged_nothing_and_restarts_cleanly(info_site, table):
     with stop_before_writing(table):
         info_site.run(harvest_drug_info)
-    assert not info_site.workspace.table("info_log").exists()
+    assert not info_site.workspace.table("run_log").exists()
     check_info_stage(info_site)
 
 
@@ -164,7 +168,7 @@ def test_combos_come_from_the_drugs_own_entry_in_written_order(site):
         ("broken", "UNREADABLE_EQUIVALENTS"),
         ("no entry", "NO_ENTRY"),
     ]
-    assert "no coupon" in values(parse_lines(site.table("combos_log")), "drug_name")
+    assert "no coupon" in values(parse_lines(site.table("run_log")), "drug_name")
     assert site.table("combos_failed").isEmpty()
 
 

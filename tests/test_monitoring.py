@@ -182,3 +182,73 @@ def test_field_drift_equals_a_walk_through_every_body(spark, sample_dir, site):
     ]
     site.land(captures=[capture(seq, "x", [], body) for seq, body in enumerate(bodies)] * 2)
     assert values(site.run(drift)) == field_drift_by_walking(site.data_dir)
+
+
+def attempts_from(outcomes, name="a", first_seq=0, **more):
+    """Captures with gaps in `seq`, from a text of + for a success and - for a failure."""
+    return [
+        capture(first_seq + 10 * place, "info", [name], {} if sign == "+" else None, **more)
+        for place, sign in enumerate(outcomes)
+    ]
+
+
+def test_a_burst_takes_three_failures_in_one_session(site):
+    captures = attempts_from("--+---+----") + attempts_from("+-", first_seq=85, session_id=2)
+    site.land(captures=captures + captures[:2])
+    columns = ["first_seq", "last_seq", "failures", "recovered", "ended_at"]
+    assert values(site.run(attempts.failure_bursts), *columns) == [
+        (30, 50, 3, True, make.naive(make.at(seconds=50))),
+        (70, 100, 4, False, make.naive(make.at(seconds=100))),
+    ]
+
+
+def test_retries_are_counted_anew_after_each_success(site):
+    captures = attempts_from("--+-") + attempts_from("-", None, 1)
+    captures += attempts_from("-", None, 2, session_id=2)
+    assert values(site.land(captures=captures * 2).run(attempts.retry_rounds)) == [
+        ("info", 1, 3, 0, 2, 1),
+        ("info", 2, 2, 0, 1, 1),
+        ("info", 3, 1, 1, 0, 0),
+    ]
+
+
+def test_the_request_log_names_the_last_success_of_the_failures_session(site):
+    site.land(captures=attempts_from("-+-") + attempts_from("-", first_seq=15, session_id=2))
+    failures = site.run(run_logs.write_request_log).where("level = 'ERROR'")
+    rows = [(seq, message.split()[4]) for seq, message in values(failures, "seq", "message")]
+    assert rows == [(0, "None"), (15, "None"), (20, "10")]
+
+
+def test_only_the_last_line_completes_a_session_and_cut_off_requests_are_passed_over(site):
+    sessions = {
+        1: [make.logged("a"), make.COMPLETED],
+        2: [make.logged("a"), make.logged("b", 12.0), make.COMPLETED, make.logged("c")[:-1]],
+        3: ["started"],
+    }
+    lines = [
+        log_row(10 * session + place, "info", message, session)
+        for session, messages in sessions.items()
+        for place, message in enumerate(messages)
+    ]
+    columns = ["session_id", "line_count", "completed", "checkpoint_seq", "drug_name", "drug_id"]
+    site.land(run_log=lines[::-1] * 2)
+    assert values(site.run(run_logs.session_checkpoints), *columns) == [
+        (1, 2, True, None, None, None),
+        (2, 4, False, 21, "b", 12),
+        (3, 1, False, None, None, None),
+    ]
+
+
+def test_a_price_entry_has_the_first_fate_that_applies(site):
+    nameless = {**make.result(1, cash=None), "pharmacy": None}
+    body = make.prices_body(
+        nameless, make.result(1, CASH=1, cash=None, GOLD=None), make.result(2, CASH=0)
+    )
+    captures = [capture(seq, "prices", [None], body) for seq in (1, 1, 2)]
+    site.land(captures=[*captures, capture(3, "prices", [None], body, status=503)])
+    assert values(site.run(responses.price_entry_census)) == [
+        ("CASH", "KEPT", 4, 2),
+        ("GOLD", "NO_AMOUNT", 2, 2),
+        ("cash", "NO_PHARMACY", 2, 2),
+        ("cash", "OTHER_TYPE", 2, 2),
+    ]
