@@ -1,8 +1,9 @@
 """Graph searches over a table of `source` and `target` nodes.
 
-Both searches shorten long chains geometrically instead of walking them link by link, write their
-state to the shared folder after every pass, and run until they are done: there is no limit on the
-number of passes. Neighbours are only ever aggregated, so a hub needs no task of its own.
+Both searches shorten long chains geometrically instead of walking them link by link, and run until
+they are done: there is no limit on the number of passes. A pass writes to the shared folder, and
+what it wrote is freed as soon as it is superseded. Neighbours are only ever aggregated, so a hub
+needs no task of its own.
 """
 
 from itertools import count
@@ -10,7 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricemill.operators.keyed import earliest, lookup
+from pricemill.operators.keyed import earliest, lookup, union_all
 from pricemill.operators.staging import Scratch, materialize
 
 
@@ -59,22 +60,56 @@ def shortest_hops(links: DataFrame, starts: DataFrame) -> DataFrame:
     Each has the least number of `hops` from a start and, as `via`, the lowest node one hop nearer
     that links to it.
 
-    A shortest path never turns back. If there is just one other way into a link's source, the link
-    can therefore be extended backwards along it, to a farther `origin` and a greater `length`. Each
-    pass doubles these extensions while it spreads the distances, so a chain of n links, one-way or
-    mutual, takes log n passes.
+    The links are prepared once and then stay as they are. Each pass writes only its frontier, the
+    nodes whose distance has just fallen. A stretch without junctions, one-way or mutual, is crossed
+    in a single pass.
     """
-    starts = starts.selectExpr("node AS source", "1L AS hops").distinct()
+    starts = starts.where("node IS NOT NULL").selectExpr("node", "0L AS hops").distinct()
     links = links.where("source <> target").select("source", "target").distinct()
-    links = lookup(links, starts.selectExpr("source AS target"), ["target"], "left_anti")
-    paths = materialize(_with_only_way_in(materialize(lookup(links, starts, ["source"]))))
-    while True:
-        paths = materialize(_spread(_extend(paths), paths))
-        if paths.where("improved").isEmpty():
+    links = lookup(links, starts.selectExpr("node AS target"), ["target"], "left_anti")
+    with Scratch() as scratch:
+        paths = _extended_links(scratch.materialize(links), scratch)
+        frontier = scratch.materialize(starts)
+        known = [frontier]
+        for number in count(1):
+            offers = _arrivals(paths, frontier).groupBy("node").agg(F.min("hops").alias("hops"))
+            frontier = scratch.materialize(_improvements(offers, union_all(known)))
+            if frontier.isEmpty():
+                break
+            # Folding like a binary counter leaves log n tables and copies a node log n times.
+            if (folded := (number & -number).bit_length()) > 1:
+                older, known = known[-folded:], known[:-folded]
+                known.append(scratch.materialize(union_all(older).hint("rebalance")))
+                scratch.release(*older)
+            known.append(frontier)
+        nearest = earliest(_arrivals(paths, union_all(known)), ["node"], ["hops", "via"])
+        return materialize(nearest.selectExpr("node", "int(hops) AS hops", "via"))
+
+
+def _arrivals(paths: DataFrame, reached: DataFrame) -> DataFrame:
+    onward = paths.join(reached.withColumnRenamed("node", "origin"), "origin")
+    return onward.selectExpr("target AS node", "hops + length AS hops", "source AS via")
+
+
+def _improvements(offers: DataFrame, known: DataFrame) -> DataFrame:
+    is_no_better = F.expr("node = known_node AND hops >= known_hops")
+    return offers.join(known.toDF("known_node", "known_hops"), is_no_better, "left_anti")
+
+
+def _extended_links(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each link with the `origin` and `length` of the stretch that every shortest path takes to it.
+
+    A shortest path never turns back. If there is just one other way into a link's source, the link
+    can therefore be extended backwards along it, and each pass doubles these extensions. One that
+    has grown longer than there are links goes round a cycle that nothing leads into.
+    """
+    passes = links.count().bit_length()
+    paths = scratch.materialize(_with_only_way_in(links), replacing=links)
+    for _ in range(passes):
+        if paths.where("before IS NOT NULL").isEmpty():
             break
-    reached = paths.where("hops IS NOT NULL").select("target", "hops", "source")
-    nearest = earliest(reached, ["target"], ["hops", "source"])
-    return nearest.selectExpr("target AS node", "int(hops) AS hops", "source AS via")
+        paths = scratch.materialize(_extend(paths), replacing=paths)
+    return paths
 
 
 def _with_only_way_in(links: DataFrame) -> DataFrame:
@@ -87,7 +122,7 @@ def _with_only_way_in(links: DataFrame) -> DataFrame:
     return (
         lookup(links, ways_in, ["source"])
         .withColumn("before", before)
-        .selectExpr("source", "target", "hops", "source AS origin", "1L AS length", "before")
+        .selectExpr("source", "target", "source AS origin", "1L AS length", "before")
     )
 
 
@@ -95,24 +130,10 @@ def _extend(paths: DataFrame) -> DataFrame:
     earlier = paths.selectExpr(
         "source AS before", "target AS origin", "struct(origin, length, before) AS earlier"
     )
-    # Around a cycle that nothing leads into, the length doubles without end.
     return lookup(paths, earlier, ["before", "origin"]).selectExpr(
         "source",
         "target",
-        "hops",
         "coalesce(earlier.origin, origin) AS origin",
-        "try_add(length, zeroifnull(earlier.length)) AS length",
+        "length + zeroifnull(earlier.length) AS length",
         "earlier.before",
     )
-
-
-def _spread(paths: DataFrame, known: DataFrame) -> DataFrame:
-    """A link with known hops tells the distance of both its ends, and so that of the starts."""
-    ends = "array(struct(target AS origin, hops), struct(source AS origin, hops - 1 AS hops))"
-    reached = known.where("hops IS NOT NULL").selectExpr(f"inline({ends})").groupBy("origin")
-    return (
-        lookup(paths, reached.agg(F.min("hops").alias("to_origin")), ["origin"])
-        .withColumn("best", F.expr("least(hops, to_origin + length)"))
-        .withColumns({"improved": F.expr("NOT best <=> hops"), "hops": F.col("best")})
-        .drop("to_origin", "best")
-    )

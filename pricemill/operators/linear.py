@@ -1,71 +1,62 @@
 """Solve a sparse, symmetric, positive definite system of linear equations held in DataFrames."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricemill.operators.staging import materialize
+from pricemill.operators.staging import Scratch, materialize
 
-# A dense matrix of this order takes 32 MB.
-MAX_DIRECT_UNKNOWNS = 2_000
+_TOLERANCE = 1e-11
 
-_TOLERANCE = 1e-12
+_SUMS = [
+    "sum(residual * residual / diagonal)",
+    "sum(direction * product)",
+    "sum(residual * product / diagonal)",
+    "sum(product * product / diagonal)",
+]
 
 
-def solve_symmetric(
-    equations: DataFrame, couplings: DataFrame, max_direct: int = MAX_DIRECT_UNKNOWNS
-) -> DataFrame:
-    """The `solution` for each `id`.
+def solve_symmetric(equations: DataFrame, couplings: DataFrame) -> DataFrame:
+    """The `solution` for each `id`, by conjugate gradients preconditioned with the diagonal.
 
     `equations` has each unknown's `id`, `diagonal` entry and right-hand side `target`. `couplings`
-    has each other `entry` of the matrix once, between the ids `a` and `b`. A system of at most
-    `max_direct` unknowns is solved in memory; a larger one stays on the cluster.
+    has each other `entry` of the matrix once, between the ids `a` and `b`. A step multiplies the
+    matrix with a vector in one join, and four sums are all that is collected from it.
     """
-    small = equations.select("id", "diagonal", "target").limit(max_direct + 1).toArrow()
-    if small.num_rows > max_direct:
-        return _conjugate_gradients(equations, couplings)
-
-    ids, diagonal, target = (column.to_numpy() for column in small.sort_by("id").columns)
-    a, b, entries = (column.to_numpy() for column in couplings.select("a", "b", "entry").toArrow())
-    matrix = np.diag(diagonal)
-    rows, columns = np.searchsorted(ids, a), np.searchsorted(ids, b)
-    matrix[rows, columns] = matrix[columns, rows] = entries
-    solved = pa.table({"id": ids, "solution": np.linalg.solve(matrix, target)})
-    return equations.sparkSession.createDataFrame(solved)
-
-
-def _conjugate_gradients(equations: DataFrame, couplings: DataFrame) -> DataFrame:
-    """Conjugate gradients, preconditioned with the diagonal. Each step is one join."""
-    matrix = materialize(
-        couplings.select("a", "b", "entry")
-        .union(couplings.select("b", "a", "entry"))
-        .union(equations.select("id", "id", "diagonal"))
-    )
     state = equations.selectExpr(
         "id", "diagonal", "0D AS solution", "target AS residual", "target / diagonal AS direction"
     )
-
-    def total(rows: DataFrame, term: str) -> float:
-        return rows.selectExpr(f"sum({term})").first()[0]
-
-    error = first_error = total(state, "residual * residual / diagonal")
-    while error > first_error * _TOLERANCE**2:
-        products = (
-            matrix.join(state.selectExpr("id AS b", "direction"), "b")
-            .groupBy(F.col("a").alias("id"))
-            .agg(F.expr("sum(entry * direction) AS product"))
+    with Scratch() as scratch:
+        matrix = scratch.materialize(
+            couplings.select("a", "b", "entry")
+            .union(couplings.select("b", "a", "entry"))
+            .union(equations.select("id", "id", "diagonal"))
+            .hint("rebalance")
         )
-        state = materialize(state.join(products, "id"))
-        step = error / total(state, "direction * product")
-        state = state.select(
-            "id",
-            "diagonal",
-            "direction",
-            (F.col("solution") + step * F.col("direction")).alias("solution"),
-            (F.col("residual") - step * F.col("product")).alias("residual"),
-        )
-        error, previous_error = total(state, "residual * residual / diagonal"), error
-        direction = F.expr("residual / diagonal") + error / previous_error * F.col("direction")
-        state = state.withColumn("direction", direction)
-    return state.select("id", "solution")
+        written, first_error = None, None
+        while True:
+            products = (
+                matrix.join(state.selectExpr("id AS b", "direction"), "b")
+                .groupBy(F.col("a").alias("id"))
+                .agg(F.expr("sum(entry * direction) AS product"))
+            )
+            state = written = scratch.materialize(products.join(state, "id"), replacing=written)
+            error, curvature, mixed, squared = state.selectExpr(*_SUMS).first()
+            if not error:
+                break
+            first_error, step = first_error or error, error / curvature
+            next_error = error - 2 * step * mixed + step**2 * squared
+            state = _advanced(state, step, momentum=next_error / error)
+            if 0 <= next_error <= first_error * _TOLERANCE**2:
+                break
+        return materialize(state.select("id", "solution"))
+
+
+def _advanced(state: DataFrame, step: float, momentum: float) -> DataFrame:
+    # Spark compiles numbers into its generated code but not arrays, so all steps share that code.
+    return state.withColumn("factors", F.explode(F.lit([[step, momentum]]))).selectExpr(
+        "id",
+        "diagonal",
+        "solution + factors[0] * direction AS solution",
+        "residual - factors[0] * product AS residual",
+        "(residual - factors[0] * product) / diagonal + factors[1] * direction AS direction",
+    )

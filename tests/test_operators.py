@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pricemill.operators import graphs, keyed
+from pricemill.operators import graphs, keyed, staging
 from pricemill.operators.linear import solve_symmetric
 from pricemill.operators.medians import exact_medians
 from pricemill.operators.ordered import (
@@ -162,6 +162,26 @@ def test_shortest_hops_equal_a_breadth_first_search(spark):
     assert values(found) == sorted(expected)
 
 
+def test_a_search_along_a_ladder_writes_its_frontiers_and_not_its_links(spark, monkeypatch):
+    depth, store, written = 12, staging._stored, []
+
+    def counted(rows, folder):
+        scan = store(rows, folder)
+        written.append((scan.columns, scan.count()))
+        return scan
+
+    monkeypatch.setattr(staging, "_stored", counted)
+    links = spark.range(4 * depth).selectExpr(
+        "id DIV 2 AS source", "id DIV 4 * 2 + 2 + id % 2 AS target"
+    )
+    found = graphs.shortest_hops(links, spark.range(2).toDF("node"))
+    assert values(found) == [(n, n // 2, n // 2 * 2 - 2) for n in range(2, 2 * depth + 2)]
+    assert sum("target" in columns for columns, _ in written) == 2
+    distances = [rows for columns, rows in written if columns == ["node", "hops"]]
+    assert distances.count(2) == depth + 1
+    assert sum(distances) <= 2 * depth * depth.bit_length()
+
+
 def test_pair_totals_equal_a_loop_over_all_pairs(spark):
     generator = random.Random(5)
     members = [-(2**62), *range(12), 2**62]
@@ -182,8 +202,7 @@ def test_pair_totals_equal_a_loop_over_all_pairs(spark):
         assert np.allclose(np.array(figures, dtype=float), expected[a, b])
 
 
-@pytest.mark.parametrize("max_direct", [100, 3])
-def test_linear_systems_are_solved_alike_in_memory_and_on_the_cluster(spark, max_direct):
+def test_a_linear_system_is_solved_as_by_elimination(spark):
     matrix = np.array([[4, -1, 0, -2], [-1, 3, -1, 0], [0, -1, 2, 0], [-2, 0, 0, 9]], dtype=float)
     target, ids = [1.0, -2.0, 0.5, 0.0], [70, 5, 31, 8]
     equations = list(zip(ids, matrix.diagonal().tolist(), target))
@@ -191,6 +210,5 @@ def test_linear_systems_are_solved_alike_in_memory_and_on_the_cluster(spark, max
     solved = solve_symmetric(
         spark.createDataFrame(equations, "id bigint, diagonal double, target double"),
         spark.createDataFrame(couplings, "a bigint, b bigint, entry double"),
-        max_direct,
     )
     assert dict(values(solved)) == pytest.approx(dict(zip(ids, np.linalg.solve(matrix, target))))
