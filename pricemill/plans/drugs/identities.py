@@ -1,23 +1,28 @@
 """One identity for all the spellings under which a drug appears.
 
-Spellings that differ only in case, spacing or punctuation are the same drug. Two names
-that differ in more are the same drug if the catalog gives them the same product id: the id is what
-the service itself resolved the name to. This also decides about display names, which are often
-those of an equivalent drug rather than the requested one. Without ids, `Name (Brand)` is taken for
-`Name` only if no other bracketed name competes for it, since brackets also tell different drugs
-apart.
+Spellings that differ only in case, spacing, punctuation or Unicode form are the same drug. Two
+names that differ in more are the same drug if the catalog gives them the same product ids: an id is
+what the service itself resolved the name to. Only stored rows and accepted answers vouch for an id,
+and a stray one does not link names whose other ids disagree. This also decides about display names,
+which are often those of an equivalent drug rather than the requested one. Without ids, `Name
+(Brand)` is taken for `Name` only if no other bracketed name competes for it, since brackets also
+tell different drugs apart.
 """
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from pricemill.functions.json_text import lookup_ignoring_case, parse_json_object
 from pricemill.functions.text import strip_white_space
 from pricemill.operators.graphs import connected_components
 from pricemill.operators.keyed import lookup, union_all
 from pricemill.operators.staging import materialize
+from pricemill.phases import ADJ, COMBOS, PRICES
 from pricemill.plans.drugs.relations import drug_details
-from pricemill.plans.harvest.answers import EQUIVALENTS
+from pricemill.plans.harvest.answers import EQUIVALENTS, OK, read_answers
 from pricemill.sources.workspace import Workspace
 
 # Anything but letters, digits, signs such as "<" or "+", and the point within a number.
@@ -25,9 +30,14 @@ _SEPARATORS = r"(?:[^\p{L}\p{M}\p{N}\p{Sm}%.]|(?<!\d)\.|\.(?!\d))++"
 _BRACKETED = r"\([^()]*\)"
 
 
+@F.arrow_udf(StringType())
+def _decomposed(names: pa.Array) -> pa.Array:
+    return pc.utf8_normalize(names, "NFKD")
+
+
 def spelling_key(name: Column) -> Column:
     """A name without the differences that do not make it another name."""
-    words = F.trim(F.regexp_replace(F.lower(F.upper(name)), _SEPARATORS, " "))
+    words = F.trim(F.regexp_replace(F.lower(F.upper(_decomposed(name))), _SEPARATORS, " "))
     return F.coalesce(F.nullif(words, F.lit("")), name)
 
 
@@ -43,11 +53,15 @@ def _mentions(workspace: Workspace) -> DataFrame:
         .withColumn("entry", lookup_ignoring_case(equivalents, F.col("display")))
         .selectExpr("display AS drug_name", f"explode_outer({ids}) AS drug_id")
     )
+    answered = [
+        read_answers(captures, phase).where(F.col("outcome") == OK).select("drug_name", "drug_id")
+        for phase in (COMBOS, PRICES, ADJ)
+    ]
     sources = {
         "names": workspace.read("drug_names"),
         "info": workspace.read("info_rows"),
         "combos": workspace.read("combo_rows"),
-        "requests": captures,
+        "requests": union_all([captures.select("drug_name"), *answered]),
         "display": displayed,
     }
     mentions = union_all(rows.withColumn("source", F.lit(name)) for name, rows in sources.items())
@@ -56,9 +70,36 @@ def _mentions(workspace: Workspace) -> DataFrame:
 
 
 def _links_by_product(mentions: DataFrame) -> DataFrame:
-    named = mentions.where("drug_id IS NOT NULL").selectExpr("drug_id", "key AS source").distinct()
-    first_names = named.groupBy("drug_id").agg(F.min("source").alias("target"))
-    return lookup(named, first_names, ["drug_id"]).drop("drug_id")
+    """Link the names of each id to its first and its last name, unless their other ids conflict.
+
+    They conflict if the two share no more than half the ids of either name, or if the info table
+    describes both and resolves one of them only to ids that the other never has.
+    """
+    named = (
+        mentions.where("drug_id IS NOT NULL")
+        .groupBy("key", "drug_id")
+        .agg(F.expr("bool_or(source = 'info') AS is_default"))
+    )
+    totals = named.groupBy("key").agg(
+        F.count("*").alias("ids"), F.max("is_default").alias("has_default")
+    )
+    named = materialize(lookup(named, totals, ["key"]).selectExpr("drug_id", "struct(*) AS own"))
+    hubs = named.groupBy("drug_id").agg(F.expr("array_distinct(array(min(own), max(own))) AS hubs"))
+
+    def default_is_foreign(side: str) -> str:
+        return f"bool_and({side}.has_default AND NOT {side}.is_default)"
+
+    agree = f"""2 * count(*) > least(min(own.ids), min(hub.ids))
+        AND NOT (({default_is_foreign("own")} AND max(hub.has_default))
+              OR ({default_is_foreign("hub")} AND max(own.has_default)))"""
+    return (
+        lookup(named, hubs, ["drug_id"])
+        .selectExpr("own", "explode(hubs) AS hub")
+        .groupBy(F.col("own.key").alias("source"), F.col("hub.key").alias("target"))
+        .agg(F.expr(agree).alias("agree"))
+        .where("agree")
+        .drop("agree")
+    )
 
 
 def _links_by_brackets(mentions: DataFrame) -> DataFrame:

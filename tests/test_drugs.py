@@ -1,8 +1,10 @@
-"""Identities of drug names."""
+"""Drug names, their identities and their relations."""
 
 from collections import defaultdict
 
 from pricemill.plans.drugs.identities import resolve_drug_identities
+from pricemill.plans.drugs.name_list import duplicate_drug_names
+from pricemill.plans.drugs.relations import discover_unlisted_drugs, equivalent_drug_groups
 from tests import builders as make
 from tests.support import landed_records, values
 
@@ -43,3 +45,43 @@ def test_every_name_gets_one_identity_and_so_does_every_product(spark, sample_di
                     identities_of[mark].add(identity[name])
     assert {len(found) for found in identities_of.values()} == {1}
     assert len(set(identity.values())) > 0.8 * len(identity)
+
+
+def test_a_stray_id_joins_no_drugs_and_unicode_forms_do_not_part_one(site):
+    site.land(
+        drug_names=make.names("Caf\u00e9", "Cafe\u0301", "Gamma"),
+        info_rows=make.lines(make.request("Alpha", 1), make.request("Beta", 2)),
+        combo_rows=make.lines(make.combo("Alpha", 2, "[]")),
+        captures=[
+            make.failed_capture(1, "probe", ["Alpha", 2]),
+            make.failed_capture(2, "prices", ["Gamma", 2, 30]),
+        ],
+    )
+    resolved = values(site.run(resolve_drug_identities), "drug_name", "spellings")
+    assert dict(resolved) == {"Alpha": 1, "Beta": 1, "Gamma": 1, "Caf\u00e9": 2, "Cafe\u0301": 2}
+
+
+def test_duplicate_names_compare_exactly(site):
+    site.land(drug_names=make.names("NA", "a", None, "A", "a ", None, "NA", "NA"))
+    assert values(site.run(duplicate_drug_names)) == [("NA", 3, 10, 80)]
+
+
+def test_equivalence_carries_over_through_shared_names(site):
+    objects = [{"C": {}, "B": None}, {"b": {}, "Ä": {}}, {"c ": {}}, '{"c": {}, "z": ']
+    captures = [
+        make.capture(seq, "combos", ["x", 1], make.combos_body(each))
+        for seq, each in enumerate(objects)
+    ]
+    groups = values(site.land(captures=captures).run(equivalent_drug_groups))
+    assert groups == [("b", "b", 3), ("c", "b", 3), ("c ", "c ", 1), ("ä", "b", 3)]
+
+
+def test_unlisted_drugs_are_found_by_the_shortest_way_and_the_lowest_name(site):
+    links = {"s": ["b", "a", None, "t"], "a": ["c", "a"], "b": ["c", "a"], "c": ["s"], "x": ["a"]}
+    captures = [
+        make.capture(seq, "info", [own], make.info_body(1, similar_drugs=[{"name": n} for n in to]))
+        for seq, (own, to) in enumerate(links.items())
+    ]
+    site.land(drug_names=make.names("s", "t", None), captures=captures)
+    found = values(site.run(discover_unlisted_drugs))
+    assert found == [("a", 1, "s"), ("b", 1, "s"), ("c", 2, "a")]
