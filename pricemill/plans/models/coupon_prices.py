@@ -69,7 +69,8 @@ def _with_features(rows: DataFrame) -> DataFrame:
 
     Every term has a weight of its own for each kind of guess.
     """
-    rows = rows.withColumn("guess", F.coalesce(*_HINTS, F.lit(0.0)))
+    rows = rows.withColumn("best_hint", F.coalesce(*_HINTS))
+    rows = rows.withColumn("guess", F.coalesce("best_hint", F.lit(0.0)))
     terms = []
     for rank, hint in enumerate(_HINTS):
         is_guess = " AND ".join([*(f"{h} IS NULL" for h in _HINTS[:rank]), f"{hint} IS NOT NULL"])
@@ -89,10 +90,12 @@ def _predict_fold(rows: DataFrame, fold: int) -> DataFrame:
     held_out = rows.where(F.col("fold") == fold)
     training = rows.where((F.col("fold") != fold) & F.col("coupon").isNotNull())
     if training.isEmpty():
+        # An untrained model corrects nothing. A row without any hint gets the mean of the others.
         total, count = rows.selectExpr("zeroifnull(sum(coupon))", "count(coupon)").first()
         others = f"nullif({count} - IF(coupon IS NULL, 0, 1), 0)"
         mean_of_others = (F.lit(total) - F.zeroifnull("coupon")).cast("double") / F.expr(others)
-        return held_out.withColumn("estimate", mean_of_others)
+        estimate = F.when(mean_of_others.isNotNull(), F.coalesce("best_hint", mean_of_others))
+        return held_out.withColumn("estimate", estimate)
     model = LinearRegression(solver="normal", regParam=_RIDGE).fit(
         training.selectExpr("features", "coupon - guess AS label")
     )
@@ -105,7 +108,9 @@ def coupon_estimates(price_rows: DataFrame, combo_rows: DataFrame) -> DataFrame:
     rows = materialize(
         _with_features(lookup(hinted, products(combo_rows), ["drug_id"]))
         .withColumn("fold", F.pmod(F.xxhash64("drug_id"), F.lit(FOLDS)))
-        .select(*PACK, "pharmacy_id", "coupon_price", "coupon", "guess", "features", "fold")
+        .select(
+            *PACK, "pharmacy_id", "coupon_price", "coupon", "best_hint", "guess", "features", "fold"
+        )
     )
     folds = run_together(*[partial(_predict_fold, rows, fold) for fold in range(FOLDS)])
     plausible = f"least(greatest(exp(estimate), {_LOWEST_PRICE}D), {_HIGHEST_PRICE}D)"

@@ -62,6 +62,17 @@ def test_coupon_estimates_with_next_to_nothing_to_learn_from(site, prices, expec
     assert [estimate and round(estimate, 5) for estimate in estimates] == expected
 
 
+def test_coupon_estimates_for_a_single_product_beat_the_median(site):
+    prices = [
+        make.price(pharmacy, f"{qty * (1 + pharmacy / 100):.2f}", qty=qty)
+        for qty in range(1, 41)
+        for pharmacy in range(1, 31)
+    ]
+    site.land(price_rows=make.lines(*prices), combo_rows=[]).run(estimate_coupon_prices)
+    [report] = site.report("coupon_estimates")
+    assert report["error"] < report["baseline_error"] / 2
+
+
 def test_predicted_classes_are_good_and_blind_to_their_own_class(spark, sample_dir, site):
     predictions = values(predict_drug_class(spark, sample_dir, site.out_dir))
     classified = [row for row in predictions if row[1] is not None]
