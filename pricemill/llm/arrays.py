@@ -4,7 +4,7 @@ Rows of varying length are held as one array of values and the `offsets` at whic
 with one more offset for the end.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 CHUNK_BYTES = 1 << 20
 
+_ROWS_HELD = 1 << 20
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -65,11 +66,32 @@ def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
 
 
-def summed(table: pa.Table) -> pa.Table:
-    """The sum of a table's last column for each combination of the others."""
-    *keys, amount = table.column_names
-    sums = table.group_by(keys, use_threads=False).aggregate([(amount, "sum")])
-    return sums.rename_columns({f"{amount}_sum": amount}).select(table.column_names)
+def in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in smaller batches, each with about `CHUNK_BYTES` of `text`."""
+    return (batch[run] for batch in batches for run in text_spans(batch["text"]))
+
+
+def partial_sums(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
+    """Add up the last column for each combination of the others, as far as bounded memory allows.
+
+    This leaves Spark a fraction of the rows to finish the sums from.
+    """
+
+    def summed(parts: list[pa.Table]) -> pa.Table:
+        *keys, amount = names = parts[0].column_names
+        groups = pa.concat_tables(parts).group_by(keys, use_threads=False)
+        sums = groups.aggregate([(amount, "sum")])
+        return sums.rename_columns({f"{amount}_sum": amount}).select(names)
+
+    held = []
+    for table in tables:
+        held.append(table)
+        if sum(map(len, held)) > _ROWS_HELD:
+            held = [summed(held)]
+            if len(held[0]) > _ROWS_HELD // 2:
+                yield from held.pop().to_batches()
+    if held:
+        yield from summed(held).to_batches()
 
 
 def unpacked(

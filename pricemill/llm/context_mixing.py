@@ -41,7 +41,7 @@ _GRAMS_AT_ONCE = 2048
 _MIXER_RATE = 0.08
 _MAP_RATE = 0.02
 _SEGMENT_VALUES = 1 << 19
-_CHUNK_BYTES = 8 << 20
+_CHUNK_BYTES = 4 << 20
 
 # For each bit of each byte, high to low: the bits before it behind a leading 1, and the bit itself.
 _NODES = (np.arange(256, 512)[:, None] >> np.arange(8, 0, -1)).astype(np.int32)
@@ -225,12 +225,11 @@ def fit_context_mixing(
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        parts = []
-        for run in arrays.text_spans(batch["text"], _CHUNK_BYTES // 4):
-            grams, times = np.unique(text_grams(batch["text"][run])[0], return_counts=True)
-            parts.append(pa.table({"gram": grams.view(np.int64), "times": times}))
-        yield from arrays.summed(pa.concat_tables(parts)).to_batches()
+    def count(texts: pa.Array) -> pa.Table:
+        grams, times = np.unique(text_grams(texts)[0], return_counts=True)
+        return pa.table({"gram": grams.view(np.int64), "times": times})
+
+    return arrays.partial_sums(count(rows["text"]) for rows in arrays.in_chunks(batches))
 
 
 def _shuffled(part: pa.Table) -> tuple[np.ndarray, np.ndarray]:
