@@ -8,7 +8,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from pricemill.llm.arrays import eight_bytes, offsets_of, row_sums, runs, slice_hashes, text_spans
+from pricemill.llm.arrays import (
+    eight_bytes,
+    in_chunks,
+    offsets_of,
+    partial_sums,
+    row_sums,
+    runs,
+    slice_hashes,
+)
 
 # Words that address the reader, in English, German, French and Spanish.
 SECOND_PERSON = """you your yours yourself u ur du dich dir dein deine euch tu toi ton vous votre
@@ -97,19 +105,18 @@ class Words(NamedTuple):
 
 
 def term_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each `term`, `fold` and `label` of a batch: its uses, up to `MAX_VOTES` in each text."""
-    for batch in batches:
-        per_text = []
-        for run in text_spans(batch["text"]):
-            words = Words.of(batch["text"][run])
-            terms = np.split(np.vstack([words.whole, words.stems]), words.offsets[1:-1], axis=1)
-            per_text += [np.unique(own[own != 0], return_counts=True) for own in terms]
-        terms, uses = map(np.concatenate, zip(*per_text, strict=True))
-        sizes = [len(own) for own, _ in per_text]
-        marks = {name: np.repeat(batch[name].to_numpy(), sizes) for name in ("fold", "label")}
-        votes = pa.table({"term": terms, **marks, "votes": np.minimum(uses, MAX_VOTES)})
-        summed = votes.group_by(["term", *marks], use_threads=False).aggregate([("votes", "sum")])
-        yield from summed.rename_columns(votes.column_names).to_batches()
+    """Partial sums by `term`, `fold` and `label` of a term's uses, up to `MAX_VOTES` a text."""
+
+    def votes(rows: pa.RecordBatch) -> pa.Table:
+        words = Words.of(rows["text"])
+        by_text = np.split(np.vstack([words.whole, words.stems]), words.offsets[1:-1], axis=1)
+        counted = [np.unique(own[own != 0], return_counts=True) for own in by_text]
+        terms, uses = map(np.concatenate, zip(*counted, strict=True))
+        sizes = [len(own) for own, _ in counted]
+        marks = {name: np.repeat(rows[name].to_numpy(), sizes) for name in ("fold", "label")}
+        return pa.table({"term": terms, **marks, "votes": np.minimum(uses, MAX_VOTES)})
+
+    return partial_sums(map(votes, in_chunks(batches)))
 
 
 class Lexicon(NamedTuple):
