@@ -81,7 +81,7 @@ class Workspace:
         if name in LANDED:
             return rows.drop(*NOTE_COLUMNS) if name in NOTES else rows
         view = self._view(name)
-        return self.spark.sql(view.read().first().sql, changes=rows) if view.exists() else rows
+        return self.spark.sql(view.read().first().sql, written=rows) if view.exists() else rows
 
     def read_or_empty(self, name: str) -> DataFrame:
         """The current rows of a landed table; none, with a warning, if it is missing."""
@@ -92,7 +92,7 @@ class Workspace:
         return rows.drop(*NOTE_COLUMNS) if name in NOTES else rows
 
     def define_view(self, name: str, sql: str) -> None:
-        """Store how the current rows of a table follow from the `{changes}` appended to it."""
+        """Store the SQL by which readers get a table's rows from all that is `{written}` to it."""
         tag = f"{zlib.crc32(sql.encode()):08x}"
         self._view(name).replace(single_row(self.spark, sql=sql), tag)
 

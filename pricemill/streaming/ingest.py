@@ -21,13 +21,13 @@ _ROUTES = ("answered", "failed", "unknown")
 
 _NEWEST_ANSWERS = f"""SELECT {_KEY}, newest.*, answers FROM (
     SELECT {_KEY}, max(struct(seq, captured_at, body)) AS newest, sum(answers) AS answers
-    FROM {{changes}} GROUP BY ALL)"""
+    FROM {{written}} GROUP BY ALL)"""
 
 # Each request's last success, and the failures that no success follows.
 _UNSETTLED = f"""
     SELECT DISTINCT a.*
-    FROM {{changes}} a
-    LEFT JOIN (SELECT {_KEY}, max(seq) AS seq FROM {{changes}} WHERE succeeded GROUP BY ALL) s
+    FROM {{written}} a
+    LEFT JOIN (SELECT {_KEY}, max(seq) AS seq FROM {{written}} WHERE succeeded GROUP BY ALL) s
         ON {" AND ".join(f"a.{column} <=> s.{column}" for column in ANY_REQUEST)}
     WHERE s.seq IS NULL OR a.seq >= s.seq"""
 

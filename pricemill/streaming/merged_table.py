@@ -18,7 +18,7 @@ MAX_COMMITS = 32
 class MergedTable:
     """A table to which batches append their changes, and which is read through a view.
 
-    `merge` is SQL that reduces `{changes}` to the rows that still matter, keeping their columns,
+    `merge` is SQL that reduces `{written}` to the rows that still matter, keeping their columns,
     and `view` is SQL that shows what is `merged` to readers. Both are stored with the table, so
     `Workspace.read` gives the current rows without the stream. To keep reads short, the newest
     commits are now and then folded into one; merging some rows early must not change the outcome.
@@ -43,7 +43,7 @@ class MergedTable:
 
     def merged(self, changes: DataFrame) -> DataFrame:
         """The changes that still matter."""
-        return changes.sparkSession.sql(self._merge, changes=changes)
+        return changes.sparkSession.sql(self._merge, written=changes)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Take in a batch, unless it has been taken in before."""
@@ -60,7 +60,7 @@ class MergedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._table.spark.sql(self._view, changes=self._table.read_or_empty())
+        return self._table.spark.sql(self._view, written=self._table.read_or_empty())
 
     def _worth_folding(self, commits: list[Commit]) -> list[Commit]:
         """The commits from the oldest one on that is no larger than all after it.
@@ -84,7 +84,7 @@ def keep_current(
     key = ", ".join(keys)
     others = ", ".join(column for column in aggregate.columns if column not in keys)
     newest = f"""SELECT {key}, newest.* FROM (
-        SELECT {key}, max(struct(batch_id, {others})) AS newest FROM {{changes}} GROUP BY {key})"""
+        SELECT {key}, max(struct(batch_id, {others})) AS newest FROM {{written}} GROUP BY {key})"""
     table = MergedTable(workspace, name, versioned(aggregate, 0).schema, newest, view)
 
     def write(changed: DataFrame, batch_id: int) -> None:

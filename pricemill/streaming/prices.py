@@ -19,7 +19,7 @@ _OFFER = ", ".join(OFFER)
 _LAST_TWO = f"""SELECT * EXCEPT (age) FROM (
     SELECT {_OFFER}, captured_at, seq, max(pos) AS pos, max_by(price, pos) AS price,
         row_number() OVER (PARTITION BY {_OFFER} ORDER BY captured_at DESC, seq DESC) AS age
-    FROM {{changes}} GROUP BY {_OFFER}, captured_at, seq)
+    FROM {{written}} GROUP BY {_OFFER}, captured_at, seq)
     WHERE age <= 2"""
 
 _LATEST_AND_PREVIOUS = f"""SELECT {_OFFER}, last.price, last.captured_at, last.seq, previous_price

@@ -31,7 +31,7 @@ def catch_up_on_unseen(
         workspace,
         f"seen/{name}",
         "block bigint, mask bigint",
-        "SELECT block, bit_or(mask) AS mask FROM {changes} GROUP BY block",
+        "SELECT block, bit_or(mask) AS mask FROM {written} GROUP BY block",
     )
 
     def write_unseen(batch: DataFrame, batch_id: int) -> None:

@@ -94,7 +94,7 @@ def test_the_queue_follows_failures_and_successes_in_any_order(site):
 
 
 def test_small_batches_are_folded_together_and_leave_the_bulk_alone(site):
-    distinct = "SELECT DISTINCT id FROM {changes}"
+    distinct = "SELECT DISTINCT id FROM {written}"
     merged = MergedTable(site.workspace, "ids", "id bigint", distinct, max_commits=3)
     merged.upsert(site.spark.range(-50_000, 0), 0)
     for batch_id in (1, 2, 3, 3, 4, 5, 6):
