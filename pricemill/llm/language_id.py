@@ -65,10 +65,8 @@ class Automaton(NamedTuple):
         """The phrases of each text. A byte that the reference lacks is a phrase of its own."""
         data, offsets = unpacked(texts)
         stream = np.insert(data, offsets[:-1], _SEPARATOR)
-        lanes = np.append(stream, np.full(-len(stream) % _LANE_BYTES, _SEPARATOR, np.uint8))
         symbol_of, table = self._parser()
-        states = _run_lanes(table.ravel(), symbol_of[lanes.reshape(-1, _LANE_BYTES).T.copy()])
-        opens_phrase = (states < table.shape[1] ** 2).T.ravel()
+        opens_phrase = _run(table.ravel(), symbol_of[stream]) < table.shape[1] ** 2
         return row_sums(opens_phrase, offsets + np.arange(len(offsets))) - 1
 
     def _parser(self) -> tuple[np.ndarray, np.ndarray]:
@@ -88,28 +86,25 @@ class Automaton(NamedTuple):
         return symbol_of, table
 
 
-def _run_lanes(table: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    """The state after each symbol of a stream that is laid out in columns, all columns at once.
+def _run(table: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """The state after each symbol.
 
-    Every column starts as if a phrase ended before it. Then each goes on into its successor and
-    corrects it until the two agree, which mostly takes a few phrases.
+    The stream is cut into lanes that run side by side, each as if a phrase ended before it. Then
+    each lane is corrected from its true start until the two agree, which mostly takes a few
+    phrases.
     """
-    states = np.empty(symbols.shape, np.int32)
-    state = np.zeros(symbols.shape[1], np.int32)
-    for step, row in enumerate(symbols):
-        state = states[step] = table.take(state + row)
-    lanes = np.arange(len(state))
-    while len(lanes):
-        has_next = lanes + 1 < symbols.shape[1]
-        lanes, state = lanes[has_next] + 1, state[has_next]
-        for row, known in zip(symbols, states, strict=True):
-            state = table.take(state + row[lanes])
-            differs = state != known[lanes]
-            lanes, state = lanes[differs], state[differs]
-            if not len(lanes):
-                break
-            known[lanes] = state
-    return states
+    rows = np.pad(symbols, (0, -len(symbols) % _LANE_BYTES)).reshape(-1, _LANE_BYTES).T.copy()
+    guessed, state = np.empty(rows.shape, np.int32), np.zeros(rows.shape[1], np.int32)
+    for step, row in enumerate(rows):
+        state = guessed[step] = table.take(state + row)
+
+    states, size = guessed.T.ravel(), len(symbols)
+    moves, stream, known = map(memoryview, (table, symbols, states))
+    for at in range(_LANE_BYTES, size, _LANE_BYTES):
+        while at < size and (true_state := moves[known[at - 1] + stream[at]]) != known[at]:
+            known[at] = true_state
+            at += 1
+    return states[:size]
 
 
 def letters_only(text: Column) -> Column:

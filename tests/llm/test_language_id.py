@@ -35,6 +35,10 @@ def test_phrases_are_the_longest_substrings_of_the_reference(reference):
     assert found.tolist() == [plain_phrases(text.encode(), reference.encode()) for text in texts]
 
 
+def test_a_long_periodic_text_whose_lanes_never_agree():
+    assert Automaton.of(b"aaa").count_phrases(pa.array(["a" * 3_000_000])).tolist() == [1_000_000]
+
+
 def labelled(ids):
     languages = ["aa"] * 6 + ["bb", "cc"]
     chosen = [(n, languages[n % 8]) for n in ids]
