@@ -23,58 +23,53 @@ def within_edits(
 ) -> np.ndarray:
     """For each pair, whether its Levenshtein distance is at most `edits`.
 
-    The first string of a pair must be at least as long as the second.
+    The first string of a pair, whose characters are the rows, must be at least as long as the
+    second. In each column, bit b stands for the row that is b - `edits` below the main diagonal;
+    `rises` and `falls` mark the cells that are one more or one less than the cell above. The
+    distance is followed along the diagonal of the last cell. It never falls, so misses end early.
     """
-    head = _equal_run(codes, long_starts, short_starts, short_lengths, step=1)
-    long_lasts, short_lasts = long_starts + long_lengths - 1, short_starts + short_lengths - 1
-    tail = _equal_run(codes, long_lasts, short_lasts, short_lengths - head, step=-1)
-    surplus, columns = long_lengths - short_lengths, short_lengths - head - tail
-    return _banded(codes, long_starts + head, short_starts + head, columns, surplus, edits)
+    band, above_start = (1 << 2 * edits + 1) - 1, (1 << edits) - 1
+    rows, bit_values = np.arange(-edits, edits + 1), 1 << np.arange(2 * edits + 1)
+    surplus = long_lengths - short_lengths
+    distance, column = surplus.copy(), np.zeros(len(surplus), np.int64)
+    active = np.flatnonzero(distance <= edits)
+    rises, falls = np.full(len(active), band ^ above_start), np.full(len(active), above_start)
+    while len(active):
+        # While the strings agree along each diagonal that is a local minimum, no bit changes.
+        places, bits = np.nonzero((~falls & ~(rises << 1))[:, None] & bit_values)
+        pairs, quiet = active[places], short_lengths[active] - column[active]
+        along, at = long_starts[pairs] + rows[bits], column[pairs]
+        runs = _equal_run(codes, along + at, short_starts[pairs] + at, quiet[places])
+        np.minimum.at(quiet, places, runs)
+        column[active] += quiet
+
+        open_ = column[active] < short_lengths[active]
+        active, rises, falls = active[open_], rises[open_], falls[open_]
+        at = column[active, None]
+        window = codes.take(long_starts[active, None] + at + rows, mode="clip")
+        matches = (window == codes[short_starts[active, None] + at]) @ bit_values
+        free = ((((matches & rises) + rises) ^ rises) | matches | falls) & band
+        distance[active] += ~free >> (edits + surplus[active]) & 1
+        grows, shrinks = falls | ~(free | rises), free & rises
+        rises, falls = (shrinks | ~(free >> 1 | grows)) & band, free >> 1 & grows
+        column[active] += 1
+
+        open_ = distance[active] <= edits
+        active, rises, falls = active[open_], rises[open_], falls[open_]
+    return distance <= edits
 
 
 def _equal_run(
-    codes: np.ndarray, left: np.ndarray, right: np.ndarray, limits: np.ndarray, step: int
+    codes: np.ndarray, left: np.ndarray, right: np.ndarray, limits: np.ndarray
 ) -> np.ndarray:
-    """How many characters agree from two positions on, going by `step`, up to a limit."""
+    """How many characters agree from two positions on, up to a limit."""
     run, active, width = np.zeros(len(left), np.int64), np.flatnonzero(limits > 0), 4
     while len(active):
         width = max(min(2 * width, _COMPARISONS_AT_ONCE // len(active)), 1)
-        ahead = step * (run[active, None] + np.arange(width))
+        ahead = run[active, None] + np.arange(width)
         ours, theirs = (codes.take(at[active, None] + ahead, mode="clip") for at in (left, right))
         differs = ours != theirs
         ended = differs.any(axis=1)
         run[active] += np.where(ended, differs.argmax(axis=1), width)
         active = active[~ended & (run[active] < limits[active])]
     return np.minimum(run, limits)
-
-
-def _banded(
-    codes: np.ndarray,
-    long_at: np.ndarray,
-    short_at: np.ndarray,
-    columns: np.ndarray,
-    surplus: np.ndarray,
-    edits: int,
-) -> np.ndarray:
-    """Follow the diagonal that ends in the last cell. Its value never falls, so misses end early.
-
-    In each column, bit b stands for the row that is b - `edits` below the main diagonal. `rises`
-    and `falls` mark the cells that are one more or one less than the cell above.
-    """
-    band, above_start = (1 << 2 * edits + 1) - 1, (1 << edits) - 1
-    rows, bit_values = np.arange(-edits, edits + 1), 1 << np.arange(2 * edits + 1)
-    distance = surplus.copy()
-    active = np.flatnonzero((columns > 0) & (distance <= edits))
-    rises, falls = np.full(len(active), band ^ above_start), np.full(len(active), above_start)
-    column = 0
-    while len(active):
-        window = codes.take((long_at[active] + column)[:, None] + rows, mode="clip")
-        matches = (window == codes[short_at[active] + column, None]) @ bit_values
-        free = ((((matches & rises) + rises) ^ rises) | matches | falls) & band
-        distance[active] += ~free >> (edits + surplus[active]) & 1
-        grows, shrinks = falls | ~(free | rises), free & rises
-        rises, falls = (shrinks | ~(free >> 1 | grows)) & band, free >> 1 & grows
-        column += 1
-        open_ = (distance[active] <= edits) & (columns[active] > column)
-        active, rises, falls = active[open_], rises[open_], falls[open_]
-    return distance <= edits
