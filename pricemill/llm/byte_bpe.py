@@ -26,6 +26,9 @@ from pricemill.llm.documents import whole_text
 from pricemill.llm.vocabulary import Vocabulary
 from pricemill.operators.staging import materialize
 
+CHUNK_CHARS = 65_536
+OVERLAP_CHARS = 256
+
 # The end of a chunk can change its last two pre-tokens, as when it falls inside "'re".
 _UNSURE_AT_END = 2
 _REMEMBERED_PRE_TOKENS = 1 << 19
@@ -34,7 +37,11 @@ _NO_RANK = 1 << 32
 
 
 def encode_texts(
-    docs: DataFrame, vocabulary: Vocabulary, *, chunk_chars: int = 65_536, overlap_chars: int = 256
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    *,
+    chunk_chars: int = CHUNK_CHARS,
+    overlap_chars: int = OVERLAP_CHARS,
 ) -> DataFrame:
     """Per row: `doc_id`, the `ids` of its text and `n_tokens`.
 
@@ -89,7 +96,12 @@ def decode_ids(ids: Column | str, vocabulary: Vocabulary) -> Column:
 class Encoder:
     """The steps of the encoding. `bounds` are the lengths of pre-tokens, as 32-bit integers."""
 
-    def __init__(self, vocabulary: Vocabulary, chunk_chars: int, overlap_chars: int) -> None:
+    def __init__(
+        self,
+        vocabulary: Vocabulary,
+        chunk_chars: int = CHUNK_CHARS,
+        overlap_chars: int = OVERLAP_CHARS,
+    ) -> None:
         self._ranks = vocabulary.ranks
         self._pattern = regex.compile(vocabulary.pattern)
         self._chunk_chars = chunk_chars
@@ -102,10 +114,13 @@ class Encoder:
     def _ids(self, pre_tokens: Iterable[str]) -> bytes:
         return b"".join(map(self._memo.__getitem__, pre_tokens))
 
+    def text_ids(self, text: str) -> bytes:
+        """The ids of one text, taken in one piece."""
+        return self._ids(self._pattern.findall(text))
+
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of texts that are one chunk each."""
-        split = self._pattern.findall
-        return pa.array([self._ids(split(text)) for text in texts.to_pylist()], pa.binary())
+        return pa.array(map(self.text_ids, texts.to_pylist()), pa.binary())
 
     def cut(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The overlapping chunks of each text."""

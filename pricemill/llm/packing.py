@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pricemill.llm.byte_bpe import Encoder
 from pricemill.llm.documents import in_blocks, whole_text
 from pricemill.llm.vocabulary import Vocabulary
 
@@ -58,7 +59,7 @@ def pack_documents(
     if capacity < 1:
         raise ValueError("a sequence must hold a token")
     groups, _ = in_blocks(docs.select("doc_id", whole_text()), group_bytes)
-    encoder = _Encoder(vocabulary, end_id)
+    encoder = _DocumentEncoder(vocabulary, end_id)
 
     def pack(group: pa.Table) -> pa.Table:
         group = group.sort_by([("doc_id", "ascending"), ("text", "ascending")])
@@ -136,7 +137,7 @@ def balanced_pieces(
         heapq.heappush(by_room, (used + length, cost, sequence))
 
 
-class _Encoder:
+class _DocumentEncoder:
     """Encodes documents with tables that are built once per task."""
 
     def __init__(self, vocabulary: Vocabulary, end_id: int) -> None:
@@ -151,5 +152,9 @@ class _Encoder:
         )
 
     def ids(self, text: str) -> bytes:
-        ids = self._encoding.encode_to_numpy(text, disallowed_special=())
-        return ids.astype("<u4", copy=False).tobytes() + self._end
+        try:
+            ids = self._encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4")
+        except ValueError:
+            # The library's pattern matcher gives up on a million white space characters in a row.
+            return Encoder(self._vocabulary).text_ids(text) + self._end
+        return ids.tobytes() + self._end

@@ -4,7 +4,6 @@ import random
 import unicodedata
 
 import numpy as np
-import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -60,7 +59,7 @@ def test_every_assigned_character_is_split_alike(vocabulary, library_ids):
         c for c in map(chr, range(0x1F000)) if unicodedata.category(c) not in ("Cn", "Cs")
     ]
     text = "".join(f"{character}'s" for character in characters) + "  \x1c  \x85  ᠎"
-    assert Encoder(vocabulary, 1, 0).encode(pa.array([text])).to_pylist() == [library_ids(text)]
+    assert Encoder(vocabulary).text_ids(text) == library_ids(text)
 
 
 def test_both_ways_to_merge_agree(vocabulary):

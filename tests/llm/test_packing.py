@@ -81,6 +81,11 @@ def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(
     assert values(pieces, "offset", "doc_id") == [(n, n) for n in range(texts)]
 
 
+def test_a_million_spaces_in_a_row_are_packed_too(spark, vocabulary):
+    pieces = pack_documents(corpus.documents(spark, [" " * 1_100_000 + "x"]), vocabulary, END)
+    assert sum(values(pieces, "length")) == 1_100_001
+
+
 def test_an_empty_table_has_no_pieces(spark, vocabulary):
     assert values(pack_documents(corpus.documents(spark, []), vocabulary, END)) == []
 
