@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricemill.functions.binding import let
-from pricemill.llm.arrays import mix, offsets_of, rows_and_places, spans, text_spans
+from pricemill.llm.arrays import mix, offsets_of, rows_and_places, text_spans
 from pricemill.llm.documents import row_key, stepwise, unwrapped, whole_text, wrapped
 from pricemill.llm.edit_distance import MAX_EDITS, within_edits
 from pricemill.llm.meetings import arrange_meetings
@@ -26,7 +26,7 @@ from pricemill.operators.staging import Scratch, materialize
 _NOT_BLANK = r"[^\x20\x09-\x0D]"
 _HASH_BASE = 0x9E3779B97F4A7C15
 _HASHED_AT_ONCE = 1 << 17
-_PAIRS_AT_ONCE = 1 << 15
+_PAIRS_AT_ONCE = 1 << 17
 
 
 def dedup_lines(
@@ -165,28 +165,53 @@ class Segments:
         """The lines that are close to an earlier one in any of some meetings."""
         order = ("no_id", "doc_id", "text_hash", "number")
         seats = seats.sort_by([(name, "ascending") for name in order])
-        codes, offsets = code_points(seats["line"])
-        lengths, is_echo = np.diff(offsets), np.zeros(len(seats), bool)
-        for guests, hosts in self._candidates(seats):
-            # One close line settles a line, which spares most of the work in a group of copies.
-            undecided = (guests != hosts) & ~is_echo[np.maximum(guests, hosts)]
-            guests, hosts = guests[undecided], hosts[undecided]
-            close = within_edits(
-                codes, offsets[guests], lengths[guests], offsets[hosts], lengths[hosts], self.edits
-            )
-            is_echo[np.maximum(guests, hosts)[close]] = True
+        lines, is_echo = _Lines(seats["line"]), np.zeros(len(seats), bool)
+        keys = self.signatures(seats["line"], probing=True) ^ seats["meeting"].to_numpy()[:, None]
+        key_numbers = np.unique(keys, return_inverse=True)[1].reshape(keys.shape)
+        postings = key_numbers * len(seats) + np.arange(len(seats))[:, None]
+        index = postings[seats["is_host"].to_numpy(), : self.edits + 1].ravel()
+        probes = postings[seats["is_guest"].to_numpy()].ravel()
+        for own, others in [(probes, index), (index, probes)]:
+            for later, earlier in _earlier_matches(own, others, is_echo):
+                is_echo[later[lines.are_close(later, earlier, self.edits)]] = True
         return seats.select(["id"]).filter(is_echo)
 
-    def _candidates(self, seats: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The rows of guests and of the hosts they hit in their meeting, a portion at a time."""
-        keys = self.signatures(seats["line"], probing=True) ^ seats["meeting"].to_numpy()[:, None]
-        hosts, guests = (np.flatnonzero(seats[role].to_numpy()) for role in ("is_host", "is_guest"))
-        index = keys[hosts, : self.edits + 1].ravel()
-        order = np.argsort(index)
-        index, owners = index[order], hosts[order // (self.edits + 1)]
-        firsts = np.searchsorted(index, keys[guests])
-        hits = np.searchsorted(index, keys[guests], side="right") - firsts
-        for run in spans(hits.sum(axis=1), _PAIRS_AT_ONCE):
-            probes, places = rows_and_places(hits[run].ravel())
-            guest, host = guests[run][probes // keys.shape[1]], firsts[run].ravel()[probes] + places
-            yield np.divmod(np.unique(guest * len(seats) + owners[host]), len(seats))
+
+def _earlier_matches(
+    own: np.ndarray, others: np.ndarray, settled: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows with the earlier rows that share a key with them, nearest first and a portion at a time.
+
+    A posting is a key's number times the number of rows, plus its row. A row drops out as soon as
+    the caller marks it as `settled`, so a group of near copies takes a few comparisons per line.
+    """
+    others, rows, width = np.sort(others), own % len(settled), 1
+    firsts, ends = np.searchsorted(others, own - rows), np.searchsorted(others, own)
+    while (open_ := (firsts < ends) & ~settled[rows]).any():
+        rows, firsts, ends = rows[open_], firsts[open_], ends[open_]
+        width = max(min(2 * width, _PAIRS_AT_ONCE // len(rows)), 1)
+        taken = np.minimum(ends - firsts, width)
+        ends = ends - taken
+        postings, places = rows_and_places(taken)
+        yield rows[postings], others[ends[postings] + places] % len(settled)
+
+
+class _Lines:
+    """The non-empty lines of a task, ready to be compared."""
+
+    def __init__(self, lines: pa.ChunkedArray) -> None:
+        self._codes, offsets = code_points(lines)
+        self._starts, self._lengths = offsets[:-1], np.diff(offsets)
+        # One bit for each class of characters, set if the line has an odd number of them.
+        bits = np.uint32(1) << (self._codes * 0x9E3779B1 >> 27)
+        self._parities = np.bitwise_xor.reduceat(bits, self._starts)
+
+    def are_close(self, left: np.ndarray, right: np.ndarray, edits: int) -> np.ndarray:
+        """Whether pairs of lines are within `edits`. An edit flips at most two parity bits."""
+        close = np.bitwise_count(self._parities[left] ^ self._parities[right]) <= 2 * edits
+        left, right, starts, lengths = left[close], right[close], self._starts, self._lengths
+        long, short = np.where(lengths[left] >= lengths[right], [left, right], [right, left])
+        close[close] = within_edits(
+            self._codes, starts[long], lengths[long], starts[short], lengths[short], edits
+        )
+        return close

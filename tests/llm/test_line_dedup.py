@@ -89,5 +89,11 @@ def test_odd_rows_keep_their_own_lines_and_a_very_long_line_is_matched(spark):
     assert found.columns == [*docs.columns, "n_lines_removed"]
 
 
+def test_a_footer_with_a_counter_stays_only_in_the_first_of_many_documents(spark):
+    footer = "concat('this page of the archive was seen by visitor ', id) AS text"
+    found = dedup_lines(spark.range(10_000, 20_000).selectExpr("id AS doc_id", footer))
+    assert values(found.where("text <> ''"), "doc_id") == [10_000]
+
+
 def test_an_empty_table_has_no_lines(spark):
     assert values(dedup_lines(corpus.documents(spark, []))) == []
