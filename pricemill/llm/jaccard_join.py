@@ -5,15 +5,16 @@ enough share a token in their prefixes. For frequent tokens that says little, so
 extended until the sets must share two or three tokens of one class, and those combinations are
 indexed instead (Wang et al., "Local similarity search for unstructured text", 2016).
 
-Documents with equal sets are joined as one. The candidates are verified in meetings of bounded
-size, which report link counts and a spanning forest rather than pairs.
+Sets of one size that differ only in tokens which no other document has are of one kind: they have
+the same partners, and are joined as one. This folds exact copies and filled-in templates alike. The
+candidates are verified in meetings of bounded size, which report link counts and a spanning forest
+rather than pairs.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from hashlib import blake2b
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -34,8 +35,7 @@ from pricemill.operators.staging import Scratch, materialize
 _MAX_SETS_PER_CELL = 1024
 _MATRIX_COLUMNS = 2048
 
-_PROFILE = """n_shingles long, set_key binary, shared binary, indexed array<long>,
-    probed array<long>"""
+_PROFILE = "n_shingles long, shared binary, indexed array<long>, probed array<long>"
 
 
 @dataclass(frozen=True)
@@ -77,11 +77,15 @@ class JaccardJoin:
         kept = wrapped(docs, row_key()).dropDuplicates(["row_key"])
         return kept.join(leaders, "row_key", "left_semi").select("doc.*")
 
+    @property
+    def _prefixes(self) -> "Prefixes":
+        return Prefixes.of(self.threshold, self.class_bounds)
+
     def _grouped(self, docs: DataFrame) -> DataFrame:
         """Each row's key, set size and link count, and the key of its component's `leader`."""
         with stepwise(docs.sparkSession) as scratch:
             profiles = scratch.materialize(self._profiles(docs))
-            sets = scratch.materialize(self._distinct_sets(profiles))
+            sets = scratch.materialize(self._kinds(profiles))
             links = scratch.materialize(self._links(sets, scratch))
             components = connected_components(links.selectExpr("id AS source", "root AS target"))
             degrees = links.groupBy("id").agg(F.sum("linked_rows").alias("linked_rows"))
@@ -89,15 +93,16 @@ class JaccardJoin:
                 sets.join(components.toDF("id", "component"), "id", "left")
                 .join(degrees, "id", "left")
                 .selectExpr(
-                    "set_key",
+                    "kind",
                     "first_row",
                     "coalesce(component, id) AS component",
-                    "copies - 1 + zeroifnull(linked_rows) AS n_links",
+                    "IF(links_within, copies - 1, 0) + zeroifnull(linked_rows) AS n_links",
                 )
+                .where("n_links > 0")
             )
             leaders = placed.groupBy("component").agg(F.min("first_row").alias("leader"))
             return materialize(
-                profiles.join(lookup(placed, leaders, ["component"]), "set_key", "left").selectExpr(
+                profiles.join(lookup(placed, leaders, ["component"]), "kind", "left").selectExpr(
                     "row_key",
                     "n_shingles",
                     "coalesce(leader, row_key) AS leader",
@@ -108,9 +113,9 @@ class JaccardJoin:
     def _profiles(self, docs: DataFrame) -> DataFrame:
         texts = docs.select("doc_id", row_key(), whole_text(), F.lit(True).alias("counted"))
         schema = StructType([texts.schema["row_key"], *StructType.fromDDL(_PROFILE)]).toNullable()
-        prefixes, words = Prefixes.of(self.threshold, self.class_bounds), self.shingle_words
+        prefixes, words = self._prefixes, self.shingle_words
         # A count that is too high only moves a token back in the order, so short keys will do.
-        return map_with_counts(
+        profiles = map_with_counts(
             texts,
             lambda column: _shingle_sets(column, words),
             prefixes.profile,
@@ -118,23 +123,29 @@ class JaccardJoin:
             key_type=np.uint32,
             block_bytes=self.block_bytes,
         )
-
-    def _distinct_sets(self, profiles: DataFrame) -> DataFrame:
-        """One row for each set that may have a link."""
+        # A set that cannot link is a kind of its own, so that such sets are no hot key together.
+        digest = "coalesce(unhex(md5(shared)), binary(string(xxhash64(row_key))))"
+        return profiles.selectExpr("*", f"struct(n_shingles, {digest} AS digest) AS kind")
+
+    def _kinds(self, profiles: DataFrame) -> DataFrame:
+        """One row for each kind of set that may have a link, and whether two of its own link."""
+        top, bottom = self._prefixes.ratio.as_integer_ratio()
+        common = F.expr("octet_length(shared) DIV 8")
         same = [F.first(name).alias(name) for name in ("n_shingles", "shared", "indexed", "probed")]
         weight = F.greatest("n_shingles", F.lit(self.cell_tokens // _MAX_SETS_PER_CELL))
         return (
             profiles.where("shared IS NOT NULL")
-            .groupBy("set_key")
+            .groupBy("kind")
             .agg(F.min("row_key").alias("first_row"), F.count("*").alias("copies"), *same)
             .withColumns({"id": F.monotonically_increasing_id(), "weight": weight})
+            .withColumn("links_within", common * bottom >= (2 * F.col("n_shingles") - common) * top)
         )
 
     def _links(self, sets: DataFrame, scratch: Scratch) -> DataFrame:
         index = sets.selectExpr("id", "explode(indexed) AS signature", "true AS indexed")
         probes = index.union(sets.selectExpr("id", "explode(probed)", "false"))
         items = sets.select("id", "weight", "copies", "n_shingles", "shared")
-        ratio = Prefixes.of(self.threshold, self.class_bounds).ratio
+        ratio = self._prefixes.ratio
         return (
             arrange_meetings(items, index, probes, self.cell_tokens, scratch)
             .groupBy("batch")
@@ -186,7 +197,7 @@ class Prefixes:
     def profile(
         self, block: pa.Table, tokens: np.ndarray, offsets: np.ndarray, counts: np.ndarray
     ) -> pa.Table:
-        """Each set's size and digest; if it can have a link, also its shared tokens and signatures.
+        """Each set's size and, if it can have a link, its shared tokens and its signatures.
 
         A token of a single document is in no intersection. Most sets have so many of these that
         nothing else is in their prefix, and they end here.
@@ -199,14 +210,12 @@ class Prefixes:
             shared[row] = tokens[at].tobytes()
             at = at[np.argsort(counts[at], kind="stable")]
             indexed[row], probed[row] = self.signatures(tokens[at], counts[at], int(sizes[row]))
-        digests = [blake2b(tokens[a:b], digest_size=16).digest() for a, b in pairwise(offsets)]
         return pa.table(
             {
                 "row_key": pa.StructArray.from_arrays(
                     block["row_key"].combine_chunks().flatten(), block["row_key"].type.names
                 ),
                 "n_shingles": sizes,
-                "set_key": pa.array(digests, pa.binary()),
                 "shared": pa.array(shared, pa.binary()),
                 "indexed": pa.array(indexed, pa.list_(pa.int64())),
                 "probed": pa.array(probed, pa.list_(pa.int64())),

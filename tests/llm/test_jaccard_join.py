@@ -65,6 +65,18 @@ def test_a_similarity_on_the_threshold_links_and_links_chain(spark):
     assert values(found) == [(0, 10, 0, 2), (1, 9, 0, 1), (2, 11, 0, 1), (3, 8, 3, 0)]
 
 
+def test_filled_in_templates_link_directly_through_their_base_or_not_at_all(spark):
+    def filled(template, size):
+        base = " ".join(f"{template}{place}" for place in range(size))
+        return [f"{base} own-{template}{copy}" for copy in range(3)], base
+
+    (direct, _), (indirect, base), (apart, _) = filled("a", 18), filled("b", 17), filled("c", 17)
+    rows = list(enumerate([*direct, *indirect, base, *apart]))
+    found = JaccardJoin(1, 0.9).components(corpus.documents(spark, rows))
+    assert values(found) == all_pairs(rows, 1, 0.9)
+    assert values(found, "component_id") == [0, 0, 0, 3, 3, 3, 3, 7, 8, 9]
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = corpus.prose(1, 200)
     rows = [(7, text), (5, text + " more"), (5, text + " more"), (None, text), (8, None), (9, "")]
