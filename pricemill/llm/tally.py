@@ -18,6 +18,8 @@ from pricemill.llm.documents import in_blocks
 
 BLOCK_BYTES = 8 << 20
 
+_BLOCKS_PER_RANGE = 2
+
 Tokenizer = Callable[[pa.ChunkedArray], tuple[np.ndarray, np.ndarray]]
 Finisher = Callable[[pa.Table, np.ndarray, np.ndarray, np.ndarray], pa.Table]
 
@@ -39,8 +41,7 @@ def map_with_counts(
     the same in every block.
     """
     blocks, block_count = in_blocks(texts, block_bytes)
-    ranges = (block_count + 1) // 2
-    range_starts = np.arange(ranges, dtype=np.uint64) * np.uint64((2**64 - 1) // ranges)
+    range_width = (2**64 - 1) // -(-block_count // _BLOCKS_PER_RANGE)
 
     def tokens_of(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         parts = [tokenize(block["text"][run]) for run in text_spans(block["text"])]
@@ -52,14 +53,15 @@ def map_with_counts(
         keys, counts = np.unique(tokens, return_counts=True)
         uncounted = tokens[np.repeat(~block["counted"].to_numpy(), np.diff(offsets))]
         counts -= np.bincount(np.searchsorted(keys, np.sort(uncounted)), minlength=len(keys))
-        bounds = np.append(np.searchsorted(keys, range_starts), len(keys))
+        ranges, sizes = np.unique(keys // range_width, return_counts=True)
+        bounds = offsets_of(sizes)
         parcels = {
-            "block": np.full(ranges, block["block"][0].as_py()),
-            "range": np.arange(ranges),
+            "block": np.full(len(ranges), block["block"][0].as_py()),
+            "range": ranges.astype(np.int64),
             "keys": packed(keys.astype(key_type), bounds),
             "counts": packed(counts.astype(np.uint32), bounds),
         }
-        return pa.table(parcels).filter(np.diff(bounds) > 0)
+        return pa.table(parcels)
 
     def answer(parcels: pa.Table) -> pa.Table:
         keys, bounds = unpacked(parcels["keys"], key_type)
