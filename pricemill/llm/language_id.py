@@ -1,7 +1,7 @@
 """Identify languages by cross-parsing (Ziv and Merhav, 1993).
 
-A text is cut greedily into the longest phrases that occur in a reference text of each language. The
-closer the language, the longer and fewer the phrases. A suffix automaton of each reference finds
+A text is cut greedily into the longest phrases that occur in an exemplar of each language. The
+closer the language, the longer and fewer the phrases. A suffix automaton of each exemplar finds
 the phrases in one step per byte.
 """
 
@@ -28,13 +28,13 @@ _CHUNK_BYTES = 4 << 20
 
 
 class Automaton(NamedTuple):
-    """The suffix automaton of a reference: `edges` has rows of state, byte and next state."""
+    """The suffix automaton of an exemplar: `edges` has rows of state, byte and next state."""
 
-    reference_bytes: int
+    exemplar_bytes: int
     edges: np.ndarray
 
     @classmethod
-    def of(cls, reference: bytes) -> "Automaton":
+    def of(cls, exemplar: bytes) -> "Automaton":
         """Build it online (Blumer et al., 1985). State 0 is the start."""
         moves, links, depths, last = [{}], [-1], [0], 0
 
@@ -44,7 +44,7 @@ class Automaton(NamedTuple):
             depths.append(depth)
             return len(moves) - 1
 
-        for byte in reference:
+        for byte in exemplar:
             state, last = last, add_state({}, 0, depths[last] + 1)
             while state >= 0 and byte not in moves[state]:
                 moves[state][byte] = last
@@ -59,10 +59,10 @@ class Automaton(NamedTuple):
                     moves[state][byte] = clone
                     state = links[state]
         edges = [(state, *move) for state, own in enumerate(moves) for move in own.items()]
-        return cls(len(reference), np.array(edges, np.int32).reshape(-1, 3))
+        return cls(len(exemplar), np.array(edges, np.int32).reshape(-1, 3))
 
     def count_phrases(self, texts: pa.Array) -> np.ndarray:
-        """The phrases of each text. A byte that the reference lacks is a phrase of its own."""
+        """The phrases of each text. A byte that the exemplar lacks is a phrase of its own."""
         data, offsets = unpacked(texts)
         stream = np.insert(data, offsets[:-1], _SEPARATOR)
         symbol_of, table = self._parser()
@@ -160,7 +160,7 @@ class LanguageModel:
             built = (
                 _lowest_per_language(passages, [F.xxhash64("passage")], passages_per_language)
                 .groupBy("lang")
-                .applyInArrow(_build, "lang string, reference_bytes long, edges binary")
+                .applyInArrow(_build, "lang string, exemplar_bytes long, edges binary")
                 .collect()
             )
         return cls(
@@ -173,8 +173,8 @@ class LanguageModel:
     def predict(self, docs: DataFrame) -> DataFrame:
         """The rows with `lang_pred` and a `score` from 0 to 1. Only `text` is looked at.
 
-        Phrases are weighed by the bits it takes to point into their reference, which evens out
-        references of different length. The score is the share of bits that the winner saves over
+        Phrases are weighed by the bits it takes to point into their exemplar, which evens out
+        exemplars of different length. The score is the share of bits that the winner saves over
         the next language; a tie goes to the first name and scores 0. A text that is null or has no
         letter is `und` with score 0, and so is every text if no language was learned.
         """
@@ -191,16 +191,16 @@ class LanguageModel:
 
 
 def _build(passages: pa.Table) -> pa.Table:
-    reference = "\n".join(passages.sort_by("place")["passage"].to_pylist())
-    size, edges = Automaton.of(reference.encode())
+    exemplar = "\n".join(passages.sort_by("place")["passage"].to_pylist())
+    size, edges = Automaton.of(exemplar.encode())
     return pa.table(
-        {"lang": passages["lang"][:1], "reference_bytes": [size], "edges": [edges.tobytes()]}
+        {"lang": passages["lang"][:1], "exemplar_bytes": [size], "edges": [edges.tobytes()]}
     )
 
 
 def _classify(texts: pa.Array, automata: dict[str, Automaton]) -> pa.Array:
-    # A phrase is a place in the reference or one of the 256 bytes.
-    phrase_bits = np.log2([[each.reference_bytes + 256] for each in automata.values()])
+    # A phrase is a place in the exemplar or one of the 256 bytes.
+    phrase_bits = np.log2([[each.exemplar_bytes + 256] for each in automata.values()])
     bits = phrase_bits * [each.count_phrases(texts) for each in automata.values()]
     best, runner_up = np.sort(np.vstack([bits, np.full(len(texts), np.inf)]), axis=0)[:2]
     return struct_of(

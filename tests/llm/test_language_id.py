@@ -16,23 +16,23 @@ SYLLABLES = {
 }
 
 
-def plain_phrases(text, reference):
+def plain_phrases(text, exemplar):
     phrases = at = 0
     while at < len(text):
         end = at + 1
-        while end < len(text) and text[at : end + 1] in reference:
+        while end < len(text) and text[at : end + 1] in exemplar:
             end += 1
         phrases, at = phrases + 1, end
     return phrases
 
 
-@pytest.mark.parametrize("reference", ["", "a", "aaaaaaa", "abcabé ababcc", corpus.prose(1, 300)])
-def test_phrases_are_the_longest_substrings_of_the_reference(reference):
+@pytest.mark.parametrize("exemplar", ["", "a", "aaaaaaa", "abcabé ababcc", corpus.prose(1, 300)])
+def test_phrases_are_the_longest_substrings_of_the_exemplar(exemplar):
     rng = random.Random(2)
     texts = ["".join(rng.choices("abcé k", k=rng.randrange(900))) for _ in range(20)]
-    texts += ["", "a" * 5000, reference * 3, corpus.prose(2, 500), ""]
-    found = Automaton.of(reference.encode()).count_phrases(pa.array(texts))
-    assert found.tolist() == [plain_phrases(text.encode(), reference.encode()) for text in texts]
+    texts += ["", "a" * 5000, exemplar * 3, corpus.prose(2, 500), ""]
+    found = Automaton.of(exemplar.encode()).count_phrases(pa.array(texts))
+    assert found.tolist() == [plain_phrases(text.encode(), exemplar.encode()) for text in texts]
 
 
 def test_a_long_periodic_text_whose_lanes_never_agree():
