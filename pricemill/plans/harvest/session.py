@@ -22,8 +22,9 @@ class Session:
 
     def __init__(self, answers: DataFrame, phase: Phase) -> None:
         self._phase = phase
+        self._unordered = answers
         self._turns = answers.count()
-        self.answers = numbered(
+        self._answers = numbered(
             answers.selectExpr("*", "zeroifnull(array_size(rows)) AS row_count"),
             ["seq", *phase.request],
             "turn",
@@ -34,7 +35,7 @@ class Session:
     def stored_rows(self, last_line_no: int) -> DataFrame:
         """The result rows, numbered on from `last_line_no`."""
         columns = [*RESULT_COLUMNS[self._phase.name], *["fetched_at"] * (self._phase is PRICES)]
-        rows = rows_as_stored(self.answers, self._phase)
+        rows = rows_as_stored(self._answers, self._phase)
         return rows.selectExpr(f"rows_before + pos + {last_line_no} AS line_no", *columns)
 
     def log_lines(self, session_id: int, last_seq: int) -> DataFrame:
@@ -45,7 +46,7 @@ class Session:
         phase, is_open = self._phase, F.col("outcome").isin(FAILED, *QUARANTINED)
         cause = F.expr(f"IF(outcome = '{FAILED}', detail, outcome)")
         failure = failure_message(phase, F.expr("nullif(rows_before, 0)"), cause)
-        requests = self.answers.withColumn("type", F.lit("COUPON")).select(
+        requests = self._answers.withColumn("type", F.lit("COUPON")).select(
             "turn",
             F.when(is_open, "ERROR").otherwise("INFO").alias("level"),
             F.when(is_open, failure).otherwise(request_message(phase)).alias("message"),
@@ -62,13 +63,13 @@ class Session:
     def updated_queue(self, queue: DataFrame, session_id: int, last_failure_id: int) -> DataFrame:
         """The repair queue without the requests that gave rows, and with the newly failed ones."""
         phase, keys = self._phase, ["phase", *self._phase.request]
-        answers = self.answers.withColumn("phase", F.lit(phase.name))
-        last_rows = rows_as_stored(self.answers, phase).where("pos = row_count")
+        own_phase = F.lit(phase.name).alias("phase")
+        last_rows = rows_as_stored(self._answers, phase).where("pos = row_count")
         anchors = last_rows.select(
             F.expr("rows_before + row_count AS rows_before"),
             F.struct(*RESULT_COLUMNS[phase.name]).alias("last_success_row"),
         )
-        failed = answers.where(F.col("outcome") == FAILED)
+        failed = self._answers.where(F.col("outcome") == FAILED).select("*", own_phase)
         unqueued = lookup(failed, queue.select(*keys).distinct(), keys, "left_anti")
         failures = lookup(unqueued, anchors, ["rows_before"]).selectExpr(
             *keys,
@@ -80,5 +81,5 @@ class Session:
         )
         if phase is ADJ:
             failures = failures.withColumn("type", F.lit("COUPON"))
-        settled = answers.where("row_count > 0").select(*keys)
+        settled = self._unordered.where("array_size(rows) > 0").select(own_phase, *phase.request)
         return union_all([lookup(queue, settled, keys, "left_anti"), failures])

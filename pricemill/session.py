@@ -13,7 +13,7 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches per pharmacy or per day stay in a hash table instead of forcing a sort of the input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    # No row is too late for the streams, so their state is large and belongs on disk.
+    # The streaming aggregates keep a row per key for good, so their state belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
