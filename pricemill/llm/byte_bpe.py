@@ -11,7 +11,7 @@ Ids are binary values of little-endian unsigned 32-bit integers, as training loa
 
 import heapq
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
 from itertools import pairwise
 
@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricemill.llm.arrays import packed, text_udf, unpacked
+from pricemill.llm.arrays import in_chunks, packed, text_udf, unpacked
 from pricemill.llm.documents import whole_text
 from pricemill.llm.vocabulary import Vocabulary
 from pricemill.operators.staging import materialize
@@ -40,6 +40,7 @@ def encode_texts(
     docs: DataFrame,
     vocabulary: Vocabulary,
     *,
+    round_trip: bool = False,
     chunk_chars: int = CHUNK_CHARS,
     overlap_chars: int = OVERLAP_CHARS,
 ) -> DataFrame:
@@ -48,15 +49,29 @@ def encode_texts(
     A null or empty text has no ids, and the spelling of a special token is ordinary text. Of equal
     pairs the leftmost merges first. Repeated rows are each encoded; other columns are ignored. The
     chunk sizes never change the ids, provided that the pattern matches every character and does not
-    look behind.
+    look behind. `round_trip` adds the bytes that the ids are `decoded` to, in the same pass.
     """
     if chunk_chars < 1 or overlap_chars < 0:
         raise ValueError("a chunk needs a character, and the overlap cannot be negative")
     encoder = Encoder(vocabulary, chunk_chars, overlap_chars)
     texts, is_long = docs.select("doc_id", whole_text()), F.length("text") > chunk_chars
-    short = texts.where(~is_long).select("doc_id", text_udf(encoder.encode, "binary")("text"))
+    long = _encode_in_chunks(texts.where(is_long), encoder)
+    if round_trip:
+        long = long.withColumn("decoded", decode_ids("ids", vocabulary))
+    decode = _decoder(vocabulary)
 
-    long = materialize(texts.where(is_long).withColumn("serial", F.monotonically_increasing_id()))
+    def encode_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in in_chunks(batches):
+            ids = pa.array(map(encoder.text_ids, rows["text"].to_pylist()), pa.binary())
+            checked = {"decoded": decode(ids)} if round_trip else {}
+            yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ids, **checked})
+
+    short = texts.where(~is_long).mapInArrow(encode_in_place, long.schema)
+    return long.union(short).selectExpr("*", "octet_length(ids) DIV 4 AS n_tokens")
+
+
+def _encode_in_chunks(texts: DataFrame, encoder: "Encoder") -> DataFrame:
+    long = materialize(texts.withColumn("serial", F.monotonically_increasing_id()))
     spread = ["serial", "start"]
     encoded = (
         long.select("serial", "text")
@@ -73,8 +88,7 @@ def encode_texts(
         .groupBy("serial")
         .agg(F.expr("listagg(ids) WITHIN GROUP (ORDER BY start) AS ids"))
     )
-    rows = long.join(encoded, "serial").select("doc_id", "ids").union(short)
-    return rows.selectExpr("*", "octet_length(ids) DIV 4 AS n_tokens")
+    return long.join(encoded, "serial").select("doc_id", "ids")
 
 
 def decode_ids(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -82,6 +96,10 @@ def decode_ids(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     The result is binary, since a part of a text's ids may end inside a character.
     """
+    return text_udf(_decoder(vocabulary), "binary")(F.coalesce(ids, F.lit(b"")))
+
+
+def _decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
     by_id = {rank: token for token, rank in vocabulary.ranks.items()}
     tokens = pa.array([by_id.get(id_, b"") for id_ in range(max(by_id) + 2)], pa.large_binary())
 
@@ -90,7 +108,7 @@ def decode_ids(ids: Column | str, vocabulary: Vocabulary) -> Column:
         data, token_offsets = unpacked(tokens.take(np.minimum(values, len(tokens) - 1)))
         return packed(data, token_offsets[offsets])
 
-    return text_udf(decode, "binary")(F.coalesce(ids, F.lit(b"")))
+    return decode
 
 
 class Encoder:
@@ -118,10 +136,6 @@ class Encoder:
         """The ids of one text, taken in one piece."""
         return self._ids(self._pattern.findall(text))
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of texts that are one chunk each."""
-        return pa.array(map(self.text_ids, texts.to_pylist()), pa.binary())
-
     def cut(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The overlapping chunks of each text."""
         reach = self._chunk_chars + self._overlap_chars

@@ -8,7 +8,7 @@ checksum of the id, and mark the rest as `held_out`. A row without an id is in n
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricemill.llm.byte_bpe import decode_ids, encode_texts
+from pricemill.llm.byte_bpe import encode_texts
 from pricemill.llm.context_mixing import fit_context_mixing
 from pricemill.llm.jaccard_join import JaccardJoin
 from pricemill.llm.kd_search import quantized, top_inner_products
@@ -118,11 +118,12 @@ def token_digests(
 ) -> DataFrame:
     """Digests of each document's token ids, and of the bytes that these decode to."""
     vocabulary = Vocabulary.from_rank_file(tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
-    return encode_texts(read_table(spark, data_dir, "documents"), vocabulary).select(
+    docs = read_table(spark, data_dir, "documents")
+    return encode_texts(docs, vocabulary, round_trip=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode_ids("ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

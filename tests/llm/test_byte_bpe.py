@@ -45,13 +45,13 @@ def test_any_chunking_gives_the_ids_of_the_whole_text(
 
 def test_odd_rows_make_the_round_trip(spark, vocabulary, library_ids):
     rows = [*corpus.odd_rows(), (1, "ab" * 40_000)]
-    encoded = encode_texts(corpus.with_clashing_columns(corpus.documents(spark, rows)), vocabulary)
+    docs = corpus.with_clashing_columns(corpus.documents(spark, rows))
     expected = [
         (doc_id, library_ids(text), len(library_ids(text)) // 4, (text or "").encode())
         for doc_id, text, *_ in rows
     ]
-    found = encoded.withColumn("decoded", decode_ids("ids", vocabulary))
-    assert values(found) == corpus.in_order(expected)
+    found = encode_texts(docs, vocabulary, round_trip=True)
+    assert values(found, "doc_id", "ids", "n_tokens", "decoded") == corpus.in_order(expected)
 
 
 def test_every_assigned_character_is_split_alike(vocabulary, library_ids):
