@@ -163,7 +163,7 @@ def test_shortest_hops_equal_a_breadth_first_search(spark):
 
 
 def test_a_search_along_a_ladder_writes_its_frontiers_and_not_its_links(spark, monkeypatch):
-    depth, store, written = 12, staging._stored, []
+    depth, store, written = 50, staging._stored, []
 
     def counted(rows, folder):
         scan = store(rows, folder)
