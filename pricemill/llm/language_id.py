@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from pricemill.llm.arrays import row_sums, struct_of, text_udf, unpacked
 from pricemill.llm.documents import whole_text
-from pricemill.operators.keyed import narrowed
-from pricemill.operators.staging import Scratch
 
 UNDETERMINED = "und"
 
@@ -116,12 +114,6 @@ def _has_letter(text: Column) -> Column:
     return text.rlike(r"\p{L}")
 
 
-def _lowest_per_language(rows: DataFrame, order: list[Column | str], count: int) -> DataFrame:
-    """Spark applies such a limit in each task first, so a dominant language is no hot key."""
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
-
-
 @dataclass(frozen=True)
 class LanguageModel:
     """An automaton for each language, in the order of their names."""
@@ -139,30 +131,26 @@ class LanguageModel:
     ) -> "LanguageModel":
         """Learn from the rows with a `lang` and a letter in their `text`.
 
-        The sample is bounded: of each language, `documents_per_language` ids are drawn by hash, and
-        from all parts of their texts `passages_per_language` distinct passages of up to 128
-        characters. An automaton then takes about 2 MB, and more than `max_languages` are refused.
+        The sample is bounded: of each language, about `documents_per_language` rows are drawn by
+        hash, and from all parts of their texts at most `passages_per_language` distinct passages of
+        up to 128 characters. An automaton then takes about 2 MB, and more than `max_languages` are
+        refused.
         """
         labelled = docs.select("doc_id", F.col("lang").cast("string"), whole_text()).where(
             F.col("lang").isNotNull() & _has_letter(F.col("text"))
         )
-        labelled = labelled.withColumn("draw", F.xxhash64("doc_id", "lang"))
-        draws = _lowest_per_language(
-            labelled.select("lang", "draw"), ["draw"], documents_per_language
+        cut = F.regexp_extract_all(letters_only("text"), F.lit(f".{{1,{_PASSAGE_CHARS}}}"), 0)
+        place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("passage")))
+        built = (
+            _drawn(labelled, documents_per_language, max_languages)
+            .select("lang", F.explode_outer(cut).alias("passage"))
+            .distinct()
+            .withColumn("place", place)
+            .where(F.col("place") <= passages_per_language)
+            .groupBy("lang")
+            .applyInArrow(_build, "lang string, exemplar_bytes long, edges binary")
+            .collect()
         )
-        with Scratch() as scratch:
-            draws = scratch.materialize(draws)
-            if draws.where("place = 1").count() > max_languages:
-                raise ValueError(f"lang has more than {max_languages} values")
-            drawn = narrowed(labelled, draws, ["draw"], max_languages * documents_per_language)
-            cut = F.regexp_extract_all(letters_only("text"), F.lit(f".{{1,{_PASSAGE_CHARS}}}"), 0)
-            passages = drawn.select("lang", F.explode_outer(cut).alias("passage")).distinct()
-            built = (
-                _lowest_per_language(passages, [F.xxhash64("passage")], passages_per_language)
-                .groupBy("lang")
-                .applyInArrow(_build, "lang string, exemplar_bytes long, edges binary")
-                .collect()
-            )
         return cls(
             {
                 lang: Automaton(size, np.frombuffer(edges, np.int32).reshape(-1, 3))
@@ -190,6 +178,17 @@ class LanguageModel:
         return docs.withColumns({"lang_pred": lang, "score": score})
 
 
+def _drawn(labelled: DataFrame, wanted: int, max_languages: int) -> DataFrame:
+    """About `wanted` rows of each language and at least one, chosen at the scan by their hash."""
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / 2**53
+    cutoff = F.greatest(wanted / F.count("*"), F.min(draw))
+    cutoffs = labelled.groupBy("lang").agg(cutoff).take(max_languages + 1)
+    if len(cutoffs) > max_languages:
+        raise ValueError(f"lang has more than {max_languages} values")
+    cutoff_of = F.create_map(*[F.lit(value) for row in cutoffs for value in row])
+    return labelled.where(draw <= cutoff_of.cast("map<string, double>")[F.col("lang")])
+
+
 def _build(passages: pa.Table) -> pa.Table:
     exemplar = "\n".join(passages.sort_by("place")["passage"].to_pylist())
     size, edges = Automaton.of(exemplar.encode())
