@@ -8,17 +8,15 @@ cheapest sequence that has room.
 
 import heapq
 from collections.abc import Iterator, Sequence
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricemill.llm.byte_bpe import Encoder
+from pricemill.llm.bulk_encoding import encode_in_bulk
 from pricemill.llm.documents import in_blocks, whole_text
 from pricemill.llm.vocabulary import Vocabulary
 
@@ -59,11 +57,11 @@ def pack_documents(
     if capacity < 1:
         raise ValueError("a sequence must hold a token")
     groups, _ = in_blocks(docs.select("doc_id", whole_text()), group_bytes)
-    encoder = _DocumentEncoder(vocabulary, end_id)
+    end = end_id.to_bytes(4, "little")
 
     def pack(group: pa.Table) -> pa.Table:
         group = group.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        ids = [encoder.ids(text) for text in group["text"].to_pylist()]
+        ids = [own + end for own in encode_in_bulk(group["text"], vocabulary).to_pylist()]
         lengths = [len(each) // 4 for each in ids]
         pieces = list(balanced_pieces(lengths, capacity, attention_weight))
         document, start, length, sequence, offset = np.array(pieces).T
@@ -135,26 +133,3 @@ def balanced_pieces(
         yield Piece(document, start, length, sequence, used)
         cost += piece_cost(length, attention_weight)
         heapq.heappush(by_room, (used + length, cost, sequence))
-
-
-class _DocumentEncoder:
-    """Encodes documents with tables that are built once per task."""
-
-    def __init__(self, vocabulary: Vocabulary, end_id: int) -> None:
-        self._vocabulary = vocabulary
-        self._end = end_id.to_bytes(4, "little")
-
-    @cached_property
-    def _encoding(self) -> tiktoken.Encoding:
-        ranks, pattern = self._vocabulary.ranks, self._vocabulary.pattern
-        return tiktoken.Encoding(
-            "packing", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}
-        )
-
-    def ids(self, text: str) -> bytes:
-        try:
-            ids = self._encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4")
-        except ValueError:
-            # The library's pattern matcher gives up on a million white space characters in a row.
-            return Encoder(self._vocabulary).text_ids(text) + self._end
-        return ids.tobytes() + self._end

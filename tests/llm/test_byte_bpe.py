@@ -4,9 +4,11 @@ import random
 import unicodedata
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
+from pricemill.llm.bulk_encoding import encode_in_bulk
 from pricemill.llm.byte_bpe import Encoder, decode_ids, encode_texts, merge_by_heap, merge_by_scan
 from pricemill.llm.vocabulary import Vocabulary, tokenizer_file
 from tests.llm import corpus
@@ -62,6 +64,11 @@ def test_every_assigned_character_is_split_alike(vocabulary, library_ids):
     assert Encoder(vocabulary).text_ids(text) == library_ids(text)
 
 
+def test_encoding_distinct_words_gives_the_ids_of_the_whole_texts(vocabulary, library_ids):
+    texts = [*tricky_texts(500), "", "! !", "!! ! !! ", " !"]
+    assert encode_in_bulk(pa.array(texts), vocabulary).to_pylist() == list(map(library_ids, texts))
+
+
 def test_both_ways_to_merge_agree(vocabulary):
     for data in map(str.encode, [*tricky_texts(200), "a" * 37]):
         assert merge_by_heap(data, vocabulary.ranks) == merge_by_scan(data, vocabulary.ranks)
