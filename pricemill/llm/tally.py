@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from pricemill.llm.arrays import offsets_of, packed, text_spans, unpacked
 from pricemill.llm.documents import in_blocks
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 5 << 20
 
 _BLOCKS_PER_RANGE = 2
 
