@@ -6,8 +6,10 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricemill.operators.staging import Scratch
+from pricemill.operators.staging import Scratch, materialize
 
+# What a row weighs besides its text, so that empty texts fill blocks too.
+_ROW_BYTES = 16
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -40,15 +42,37 @@ def unwrapped(rows: DataFrame, results: Mapping[str, Column | str]) -> DataFrame
     return rows.select(*columns.values())
 
 
+def spread_repeats(
+    rows: DataFrame, hash_name: str, weight: Column, max_weight: int
+) -> tuple[DataFrame, int]:
+    """The rows with a hash column that is safe to partition by, and their total `weight`.
+
+    Repeated rows hash alike and would meet in one task. Where they weigh more than `max_weight`
+    together, each gets a hash of its own, which is written out so that a task that is run again
+    sees the same one. All other rows keep their hash.
+    """
+    loads = rows.groupBy(hash_name).agg(F.sum(weight).alias("load"), F.count("*").alias("repeats"))
+    is_heavy = (F.col("repeats") > 1) & (F.col("load") > max_weight)
+    total, has_heavy = loads.agg(F.zeroifnull(F.sum("load")), F.bool_or(is_heavy)).first()
+    if not has_heavy:
+        return rows, total
+    heavy = materialize(loads.where(is_heavy).select(hash_name))
+    own_hash = F.xxhash64(hash_name, F.monotonically_increasing_id())
+    parted = materialize(rows.join(heavy, hash_name, "left_semi").withColumn(hash_name, own_hash))
+    return rows.join(heavy, hash_name, "left_anti").unionByName(parted), total
+
+
 def in_blocks(texts: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
     """Deal rows by hash into blocks with about `block_bytes` of `text`; also give their number.
 
-    The number grows with the table, and a row's `block` depends on nothing but the data. Copies of
-    a text under different ids are spread like any other rows.
+    The number grows with the table. Copies of a text are spread like any other rows, and so are
+    the repeats of one row if they would fill more than a quarter of a block.
     """
-    total = texts.agg(F.sum(F.octet_length("text").cast("long") + 16)).first()[0] or 0
+    weight = F.octet_length("text").cast("long") + _ROW_BYTES
+    hashed = texts.withColumn("block", F.xxhash64("doc_id", "text"))
+    hashed, total = spread_repeats(hashed, "block", weight, block_bytes // 4)
     blocks = total // block_bytes + 1
-    return texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))), blocks
+    return hashed.withColumn("block", F.pmod("block", F.lit(blocks))), blocks
 
 
 @contextmanager
