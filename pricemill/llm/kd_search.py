@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricemill.llm.arrays import rows_and_places
+from pricemill.llm.documents import spread_repeats
 from pricemill.operators.staging import materialize
 
 _NO_SCORE = -(2**63) + 1
@@ -56,7 +57,8 @@ def top_inner_products(
     rows.
     """
     parallelism = vectors.sparkSession.sparkContext.defaultParallelism
-    vector_count = vectors.count()
+    hashed = vectors.selectExpr("vec_id", "vector", "xxhash64(vec_id, vector) AS hash")
+    vectors, vector_count = spread_repeats(hashed, "hash", F.lit(1), shard_rows // 4)
     busy_cores = min(parallelism, vector_count // _LEAST_SHARD_ROWS)
     shards = max(vector_count // shard_rows + 1, busy_cores)
     queries = materialize(
@@ -67,7 +69,7 @@ def top_inner_products(
     vectors = vectors.selectExpr(
         "vec_id",
         "vector",
-        f"pmod(xxhash64(vec_id, vector), {shards}) AS shard",
+        f"pmod(hash, {shards}) AS shard",
         f"explode(sequence(0L, {blocks - 1})) AS block",
     )
     home = F.col("block") % shards

@@ -35,6 +35,12 @@ def test_shards_and_blocks_find_the_exact_best(spark, dimensions, levels):
     assert search(spark, rows, shard_rows=90, block_rows=20, leaf_rows=4) == every_pair(rows, 5)
 
 
+def test_a_third_of_the_rows_may_repeat_one_row(spark):
+    points = np.random.default_rng(3).integers(-50, 50, (200, 4)) / 256
+    rows = [*enumerate(points.tolist()), *[(7, [0.25] * 4)] * 100]
+    assert search(spark, rows, shard_rows=40, leaf_rows=4) == every_pair(rows, 5)
+
+
 def test_odd_vectors(spark):
     large = 2.0**21 + 1
     usable = [(0, [large, 1.0]), (1, [large, 1 / 256]), (2, [-1.0]), (2, [-1.0]), (10, [])]
