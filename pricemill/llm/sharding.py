@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricemill.llm.documents import unwrapped, whole_text, wrapped
+from pricemill.llm.documents import spread_repeats, unwrapped, whole_text, wrapped
 from pricemill.operators.staging import Scratch, materialize
 
 SHARD_BYTES = 16 << 20
@@ -32,14 +32,16 @@ class Page(NamedTuple):
     entries: DataFrame
 
 
-def hash_path() -> Column:
-    """The deepest bucket that a document can be in: a 1 and all bits of its hash."""
-    bits = F.shiftrightunsigned(F.xxhash64("doc_id", whole_text()), 64 - HASH_BITS)
-    return (bits + (1 << HASH_BITS)).alias("path")
+def _with_paths(docs: DataFrame, max_bytes: int) -> tuple[DataFrame, int]:
+    """Each `doc` with its `n_bytes` and `path`, and about how many bytes there are in all.
 
-
-def _size() -> Column:
-    return F.octet_length(whole_text()).cast("long").alias("n_bytes")
+    The path is the deepest bucket that a document can be in: a 1 and all bits of its hash.
+    """
+    size = F.octet_length(whole_text()).cast("long").alias("n_bytes")
+    hashed = wrapped(docs, size, F.xxhash64("doc_id", whole_text()).alias("hash"))
+    rows, total = spread_repeats(hashed, "hash", F.greatest("n_bytes", F.lit(1)), max_bytes)
+    path = F.shiftrightunsigned("hash", 64 - HASH_BITS) + (1 << HASH_BITS)
+    return rows.select("doc", "n_bytes", path.alias("path")), total
 
 
 def _prefix(depth: int) -> Column:
@@ -47,12 +49,12 @@ def _prefix(depth: int) -> Column:
 
 
 def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
-    """The rows with `n_bytes`, `shard_id`, `shard_depth` and `shard_bytes`.
+    """The rows with `n_bytes`, `hash_path`, `shard_id`, `shard_depth` and `shard_bytes`.
 
     A row weighs the UTF-8 bytes of its text; a null or empty text weighs nothing. The hash covers
-    id and text, so copies of a text are spread, and so are rows that share or lack an id. A shard
-    of exactly `max_bytes` is not split. One can be larger only if no bit can split it: it is then a
-    single text over the limit, or the repeats of one row.
+    id and text, so copies of a text are spread, and so are rows that share or lack an id. Repeated
+    rows stay together if they fit a shard, and otherwise get a hash each. A shard of exactly
+    `max_bytes` is not split. One is larger only if it is a single text over the limit.
     """
     if max_bytes < 1:
         raise ValueError("a shard must hold a byte")
@@ -62,11 +64,11 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
         joined = rows.withColumn("prefix", _prefix(page.depth)).join(entries, "prefix", "left")
         return joined.withColumn("shard", F.coalesce("shard", "found")).drop("found")
 
-    rows = wrapped(docs, hash_path(), _size(), F.lit(None).alias("shard"))
+    rows, total_bytes = _with_paths(docs, max_bytes)
+    directory = build_directory(rows, total_bytes, max_bytes)
+    placed = reduce(look_up, directory, rows.withColumn("shard", F.lit(None)))
     fields = {f"shard_{name}": f"shard.{name}" for name in ("id", "depth", "bytes")}
-    return unwrapped(
-        reduce(look_up, build_directory(docs, max_bytes), rows), {"n_bytes": "n_bytes", **fields}
-    )
+    return unwrapped(placed, {"n_bytes": "n_bytes", "hash_path": "path", **fields})
 
 
 def write_shards(docs: DataFrame, path: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -76,18 +78,20 @@ def write_shards(docs: DataFrame, path: str, max_bytes: int = SHARD_BYTES) -> Da
     `path` must not exist yet.
     """
     assigned = assign_shards(docs, max_bytes)
-    in_order = assigned.repartition("shard_id").sortWithinPartitions("shard_id", hash_path())
+    in_order = assigned.repartition("shard_id").sortWithinPartitions("shard_id", "hash_path")
     in_order.write.partitionBy("shard_id").parquet(path)
     return docs.sparkSession.read.schema(assigned.schema).parquet(path)
 
 
-def build_directory(docs: DataFrame, max_bytes: int) -> list[Page]:
-    """The pages of the directory. The first is sized by the corpus and is mostly the only one."""
+def build_directory(rows: DataFrame, total_bytes: int, max_bytes: int) -> list[Page]:
+    """The pages of the directory for rows with `path` and `n_bytes`.
+
+    The first page is sized by `total_bytes` and is mostly the only one.
+    """
     pages = []
     with Scratch() as scratch:
-        pending = scratch.materialize(docs.select(hash_path(), _size()))
-        total = pending.agg(F.sum("n_bytes")).first()[0] or 0
-        top, depth = 0, (total // max_bytes).bit_length() + _SPARE_BITS
+        pending = scratch.materialize(rows.select("path", "n_bytes"))
+        top, depth = 0, (total_bytes // max_bytes).bit_length() + _SPARE_BITS
         while True:
             pages.append(Page(depth, materialize(_entries(pending, top, depth, max_bytes))))
             heavy = pages[-1].entries.where("shard IS NULL")

@@ -4,14 +4,14 @@ import re
 
 import pytest
 
-from pricemill.llm.sharding import HASH_BITS, assign_shards, hash_path, write_shards
+from pricemill.llm.sharding import HASH_BITS, assign_shards, write_shards
 from tests.llm import corpus
 from tests.support import planned, values
 
 
 def split(rows, limit, depth=0):
     total = sum(size for _, size in rows)
-    if total <= limit or len({path for path, _ in rows}) == 1:
+    if total <= limit or len(rows) == 1:
         return [(path, size, path >> HASH_BITS - depth, depth, total) for path, size in rows]
     halves = [[row for row in rows if row[0] >> HASH_BITS - depth - 1 & 1 == bit] for bit in (0, 1)]
     return [placed for half in halves for placed in split(half, limit, depth + 1)]
@@ -21,15 +21,34 @@ def split(rows, limit, depth=0):
 def test_only_oversized_buckets_are_split(spark, limit):
     rows = [(n, corpus.prose(n if n % 3 else 0)) for n in range(400)] + corpus.odd_rows()
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows))
-    hashed = values(docs.select(hash_path(), "text"))
-    sizes = [(path, len((text or "").encode())) for path, text in hashed]
     assigned = assign_shards(docs, limit)
-    found = assigned.select(hash_path(), "n_bytes", "shard_id", "shard_depth", "shard_bytes")
+    assert values(assigned, "doc_id", "text") == values(docs, "doc_id", "text")
+    hashed = values(assigned, "hash_path", "text")
+    sizes = [(path, len((text or "").encode())) for path, text in hashed]
+    found = assigned.select("hash_path", "n_bytes", "shard_id", "shard_depth", "shard_bytes")
     assert values(found) == sorted(split(sizes, limit))
-    assert assigned.columns[:-4] == docs.columns
+    assert assigned.columns[:-5] == docs.columns
     assert not re.search("Python|Arrow|Pandas", planned(assigned))
 
 
+def test_a_growing_corpus_moves_documents_only_into_parts_of_their_shards(spark):
+    texts = [corpus.prose(n) for n in range(200)]
+    before, after = (
+        values(assign_shards(corpus.documents(spark, part), 9_000), "doc_id", "shard_id")
+        for part in (texts[:60], texts)
+    )
+    assert before != after[:60]
+    assert all(bin(new).startswith(bin(old)) for (_, old), (_, new) in zip(before, after))
+
+
+def test_the_repeats_of_one_row_are_split_until_every_shard_fits(spark):
+    rows = [(n, corpus.prose(n)) for n in range(200)] + [(7, corpus.prose(7))] * 100
+    docs = corpus.documents(spark, rows)
+    assigned = assign_shards(docs, 5_000)
+    assert values(assigned, *docs.columns) == values(docs)
+    assert max(size for _, size in values(assigned.groupBy("shard_id").sum("n_bytes"))) <= 5_000
+
+
 def test_a_bucket_on_the_limit_stays_whole(spark):
     docs = corpus.documents(spark, ["é" * 3, "abcd"])
     assert values(assign_shards(docs, 10), "shard_bytes") == [10, 10]
