@@ -1,6 +1,8 @@
 """Folders on whatever file system Spark is set up for: local, HDFS or an object store."""
 
+import re
 import uuid
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -9,7 +11,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # Asking by the full name takes one call to the JVM instead of one for each package.
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -39,12 +42,28 @@ def file_version(spark: SparkSession, path: str) -> str:
     return f"{status.getLen()}-{status.getModificationTime()}"
 
 
-def child_names(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
+class Listing(Sequence[str]):
+    """The sorted names in a folder that match a glob `pattern`; none if it does not exist.
+
+    The names stay in the JVM, and only those that are looked at are fetched.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, pattern: str) -> None:
+        literal_path = re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+        file_system, location = _resolve(spark, f"{literal_path}/{pattern}")
+        self._entries = file_system.globStatus(location) or ()
+
+    def __len__(self) -> int:
+        return len(self._entries)
+
+    def __getitem__(self, place: int) -> str:
+        return self._entries[place].getPath().getName()
+
+
+def create_empty_file(spark: SparkSession, path: str) -> None:
+    """Make a file without content, unless there is one."""
     file_system, location = _resolve(spark, path)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    file_system.createNewFile(location)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -1,7 +1,7 @@
 """Tables that can be replaced or appended to without ever being seen half written.
 
-Every write goes to a new numbered folder and counts once Spark has put its `_SUCCESS` marker
-there. The table is its last replacement plus the appends after it:
+Every write goes to a new numbered folder and counts once its `_SUCCESS` marker is there. The table
+is its last replacement plus the appends after it:
 
     prices/commit=00000001-replace/
     prices/commit=00000002-append-session-2/
@@ -14,6 +14,7 @@ point leaves the old content whole. A table has one writer at a time.
 """
 
 import re
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -24,6 +25,8 @@ from pyspark.sql.types import StructType
 from pricemill.sources import folders
 
 _COMMIT_FOLDER = re.compile(r"commit=(\d+)-(replace|append|since\d+)(?:-(.+))?")
+_COMMIT_GLOB = "commit=" + "[0-9]" * 8 + "-{replace,append,since[0-9]}*"
+_MARKER = "_SUCCESS"
 
 
 class MissingTableError(FileNotFoundError):
@@ -46,6 +49,10 @@ class Commit(NamedTuple):
         return 0 if self.kind == "replace" else int(self.kind.removeprefix("since"))
 
 
+def _folder_name(number: int, *parts: str | None) -> str:
+    return "-".join(filter(None, [f"commit={number:08d}", *parts]))
+
+
 def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows, which the optimizer removes from any plan it is part of."""
     return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
@@ -96,17 +103,19 @@ class Table:
 
     def current_commits(self) -> list[Commit]:
         """The finished writes that make up the table, oldest first. Earlier ones are obsolete."""
-        current = []
-        for commit in reversed(self._commits()):
-            is_obsolete = current and commit.number >= current[-1].first_number
-            if not is_obsolete and self._is_finished(commit):
+        names, current = self._folder_names(), []
+        place = len(names)
+        while place:
+            place -= 1
+            if self._is_finished(commit := self._commit(names[place])):
                 current.append(commit)
+                if commit.kind != "append":
+                    place = bisect_left(names, _folder_name(commit.first_number), hi=place)
         return current[::-1]
 
     def find(self, tag: str) -> Commit | None:
         """The finished write with this tag, if there is one."""
-        tagged = (commit for commit in self._commits() if commit.tag == tag)
-        return next(filter(self._is_finished, tagged), None)
+        return next(filter(self._is_finished, self._tagged(tag)), None)
 
     def read(self) -> DataFrame:
         """The rows that the table holds now. Later writes do not change the returned frame."""
@@ -142,29 +151,44 @@ class Table:
         """Add `rows` to the table and return them as written."""
         return self._write(rows, "append", tag)
 
+    def prepare_append(self, rows: DataFrame, tag: str) -> None:
+        """Write `rows` ahead. They join the table only when their tag is given to `confirm`."""
+        self._write(rows, "append", tag, False)
+
+    def confirm(self, tag: str) -> None:
+        """Let the write count that `prepare_append` has just completed under this tag."""
+        folders.create_empty_file(self.spark, f"{self._tagged(tag)[-1].path}/{_MARKER}")
+
     def replace_since(self, first: Commit, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Put `rows` in place of a current commit and all after it, and return them as written."""
         kind = f"since{first.first_number}" if first.first_number else "replace"
         return self._write(rows, kind, tag)
 
-    def _write(self, rows: DataFrame, kind: str, tag: str | None) -> DataFrame:
+    def _write(self, rows: DataFrame, kind: str, tag: str | None, finish: bool = True) -> DataFrame:
         """A write whose tag has been written before is skipped, so retries repeat no rows."""
         commit = self.find(tag) if tag else None
         if commit is None:
-            number = max((earlier.number for earlier in self._commits()), default=0) + 1
-            name = "-".join(filter(None, [f"commit={number:08d}", kind, tag]))
-            commit = Commit(number, kind, tag, f"{self.path}/{name}")
+            names = self._folder_names()
+            number = self._commit(names[-1]).number + 1 if names else 1
+            commit = self._commit(_folder_name(number, kind, tag))
             (
                 rows.write.format(self._format)
                 .options(**self._options)
-                .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+                .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", finish)
                 .save(commit.path, partitionBy=self._partition_by or None)
             )
         return self.read_commits([commit], rows.schema)
 
-    def _commits(self) -> list[Commit]:
-        matches = map(_COMMIT_FOLDER.fullmatch, folders.child_names(self.spark, self.path))
-        return [Commit(int(m[1]), m[2], m[3], f"{self.path}/{m[0]}") for m in matches if m]
+    def _folder_names(self, ending: str = "") -> Sequence[str]:
+        return folders.Listing(self.spark, self.path, _COMMIT_GLOB + re.escape(ending))
+
+    def _tagged(self, tag: str) -> list[Commit]:
+        commits = map(self._commit, self._folder_names(ending=f"-{tag}"))
+        return [commit for commit in commits if commit.tag == tag]
+
+    def _commit(self, name: str) -> Commit:
+        number, kind, tag = _COMMIT_FOLDER.match(name).groups()
+        return Commit(int(number), kind, tag, f"{self.path}/{name}")
 
     def _is_finished(self, commit: Commit) -> bool:
-        return folders.exists(self.spark, f"{commit.path}/_SUCCESS")
+        return folders.exists(self.spark, f"{commit.path}/{_MARKER}")

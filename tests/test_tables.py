@@ -1,7 +1,7 @@
 """Writable tables and the workspace."""
 
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 from urllib.parse import urlparse
 
 import pytest
@@ -50,6 +50,38 @@ def test_a_tagged_write_happens_once(spark, table):
     assert values(table.read(), "id") == [0, 1]
 
 
+def test_a_tag_is_not_mistaken_for_the_end_of_another_or_for_a_pattern(spark, table):
+    tags = ["old-batch-1", "batch-1", "batch-(1)+"]
+    for id_, tag in enumerate(tags * 2):
+        table.append(spark.range(id_, id_ + 1), tag)
+    assert values(table.read(), "id") == [0, 1, 2]
+    assert table.find("batch-?") is None
+
+
+def test_a_long_history_is_not_walked_through(spark, table):
+    table.replace(spark.range(1))
+    for number in range(2, 1000):
+        obsolete = Path(table.path) / f"commit={number:08d}-since2-batch-{number}"
+        obsolete.mkdir()
+        (obsolete / "_SUCCESS").touch()
+    fetch = folders.Listing.__getitem__
+    with patch.object(folders.Listing, "__getitem__", autospec=True, side_effect=fetch) as fetched:
+        table.replace_since(table.current_commits()[-1], spark.range(5, 6), "batch-1000")
+        table.append(spark.range(9, 10), "batch-500")
+        assert values(table.read(), "id") == [0, 5]
+    assert fetched.call_count < 40
+
+
+def test_a_prepared_append_counts_once_and_only_when_confirmed(spark, table):
+    table.append(spark.range(1))
+    table.prepare_append(spark.range(1, 2), "session-1")
+    assert (values(table.read(), "id"), table.find("session-1")) == ([0], None)
+    for id_ in (2, 3):
+        table.prepare_append(spark.range(id_, id_ + 1), "session-1")
+        table.confirm("session-1")
+    assert values(table.read(), "id") == [0, 2]
+
+
 def test_partitioned_appends_read_as_one_table(spark, tmp_path):
     table = Table(spark, str(tmp_path / "table"), "part string, id bigint", partition_by=["part"])
     for rows in (0, 1, 2):
