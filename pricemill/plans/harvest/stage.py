@@ -1,9 +1,10 @@
 """Run one phase of a harvest so that it can be stopped at any point and started again.
 
 A run is a session. It first writes the answers that it has chosen, and derives everything else from
-that one write: result rows, errors, quarantine, failures and, last of all, the log. Each of these
-writes carries the session as its tag. After a stop, the next run finishes the interrupted session
-from its stored answers, skipping the writes that were completed, before it looks for new work.
+that one write: result rows, errors, quarantine, failures and the log. These are written side by
+side with the session as their tag, and the log counts only once all others do. After a stop, the
+next run finishes the interrupted session from its stored answers, skipping the writes that were
+completed, before it looks for new work.
 """
 
 from collections.abc import Callable
@@ -81,13 +82,18 @@ class Stage:
 
     def _publish(self, answers: DataFrame, session: int) -> None:
         tag = self._tag(session)
-        ordered, *_ = run_together(
-            partial(Session, answers, self.phase), *self._writes(answers, tag)
+        run_together(
+            partial(self._write_numbered, answers, session),
+            partial(self._write_by_outcome, answers, tag),
         )
+        self.log.confirm(tag)
+
+    def _write_numbered(self, answers: DataFrame, session: int) -> None:
         last_seq = self.log.read().agg(F.max("seq")).first()[0] if self.log.exists() else 0
-        self.log.append(ordered.log_lines(session, last_seq), tag)
+        lines = Session(answers, self.phase).log_lines(session, last_seq)
+        self.log.prepare_append(lines, self._tag(session))
 
-    def _writes(self, answers: DataFrame, tag: str) -> list[Callable[[], DataFrame]]:
+    def _write_by_outcome(self, answers: DataFrame, tag: str) -> None:
         def having(outcomes: tuple[str, ...], *columns: str) -> DataFrame:
             matching = answers.where(F.col("outcome").isin(*outcomes))
             return matching.selectExpr(*self.phase.request, *columns, "seq")
@@ -102,7 +108,7 @@ class Stage:
         if self.phase is COMBOS:
             suspect = having(QUARANTINED, "outcome AS reason", "detail AS drug_equivalents")
             writes.append((self.quarantine.replace, suspect))
-        return [partial(write, frame, tag) for write, frame in writes]
+        run_together(*[partial(write, frame, tag) for write, frame in writes])
 
 
 class StoredStage(Stage):
@@ -118,17 +124,17 @@ class StoredStage(Stage):
         self.queue = workspace.table("failed_requests")
         self.log = workspace.table("run_log")
 
-    def _publish(self, answers: DataFrame, session: int) -> None:
+    def _write_numbered(self, answers: DataFrame, session: int) -> None:
         tag, queue = self._tag(session), self.queue.read_or_empty()
-        ordered, (line_no, failure_id, seq, session_id), *_ = run_together(
-            partial(Session, answers, self.phase), self._last_numbers, *self._writes(answers, tag)
+        ordered, (line_no, failure_id, seq, session_id) = run_together(
+            partial(Session, answers, self.phase), self._last_numbers
         )
         session_id += 1
         run_together(
             lambda: self.stored.append(ordered.stored_rows(line_no), tag),
             lambda: self.queue.replace(ordered.updated_queue(queue, session_id, failure_id), tag),
+            lambda: self.log.prepare_append(ordered.log_lines(session_id, seq), tag),
         )
-        self.log.append(ordered.log_lines(session_id, seq), tag)
 
     def _last_numbers(self) -> tuple[int, int, int, int]:
         """The highest line number, failure id, log line and session of the phase that are in use.
