@@ -40,7 +40,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--save", action="store_true", help="write each result to OUT/results/JOB")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print")
     run.add_argument("--csv-dir", help="read CSV files from this folder instead of csv_files")
-    run.add_argument("--phase", choices=STAGE_NAMES, help="run only this stage of a full harvest")
+    run.add_argument("--phase", choices=STAGE_NAMES, help="run only this stage of a harvest")
     run.add_argument("--refresh", action="store_true", help="run complete harvest stages again")
     run.add_argument(
         "--location",

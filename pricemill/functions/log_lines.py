@@ -27,6 +27,7 @@ FAILURE_MARKER = f"{SEPARATOR}ERROR{SEPARATOR}{FAILURE_PREFIX}"
 _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3}"
 _REQUEST_OBJECT = """struct<
     drug_name: variant, drug_id: variant, qty: variant, pharmacy_id: variant, type: variant>"""
+_JSON_OPTIONS = {"ignoreNullFields": "false", "writeNonAsciiCharacterAsCodePoint": "true"}
 
 
 def line_time(line: Column) -> Column:
@@ -59,8 +60,13 @@ def request_columns(logged: Column) -> list[Column]:
 def request_message(phase: Phase) -> Column:
     """The message that records the request in the current row as answered."""
     fields = (*phase.request, "type") if phase is ADJ else phase.request
-    options = {"ignoreNullFields": "false", "writeNonAsciiCharacterAsCodePoint": "true"}
-    return F.concat(F.lit(REQUEST_PREFIX), F.to_json(F.struct(*fields), options))
+    return F.concat(F.lit(REQUEST_PREFIX), F.to_json(F.struct(*fields), _JSON_OPTIONS))
+
+
+def quoted_row(row: Column) -> Column:
+    """A struct as JSON in which no value can be taken for a label of the line. Null stays null."""
+    # Spark puts no space after a key, so these colons are all inside strings.
+    return F.replace(F.to_json(row, _JSON_OPTIONS), F.lit(": "), F.lit(r"\u003a "))
 
 
 def failure_message(phase: Phase, last_success: Column, cause: Column) -> Column:

@@ -5,13 +5,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from pricemill.plans.drugs import identities, name_list, relations
-from pricemill.plans.harvest import full_catalog, names, single_stages, top_up
+from pricemill.plans.harvest import (
+    continuation,
+    full_catalog,
+    names,
+    single_stages,
+    top_up,
+    two_passes,
+)
 from pricemill.plans.models import coupon_prices, drug_classes, pharmacy_segments, request_failures
 from pricemill.plans.monitoring import attempts, responses, run_logs
-from pricemill.plans.pricing import catalog, comparisons, history, pharmacies
+from pricemill.plans.pricing import catalog, changes, comparisons, history, pharmacies
 from pricemill.plans.quality import completeness, reconciliation
-from pricemill.plans.recovery import anchors, backlog, repair, resume
-from pricemill.plans.upkeep import formatting, images, merging, result_files
+from pricemill.plans.recovery import anchors, backlog, finishing, repair, resume
+from pricemill.plans.upkeep import compaction, formatting, images, merging, result_files
 from pricemill.streaming import health, ingest, prices
 
 _JOBS = [
@@ -22,6 +29,8 @@ _JOBS = [
     single_stages.harvest_adjudications,
     full_catalog.harvest_full_catalog,
     top_up.top_up_prices_and_adjudications,
+    continuation.continue_stored_harvest,
+    two_passes.harvest_with_repair,
     formatting.format_drug_info,
     formatting.format_drug_combos,
     formatting.clean_price_rows,
@@ -34,6 +43,7 @@ _JOBS = [
     merging.remove_regenerated_combos,
     merging.upsert_prices,
     merging.upsert_drug_info,
+    compaction.compact_stored_tables,
     result_files.merge_info_files,
     result_files.load_combo_files,
     result_files.load_price_files,
@@ -55,6 +65,7 @@ _JOBS = [
     resume.resume_combo_harvest,
     resume.resume_price_harvest,
     resume.resume_adj_harvest,
+    finishing.finish_stopped_runs,
     resume.verify_checkpoints,
     resume.request_positions,
     attempts.dead_letters,
@@ -90,6 +101,7 @@ _JOBS = [
     history.price_history,
     history.weekly_price_moves,
     history.stale_price_requests,
+    changes.fresh_price_changes,
     pharmacies.pharmacy_directory,
     pharmacies.routing_by_pharmacy,
     pharmacies.approx_price_quantiles,

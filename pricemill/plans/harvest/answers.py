@@ -204,10 +204,15 @@ def newest_answers(captures: DataFrame, phase: Phase) -> DataFrame:
     return latest(attempts, phase.request, ["answered", "seq"]).drop("answered")
 
 
-def answer_requests(requests: DataFrame, captures: DataFrame, phase: Phase) -> DataFrame:
-    """The `newest_answers` to the given requests, and the answers that need no capture."""
+def answer_requests(
+    requests: DataFrame,
+    captures: DataFrame,
+    phase: Phase,
+    choose: Callable[[DataFrame, Phase], DataFrame] = newest_answers,
+) -> DataFrame:
+    """The answer that `choose` gives to each of the requests, and those that need no capture."""
     requests = requests.select(*phase.request).distinct()
-    answers = newest_answers(captures, phase).join(requests, list(phase.request), "left_semi")
+    answers = choose(captures, phase).join(requests, list(phase.request), "left_semi")
     return union_all([answers, _answer_without_pharmacy(requests)]) if phase is ADJ else answers
 
 

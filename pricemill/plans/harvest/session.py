@@ -1,13 +1,21 @@
 """What one run of a phase leaves behind, in the layout of the stored tables.
 
-A session takes its requests in the order of their captures. That order numbers its rows, its log
-lines and its failures, and tells each failure which row was written last before it.
+A session takes its requests one after the other. That order numbers its rows, its log lines and its
+failures, and tells each failure which row was written last before it.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricemill.functions.log_lines import COMPLETED, failure_message, log_line, request_message
+from pricemill.functions.log_lines import (
+    COMPLETED,
+    failure_message,
+    log_line,
+    quoted_row,
+    request_message,
+)
 from pricemill.operators.keyed import lookup, union_all
 from pricemill.operators.ordered import numbered
 from pricemill.phases import ADJ, PRICES, Phase
@@ -18,68 +26,101 @@ from pricemill.sources.tables import single_row
 
 
 class Session:
-    """The answers of one run, each with its `turn` and the number of `rows_before` it."""
+    """The answers of one run, taken by `order` or else in the order of their captures.
+
+    `turns` has each answer with its `turn`, its `row_count` and the number of `rows_before` it.
+    """
 
-    def __init__(self, answers: DataFrame, phase: Phase) -> None:
-        self._phase = phase
+    def __init__(self, answers: DataFrame, phase: Phase, order: Sequence[str] = ()) -> None:
+        self.phase = phase
         self._unordered = answers
-        self._turns = answers.count()
-        self._answers = numbered(
+        self.turn_count = answers.count()
+        self.turns = numbered(
             answers.selectExpr("*", "zeroifnull(array_size(rows)) AS row_count"),
-            ["seq", *phase.request],
+            order or ["seq", *phase.request],
             "turn",
-            row_count=self._turns,
+            row_count=self.turn_count,
             sums_before={"rows_before": "row_count"},
         )
 
-    def stored_rows(self, last_line_no: int) -> DataFrame:
+    def stored_rows(self, last_line_no: int, *more_columns: str) -> DataFrame:
         """The result rows, numbered on from `last_line_no`."""
-        columns = [*RESULT_COLUMNS[self._phase.name], *["fetched_at"] * (self._phase is PRICES)]
-        rows = rows_as_stored(self._answers, self._phase)
-        return rows.selectExpr(f"rows_before + pos + {last_line_no} AS line_no", *columns)
+        columns = [*RESULT_COLUMNS[self.phase.name], *["fetched_at"] * (self.phase is PRICES)]
+        line_no = f"rows_before + pos + {last_line_no} AS line_no"
+        return rows_as_stored(self.turns, self.phase).selectExpr(line_no, *columns, *more_columns)
+
+    def request_lines(self, session_id: int, last_seq: int) -> DataFrame:
+        """One log line per request, numbered on from `last_seq`."""
+        return self._lines(self._messages(), session_id, last_seq)
 
     def log_lines(self, session_id: int, last_seq: int) -> DataFrame:
-        """One line per request and then the completion line, numbered on from `last_seq`.
+        """The `request_lines` and then the completion line."""
+        spark = self.turns.sparkSession
+        completion = single_row(spark, turn=self.turn_count + 1, level="INFO", message=COMPLETED)
+        return self._lines(self._messages().union(completion), session_id, last_seq)
+
+    def queue_rows(self, session_id: int, failure_id: Column) -> DataFrame:
+        """The requests that got no answer, in the layout of `failed_requests`."""
+        failures = self._failures().select(
+            failure_id.alias("failure_id"),
+            F.lit(self.phase.name).alias("phase"),
+            F.lit(session_id).cast("bigint").alias("session_id"),
+            F.col("captured_at").alias("failed_at"),
+            *self.phase.request,
+            F.col("detail").alias("error"),
+            "last_success_row",
+        )
+        return failures.withColumn("type", F.lit("COUPON")) if self.phase is ADJ else failures
 
-        A failure's line gives the number, within the session, of the last row before it.
-        """
-        phase, is_open = self._phase, F.col("outcome").isin(FAILED, *QUARANTINED)
+    def updated_queue(self, queue: DataFrame, session_id: int, last_failure_id: int) -> DataFrame:
+        """The repair queue without the requests that gave rows, and with the newly failed ones."""
+        keys = ["phase", *self.phase.request]
+        failures = self.queue_rows(session_id, F.col("turn") + last_failure_id)
+        unqueued = lookup(failures, queue.select(*keys).distinct(), keys, "left_anti")
+        settled = self._unordered.where("array_size(rows) > 0")
+        settled = settled.select(F.lit(self.phase.name).alias("phase"), *self.phase.request)
+        return union_all([lookup(queue, settled, keys, "left_anti"), unqueued])
+
+    def _failures(self) -> DataFrame:
+        """The turns without an answer, each with its `last_success_row` if there is one."""
+        last_rows = rows_as_stored(self.turns, self.phase).where("pos = row_count")
+        anchors = last_rows.select(
+            F.expr("rows_before + row_count AS rows_before"),
+            F.struct(*RESULT_COLUMNS[self.phase.name]).alias("last_success_row"),
+        )
+        return lookup(self.turns.where(F.col("outcome") == FAILED), anchors, ["rows_before"])
+
+    def _messages(self) -> DataFrame:
+        """A failure gives the number, within the session, of the last row before it."""
+        phase, is_open = self.phase, F.col("outcome").isin(FAILED, *QUARANTINED)
         cause = F.expr(f"IF(outcome = '{FAILED}', detail, outcome)")
         failure = failure_message(phase, F.expr("nullif(rows_before, 0)"), cause)
-        requests = self._answers.withColumn("type", F.lit("COUPON")).select(
+        return self.turns.withColumn("type", F.lit("COUPON")).select(
             "turn",
             F.when(is_open, "ERROR").otherwise("INFO").alias("level"),
             F.when(is_open, failure).otherwise(request_message(phase)).alias("message"),
         )
-        spark = requests.sparkSession
-        completion = single_row(spark, turn=self._turns + 1, level="INFO", message=COMPLETED)
-        return requests.union(completion).select(
+
+    def _lines(self, messages: DataFrame, session_id: int, last_seq: int) -> DataFrame:
+        return messages.select(
             (F.col("turn") + last_seq).alias("seq"),
-            F.lit(phase.name).alias("phase"),
+            F.lit(self.phase.name).alias("phase"),
             F.lit(session_id).cast("bigint").alias("session_id"),
             log_line(F.current_timestamp(), F.col("level"), F.col("message")).alias("line"),
         )
 
-    def updated_queue(self, queue: DataFrame, session_id: int, last_failure_id: int) -> DataFrame:
-        """The repair queue without the requests that gave rows, and with the newly failed ones."""
-        phase, keys = self._phase, ["phase", *self._phase.request]
-        own_phase = F.lit(phase.name).alias("phase")
-        last_rows = rows_as_stored(self._answers, phase).where("pos = row_count")
-        anchors = last_rows.select(
-            F.expr("rows_before + row_count AS rows_before"),
-            F.struct(*RESULT_COLUMNS[phase.name]).alias("last_success_row"),
-        )
-        failed = self._answers.where(F.col("outcome") == FAILED).select("*", own_phase)
-        unqueued = lookup(failed, queue.select(*keys).distinct(), keys, "left_anti")
-        failures = lookup(unqueued, anchors, ["rows_before"]).selectExpr(
-            *keys,
-            f"turn + {last_failure_id} AS failure_id",
-            f"{session_id}L AS session_id",
-            "captured_at AS failed_at",
-            "detail AS error",
-            "last_success_row",
-        )
-        if phase is ADJ:
-            failures = failures.withColumn("type", F.lit("COUPON"))
-        settled = self._unordered.where("array_size(rows) > 0").select(own_phase, *phase.request)
-        return union_all([lookup(queue, settled, keys, "left_anti"), failures])
+
+class CollectorSession(Session):
+    """A session that logs as the collector does.
+
+    Any answer counts as a request, even one that gives no rows, and a failure quotes its last
+    success row in full.
+    """
+
+    def _messages(self) -> DataFrame:
+        answered = self.turns.where(F.col("outcome") != FAILED).withColumn("type", F.lit("COUPON"))
+        requests = answered.select("turn", F.lit("INFO"), request_message(self.phase))
+        last_success = quoted_row(F.col("last_success_row"))
+        failure = failure_message(self.phase, last_success, F.col("detail"))
+        failures = self._failures().select("turn", F.lit("ERROR"), failure)
+        return requests.union(failures).toDF("turn", "level", "message")

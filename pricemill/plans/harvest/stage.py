@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricemill.operators.keyed import missing_keys, narrowed, union_all
+from pricemill.operators.keyed import missing_keys, narrowed
 from pricemill.operators.staging import materialize, run_together
 from pricemill.phases import ADJ, COMBOS, INFO, PRICES, Phase
 from pricemill.plans.harvest.answers import (
@@ -24,6 +24,7 @@ from pricemill.plans.harvest.answers import (
     answer_requests,
     result_rows,
 )
+from pricemill.plans.harvest.ledger import Ledger
 from pricemill.plans.harvest.session import Session
 from pricemill.sources.schemas import LANDED
 from pricemill.sources.workspace import Workspace
@@ -65,17 +66,25 @@ class Stage:
 
     def run(self, requests: DataFrame, captures: DataFrame) -> None:
         """Answer the requests that are not done yet. Failed and quarantined ones are not done."""
-        earlier = self.answers.current_commits()
-        if earlier:
-            if not self.is_complete():
-                self._publish(self.answers.read_commits(earlier[-1:]), session=len(earlier))
+        if self.answers.exists():
+            self.finish_interrupted()
             done = self.answers.read().where(F.col("outcome").isin(*ACCEPTED, ERROR))
             requests = materialize(missing_keys(requests, done, self.phase.request))
             captures = narrowed(captures, requests, self.phase.request)
+        self.record(answer_requests(requests, captures, self.phase))
+
+    def finish_interrupted(self) -> None:
+        """Make up for the writes that the last session did not get to, if it was stopped."""
+        earlier = self.answers.current_commits()
+        if earlier and not self.is_complete():
+            self._publish(self.answers.read_commits(earlier[-1:]), session=len(earlier))
 
-        session = len(earlier) + 1
-        answers = answer_requests(requests, captures, self.phase)
-        self._publish(self.answers.append(answers, self._tag(session)), session)
+    def record(self, answers: DataFrame) -> DataFrame:
+        """Make a new session of the answers and return them as written."""
+        session = len(self.answers.current_commits()) + 1
+        written = self.answers.append(answers, self._tag(session))
+        self._publish(written, session)
+        return written
 
     def _tag(self, session: int) -> str:
         return f"{self.phase.name}-session-{session}"
@@ -120,33 +129,8 @@ class StoredStage(Stage):
 
     def __init__(self, workspace: Workspace, phase: Phase) -> None:
         super().__init__(workspace, phase)
-        self.stored = workspace.table(phase.result_table)
-        self.queue = workspace.table("failed_requests")
-        self.log = workspace.table("run_log")
+        self._ledger = Ledger(workspace, phase)
+        self.log = self._ledger.log
 
     def _write_numbered(self, answers: DataFrame, session: int) -> None:
-        tag, queue = self._tag(session), self.queue.read_or_empty()
-        ordered, (line_no, failure_id, seq, session_id) = run_together(
-            partial(Session, answers, self.phase), self._last_numbers
-        )
-        session_id += 1
-        run_together(
-            lambda: self.stored.append(ordered.stored_rows(line_no), tag),
-            lambda: self.queue.replace(ordered.updated_queue(queue, session_id, failure_id), tag),
-            lambda: self.log.prepare_append(ordered.log_lines(session_id, seq), tag),
-        )
-
-    def _last_numbers(self) -> tuple[int, int, int, int]:
-        """The highest line number, failure id, log line and session of the phase that are in use.
-
-        A repaired failure has left the queue, but its id still marks the rows that it brought.
-        """
-        own_session = f"IF(phase = '{self.phase.name}', session_id, NULL) AS session_id"
-        numbers = union_all(
-            [
-                self.stored.read_or_empty().select("line_no", "failure_id"),
-                self.queue.read_or_empty().select("failure_id"),
-                self.log.read_or_empty().selectExpr("seq", own_session),
-            ]
-        )
-        return numbers.selectExpr(*(f"zeroifnull(max({name}))" for name in numbers.columns)).first()
+        self._ledger.prepare(partial(Session, answers, self.phase), self._tag(session))

@@ -6,9 +6,17 @@ from pyspark.sql import functions as F
 from pricemill.functions.numbers import integer_list
 from pricemill.operators.keyed import without_nulls
 from pricemill.phases import ADJ, PRICES, Phase
+from pricemill.sources.schemas import RESULT_COLUMNS
 from pricemill.sources.workspace import Workspace
 
 
+def any_request(phase: Phase) -> list[str]:
+    """SQL for `phase` and the request columns of all phases; those that it lacks are null."""
+    types = RESULT_COLUMNS[ADJ.name]
+    unused = [f"{types[name]}(NULL) AS {name}" for name in ADJ.request[len(phase.request) :]]
+    return [f"'{phase.name}' AS phase", *phase.request, *unused]
+
+
 def complete_requests(rows: DataFrame, phase: Phase) -> DataFrame:
     """The rows that name a whole request. `pharmacy_id` may be null, as some prices have none."""
     return without_nulls(rows, [column for column in phase.request if column != "pharmacy_id"])

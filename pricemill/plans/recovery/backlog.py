@@ -29,6 +29,11 @@ def _progress(workspace: Workspace, phase: Phase) -> DataFrame:
     return lookup(requests, done, ["drug_name"]).fillna(False, ["is_done"])
 
 
+def remaining_requests(workspace: Workspace, phase: Phase) -> DataFrame:
+    """The distinct requests of one phase that have no stored result."""
+    return _progress(workspace, phase).where("NOT is_done").select(*phase.request)
+
+
 def request_progress(workspace: Workspace) -> DataFrame:
     """Every distinct request that the stored tables call for, and whether it `is_done`."""
     return union_all(
@@ -58,7 +63,7 @@ def unanswered_requests(
     captures = workspace.read("captures")
 
     def unanswered(phase: Phase) -> DataFrame:
-        remaining = without_nulls(_progress(workspace, phase).where("NOT is_done"), phase.request)
+        remaining = without_nulls(remaining_requests(workspace, phase), phase.request)
         tried = remaining.join(newest_answers(captures, phase), list(phase.request), "left")
         is_open = F.col("outcome").isNull() | (F.col("outcome") == FAILED)
         return tried.where(is_open).selectExpr(

@@ -74,23 +74,36 @@ def entries_after(entries: DataFrame, checkpoint: Checkpoint, phase: Phase) -> D
     return entries.where(f"line_no >= {line_no} AND (line_no > {line_no} OR pos > {pos})")
 
 
+class Restart:
+    """A phase's `checkpoint`, whether that `is_listed`, and the work that follows it."""
+
+    def __init__(self, workspace: Workspace, phase: Phase) -> None:
+        entries = work_list(workspace, phase)
+        results = workspace.read_or_empty(phase.result_table)
+        self.checkpoint, self._entry_count = run_together(
+            lambda: find_checkpoint(workspace.read_or_empty("run_log"), results, phase),
+            entries.count,
+        )
+        rest = entries_after(entries, self.checkpoint, phase) if self.checkpoint else entries
+        self.is_listed = self.checkpoint is not None and rest is not None
+        self._work = entries.limit(0) if rest is None else rest
+
+    def batches(self, *columns: str) -> DataFrame:
+        """The given columns of the remaining entries, after their `position` and `batch_no`."""
+        work = numbered(self._work, ["line_no", "pos"], "position", row_count=self._entry_count)
+        return work.select("position", batch_no(), *columns)
+
+
 def _resume(workspace: Workspace, phase: Phase, columns: list[str]) -> DataFrame:
-    entries = work_list(workspace, phase)
-    results = workspace.read_or_empty(phase.result_table)
-    checkpoint, entry_count = run_together(
-        lambda: find_checkpoint(workspace.read_or_empty("run_log"), results, phase), entries.count
-    )
-    rest = entries_after(entries, checkpoint, phase) if checkpoint else entries
+    restart = Restart(workspace, phase)
 
     def report() -> None:
-        source, request = checkpoint or ("none", {})
-        is_listed = checkpoint is not None and rest is not None
-        workspace.report(f"{phase.name}_restart", source=source, on_work_list=is_listed, **request)
+        source, request = restart.checkpoint or ("none", {})
+        name = f"{phase.name}_restart"
+        workspace.report(name, source=source, on_work_list=restart.is_listed, **request)
 
     def write_batches() -> DataFrame:
-        work = entries.limit(0) if rest is None else rest
-        work = numbered(work, ["line_no", "pos"], "position", row_count=entry_count)
-        batches = work.select("position", batch_no(), "line_no", *columns)
+        batches = restart.batches("line_no", *columns)
         return workspace.table(f"{phase.name}_batches").replace(batches)
 
     return run_together(write_batches, report)[0]

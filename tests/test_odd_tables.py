@@ -108,8 +108,13 @@ def data_dir(spark, tmp_path_factory):
 @pytest.mark.parametrize(
     "name",
     [
+        "compact_stored_tables",
+        "continue_stored_harvest",
+        "finish_stopped_runs",
+        "fresh_price_changes",
         "harvest_adjudications",
         "harvest_drug_combos",
+        "harvest_with_repair",
         "match_anchors",
         "orphan_rows",
         "price_entry_census",
