@@ -49,14 +49,22 @@ def text_spans(texts: pa.Array | pa.ChunkedArray, limit: int = CHUNK_BYTES) -> I
     return spans(pc.binary_length(texts).to_numpy() + 1, limit)
 
 
+def release_memory() -> None:
+    """Give back what Arrow's pool keeps of freed arrays, which an idle worker holds for good."""
+    pa.default_memory_pool().release_unused()
+
+
 def text_udf(
     function: Callable[..., pa.Array], result_type: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Callable[..., Column]:
     """A column function that calls `function` with runs of texts and of any further arguments."""
 
     def apply(*columns: pa.Array) -> pa.Array:
-        parts = text_spans(columns[0], chunk_bytes)
-        return pa.concat_arrays([function(*(column[part] for column in columns)) for part in parts])
+        results = []
+        for part in text_spans(columns[0], chunk_bytes):
+            results.append(function(*(column[part] for column in columns)))
+            release_memory()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(apply, result_type)
 
@@ -81,6 +89,7 @@ def partial_sums(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
         *keys, amount = names = parts[0].column_names
         groups = pa.concat_tables(parts).group_by(keys, use_threads=False)
         sums = groups.aggregate([(amount, "sum")])
+        release_memory()
         return sums.rename_columns({f"{amount}_sum": amount}).select(names)
 
     held = []

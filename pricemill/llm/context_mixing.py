@@ -41,7 +41,7 @@ _GRAMS_AT_ONCE = 2048
 _MIXER_RATE = 0.08
 _MAP_RATE = 0.02
 _SEGMENT_VALUES = 1 << 19
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 3 << 20
 
 # For each bit of each byte, high to low: the bits before it behind a leading 1, and the bit itself.
 _NODES = (np.arange(256, 512)[:, None] >> np.arange(8, 0, -1)).astype(np.int32)

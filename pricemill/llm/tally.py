@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from pricemill.llm.arrays import offsets_of, packed, text_spans, unpacked
+from pricemill.llm.arrays import offsets_of, packed, release_memory, text_spans, unpacked
 from pricemill.llm.documents import in_blocks
 
 BLOCK_BYTES = 5 << 20
@@ -66,6 +66,7 @@ def map_with_counts(
     def answer(parcels: pa.Table) -> pa.Table:
         keys, bounds = unpacked(parcels["keys"], key_type)
         codes = pa.array(keys).dictionary_encode().indices.to_numpy()
+        release_memory()
         totals = np.bincount(codes, unpacked(parcels["counts"], np.uint32)[0]).astype(np.int64)
         return parcels.select(["block", "range"]).append_column(
             "totals", packed(totals[codes], bounds)
