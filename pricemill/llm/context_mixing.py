@@ -1,18 +1,24 @@
 """A byte-level language model by logistic context mixing, as in PAQ (Mahoney, 2005).
 
-Each bit of a text is predicted from the zero to five bytes before it, by counters in a hashed
-table. A mixer adds up their log-odds with weights that are chosen by a gate: the bit's place in its
-byte, and how much the two longest contexts have seen. An adaptive map then corrects the mixed
-log-odds.
+Each bit of a text is predicted from the zero to five bytes before it, by exact counts of what
+followed each of these contexts. A mixer adds up their log-odds with weights that are chosen by a
+gate: the bit's place in its byte, and how much the two longest contexts have seen. An adaptive map
+then corrects the mixed log-odds.
 
 All that the model sees of a position is its gram, the byte and the five before it. Training
 therefore counts the grams of the whole corpus, and both learning and scoring work once per distinct
 gram. The mixer and the map learn online, in parallel on parts of the grams, and are then averaged.
 They stay fixed while scoring, so that no text learns from another that is held out.
+
+The counts stay in a table whose number of parts grows with the distinct grams. Grams that agree in
+the last three bytes of their context share a part, which thus has all counts of their contexts of
+three bytes or more. Only the counts of shorter contexts, which the alphabet bounds, go to every
+task. To be scored, a block of texts sends its distinct grams to their parts, as one parcel each,
+and gets their costs back.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -21,13 +27,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pricemill.llm import arrays
-from pricemill.llm.documents import stepwise, whole_text
+from pricemill.llm.documents import in_blocks, row_key, stepwise, unwrapped, whole_text, wrapped
+from pricemill.llm.tally import BLOCK_BYTES
+from pricemill.operators.staging import materialize
 
 CONTEXT_BYTES = 5
 
 _PREDICTORS = CONTEXT_BYTES + 1
+_PART_BYTES = 3
 _END = 0x0A
 _PSEUDO_COUNT = 0.3
 # A context's confidence is the number of these counts that it reaches.
@@ -40,8 +50,7 @@ _STEPS_PER_PASS = 1024
 _GRAMS_AT_ONCE = 2048
 _MIXER_RATE = 0.08
 _MAP_RATE = 0.02
-_SEGMENT_VALUES = 1 << 19
-_CHUNK_BYTES = 3 << 20
+_BLOCKS_PER_TASK = 4
 
 # For each bit of each byte, high to low: the bits before it behind a leading 1, and the bit itself.
 _NODES = (np.arange(256, 512)[:, None] >> np.arange(8, 0, -1)).astype(np.int32)
@@ -69,27 +78,69 @@ def text_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return grams, arrays.offsets_of(sizes + 1)
 
 
+class Counters(NamedTuple):
+    """How often each byte followed each context of `order` bytes, as running totals by key."""
+
+    order: int
+    keys: np.ndarray
+    totals: np.ndarray
+
+    @classmethod
+    def of(cls, grams: np.ndarray, times: np.ndarray, order: int) -> "Counters":
+        """The counters of grams that occur the given number of `times`."""
+        keys = _keys(grams, order)
+        ranked = np.argsort(keys)
+        distinct, starts = np.unique(keys[ranked], return_index=True)
+        return cls(order, distinct, arrays.offsets_of(times[ranked])[np.append(starts, len(keys))])
+
+    def seen(self, grams: np.ndarray) -> np.ndarray:
+        """How often a 0 and how often a 1 stood in the place of each bit of the grams' last bytes.
+
+        The bytes that begin with the same bits are a run of keys, which each further bit splits.
+        """
+        keys = _keys(grams, self.order)
+        low = self.totals[np.searchsorted(self.keys, keys >> 8 << 8)]
+        high = self.totals[np.searchsorted(self.keys, keys | 0xFF, "right")]
+        counts = np.empty((2, len(keys), 8), np.float32)
+        for place, shift in enumerate(range(7, -1, -1)):
+            middle = self.totals[np.searchsorted(self.keys, (keys >> shift | 1) << shift)]
+            counts[0, :, place], counts[1, :, place] = middle - low, high - middle
+            is_one = (keys >> shift & 1).astype(bool)
+            low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+        return counts.reshape(2, -1)
+
+
 class Bits(NamedTuple):
-    """The eight bits of some grams' last bytes, with each predictor's table slot for them."""
+    """The eight bits of some grams' last bytes, with each predictor's counts for them."""
 
     values: np.ndarray
     nodes: np.ndarray
-    slots: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
 
     @classmethod
-    def of(cls, grams: np.ndarray, table_bits: int) -> "Bits":
-        """Each context is hashed to a window of 256 slots, one for each partial byte."""
+    def of(cls, grams: np.ndarray, counters: Sequence[Counters]) -> "Bits":
+        """`counters` has those of every order, the shortest context first."""
         byte = (grams >> 8 * CONTEXT_BYTES).astype(np.intp)
-        orders = np.arange(_PREDICTORS, dtype=np.uint64)[:, None]
-        contexts = (grams & (1 << 8 * CONTEXT_BYTES) - 1) >> 8 * (CONTEXT_BYTES - orders)
-        windows = (arrays.mix(contexts * 8 + orders + 1) >> 64 - table_bits).astype(np.intp)
-        nodes = _NODES[byte]
-        slots = (windows[:, :, None] + nodes).reshape(_PREDICTORS, -1)
-        return cls(_BITS[byte].ravel(), nodes.ravel(), slots)
+        zeros, ones = np.stack([each.seen(grams) for each in counters], axis=1)
+        return cls(_BITS[byte].ravel(), _NODES[byte].ravel(), zeros, ones)
 
 
-def _slot_count(table_bits: int) -> int:
-    return (1 << table_bits) + 256
+def _keys(grams: np.ndarray, order: int) -> np.ndarray:
+    """Each gram's context of `order` bytes, with its last byte below."""
+    contexts = (grams & (1 << 8 * CONTEXT_BYTES) - 1) >> 8 * (CONTEXT_BYTES - order)
+    return contexts << 8 | grams >> 8 * CONTEXT_BYTES
+
+
+def _part_of(grams: np.ndarray | Column, parts: int) -> np.ndarray | Column:
+    """A hash of the context's last bytes, in arithmetic on which NumPy and Spark agree."""
+    context = grams % 256**CONTEXT_BYTES - grams % 256 ** (CONTEXT_BYTES - _PART_BYTES)
+    prime = 2**31 - 1
+    return context % prime * 1_583_458_089 % prime % parts
+
+
+def _long_counters(grams: np.ndarray, times: np.ndarray) -> list[Counters]:
+    return [Counters.of(grams, times, order) for order in range(_PART_BYTES, _PREDICTORS)]
 
 
 def _log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -131,9 +182,7 @@ class Mixer:
         refined = mixed + corrections[knots] * (1 - past) + corrections[knots + 1] * past
         return refined, mixed, knots, past
 
-    def learn(
-        self, grams: np.ndarray, times: np.ndarray, counts: np.ndarray, table_bits: int
-    ) -> None:
+    def learn(self, grams: np.ndarray, times: np.ndarray, counters: Sequence[Counters]) -> None:
         """One online pass of AdaGrad over grams that occur the given number of `times`."""
         rates = np.full(len(self.parameters), _MAP_RATE)
         rates[: _PREDICTORS * _GATES] = _MIXER_RATE
@@ -141,10 +190,9 @@ class Mixer:
         per_step = len(grams) // _STEPS_PER_PASS + 1
         for start in range(0, len(grams), per_step):
             step = slice(start, start + per_step)
-            bits, weight = Bits.of(grams[step], table_bits), np.repeat(times[step], 8)
+            bits, weight = Bits.of(grams[step], counters), np.repeat(times[step], 8)
             # Each bit is taken out of its own counters, or the longest context would never err.
-            seen = counts.take(bits.slots, axis=0)
-            zeros, ones = seen[..., 0] - (1 - bits.values), seen[..., 1] - bits.values
+            zeros, ones = bits.zeros - (1 - bits.values), bits.ones - bits.values
             inputs, gates = _log_odds(zeros, ones), _gates(_confidence(zeros[-2:] + ones[-2:]))
             refined, mixed, knots, past = self.predict(inputs, gates, bits.nodes)
 
@@ -157,71 +205,136 @@ class Mixer:
             squares += gradient**2
             self.parameters += rates * gradient / np.sqrt(squares)
 
+    def gram_bits(self, grams: np.ndarray, counters: Sequence[Counters]) -> np.ndarray:
+        """The bits that it takes to code the last byte of each gram, given its `counters`."""
+        costs = np.empty(len(grams), np.float32)
+        for start in range(0, len(grams), _GRAMS_AT_ONCE):
+            some = slice(start, start + _GRAMS_AT_ONCE)
+            bits = Bits.of(grams[some], counters)
+            gates = _gates(_confidence(bits.zeros[-2:] + bits.ones[-2:]))
+            refined, *_ = self.predict(_log_odds(bits.zeros, bits.ones), gates, bits.nodes)
+            against = refined * (1 - 2 * bits.values)
+            nats = np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))
+            costs[some] = nats.reshape(-1, 8).sum(axis=1) / math.log(2)
+        return costs
+
 
 @dataclass(frozen=True)
 class ContextMixingModel:
-    """The log-odds and confidence of each table slot, and the mixer that combines them."""
+    """The `gram`, `times` and `part` of all training grams, and the mixer over their counts."""
 
-    table_bits: int
-    log_odds: np.ndarray
-    confidence: np.ndarray
+    counts: DataFrame
+    parts: int
+    short_counters: list[Counters]
     mixer: Mixer
 
     def gram_bits(self, grams: np.ndarray) -> np.ndarray:
-        """The bits that it takes to code the last byte of each gram."""
-        costs = np.empty(len(grams), np.float32)
-        for start in range(0, len(grams), _GRAMS_AT_ONCE):
-            part = slice(start, start + _GRAMS_AT_ONCE)
-            bits = Bits.of(grams[part], self.table_bits)
-            gates = _gates(self.confidence.take(bits.slots[-2:]))
-            refined, *_ = self.mixer.predict(self.log_odds.take(bits.slots), gates, bits.nodes)
-            against = refined * (1 - 2 * bits.values)
-            nats = np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))
-            costs[part] = nats.reshape(-1, 8).sum(axis=1) / math.log(2)
+        """The bits that it takes to code the last byte of a few grams. Fetches a part at a time."""
+        costs, homes = np.empty(len(grams), np.float32), _part_of(grams, self.parts)
+        for part in np.unique(homes).tolist():
+            held = self.counts.where(F.col("part") == part).toArrow()
+            counters = self.short_counters + _long_counters(*_grams_and_times(held))
+            costs[homes == part] = self.mixer.gram_bits(grams[homes == part], counters)
         return costs
 
-    def scores(self) -> dict[str, Column]:
-        """Columns over `text`: `score`, its log10 probability, and `bits_per_byte`.
+    def scores(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+        """Per distinct `row_key`: `score`, the log10 probability of `text`, and `bits_per_byte`.
 
         A null or empty text, or one without words, is just the end byte. Equal texts score equally.
         """
-
-        def code(texts: pa.Array) -> pa.Array:
-            grams, offsets = text_grams(texts)
-            coded = pa.array(grams).dictionary_encode()
-            costs = self.gram_bits(coded.dictionary.to_numpy())[coded.indices.to_numpy()]
-            bits = arrays.row_sums(costs, offsets, float)
-            return arrays.struct_of(score=-math.log10(2) * bits, rate=bits / np.diff(offsets))
-
-        coded = arrays.text_udf(code, "score double, rate double", _CHUNK_BYTES)(whole_text())
-        return {"score": coded["score"], "bits_per_byte": coded["rate"]}
-
-    def score(self, docs: DataFrame) -> DataFrame:
-        """The rows with the columns of `scores`."""
-        return docs.withColumns(self.scores())
-
-
-def fit_context_mixing(
-    docs: DataFrame, *, table_bits: int = 22, grams_per_task: int = 1 << 18
-) -> ContextMixingModel:
+        parts = self.parts
+
+        def ask(block: pa.Table) -> pa.Table:
+            grams = _block_grams(block)[0]
+            grams.sort()
+            distinct = grams[np.append(True, grams[1:] != grams[:-1])]
+            homes = _part_of(distinct, parts).astype(np.int64)
+            asked, sizes = np.unique(homes, return_counts=True)
+            by_part = distinct[np.argsort(homes, kind="stable")]
+            parcels = {
+                "block": np.full(len(asked), block["block"][0].as_py()),
+                "part": asked,
+                "grams": arrays.packed(by_part, arrays.offsets_of(sizes)),
+            }
+            return pa.table(parcels)
+
+        def conclude(block: pa.Table, answers: pa.Table) -> pa.Table:
+            grams, offsets = _block_grams(block)
+            distinct, codes = _encoded(grams)
+            as_asked = np.lexsort((distinct, _part_of(distinct, parts)))
+            costs = np.empty(len(distinct), np.float32)
+            costs[as_asked] = arrays.unpacked(answers.sort_by("part")["costs"], np.float32)[0]
+            bits = arrays.row_sums(costs[codes], offsets, float)
+            results = {"score": -math.log10(2) * bits, "bits_per_byte": bits / np.diff(offsets)}
+            return pa.table({"row_key": block["row_key"]} | results)
+
+        texts = docs.select("doc_id", row_key(), whole_text())
+        schema = StructType([texts.schema["row_key"]])
+        schema.add("score", "double").add("bits_per_byte", "double")
+        with stepwise(docs.sparkSession):
+            blocks, block_count = in_blocks(texts, block_bytes)
+            blocks = blocks.groupBy("block")
+            parcels = blocks.applyInArrow(ask, "block long, part long, grams binary")
+            answers = self._answers(parcels, block_count).groupBy("block")
+            scored = blocks.cogroup(answers).applyInArrow(conclude, schema)
+            return materialize(scored.dropDuplicates(["row_key"]))
+
+    def score(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+        """The rows with the `score` and `bits_per_byte` of `scores`."""
+        rows = wrapped(docs, row_key()).join(self.scores(docs, block_bytes), "row_key")
+        return unwrapped(rows, {"score": "score", "bits_per_byte": "bits_per_byte"})
+
+    def _answers(self, parcels: DataFrame, block_count: int) -> DataFrame:
+        """The `costs` of each parcel's grams. Many blocks share out among copies of a part."""
+        short_counters, mixer = self.short_counters, self.mixer
+        copies = -(-block_count // (self.parts * _BLOCKS_PER_TASK))
+
+        def pack(part: pa.Table) -> pa.Table:
+            grams, times = ([values.tobytes()] for values in _grams_and_times(part))
+            return pa.table({"part": part["part"][:1], "grams": grams, "times": times})
+
+        def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
+            senders = asked.select(["block", "part"])
+            if not len(asked):
+                return senders.append_column("costs", pa.array([], pa.binary()))
+            known = np.frombuffer(b"".join(held["grams"].to_pylist()), np.uint64)
+            times = np.frombuffer(b"".join(held["times"].to_pylist()), np.int64)
+            grams, bounds = arrays.unpacked(asked["grams"], np.uint64)
+            distinct, codes = _encoded(grams)
+            costs = mixer.gram_bits(distinct, short_counters + _long_counters(known, times))
+            return senders.append_column("costs", arrays.packed(costs[codes], bounds))
+
+        held = (
+            self.counts.groupBy("part")
+            .applyInArrow(pack, "part long, grams binary, times binary")
+            .withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+        )
+        return (
+            parcels.withColumn("copy", (F.col("block") % copies).cast("int"))
+            .groupBy("part", "copy")
+            .cogroup(held.groupBy("part", "copy"))
+            .applyInArrow(answer, "block long, part long, costs binary")
+        )
+
+
+def fit_context_mixing(docs: DataFrame, *, grams_per_task: int = 1 << 18) -> ContextMixingModel:
     """Learn from every byte of every row's `text`, repeated rows as often as they occur.
 
-    The model takes 5 * 2 ** `table_bits` bytes, whatever the corpus; give a varied corpus more
-    bits. Without rows, every byte costs eight bits.
+    Every context keeps counts of its own, in a table that lasts until the application ends. Without
+    rows, every byte costs eight bits.
     """
-    if not 8 <= table_bits <= 26:
-        raise ValueError("table_bits must be 8 to 26")
-    with stepwise(docs.sparkSession) as scratch:
+    with stepwise(docs.sparkSession):
         partial = docs.select(whole_text()).mapInArrow(_count_grams, "gram long, times long")
-        grams = scratch.materialize(partial.groupBy("gram").agg(F.sum("times").alias("times")))
-        counts, mixer = np.zeros((_slot_count(table_bits), 2), np.float32), Mixer()
-        if tasks := -(-grams.count() // grams_per_task):
-            parts = grams.withColumn("part", F.pmod(F.xxhash64("gram"), F.lit(tasks)).cast("int"))
-            parts = parts.repartitionById(tasks, "part")
-            counts = _bit_counts(parts, table_bits)
-            mixer = _averaged_mixer(parts, counts, table_bits)
-    zeros, ones = counts.T
-    return ContextMixingModel(table_bits, _log_odds(zeros, ones), _confidence(zeros + ones), mixer)
+        gram, times = F.col("gram"), F.sum("times").alias("times")
+        counts = materialize(partial.groupBy(gram).agg(times))
+        distinct = counts.count()
+        parts = max(1, -(-distinct // grams_per_task))
+        counts = counts.withColumn("part", _part_of(gram, parts))
+        tail = (gram - gram % 256 ** (_PREDICTORS - _PART_BYTES)).alias("gram")
+        tails = _grams_and_times(counts.groupBy(tail).agg(times).toArrow())
+        short_counters = [Counters.of(*tails, order) for order in range(_PART_BYTES)]
+        mixer = _averaged_mixer(counts, parts, short_counters) if distinct else Mixer()
+    return ContextMixingModel(counts, parts, short_counters, mixer)
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,59 +345,42 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return arrays.partial_sums(count(rows["text"]) for rows in arrays.in_chunks(batches))
 
 
-def _shuffled(part: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """A part's grams and their counts, in an order that is random but always the same."""
-    grams = part["gram"].to_numpy().view(np.uint64)
-    order = np.argsort(arrays.mix(grams))
-    return grams[order], part["times"].to_numpy()[order].astype(np.float32)
+def _block_grams(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    texts = block["text"]
+    runs = [text_grams(texts[run]) for run in arrays.text_spans(texts)]
+    sizes = np.concatenate([np.diff(offsets) for _, offsets in runs])
+    return np.concatenate([grams for grams, _ in runs]), arrays.offsets_of(sizes)
 
 
-def _bit_counts(parts: DataFrame, table_bits: int) -> np.ndarray:
-    """How often each slot was followed by a 0 and by a 1."""
+def _encoded(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams, and the place of each gram among them."""
+    coded = pa.array(grams).dictionary_encode()
+    arrays.release_memory()
+    return coded.dictionary.to_numpy(), coded.indices.to_numpy()
 
-    def count(part: pa.Table) -> np.ndarray:
-        grams, times = _shuffled(part)
-        counts = np.zeros(2 * _slot_count(table_bits), np.float32)
-        for start in range(0, len(grams), _GRAMS_AT_ONCE):
-            some = slice(start, start + _GRAMS_AT_ONCE)
-            bits, weight = Bits.of(grams[some], table_bits), np.repeat(times[some], 8)
-            for cells in 2 * bits.slots + bits.values.astype(np.intp):
-                np.add.at(counts, cells, weight)
-        return counts
-
-    return _sum_over_parts(parts, count).reshape(-1, 2)
-
-
-def _averaged_mixer(parts: DataFrame, counts: np.ndarray, table_bits: int) -> Mixer:
-    def learn(part: pa.Table) -> np.ndarray:
-        mixer = Mixer()
-        mixer.learn(*_shuffled(part), shared.value, table_bits)
-        return np.append(mixer.parameters, np.float32(1))
-
-    shared = parts.sparkSession.sparkContext.broadcast(counts)
-    sums = _sum_over_parts(parts, learn)
-    shared.destroy()
-    return Mixer(sums[:-1] / sums[-1])
-
-
-def _sum_over_parts(parts: DataFrame, vector_of: Callable[[pa.Table], np.ndarray]) -> np.ndarray:
-    """The sum of one vector per part. Tasks add up a segment each, so one vector is collected."""
-
-    def cut(part: pa.Table) -> pa.Table:
-        vector = vector_of(part)
-        starts = np.arange(0, len(vector), _SEGMENT_VALUES)
-        values = arrays.packed(vector, np.append(starts, len(vector)))
-        return pa.table({"start": starts, "values": values})
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0.0
-        for batch in batches:
-            values, _ = arrays.unpacked(batch["values"], np.float32)
-            total += values.reshape(len(batch), -1).sum(axis=0, dtype=float)
-        segment = total.astype(np.float32).tobytes()
-        yield pa.record_batch({"start": batch["start"][:1], "values": [segment]})
-
-    schema = "start long, values binary"
-    segments = parts.groupBy("part").applyInArrow(cut, schema)
-    summed = segments.groupBy("start").applyInArrow(add, schema).toArrow().sort_by("start")
-    return arrays.unpacked(summed["values"], np.float32)[0]
+
+def _grams_and_times(counts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return counts["gram"].to_numpy().view(np.uint64), counts["times"].to_numpy()
+
+
+def _averaged_mixer(counts: DataFrame, parts: int, short_counters: list[Counters]) -> Mixer:
+    """The mean of one mixer per part, each weighted by the number of grams that it learnt from."""
+
+    def learn(part: pa.Table) -> pa.Table:
+        (grams, times), mixer = _grams_and_times(part), Mixer()
+        # An order that is random but always the same.
+        order = np.argsort(arrays.mix(grams))
+        mixer.learn(grams[order], times[order], short_counters + _long_counters(grams, times))
+        places = np.arange(len(mixer.parameters))
+        weights = np.full(len(places), float(len(grams)))
+        return pa.table({"place": places, "value": mixer.parameters, "weight": weights})
+
+    means = (
+        counts.withColumn("part", F.col("part").cast("int"))
+        .repartitionById(parts, "part")
+        .groupBy("part")
+        .applyInArrow(learn, "place long, value float, weight double")
+        .groupBy("place")
+        .agg(F.expr("sum(value * weight) / sum(weight) AS value"))
+    )
+    return Mixer(means.toArrow().sort_by("place")["value"].to_numpy().astype(np.float32))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pricemill.llm.byte_bpe import encode_texts
 from pricemill.llm.context_mixing import fit_context_mixing
+from pricemill.llm.documents import row_key
 from pricemill.llm.jaccard_join import JaccardJoin
 from pricemill.llm.kd_search import quantized, top_inner_products
 from pricemill.llm.language_id import LanguageModel
@@ -106,11 +107,9 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of each document by context mixing, beside the unigram baseline."""
     docs, is_held_out = read_table(spark, data_dir, "documents"), held_out(folds=7, fold=2)
-    scores = fit_context_mixing(docs.where(~is_held_out)).scores()
-    carried = [column.alias(name) for name, column in scores.items()]
-    return unigram_scores(docs, ~is_held_out, is_held_out, *carried).select(
-        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", *scores
-    )
+    scores = fit_context_mixing(docs.where(~is_held_out)).scores(docs)
+    baseline = unigram_scores(docs, ~is_held_out, is_held_out, row_key())
+    return baseline.join(scores, "row_key").drop("row_key")
 
 
 def token_digests(
