@@ -2,8 +2,12 @@
 
 Five ratios are measured for every document and sketched per language and source. A document fails
 if a ratio lies beyond the fences of its group: some spreads outside the quartiles. Unlike a cut at
-a percentile, fences reject nothing in a clean source, and junk does not move them until it makes up
-a quarter of the group.
+a percentile, fences reject no set share of a clean source, and plain junk does not move them until
+it makes up a quarter of the group.
+
+Where the quartiles (nearly) coincide, they say little about what is usual. The spread is then the
+range from the 1st to the 99th percentile. Plain junk is left out of that range, or a few percent of
+it would widen the fences enough to pass. A trait that under one percent of the rows have can fail.
 """
 
 from collections.abc import Callable
@@ -26,13 +30,17 @@ MAX_REPEAT_PERCENT = 50
 WINDOW_WORDS = 3
 
 _GROUP = ["lang", "source"]
+_QUARTER = 0.25
+_TAIL = 0.01
+# The share of a rule's `narrow_spread` that guards a group whose values are all equal.
+_GUARD = 0.25
 
 
 class Rule(NamedTuple):
-    """A ratio in SQL. `least_spread` stands in where the quartiles (nearly) coincide."""
+    """A ratio in SQL. Quartiles under `narrow_spread` apart are widened, at most to that spread."""
 
     ratio: str
-    least_spread: float
+    narrow_spread: float
     has_lower_fence: bool = False
 
 
@@ -51,7 +59,8 @@ def judge_quality(docs: DataFrame, spreads: float = 3.0, min_group_rows: int = 5
     The base rule fails texts under 50 words, so null and empty ones, and texts with over half their
     words in repeated 3-word windows. These do not enter the sketches; every other row does, also a
     repeated one. A null `lang` or `source` is a value like any other. A group under
-    `min_group_rows` takes the merged sketches of its language. A ratio on a fence passes.
+    `min_group_rows` takes the merged sketches of its language, and for the outer percentiles so
+    does one under 25 times as many. A ratio on a fence passes.
     """
     return _verdicts(docs, spreads, min_group_rows).select("row_key.doc_id", "*").drop("row_key")
 
@@ -73,7 +82,7 @@ def _verdicts(docs: DataFrame, spreads: float, min_group_rows: int) -> DataFrame
     )
     passing = measured.where("NOT base_failed")
     values = passing.selectExpr(*_GROUP, "explode(ratios) AS (rule, ratio)")
-    sketches = quantile_sketch.sketch(values, [*_GROUP, "rule"], "ratio")
+    sketches = materialize(quantile_sketch.sketch(values, [*_GROUP, "rule"], "ratio"))
     per_group = (
         fences(sketches, spreads, min_group_rows)
         .groupBy(*_GROUP)
@@ -90,25 +99,36 @@ def _verdicts(docs: DataFrame, spreads: float, min_group_rows: int) -> DataFrame
 
 def fences(sketches: DataFrame, spreads: float, min_group_rows: int) -> DataFrame:
     """The `low` and `high` limit for each `lang`, `source` and `rule` that has a sketch."""
+    keys, narrow = [*_GROUP, "rule"], [rule.narrow_spread for rule in RULES.values()]
+    narrow_spread = F.map_from_arrays(F.lit(list(RULES)), F.lit(narrow))[F.col("rule")]
+    two_sided = F.col("rule").isin([name for name, rule in RULES.items() if rule.has_lower_fence])
+
+    def limits(stand_in: Column) -> tuple[Column, Column]:
+        lower, upper = F.col("lower"), F.col("upper")
+        margin = spreads * F.greatest(upper - lower, stand_in)
+        return F.when(two_sided, lower - margin).otherwise(0.0), upper + margin
+
+    quartiles = materialize(_ranges(sketches, _QUARTER, min_group_rows))
+    is_plausible = quantile_sketch.bucket_value().between(*limits(narrow_spread))
+    plausible = lookup(sketches, quartiles, keys).where(is_plausible).select(sketches.columns)
+    tails = _ranges(plausible, _TAIL, min_group_rows * _QUARTER / _TAIL)
+    widths = tails.selectExpr(*keys, "upper - lower AS width")
+    low, high = limits(F.greatest(F.least("width", narrow_spread), _GUARD * narrow_spread))
+    return lookup(quartiles, widths, keys).select(*keys, low.alias("low"), high.alias("high"))
 
-    def quartiles(of: DataFrame, keys: list[str], name: str) -> DataFrame:
-        found = quantile_sketch.quantiles(of, keys, {"lower": 0.25, "upper": 0.75})
+
+def _ranges(sketches: DataFrame, tail: float, min_rows: float) -> DataFrame:
+    """The `lower` and `upper` end without a `tail`: a group's own, or if small, its language's."""
+
+    def ends(of: DataFrame, keys: list[str], name: str) -> DataFrame:
+        found = quantile_sketch.quantiles(of, keys, {"lower": tail, "upper": 1 - tail})
         return found.select(*keys, F.struct("count", "lower", "upper").alias(name))
 
-    own = quartiles(sketches, [*_GROUP, "rule"], "own")
-    per_language = quantile_sketch.merge(sketches, ["lang", "rule"])
-    pooled = quartiles(per_language, ["lang", "rule"], "pooled")
-    chosen = F.when(F.col("own.count") >= min_group_rows, F.col("own")).otherwise(F.col("pooled"))
-    least_spreads = F.map_from_arrays(
-        F.lit(list(RULES)), F.lit([rule.least_spread for rule in RULES.values()])
-    )
-    margin = spreads * F.greatest(chosen.upper - chosen.lower, least_spreads[F.col("rule")])
-    two_sided = F.col("rule").isin([name for name, rule in RULES.items() if rule.has_lower_fence])
+    own = ends(sketches, [*_GROUP, "rule"], "own")
+    pooled = ends(quantile_sketch.merge(sketches, ["lang", "rule"]), ["lang", "rule"], "pooled")
+    chosen = F.when(F.col("own.count") >= min_rows, F.col("own")).otherwise(F.col("pooled"))
     return lookup(own, pooled, ["lang", "rule"]).select(
-        *_GROUP,
-        "rule",
-        F.when(two_sided, chosen.lower - margin).otherwise(0.0).alias("low"),
-        (chosen.upper + margin).alias("high"),
+        *_GROUP, "rule", chosen["lower"].alias("lower"), chosen["upper"].alias("upper")
     )
 
 

@@ -8,7 +8,7 @@ their union. A quantile is within one percent of a true one.
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RELATIVE_ERROR = 0.01
@@ -31,14 +31,18 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sketches.groupBy(*keys, "bucket").agg(F.sum("count").alias("count"))
 
 
+def bucket_value() -> Column:
+    """The value that stands for all values in a row's `bucket`."""
+    middle = F.pow(F.lit(_GROWTH), "bucket") * 2 / (_GROWTH + 1)
+    return F.when(F.col("bucket") > _ZERO_BUCKET, middle).otherwise(0.0)
+
+
 def quantiles(sketches: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
     """For each key, the `count` of its values and a column for each named share of them."""
     whole = Window.partitionBy(*keys)
     reached = F.sum("count").over(whole.orderBy("bucket")) / F.sum("count").over(whole)
-    middle = F.pow(F.lit(_GROWTH), "bucket") * 2 / (_GROWTH + 1)
-    value = F.when(F.col("bucket") > _ZERO_BUCKET, middle).otherwise(0.0)
     columns = [
-        F.min(F.when(F.col("reached") >= share, value)).alias(name)
+        F.min(F.when(F.col("reached") >= share, bucket_value())).alias(name)
         for name, share in shares.items()
     ]
     ranked = sketches.withColumn("reached", reached)

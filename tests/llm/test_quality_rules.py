@@ -76,6 +76,24 @@ def test_limits_follow_the_source_and_a_small_source_takes_those_of_its_language
     assert not re.search("Python|Arrow|Pandas", planned(kept))
 
 
+def test_where_quartiles_coincide_the_limits_follow_the_tails_but_not_the_junk(spark):
+    # Made-up faults: a third of the lines duplicated, 40 % of the words repeated, and symbol noise.
+    def with_duplicate_lines(seed):
+        return corpus.prose(seed).replace("\n", "\nhome\n", 5)
+
+    repetitive = " ".join(corpus.words(0, 80) + corpus.words(0, 20))
+    rows = [(n, corpus.prose(n), "en" if n < 300 else "de") for n in range(400)]
+    rows += [(n, with_duplicate_lines(n), "de") for n in range(400, 410)]
+    rows += [(500, with_duplicate_lines(500), "en"), (501, repetitive, "en")]
+    rows += [(n, corpus.prose(n).replace(" ", "# ", 30), "en") for n in range(600, 640)]
+    rejected = judge_quality(corpus.documents(spark, rows)).where("NOT kept")
+    assert values(rejected, "doc_id", "failed_rules") == [
+        (500, ["duplicate_lines"]),
+        (501, ["repeated_words"]),
+        *[(n, ["symbols"]) for n in range(600, 640)],
+    ]
+
+
 def test_an_empty_table_has_no_verdicts(spark):
     assert values(judge_quality(corpus.documents(spark, []))) == []
 
