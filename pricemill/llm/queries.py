@@ -21,11 +21,17 @@ from pricemill.llm.sharding import write_shards
 from pricemill.llm.toxicity import fit_toxicity
 from pricemill.llm.unigram import unigram_scores
 from pricemill.llm.vocabulary import Vocabulary, tokenizer_file
+from pricemill.llm.whitening import Moments, Whitening, is_finite
+from pricemill.operators.staging import materialize
 from pricemill.sources.folders import ScratchFolder
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT_ID = 1
 
+# The fixed-point form in which embeddings are whitened, so that their sums are exact.
+FIXED_POINT_SCALE = 1024
+FIXED_POINT_ZERO = 100_000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `NAME.parquet` of a folder."""
@@ -134,3 +140,45 @@ def shard_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     path = f"{out_dir or ScratchFolder(spark).path}/shards"
     written = write_shards(read_table(spark, data_dir, "documents"), path)
     return written.select("doc_id", "n_bytes", "shard_id", "shard_depth", "shard_bytes")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight leading whitened components of each embedding, one per row, with control figures.
+
+    `n` counts the vectors and `explained` is a component's share of their variance. `deviation` is
+    the squared distance from the mean times n squared, an exact integer, or null if that exceeds 64
+    bits. `identity_error` tells how far the covariance of the result is from the identity.
+    """
+
+    def fixed_point(entry: Column) -> Column:
+        return F.floor(entry.cast("double") * FIXED_POINT_SCALE) + FIXED_POINT_ZERO
+
+    usable = read_table(spark, data_dir, "embeddings").where(is_finite("embedding"))
+    vectors = materialize(usable.select("vec_id", F.transform("embedding", fixed_point).alias("x")))
+    model = Whitening.fit(vectors, components=8, column="x")
+    deviation = _exact_deviation(vectors, model.moments.count).alias("deviation")
+    rows = materialize(model.transform(vectors, "x").select("vec_id", deviation, "whitened"))
+    entries = rows.selectExpr("vec_id", "deviation", "posexplode(whitened) AS (place, whitened)")
+    return entries.select(
+        "vec_id",
+        F.expr("place + 1 AS component"),
+        F.lit(model.moments.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained), "place").alias("explained"),
+        F.lit(Moments.of(rows, "whitened").identity_error()).alias("identity_error"),
+    )
+
+
+def _exact_deviation(vectors: DataFrame, count: int) -> Column:
+    entries = vectors.selectExpr("posexplode(x) AS (place, entry)")
+    totals = sorted(entries.groupBy("place").agg(F.try_sum("entry")).collect())
+    sums = F.array(*(F.lit(total).cast("long") for _, total in totals)).cast("array<long>")
+
+    def offset(entry: Column, total: Column) -> Column:
+        return F.try_subtract(F.try_multiply(F.zeroifnull(entry), F.lit(count)), total)
+
+    def add_square(so_far: Column, each: Column) -> Column:
+        return F.try_add(so_far, F.try_multiply(each, each))
+
+    return F.aggregate(F.zip_with("x", sums, offset), F.lit(0).cast("long"), add_square)
