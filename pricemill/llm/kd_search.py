@@ -1,13 +1,18 @@
 """Exact top-k search by inner product, with a KD-tree for each shard of the vectors.
 
-The queries go in blocks. A block first searches one shard, which gives each query a score that its
-k-th result reaches at least. That score travels with the query to all other shards, where it prunes
-boxes from the start and keeps worse results out of the final shuffle.
+The vectors are shuffled once, and each shard's tree is built once and stored. The queries then pass
+the trees in broadcast blocks of bounded size. A block first searches one shard, which gives each
+query a score that its k-th result reaches at least. That score travels with the query to all
+shards, where it prunes boxes from the start and keeps worse results out of the final shuffle.
+
+Components are whole numbers held as doubles. Products that doubles might round are computed again
+as integers, so every score is exact.
 """
 
 import heapq
 from collections.abc import Iterator
 from itertools import count
+from operator import mul
 from typing import NamedTuple
 
 import numpy as np
@@ -18,26 +23,32 @@ from pyspark.sql import functions as F
 
 from pricemill.llm.arrays import rows_and_places
 from pricemill.llm.documents import spread_repeats
-from pricemill.operators.staging import materialize
+from pricemill.operators.staging import Scratch
+from pricemill.sources.folders import ScratchFolder
 
-_NO_SCORE = -(2**63) + 1
+_RESULT = "query_id long, rank int, vec_id long, score long"
+_TREE = "shard long, ids binary, points binary, nodes binary, corners binary"
 _LEAST_SHARD_ROWS = 2048
 
+_NO_SCORE = -(2**63) + 1
+# Stands for all scores that are too low for 64 bits, which matters only if one is a result.
+_TOO_LOW = _NO_SCORE + 1
+_EXACT_IN_DOUBLES = 2.0**52
+
 
 def quantized(embeddings: DataFrame, scale: int = 256) -> DataFrame:
-    """`vec_id` and the integer `vector` floor(scale * x) of each usable `embedding`.
+    """`vec_id` and the `vector` of whole numbers floor(scale * x) for each usable `embedding`.
 
-    A row is left out if its id or vector is null, or a component is null, not finite or so large
-    that an inner product might not fit 64 bits.
+    A row is left out if its id or vector is null, or a component is null or not finite.
     """
-    limit = F.sqrt(F.lit(2.0**61) / F.greatest(F.size("embedding"), F.lit(1)))
 
-    def scaled(component: Column) -> Column:
-        return component.cast("double") * scale
+    def whole(component: Column) -> Column:
+        scaled = component.cast("double") * scale
+        return F.when(F.abs(scaled) < _EXACT_IN_DOUBLES, F.floor(scaled)).otherwise(scaled)
 
-    usable = F.col("vec_id").isNotNull() & F.forall("embedding", lambda x: F.abs(scaled(x)) < limit)
-    vector = F.transform("embedding", lambda x: F.floor(scaled(x)))
-    return embeddings.where(usable).select(F.col("vec_id").cast("long"), vector.alias("vector"))
+    usable = F.col("vec_id").isNotNull() & F.forall("embedding", lambda x: F.abs(x) < np.inf)
+    vector = F.transform("embedding", whole).alias("vector")
+    return embeddings.where(usable).select(F.col("vec_id").cast("long"), vector)
 
 
 def top_inner_products(
@@ -45,8 +56,8 @@ def top_inner_products(
     vectors: DataFrame,
     k: int,
     *,
-    shard_rows: int = 65_536,
-    block_rows: int = 8_192,
+    shard_rows: int = 16_384,
+    block_rows: int = 32_768,
     leaf_rows: int = 128,
 ) -> DataFrame:
     """For each query its `k` best vectors, or all if fewer: `query_id`, `rank`, `vec_id`, `score`.
@@ -54,130 +65,177 @@ def top_inner_products(
     Both inputs are as `quantized` makes them; other columns are ignored. Equal scores go to the
     smaller id, and a query never finds its own id. A shorter vector counts as filled up with zeros.
     Repeated rows are queries and candidates once each. Without queries or vectors there are no
-    rows.
+    rows. A result whose score does not fit 64 bits is an error.
     """
-    parallelism = vectors.sparkSession.sparkContext.defaultParallelism
+    spark, results = vectors.sparkSession, ScratchFolder(vectors.sparkSession).path
+    with Scratch() as scratch:
+        trees = scratch.materialize(shard_trees(vectors, shard_rows, leaf_rows))
+        home = trees.where(F.col("shard") == trees.agg(F.min("shard")).first()[0])
+        numbered = queries.selectExpr("vec_id", "vector", "monotonically_increasing_id() AS query")
+        blocks = queries.count() // block_rows + 1
+        dealt = numbered.withColumn("block", F.pmod(F.xxhash64("query"), F.lit(blocks)))
+        dealt = scratch.materialize(dealt.sortWithinPartitions("block"))
+        for number in range(blocks):
+            block = _Block.of(dealt.where(F.col("block") == number).toArrow())
+            kth = _search(home, block, k).where(F.col("rank") == k).toArrow()
+            block.floors[kth["query"].to_numpy()] = kth["score"].to_numpy()
+            _checked(_search(trees, block, k)).write.mode("append").parquet(results)
+    return spark.read.schema(_RESULT).parquet(results)
+
+
+def shard_trees(vectors: DataFrame, shard_rows: int, leaf_rows: int) -> DataFrame:
+    """One row with the packed tree of each shard of about `shard_rows` vectors."""
     hashed = vectors.selectExpr("vec_id", "vector", "xxhash64(vec_id, vector) AS hash")
-    vectors, vector_count = spread_repeats(hashed, "hash", F.lit(1), shard_rows // 4)
-    busy_cores = min(parallelism, vector_count // _LEAST_SHARD_ROWS)
-    shards = max(vector_count // shard_rows + 1, busy_cores)
-    queries = materialize(
-        queries.select("vec_id", "vector", F.monotonically_increasing_id().alias("query"))
-    )
-    blocks = queries.count() // block_rows + 1
-    queries = queries.selectExpr("*", f"pmod(xxhash64(query), {blocks}) AS block")
-    vectors = vectors.selectExpr(
-        "vec_id",
-        "vector",
-        f"pmod(hash, {shards}) AS shard",
-        f"explode(sequence(0L, {blocks - 1})) AS block",
-    )
-    home = F.col("block") % shards
-
-    def search(asking: DataFrame, searched: DataFrame) -> DataFrame:
-        tiles = asking.groupBy("block", "shard").cogroup(searched.groupBy("block", "shard"))
-        return tiles.applyInArrow(
-            lambda block, shard: _search_shard(block, shard, k, leaf_rows),
-            "query long, query_id long, vec_id long, score long",
-        )
-
-    at_home = queries.withColumns({"shard": home, "floor": F.lit(_NO_SCORE)})
-    first = materialize(search(at_home, vectors.where(F.col("shard") == home)))
-    floors = first.groupBy("query").agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
-    away = (
-        queries.join(floors, "query", "left")
-        .withColumn("floor", F.coalesce("floor", F.lit(_NO_SCORE)))
-        .selectExpr("*", f"explode(sequence(0L, {shards - 1})) AS shard")
-    )
-    rest = search(away.where(F.col("shard") != home), vectors.where(F.col("shard") != home))
-    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
-    ranked = first.union(rest).withColumn("rank", rank).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    hashed, vector_count = spread_repeats(hashed, "hash", F.lit(1), shard_rows // 4)
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    shards = max(vector_count // shard_rows + 1, min(cores, vector_count // _LEAST_SHARD_ROWS))
 
+    def build(shard: pa.Table) -> pa.Table:
+        tree = Tree.of(shard["vec_id"].to_numpy(), _matrix(shard["vector"]), leaf_rows)
+        packed = {name: [part.tobytes()] for name, part in tree._asdict().items()}
+        return pa.table({"shard": shard["shard"][:1], **packed})
 
-class Box(NamedTuple):
-    """A node of a KD-tree: the tight bounds of its `rows`, and two halves unless it is a leaf."""
+    dealt = hashed.withColumn("shard", F.pmod("hash", F.lit(shards))).repartition(shards, "shard")
+    return dealt.groupBy("shard").applyInArrow(build, _TREE)
 
-    low: np.ndarray
-    high: np.ndarray
-    rows: np.ndarray
-    halves: tuple["Box", ...]
 
+class Tree(NamedTuple):
+    """A KD-tree with its `points` in leaf order.
 
-def build_tree(points: np.ndarray, rows: np.ndarray, leaf_rows: int) -> Box:
-    """Split the given rows at the median of their widest dimension, down to `leaf_rows`."""
-    own = points[rows]
-    low, high = own.min(axis=0), own.max(axis=0)
-    if len(rows) <= leaf_rows:
-        return Box(low, high, rows, ())
-    middle = len(rows) // 2
-    halves = np.split(rows[np.argpartition(own[:, np.argmax(high - low)], middle)], [middle])
-    return Box(low, high, rows, tuple(build_tree(points, half, leaf_rows) for half in halves))
+    Each of the `nodes` is a range of points and the place of its two halves, 0 for a leaf. Its
+    `corners` are the tight bounds of these points.
+    """
+
+    ids: np.ndarray
+    points: np.ndarray
+    nodes: np.ndarray
+    corners: np.ndarray
+
+    @classmethod
+    def of(cls, ids: np.ndarray, points: np.ndarray, leaf_rows: int) -> "Tree":
+        """Split at the median of the widest dimension, down to `leaf_rows`."""
+        order, nodes, corners = np.arange(len(points)), [[0, len(points), 0]], []
+        for node in nodes:
+            start, end, _ = node
+            own = points[order[start:end]]
+            corners.append((low := own.min(axis=0), high := own.max(axis=0)))
+            if len(own) > leaf_rows:
+                middle, along = len(own) // 2, own[:, np.argmax(high - low)]
+                order[start:end] = order[start:end][np.argpartition(along, middle)]
+                node[2] = len(nodes)
+                nodes += [[start, start + middle, 0], [start + middle, end, 0]]
+        return cls(ids[order], points[order], np.array(nodes), np.array(corners))
+
+    @classmethod
+    def unpacked(cls, ids: bytes, points: bytes, nodes: bytes, corners: bytes) -> "Tree":
+        """The tree whose arrays have these bytes."""
+        width = len(points) // len(ids)
+        types = [np.int64, (float, (width,)), (np.int64, 3), (float, (2, width))]
+        return cls(*map(np.frombuffer, (ids, points, nodes, corners), types))
+
+    def promising_leaves(
+        self, queries: np.ndarray, kth: np.ndarray
+    ) -> Iterator[tuple[slice, np.ndarray]]:
+        """Yield the points of leaves, best bound first, with the queries that can still gain.
+
+        The caller raises `kth`, the score that each query has to reach, between the leaves.
+        """
+        # Moving each component outwards by more than rounding can err keeps the bounds safe.
+        slack = 4 * (queries.shape[1] + 1) * np.finfo(float).eps
+        signed = np.hstack([np.minimum(queries, 0), np.maximum(queries, 0)])
+        serial, frontier = count(), []
+
+        def enter(node: int, asking: np.ndarray) -> None:
+            low, high = self.corners[node]
+            bounds = signed[asking] @ np.append(low - slack * abs(low), high + slack * abs(high))
+            heapq.heappush(frontier, (-bounds.max(), next(serial), node, asking, bounds))
+
+        enter(0, np.arange(len(queries)))
+        while frontier:
+            *_, node, asking, bounds = heapq.heappop(frontier)
+            (start, end, halves), asking = self.nodes[node], asking[bounds >= kth[asking]]
+            if len(asking) and halves:
+                enter(halves, asking)
+                enter(halves + 1, asking)
+            elif len(asking):
+                yield slice(start, end), asking
+
+
+class _Block(NamedTuple):
+    """Queries, each with a score that its k-th result is known to reach."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    floors: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> "_Block":
+        return cls(rows["vec_id"].to_numpy(), _matrix(rows["vector"]), np.full(len(rows), _TOO_LOW))
+
+
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    lengths = pc.list_value_length(vectors).to_numpy()
+    matrix = np.zeros((len(vectors), lengths.max(initial=1)))
+    matrix[rows_and_places(lengths)] = pc.list_flatten(vectors).to_numpy()
+    return matrix
+
+
+def _search(trees: DataFrame, block: _Block, k: int) -> DataFrame:
+    """The block travels with the function, which Spark broadcasts."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for packed in (row for batch in batches for row in batch.to_struct_array()):
+            if len(block.ids):
+                yield _search_tree(Tree.unpacked(**packed.as_py()), block, k)
+
+    schema = "query long, query_id long, vec_id long, score long"
+    found = trees.drop("shard").mapInArrow(search, schema)
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def promising_leaves(
-    root: Box, queries: np.ndarray, kth: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield the rows of leaves, best bound first, with the queries that can still gain from them.
+def _checked(ranked: DataFrame) -> DataFrame:
+    score = f"IF(score = {_TOO_LOW}, raise_error('a score does not fit 64 bits'), score) AS score"
+    return ranked.selectExpr("query_id", "rank", "vec_id", score)
 
-    The caller raises `kth`, the score that each query has to reach, between the leaves.
-    """
-    rising, falling = np.maximum(queries, 0), np.minimum(queries, 0)
-    serial, frontier = count(), []
-
-    def enter(box: Box, asking: np.ndarray) -> None:
-        bounds = (rising[asking] @ box.high + falling[asking] @ box.low).astype(np.int64)
-        heapq.heappush(frontier, (-bounds.max(), next(serial), box, asking, bounds))
-
-    enter(root, np.arange(len(queries)))
-    while frontier:
-        *_, box, asking, bounds = heapq.heappop(frontier)
-        asking = asking[bounds >= kth[asking]]
-        if not len(asking):
-            continue
-        for half in box.halves:
-            enter(half, asking)
-        if not box.halves:
-            yield box.rows, asking
-
-
-def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
-    """Vector columns as matrices of one width: floats where their products are exact in them."""
-    lengths = [pc.list_value_length(column).to_numpy() for column in columns]
-    width = max(int(each.max(initial=1)) for each in lengths)
-    matrices = [np.zeros((len(column), width), np.int64) for column in columns]
-    for matrix, column, each in zip(matrices, columns, lengths, strict=True):
-        matrix[rows_and_places(each)] = pc.list_flatten(column).to_numpy()
-    largest = max(int(np.abs(matrix).max(initial=0)) for matrix in matrices)
-    return [each.astype(float) for each in matrices] if width * largest**2 < 2**53 else matrices
-
-
-def _search_shard(block: pa.Table, shard: pa.Table, k: int, leaf_rows: int) -> pa.Table:
-    queries, points = _matrices(block["vector"], shard["vector"])
-    query_ids, ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
-    kth = np.maximum(block["floor"].to_numpy(), _NO_SCORE + 1)
+
+def _scores(queries: np.ndarray, points: np.ndarray, is_own: np.ndarray) -> np.ndarray:
+    """The exact inner product of each query and point, except for a query's own id."""
+    reach = np.outer(np.linalg.norm(queries, axis=1), np.linalg.norm(points, axis=1))
+    is_exact = reach < _EXACT_IN_DOUBLES
+    scores = np.where(is_exact, queries @ points.T, 0).astype(np.int64)
+    for row, column in np.argwhere(~is_exact & ~is_own):
+        score = sum(map(mul, map(int, queries[row]), map(int, points[column])))
+        if score >= 2**63:
+            raise OverflowError(f"a score does not fit 64 bits: {score}")
+        scores[row, column] = max(score, _TOO_LOW)
+    scores[is_own] = _NO_SCORE
+    return scores
+
+
+def _search_tree(tree: Tree, block: _Block, k: int) -> pa.RecordBatch:
+    width, kth = tree.points.shape[1], block.floors.copy()
+    queries = block.vectors[:, :width]
+    queries = np.pad(queries, [(0, 0), (0, width - queries.shape[1])])
     best_scores = np.full((len(queries), k), _NO_SCORE)
     best_ids = np.zeros((len(queries), k), np.int64)
-
-    if len(queries) and len(points):
-        tree = build_tree(points, np.arange(len(points)), leaf_rows)
-        for rows, asking in promising_leaves(tree, queries, kth):
-            scores = (queries[asking] @ points[rows].T).astype(np.int64)
-            scores[query_ids[asking, None] == ids[rows]] = _NO_SCORE
-            gains = scores.max(axis=1) >= kth[asking]
-            asking, scores = asking[gains], scores[gains]
-            found = np.hstack([best_ids[asking], np.broadcast_to(ids[rows], scores.shape)])
-            scores = np.hstack([best_scores[asking], scores])
-            order = np.lexsort((found, -scores))[:, :k]
-            best_scores[asking] = np.take_along_axis(scores, order, axis=1)
-            best_ids[asking] = np.take_along_axis(found, order, axis=1)
-            kth[asking] = np.maximum(kth[asking], best_scores[asking, -1])
+    for leaf, asking in tree.promising_leaves(queries, kth):
+        ids = tree.ids[leaf]
+        scores = _scores(queries[asking], tree.points[leaf], block.ids[asking, None] == ids)
+        gains = scores.max(axis=1) >= kth[asking]
+        asking, scores = asking[gains], scores[gains]
+        found = np.hstack([best_ids[asking], np.broadcast_to(ids, scores.shape)])
+        scores = np.hstack([best_scores[asking], scores])
+        order = np.lexsort((found, -scores))[:, :k]
+        best_scores[asking] = np.take_along_axis(scores, order, axis=1)
+        best_ids[asking] = np.take_along_axis(found, order, axis=1)
+        kth[asking] = np.maximum(kth[asking], best_scores[asking, -1])
 
     rows, places = np.nonzero(best_scores >= kth[:, None])
-    return pa.table(
+    return pa.record_batch(
         {
-            "query": block["query"].to_numpy()[rows],
-            "query_id": query_ids[rows],
+            "query": rows,
+            "query_id": block.ids[rows],
             "vec_id": best_ids[rows, places],
             "score": best_scores[rows, places],
         }

@@ -1,13 +1,16 @@
 """The tree search against scoring every pair."""
 
 import math
+from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
-from pricemill.llm.kd_search import build_tree, promising_leaves, quantized, top_inner_products
+from pricemill.llm import kd_search
+from pricemill.llm.kd_search import Tree, quantized, top_inner_products
 from tests.llm import corpus
-from tests.support import values
+from tests.support import planned, values
 
 SCHEMA = "vec_id long, embedding array<float>"
 
@@ -32,7 +35,11 @@ def search(spark, rows, **sizes):
 def test_shards_and_blocks_find_the_exact_best(spark, dimensions, levels):
     points = np.random.default_rng(1).integers(-levels, levels, (500, dimensions)) / 512
     rows = list(enumerate(points.tolist(), -100))
-    assert search(spark, rows, shard_rows=90, block_rows=20, leaf_rows=4) == every_pair(rows, 5)
+    with patch.object(kd_search, "_search", wraps=kd_search._search) as searches:
+        assert search(spark, rows, shard_rows=90, block_rows=20, leaf_rows=4) == every_pair(rows, 5)
+    plans = [planned(call.args[0]) for call in searches.mock_calls]
+    assert len(plans) == 2 * 3
+    assert not any("Exchange" in plan or "Arrow" in plan for plan in plans)
 
 
 def test_a_third_of_the_rows_may_repeat_one_row(spark):
@@ -44,11 +51,21 @@ def test_a_third_of_the_rows_may_repeat_one_row(spark):
 def test_odd_vectors(spark):
     large = 2.0**21 + 1
     usable = [(0, [large, 1.0]), (1, [large, 1 / 256]), (2, [-1.0]), (2, [-1.0]), (10, [])]
-    unusable = [None, [None, 1.0], [math.nan], [math.inf], [-math.inf], [1e30]]
+    unusable = [None, [None, 1.0], [math.nan], [math.inf], [-math.inf]]
     rows = [*usable, (None, [1.0]), *zip(range(20, 80, 10), unusable)]
     assert search(spark, rows, shard_rows=2) == every_pair(usable, 5)
 
 
+def test_huge_components_take_part_and_only_a_result_beyond_64_bits_is_an_error(spark):
+    points = np.random.default_rng(4).integers(1, 400, (60, 64)) / 512
+    points[[50, 3], 7] = 1e6
+    rows = [*enumerate(points.tolist()), (61, [-(2.0**100)])]
+    assert search(spark, rows, shard_rows=25, leaf_rows=4) == every_pair(rows, 5)
+    for sign in (1, -1):
+        with pytest.raises(PySparkException, match="does not fit 64 bits"):
+            search(spark, [(0, [1.0]), (1, [sign * 1e30])])
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])], [(1, [1.0]), (2, [1.0])]])
 def test_without_queries_or_candidates_there_are_no_rows(spark, rows):
     assert search(spark, rows) == []
@@ -58,5 +75,5 @@ def test_a_known_score_prunes_most_leaves_in_few_dimensions():
     points = np.random.default_rng(2).integers(-1000, 1000, (4096, 3))
     query = np.array([[3, -2, 1]])
     fifth = np.sort(points @ query[0])[-5:-4]
-    leaves = list(promising_leaves(build_tree(points, np.arange(4096), 16), query, fifth))
+    leaves = list(Tree.of(np.arange(4096), points, 16).promising_leaves(query, fifth))
     assert 0 < len(leaves) < 16
