@@ -3,9 +3,13 @@
 A text is cut greedily into the longest phrases that occur in an exemplar of each language. The
 closer the language, the longer and fewer the phrases. A suffix automaton of each exemplar finds
 the phrases in one step per byte.
+
+All sampled text is used. It is dealt into exemplars of bounded size, so a language may have
+several. Their automata are rows of a table, and texts meet them a group at a time.
 """
 
 from dataclasses import dataclass
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -14,11 +18,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricemill.llm.arrays import row_sums, struct_of, text_udf, unpacked
-from pricemill.llm.documents import whole_text
+from pricemill.llm.documents import unwrapped, whole_text, wrapped
+from pricemill.operators.staging import Scratch, materialize
 
 UNDETERMINED = "und"
 
-_PASSAGE_CHARS = 128
+# An automaton takes about 30 bytes for each byte of its exemplar, and some hundred while it parses.
+EXEMPLAR_BYTES = 1 << 17
+GROUP_BYTES = 1 << 21
+
+_PASSAGE_CHARS = 512
+_AUTOMATON = "lang string, exemplar long, exemplar_bytes long, edges binary"
+_STANDING = "lang string, bits double, runner_up_bits double"
 # This byte is in no UTF-8 text, so it ends every phrase.
 _SEPARATOR = 0xFF
 _LANE_BYTES = 512
@@ -116,93 +127,104 @@ def _has_letter(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """An automaton for each language, in the order of their names."""
+    """A table of `automata`, each with its `lang` and its `exemplar_bytes`."""
 
-    automata: dict[str, Automaton]
+    automata: DataFrame
 
     @classmethod
     def fit(
         cls,
         docs: DataFrame,
         *,
-        documents_per_language: int = 500,
-        passages_per_language: int = 500,
-        max_languages: int = 256,
+        documents_per_language: int = 50,
+        exemplar_bytes: int = EXEMPLAR_BYTES,
     ) -> "LanguageModel":
-        """Learn from the rows with a `lang` and a letter in their `text`.
+        """Learn any number of languages from the rows with a `lang` and a letter in their `text`.
 
-        The sample is bounded: of each language, about `documents_per_language` rows are drawn by
-        hash, and from all parts of their texts at most `passages_per_language` distinct passages of
-        up to 128 characters. An automaton then takes about 2 MB, and more than `max_languages` are
-        refused.
+        The one bound is on the sample: of each language, at most `documents_per_language` distinct
+        rows are drawn by hash. Their whole texts are learned, in exemplars of `exemplar_bytes`.
         """
         labelled = docs.select("doc_id", F.col("lang").cast("string"), whole_text()).where(
             F.col("lang").isNotNull() & _has_letter(F.col("text"))
         )
         cut = F.regexp_extract_all(letters_only("text"), F.lit(f".{{1,{_PASSAGE_CHARS}}}"), 0)
-        place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("passage")))
-        built = (
-            _drawn(labelled, documents_per_language, max_languages)
-            .select("lang", F.explode_outer(cut).alias("passage"))
-            .distinct()
-            .withColumn("place", place)
-            .where(F.col("place") <= passages_per_language)
-            .groupBy("lang")
-            .applyInArrow(_build, "lang string, exemplar_bytes long, edges binary")
-            .collect()
-        )
-        return cls(
-            {
-                lang: Automaton(size, np.frombuffer(edges, np.int32).reshape(-1, 3))
-                for lang, size, edges in sorted(built)
-            }
-        )
+        with Scratch() as scratch:
+            drawn = _drawn(labelled, documents_per_language, scratch)
+            passages = drawn.select("lang", F.explode_outer(cut).alias("passage")).distinct()
+            passages = scratch.materialize(passages)
+            needed = F.ceil(F.sum(F.octet_length("passage")) / exemplar_bytes).alias("exemplars")
+            built = (
+                passages.join(passages.groupBy("lang").agg(needed), "lang")
+                .withColumn("exemplar", F.expr("pmod(xxhash64(passage), exemplars)"))
+                .groupBy("lang", "exemplar")
+                .applyInArrow(_build, _AUTOMATON)
+            )
+            return cls(materialize(built))
 
-    def predict(self, docs: DataFrame) -> DataFrame:
+    def predict(self, docs: DataFrame, *, group_bytes: int = GROUP_BYTES) -> DataFrame:
         """The rows with `lang_pred` and a `score` from 0 to 1. Only `text` is looked at.
 
         Phrases are weighed by the bits it takes to point into their exemplar, which evens out
-        exemplars of different length. The score is the share of bits that the winner saves over
-        the next language; a tie goes to the first name and scores 0. A text that is null or has no
-        letter is `und` with score 0, and so is every text if no language was learned.
-        """
-        lang, score = F.lit(UNDETERMINED), F.lit(0.0)
-        if self.automata:
-            automata, known = self.automata, _has_letter(whole_text())
-            classify = text_udf(
-                lambda texts: _classify(texts, automata), "lang string, score double", _CHUNK_BYTES
-            )
-            found = classify(letters_only(whole_text()))
-            lang = F.when(known, found["lang"]).otherwise(lang)
-            score = F.when(known, found["score"]).otherwise(score)
-        return docs.withColumns({"lang_pred": lang, "score": score})
+        exemplars of different length, and a language counts with its best one. The score is the
+        share of bits that the winner saves over the next language; a tie goes to the first name and
+        scores 0. A text that is null or has no letter is `und` with score 0, and so is every text
+        if no language was learned.
 
-
-def _drawn(labelled: DataFrame, wanted: int, max_languages: int) -> DataFrame:
-    """About `wanted` rows of each language and at least one, chosen at the scan by their hash."""
+        There is a pass for every `group_bytes` of exemplars, which bounds a broadcast and changes
+        no result.
+        """
+        groups = (self.automata.agg(F.sum("exemplar_bytes")).first()[0] or 0) // group_bytes + 1
+        start = F.expr(f"struct('{UNDETERMINED}', double('inf'), double('inf'))")
+        text, standing = letters_only(whole_text()), start.cast(f"struct<{_STANDING}>")
+        rows = wrapped(docs, text.alias("text"), standing.alias("standing"))
+        with Scratch() as scratch:
+            scan = None
+            for group in range(groups):
+                if 0 < group < groups - 1:
+                    rows = scan = scratch.materialize(rows, replacing=scan)
+                elif group:
+                    rows = materialize(rows)
+                members = self.automata.where(f"pmod(xxhash64(lang, exemplar), {groups}) = {group}")
+                rows = rows.withColumn("standing", _after_meeting(members))
+
+        is_known = _has_letter(F.col("text")) & (F.col("standing.bits") < np.inf)
+        saved = F.expr("1 - standing.bits / greatest(standing.runner_up_bits, 1)")
+        lang = F.when(is_known, F.col("standing.lang")).otherwise(UNDETERMINED)
+        return unwrapped(rows, {"lang_pred": lang, "score": F.when(is_known, saved).otherwise(0.0)})
+
+
+def _drawn(labelled: DataFrame, wanted: int, scratch: Scratch) -> DataFrame:
+    """The `wanted` rows of each language with the lowest hash. The scan lets few others through."""
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / 2**53
-    cutoff = F.greatest(wanted / F.count("*"), F.min(draw))
-    cutoffs = labelled.groupBy("lang").agg(cutoff).take(max_languages + 1)
-    if len(cutoffs) > max_languages:
-        raise ValueError(f"lang has more than {max_languages} values")
-    cutoff_of = F.create_map(*[F.lit(value) for row in cutoffs for value in row])
-    return labelled.where(draw <= cutoff_of.cast("map<string, double>")[F.col("lang")])
+    cutoff = F.greatest((2 * wanted + 20) / F.count("*"), F.min(draw)).alias("cutoff")
+    cutoffs = scratch.materialize(labelled.groupBy("lang").agg(cutoff))
+    few = labelled.join(cutoffs, "lang").where(draw <= F.col("cutoff")).distinct()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(draw))
+    return few.withColumn("place", place).where(F.col("place") <= wanted)
 
 
 def _build(passages: pa.Table) -> pa.Table:
-    exemplar = "\n".join(passages.sort_by("place")["passage"].to_pylist())
-    size, edges = Automaton.of(exemplar.encode())
-    return pa.table(
-        {"lang": passages["lang"][:1], "exemplar_bytes": [size], "edges": [edges.tobytes()]}
-    )
-
-
-def _classify(texts: pa.Array, automata: dict[str, Automaton]) -> pa.Array:
-    # A phrase is a place in the exemplar or one of the 256 bytes.
-    phrase_bits = np.log2([[each.exemplar_bytes + 256] for each in automata.values()])
-    bits = phrase_bits * [each.count_phrases(texts) for each in automata.values()]
-    best, runner_up = np.sort(np.vstack([bits, np.full(len(texts), np.inf)]), axis=0)[:2]
-    return struct_of(
-        lang=pa.array(list(automata)).take(bits.argmin(axis=0)),
-        score=1 - best / np.maximum(runner_up, 1),
-    )
+    size, edges = Automaton.of("\n".join(sorted(passages["passage"].to_pylist())).encode())
+    names = {name: passages[name][:1] for name in ("lang", "exemplar")}
+    return pa.table({**names, "exemplar_bytes": [size], "edges": [edges.tobytes()]})
+
+
+def _after_meeting(automata: DataFrame) -> Column:
+    """A row's `standing` once its `text` has been parsed by a bounded group of automata too."""
+    members = sorted(map(tuple, automata.select("lang", "exemplar_bytes", "edges").collect()))
+
+    def bits_by(exemplar_bytes: int, edges: bytes, texts: pa.Array) -> np.ndarray:
+        automaton = Automaton(exemplar_bytes, np.frombuffer(edges, (np.int32, 3)))
+        # A phrase is a place in the exemplar or one of the 256 bytes.
+        return np.log2(exemplar_bytes + 256) * automaton.count_phrases(texts)
+
+    def meet(texts: pa.Array, standing: pa.StructArray) -> pa.Array:
+        leader, best, runner_up = map(np.asarray, standing.flatten())
+        for lang, own in groupby(members, lambda member: member[0]):
+            bits = np.min([bits_by(*member[1:], texts) for member in own], axis=0)
+            rival = np.where(leader == lang, np.inf, np.maximum(bits, best))
+            leader = np.where((bits < best) | (bits == best) & (leader > lang), lang, leader)
+            best, runner_up = np.minimum(bits, best), np.minimum(runner_up, rival)
+        return struct_of(lang=pa.array(leader, pa.string()), bits=best, runner_up_bits=runner_up)
+
+    return text_udf(meet, _STANDING, _CHUNK_BYTES)("text", "standing")

@@ -57,7 +57,7 @@ def test_unseen_texts_get_their_language_whatever_their_label(spark, model):
     docs = corpus.documents(
         spark, [(n, text.upper().replace(" ", "!! "), "bb") for n, text, _ in rows]
     )
-    assert list(model.automata) == ["aa", "bb", "cc"]
+    assert values(model.automata.select("lang").distinct(), "lang") == ["aa", "bb", "cc"]
     assert values(model.predict(docs), "doc_id", "lang_pred") == [(n, lang) for n, _, lang in rows]
 
 
@@ -84,6 +84,22 @@ def test_without_labelled_texts_nothing_is_determined(spark):
     assert values(untrained.predict(corpus.documents(spark, ["text"])), "lang_pred") == ["und"]
 
 
-def test_too_many_languages_are_refused(spark):
-    with pytest.raises(ValueError, match="more than 2"):
-        LanguageModel.fit(corpus.documents(spark, labelled(range(8))), max_languages=2)
+def test_three_hundred_languages_give_the_same_results_in_any_groups(spark):
+    def text(language, seed):
+        letters = random.Random(language).choices("abcdefghijklmnopqrstuvwxyz", k=12)
+        return corpus.prose(seed, 30, syllables=" ".join(map(str.__add__, letters, letters[6:])))
+
+    rows = [(n, text(n, 1), f"{n}") for n in range(300)]
+    model = LanguageModel.fit(corpus.documents(spark, rows))
+    docs = corpus.documents(spark, [text(n, 2) for n in range(300)])
+    found = values(model.predict(docs), "doc_id", "lang_pred", "score")
+    assert [lang for _, lang, _ in found] == [f"{n}" for n in range(300)]
+    assert values(model.predict(docs, group_bytes=20_000), "doc_id", "lang_pred", "score") == found
+
+
+def test_the_sample_is_bounded_by_rows_and_their_texts_are_learned_whole(spark):
+    texts = [" ".join(corpus.words(seed, 3000))[:15_000] for seed in range(9)]
+    docs = corpus.documents(spark, texts)
+    model = LanguageModel.fit(docs, documents_per_language=4, exemplar_bytes=10_000)
+    sizes = values(model.automata, "exemplar_bytes")
+    assert len(sizes) == 6 and 60_000 <= sum(sizes) < 61_000
