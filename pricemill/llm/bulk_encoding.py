@@ -2,7 +2,6 @@
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 
 from pricemill.llm.arrays import packed, unpacked
 from pricemill.llm.byte_bpe import Encoder
@@ -30,6 +29,9 @@ def encode_in_bulk(texts: pa.Array | pa.ChunkedArray, vocabulary: Vocabulary) ->
 
 
 def _word_ids(words: np.ndarray, vocabulary: Vocabulary) -> pa.Array:
+    # Only packing needs this library, so the other operators load without it.
+    import tiktoken
+
     separator_id = max(vocabulary.ranks.values()) + 1
     encoding = tiktoken.Encoding(
         "words",

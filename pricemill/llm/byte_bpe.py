@@ -1,19 +1,18 @@
-"""Byte-level BPE encoding and decoding, with long texts spread over many tasks.
+"""Byte-level BPE encoding and decoding.
 
-A text is cut into overlapping chunks, and each chunk is pre-tokenised on its own. A chunk starts at
-an arbitrary character, so its first boundaries may be wrong; but from any boundary that it shares
-with the chunk before, it is right. The chunks are stitched there, and the resulting runs of
-pre-tokens are again encoded in parallel. A text of one chunk has nothing to stitch and is encoded
-where it is read.
+Every text is cut into overlapping chunks, and each chunk is pre-tokenised independently. A chunk
+starts at an arbitrary character, so its first boundaries may be wrong; but from any boundary that
+it shares with the chunk before, it is right. The chunks are stitched there, and the resulting
+pieces are encoded. The chunks of a text stay in the task that reads it, so nothing is shuffled and
+only one chunk's pre-tokens are in memory at a time.
 
 Ids are binary values of little-endian unsigned 32-bit integers, as training loaders read them.
 """
 
 import heapq
 import struct
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +23,9 @@ from pyspark.sql import functions as F
 from pricemill.llm.arrays import in_chunks, packed, text_udf, unpacked
 from pricemill.llm.documents import whole_text
 from pricemill.llm.vocabulary import Vocabulary
-from pricemill.operators.staging import materialize
 
-CHUNK_CHARS = 65_536
-OVERLAP_CHARS = 256
+CHUNK_CHARS = 512
+OVERLAP_CHARS = 32
 
 # The end of a chunk can change its last two pre-tokens, as when it falls inside "'re".
 _UNSURE_AT_END = 2
@@ -54,41 +52,17 @@ def encode_texts(
     if chunk_chars < 1 or overlap_chars < 0:
         raise ValueError("a chunk needs a character, and the overlap cannot be negative")
     encoder = Encoder(vocabulary, chunk_chars, overlap_chars)
-    texts, is_long = docs.select("doc_id", whole_text()), F.length("text") > chunk_chars
-    long = _encode_in_chunks(texts.where(is_long), encoder)
-    if round_trip:
-        long = long.withColumn("decoded", decode_ids("ids", vocabulary))
-    decode = _decoder(vocabulary)
+    texts, decode = docs.select("doc_id", whole_text()), _decoder(vocabulary)
 
-    def encode_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in in_chunks(batches):
             ids = pa.array(map(encoder.text_ids, rows["text"].to_pylist()), pa.binary())
             checked = {"decoded": decode(ids)} if round_trip else {}
             yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ids, **checked})
 
-    short = texts.where(~is_long).mapInArrow(encode_in_place, long.schema)
-    return long.union(short).selectExpr("*", "octet_length(ids) DIV 4 AS n_tokens")
-
-
-def _encode_in_chunks(texts: DataFrame, encoder: "Encoder") -> DataFrame:
-    long = materialize(texts.withColumn("serial", F.monotonically_increasing_id()))
-    spread = ["serial", "start"]
-    encoded = (
-        long.select("serial", "text")
-        .mapInArrow(encoder.cut, "serial long, start long, text string")
-        .repartition(*spread)
-        .withColumn("bounds", text_udf(encoder.pre_tokenize, "binary")("text"))
-        .groupBy("serial")
-        .applyInArrow(
-            lambda chunks: encoder.stitch(chunks),
-            "serial long, start long, text string, bounds binary",
-        )
-        .repartition(*spread)
-        .withColumn("ids", text_udf(encoder.encode_runs, "binary")("text", "bounds"))
-        .groupBy("serial")
-        .agg(F.expr("listagg(ids) WITHIN GROUP (ORDER BY start) AS ids"))
-    )
-    return long.join(encoded, "serial").select("doc_id", "ids")
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {id_type}, ids binary" + ", decoded binary" * round_trip
+    return texts.mapInArrow(encode, schema).selectExpr("*", "octet_length(ids) DIV 4 AS n_tokens")
 
 
 def decode_ids(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -112,7 +86,7 @@ def _decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
 
 
 class Encoder:
-    """The steps of the encoding. `bounds` are the lengths of pre-tokens, as 32-bit integers."""
+    """The steps of the encoding, for the texts of one task."""
 
     def __init__(
         self,
@@ -129,64 +103,42 @@ class Encoder:
     def _memo(self) -> "_Memo":
         return _Memo(self._ranks)
 
-    def _ids(self, pre_tokens: Iterable[str]) -> bytes:
-        return b"".join(map(self._memo.__getitem__, pre_tokens))
-
     def text_ids(self, text: str) -> bytes:
-        """The ids of one text, taken in one piece."""
-        return self._ids(self._pattern.findall(text))
-
-    def cut(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The overlapping chunks of each text."""
-        reach = self._chunk_chars + self._overlap_chars
-        for batch in batches:
-            for serial, value in zip(batch["serial"].to_pylist(), batch["text"], strict=True):
-                text = value.as_py()
-                starts = range(0, len(text), self._chunk_chars)
-                chunks = [text[start : start + reach] for start in starts]
-                yield pa.record_batch(
-                    {"serial": [serial] * len(starts), "start": starts, "text": chunks}
-                )
-
-    def pre_tokenize(self, chunks: pa.Array) -> pa.Array:
-        """The bounds of each chunk, as far as the text after it cannot change them."""
-        sure = (self._pattern.findall(chunk)[:-_UNSURE_AT_END] for chunk in chunks.to_pylist())
-        bounds = [np.fromiter(map(len, pre_tokens), "<u4").tobytes() for pre_tokens in sure]
-        return pa.array(bounds, pa.binary())
-
-    def stitch(self, chunks: pa.Table) -> pa.Table:
-        """Turn the chunks of one text into consecutive runs of whole pre-tokens.
+        """The ids of one text."""
+        ids_of = self._memo.__getitem__
+        return b"".join([b"".join(map(ids_of, piece)) for piece in self.stitched(text)])
+
+    def chunks(self, text: str) -> Iterator[tuple[int, int, list[str]]]:
+        """For each chunk, the pre-tokens that no later text can change, and where they lie."""
+        for start in range(0, len(text), self._chunk_chars):
+            end = start + self._chunk_chars + self._overlap_chars
+            pre_tokens = self._pattern.findall(text, start, end)
+            if end >= len(text):
+                yield start, len(text), pre_tokens
+                return
+            unsure = "".join(pre_tokens[-_UNSURE_AT_END:])
+            yield start, end - len(unsure), pre_tokens[:-_UNSURE_AT_END]
+
+    def stitched(self, text: str) -> Iterator[list[str]]:
+        """The text's true pre-tokens, in pieces that each come from one chunk.
 
         Where two chunks do not meet in a boundary, as in a word longer than the overlap, the text
         is scanned on from the last sure boundary until they do.
         """
-        chunks = chunks.sort_by("start")
-        text = "".join(chunk[: self._chunk_chars] for chunk in chunks["text"].to_pylist())
-        runs, reached = [], 0
-        for start, bounds in zip(chunks["start"].to_pylist(), chunks["bounds"], strict=True):
-            own = start + np.append(0, np.frombuffer(bounds.as_py(), "<u4")).cumsum()
-            bridge = [reached]
-            while bridge[-1] < own[-1] and own[np.searchsorted(own, bridge[-1])] != bridge[-1]:
-                bridge.append(self._pattern.match(text, bridge[-1]).end())
-            runs.append(np.append(bridge, own[own > bridge[-1]]))
-            reached = int(runs[-1][-1])
-        runs.append([reached, *(match.end() for match in self._pattern.finditer(text, reached))])
-        return pa.table(
-            {
-                "serial": [chunks["serial"][0].as_py()] * len(runs),
-                "start": [int(run[0]) for run in runs],
-                "text": [text[run[0] : run[-1]] for run in runs],
-                "bounds": [np.diff(run).astype("<u4").tobytes() for run in runs],
-            }
-        )
-
-    def encode_runs(self, texts: pa.Array, bounds: pa.Array) -> pa.Array:
-        """The ids of texts whose pre-tokens are known."""
-        encoded = []
-        for text, lengths in zip(texts.to_pylist(), bounds.to_pylist(), strict=True):
-            cuts = [0, *np.frombuffer(lengths, "<u4").cumsum().tolist()]
-            encoded.append(self._ids(text[start:end] for start, end in pairwise(cuts)))
-        return pa.array(encoded, pa.binary())
+        reached = 0
+        for boundary, end, pre_tokens in self.chunks(text):
+            passed = 0
+            while boundary != reached and reached < end:
+                if boundary < reached:
+                    boundary += len(pre_tokens[passed])
+                    passed += 1
+                else:
+                    bridge = self._pattern.match(text, reached)
+                    reached = bridge.end()
+                    yield [bridge.group()]
+            if reached < end:
+                reached = end
+                yield pre_tokens[passed:]
 
 
 class _Memo(dict):

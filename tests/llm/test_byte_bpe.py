@@ -12,7 +12,7 @@ from pricemill.llm.bulk_encoding import encode_in_bulk
 from pricemill.llm.byte_bpe import Encoder, decode_ids, encode_texts, merge_by_heap, merge_by_scan
 from pricemill.llm.vocabulary import Vocabulary, tokenizer_file
 from tests.llm import corpus
-from tests.support import values
+from tests.support import landed_records, values
 
 PARTS = ["'", "re", "s", "ll", " ", "  ", "\n", " ", "the", "é", "漢", "🙂", "12", "!", "\x1c"]
 
@@ -45,6 +45,13 @@ def test_any_chunking_gives_the_ids_of_the_whole_text(
     assert values(found, "doc_id", "ids") == list(enumerate(map(library_ids, texts)))
 
 
+def test_ordinary_texts_are_stitched_from_several_chunks(vocabulary, library_ids, sample_dir):
+    encoder = Encoder(vocabulary)
+    texts = [row["text"] for row in landed_records(sample_dir, "documents")]
+    assert sum(len(list(encoder.chunks(text))) > 1 for text in texts) > 0.75 * len(texts)
+    assert list(map(encoder.text_ids, texts)) == list(map(library_ids, texts))
+
+
 def test_odd_rows_make_the_round_trip(spark, vocabulary, library_ids):
     rows = [*corpus.odd_rows(), (1, "ab" * 40_000)]
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows))
