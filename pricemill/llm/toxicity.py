@@ -61,14 +61,13 @@ def fit_toxicity(
     labels: DataFrame,
     *,
     max_training_rows: int = 20_000,
-    max_terms: int = 20_000,
     trees: int = 12,
     depth: int = 3,
 ) -> ToxicityModel:
     """Learn from the documents whose `doc_id` has a `toxic` label of 0 or 1 in `labels`.
 
-    The sample is bounded: at most `max_training_rows` labelled ids, drawn by hash, and a lexicon of
-    `max_terms`. Null labels are ignored. An id or a text that occurs more than once counts once, as
+    The sample is bounded: at most `max_training_rows` labelled ids, drawn by hash, which bound the
+    lexicon too. Null labels are ignored. An id or a text that occurs more than once counts once, as
     toxic if any of its labels says so. Unless there are examples of both kinds to grow trees on,
     the model gives every text the smoothed share of toxic labels, which is 0.25 without any.
     """
@@ -83,7 +82,7 @@ def fit_toxicity(
         if not has_both:
             return ToxicityModel(base_rate)
 
-        lexicon = _learn_lexicon(sample, base_rate, max_terms)
+        lexicon = _learn_lexicon(sample, base_rate)
         features = _features(lexicon, F.col("fold")).alias("features")
         # Boosting runs a job for each level of each tree, so it wants few tasks in a fixed order.
         described = scratch.materialize(sample.select("draw", "fold", "label", features))
@@ -113,7 +112,7 @@ def _sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     )
 
 
-def _learn_lexicon(sample: DataFrame, base_rate: float, max_terms: int) -> Lexicon:
+def _learn_lexicon(sample: DataFrame, base_rate: float) -> Lexicon:
     """Weigh a term by how far its share of toxic votes surely lies above the base rate.
 
     It takes more votes than one text has to list a term.
@@ -138,9 +137,8 @@ def _learn_lexicon(sample: DataFrame, base_rate: float, max_terms: int) -> Lexic
         .agg(*tallies)
         .select("term", F.array(*map(weight, editions)).alias("weights"))
         .where("array_max(weights) > 0")
-        .orderBy(F.array_max("weights").desc(), "term")
-        .limit(max_terms)
         .toArrow()
+        .sort_by("term")
     )
     weights = pc.list_flatten(listed["weights"]).to_numpy().reshape(-1, len(editions))
     return Lexicon(listed["term"].to_numpy(), weights)

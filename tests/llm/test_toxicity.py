@@ -1,13 +1,22 @@
 """Toxicity on held-out texts. The texts and their insults are made up for the tests."""
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from pricemill.llm import toxicity
 from pricemill.llm.toxicity import fit_toxicity
-from pricemill.llm.toxicity_features import FEATURES, Lexicon, Words, text_features
+from pricemill.llm.toxicity_features import (
+    FEATURES,
+    LOOKALIKES,
+    SECOND_PERSON,
+    Lexicon,
+    Words,
+    text_features,
+)
 from tests.llm import corpus
 from tests.support import values
 
@@ -67,3 +76,60 @@ def test_features_of_single_texts():
     assert distant["strongest_term"] == 1 and distant["stretching_rate"] > 0
     assert distant["second_person_proximity"] == next_text["second_person_proximity"] == 0
     assert not any(empty.values())
+
+
+def features_by_loop(text, listed):
+    """The features of an ASCII text under a lexicon of whole words."""
+    folded = text.lower().translate(str.maketrans(LOOKALIKES))
+    words = [re.sub(r"(.)\1+", r"\1", word) for word in re.findall("[a-z0-9]+", folded)]
+    weights = [listed.get(word, 0) for word in words]
+    addresses = [word in SECOND_PERSON.split() for word in words]
+
+    def around(amounts, at, reach):
+        return sum(amounts[max(at - reach, 0) : at + reach + 1])
+
+    squares = [round(100 * weight**2) / 100 for weight in weights]
+    hits, count, length = np.flatnonzero(weights), max(len(words), 1), len(text) + 1
+    return {
+        "word_density": sum(weights) / count,
+        "stem_density": 0,
+        "lexicon_density": sum(weight**2 for weight in weights) / count,
+        "strong_density": sum(weight >= 0.7 for weight in weights) / count,
+        "lexicon_peak": max((around(squares, at, 50) for at in hits), default=0),
+        "strongest_term": max(weights, default=0),
+        "second_person_rate": sum(addresses) / count,
+        "second_person_proximity": max([0, *(weights[n] for n in hits if around(addresses, n, 3))]),
+        "capital_rate": sum(map(str.isupper, text)) / length,
+        "exclamation_rate": len(re.findall("[!?]", text)) / length,
+        "punctuation_rate": len(re.findall("[-.,]", text)) / length,
+        "lookalike_rate": len(re.findall(r"(?i)(?<=[a-z])[^a-z\s](?=[a-z])", text)) / length,
+        "stretching_rate": len(re.findall(r"(?=([a-z])\1\1)", folded)) / length,
+    }
+
+
+def test_the_features_equal_a_plain_loop():
+    rng, listed = random.Random(3), {"zorg": 0.9, "blat": 0.4}
+    parts = "zorg Z0RG blaaat bl@t you YOUR plain-word x2y 99 ! ?! . ,".split() + ["other"] * 30
+    texts = [" ".join(rng.choices(parts, k=rng.randrange(300))) for _ in range(60)] + [""]
+    lexicon = Lexicon(Words.of(pa.array([*listed])).whole, np.array([[w] for w in listed.values()]))
+    found = text_features(pa.array(texts), pa.array([0] * len(texts)), lexicon).to_pylist()
+    for text, features in zip(texts, found, strict=True):
+        assert dict(zip(FEATURES, features)) == pytest.approx(features_by_loop(text, listed))
+
+
+def test_the_calibration_equals_the_textbook_isotonic_fit(spark):
+    rng = random.Random(4)
+    rows = [(raw, int(rng.random() < raw**2)) for raw in (rng.random() for _ in range(40))]
+    scored = corpus.table(spark, rows, "raw double, label int")
+    points = sorted([*((*row, 1) for row in rows), *((raw, raw, 0.5) for raw in (0, 0.5, 1))])
+    _, labels, weights = np.array(points).T
+
+    def fitted(at):
+        return max(
+            min(np.average(labels[a:b], weights=weights[a:b]) for b in range(at + 1, 44))
+            for a in range(at + 1)
+        )
+
+    found = values(toxicity._calibrate(scored).transform(scored), "raw", "score")
+    expected = [fitted(at) for at in np.flatnonzero(weights == 1)]
+    assert [score for _, score in found] == pytest.approx(expected)
