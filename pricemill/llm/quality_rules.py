@@ -1,13 +1,15 @@
 """Quality rules whose limits follow each language and source. Built-in functions only.
 
-Five ratios are measured for every document and sketched per language and source. A document fails
-if a ratio lies beyond the fences of its group: some spreads outside the quartiles. Unlike a cut at
-a percentile, fences reject no set share of a clean source, and plain junk does not move them until
-it makes up a quarter of the group.
-
-Where the quartiles (nearly) coincide, they say little about what is usual. The spread is then the
-range from the 1st to the 99th percentile. Plain junk is left out of that range, or a few percent of
-it would widen the fences enough to pass. A trait that under one percent of the rows have can fail.
+Five ratios are measured for every document and sketched per language and source. A group's sketch
+is merged with that of its language, counted as a fixed number of rows, so a group speaks for itself
+in proportion to its size. A document fails if a ratio lies beyond the fences of its group: some
+spreads outside the quartiles. Unlike a cut at a percentile, fences reject no set share of a clean
+source, and plain junk does not move them until it makes up a quarter of the group.
+
+A spread is the distance between the quartiles, or the length of the tail up to the outer percentile
+if that is more. Plain junk is left out of the tails, or a few percent of it would widen the fences
+enough to pass. Where nearly all values are equal, a fence still lies as far out as one line moves
+the ratio in the group's documents. That too is read from a sketch; no limit is a constant.
 """
 
 from collections.abc import Callable
@@ -30,61 +32,59 @@ MAX_REPEAT_PERCENT = 50
 WINDOW_WORDS = 3
 
 _GROUP = ["lang", "source"]
-_QUARTER = 0.25
-_TAIL = 0.01
-# The share of a rule's `narrow_spread` that guards a group whose values are all equal.
-_GUARD = 0.25
+_KEYS = [*_GROUP, "rule"]
+_QUARTILES = {"lower": 0.25, "upper": 0.75}
+_TAIL_ENDS = {"lowest": 0.01, "highest": 0.99}
 
 
 class Rule(NamedTuple):
-    """A ratio in SQL. Quartiles under `narrow_spread` apart are widened, at most to that spread."""
+    """SQL for a ratio, and for its `grain`: what one faulty line, or a fault per line, adds."""
 
     ratio: str
-    narrow_spread: float
+    grain: str
     has_lower_fence: bool = False
 
 
 RULES = {
-    "word_length": Rule("try_divide(word_chars, n_words)", 0.6, has_lower_fence=True),
-    "symbols": Rule("try_divide(n_symbols, n_words)", 0.04),
-    "capitals": Rule("try_divide(n_capitals, word_chars)", 0.08),
-    "duplicate_lines": Rule("try_divide(n_dup_lines, n_lines)", 0.125),
-    "repeated_words": Rule("try_divide(n_repeat_words, n_words)", 0.14),
+    "word_length": Rule("word_chars / n_words", "n_lines / n_words", has_lower_fence=True),
+    "symbols": Rule("n_symbols / n_words", "n_lines / n_words"),
+    "capitals": Rule("n_capitals / word_chars", "n_lines / word_chars"),
+    "duplicate_lines": Rule("n_dup_lines / n_lines", "1 / n_lines"),
+    "repeated_words": Rule("n_repeat_words / n_words", "1 / n_lines"),
 }
 
 
-def judge_quality(docs: DataFrame, spreads: float = 3.0, min_group_rows: int = 50) -> DataFrame:
+def judge_quality(docs: DataFrame, spreads: float = 3.0, prior_rows: int = 200) -> DataFrame:
     """Per row: `doc_id`, its counts, `base_failed`, the names of its `failed_rules`, and `kept`.
 
     The base rule fails texts under 50 words, so null and empty ones, and texts with over half their
     words in repeated 3-word windows. These do not enter the sketches; every other row does, also a
-    repeated one. A null `lang` or `source` is a value like any other. A group under
-    `min_group_rows` takes the merged sketches of its language, and for the outer percentiles so
-    does one under 25 times as many. A ratio on a fence passes.
+    repeated one. A null `lang` or `source` is a value like any other. In every group, its language
+    weighs as much as `prior_rows` rows. A ratio on one of the row's `fences` passes.
     """
-    return _verdicts(docs, spreads, min_group_rows).select("row_key.doc_id", "*").drop("row_key")
+    return _verdicts(docs, spreads, prior_rows).select("row_key.doc_id", "*").drop("row_key")
 
 
-def drop_low_quality(docs: DataFrame, spreads: float = 3.0, min_group_rows: int = 50) -> DataFrame:
+def drop_low_quality(docs: DataFrame, spreads: float = 3.0, prior_rows: int = 200) -> DataFrame:
     """The rows that `judge_quality` keeps, with all their columns."""
     identity = F.struct("row_key", *_GROUP).alias("identity")
-    rejected = _verdicts(docs, spreads, min_group_rows).where("NOT kept").select(identity)
+    rejected = _verdicts(docs, spreads, prior_rows).where("NOT kept").select(identity)
     rows = wrapped(docs, row_key(), *_GROUP).select("doc", identity)
     return rows.join(materialize(rejected), "identity", "left_anti").select("doc.*")
 
 
-def _verdicts(docs: DataFrame, spreads: float, min_group_rows: int) -> DataFrame:
+def _verdicts(docs: DataFrame, spreads: float, prior_rows: int) -> DataFrame:
     counts = docs.select(row_key(), *_GROUP, F.inline(F.array(text_counts(whole_text()))))
     base_failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
-    ratios = ", ".join(f"'{name}', {rule.ratio}" for name, rule in RULES.items())
     measured = materialize(counts).selectExpr(
-        "*", f"{base_failed} AS base_failed", f"map({ratios}) AS ratios"
+        "*", f"{base_failed} AS base_failed", f"{_by_rule('ratio')} AS ratios"
     )
-    passing = measured.where("NOT base_failed")
-    values = passing.selectExpr(*_GROUP, "explode(ratios) AS (rule, ratio)")
-    sketches = materialize(quantile_sketch.sketch(values, [*_GROUP, "rule"], "ratio"))
+    sketches = [
+        materialize(quantile_sketch.sketch(measured.selectExpr(*_GROUP, values), _KEYS, "value"))
+        for values in (f"explode({_by_rule(part)}) AS (rule, value)" for part in ("ratio", "grain"))
+    ]
     per_group = (
-        fences(sketches, spreads, min_group_rows)
+        fences(*sketches, spreads, prior_rows)
         .groupBy(*_GROUP)
         .agg(F.expr("sort_array(collect_list(struct(rule, low, high))) AS fences"))
     )
@@ -93,43 +93,45 @@ def _verdicts(docs: DataFrame, spreads: float, min_group_rows: int) -> DataFrame
         lookup(measured, materialize(per_group), _GROUP)
         .withColumn("failed_rules", F.expr(f"coalesce({crossed}.rule, array())"))
         .withColumn("kept", F.expr("NOT base_failed AND size(failed_rules) = 0"))
-        .drop("ratios", "fences")
+        .drop("ratios")
     )
 
 
-def fences(sketches: DataFrame, spreads: float, min_group_rows: int) -> DataFrame:
-    """The `low` and `high` limit for each `lang`, `source` and `rule` that has a sketch."""
-    keys, narrow = [*_GROUP, "rule"], [rule.narrow_spread for rule in RULES.values()]
-    narrow_spread = F.map_from_arrays(F.lit(list(RULES)), F.lit(narrow))[F.col("rule")]
-    two_sided = F.col("rule").isin([name for name, rule in RULES.items() if rule.has_lower_fence])
-
-    def limits(stand_in: Column) -> tuple[Column, Column]:
-        lower, upper = F.col("lower"), F.col("upper")
-        margin = spreads * F.greatest(upper - lower, stand_in)
-        return F.when(two_sided, lower - margin).otherwise(0.0), upper + margin
-
-    quartiles = materialize(_ranges(sketches, _QUARTER, min_group_rows))
-    is_plausible = quantile_sketch.bucket_value().between(*limits(narrow_spread))
-    plausible = lookup(sketches, quartiles, keys).where(is_plausible).select(sketches.columns)
-    tails = _ranges(plausible, _TAIL, min_group_rows * _QUARTER / _TAIL)
-    widths = tails.selectExpr(*keys, "upper - lower AS width")
-    low, high = limits(F.greatest(F.least("width", narrow_spread), _GUARD * narrow_spread))
-    return lookup(quartiles, widths, keys).select(*keys, low.alias("low"), high.alias("high"))
-
+def _by_rule(part: str) -> str:
+    """SQL for a map of each rule's ratio or grain. It is null for texts that fail the base rule."""
+    entries = ", ".join(f"'{name}', {getattr(rule, part)}" for name, rule in RULES.items())
+    return f"IF(base_failed, NULL, map({entries}))"
 
-def _ranges(sketches: DataFrame, tail: float, min_rows: float) -> DataFrame:
-    """The `lower` and `upper` end without a `tail`: a group's own, or if small, its language's."""
 
-    def ends(of: DataFrame, keys: list[str], name: str) -> DataFrame:
-        found = quantile_sketch.quantiles(of, keys, {"lower": tail, "upper": 1 - tail})
-        return found.select(*keys, F.struct("count", "lower", "upper").alias(name))
-
-    own = ends(sketches, [*_GROUP, "rule"], "own")
-    pooled = ends(quantile_sketch.merge(sketches, ["lang", "rule"]), ["lang", "rule"], "pooled")
-    chosen = F.when(F.col("own.count") >= min_rows, F.col("own")).otherwise(F.col("pooled"))
-    return lookup(own, pooled, ["lang", "rule"]).select(
-        *_GROUP, "rule", chosen["lower"].alias("lower"), chosen["upper"].alias("upper")
-    )
+def fences(ratios: DataFrame, grains: DataFrame, spreads: float, prior_rows: int) -> DataFrame:
+    """The `low` and `high` limit for each `lang`, `source` and `rule`, from their two sketches."""
+    two_sided = F.col("rule").isin([name for name, rule in RULES.items() if rule.has_lower_fence])
+    lower, upper, grain = F.col("lower"), F.col("upper"), F.col("grain")
+
+    def limits(below: Column, above: Column) -> tuple[Column, Column]:
+        return F.when(two_sided, lower - below).otherwise(0.0), upper + above
+
+    def margin(tail: Column) -> Column:
+        return F.greatest(spreads * F.greatest(upper - lower, tail), grain)
+
+    ratios = materialize(_with_prior(ratios, prior_rows))
+    usual = quantile_sketch.quantiles(_with_prior(grains, prior_rows), _KEYS, {"grain": 0.75})
+    quartiles = quantile_sketch.quantiles(ratios, _KEYS, _QUARTILES)
+    middles = materialize(lookup(quartiles, usual, _KEYS).drop("count"))
+    is_plausible = quantile_sketch.bucket_value().between(*limits(margin(grain), margin(grain)))
+    plausible = lookup(ratios, middles, _KEYS).where(is_plausible)
+    tails = quantile_sketch.quantiles(plausible, _KEYS, _TAIL_ENDS)
+    low, high = limits(margin(lower - F.col("lowest")), margin(F.col("highest") - upper))
+    return lookup(middles, tails, _KEYS).select(*_KEYS, low.alias("low"), high.alias("high"))
+
+
+def _with_prior(sketches: DataFrame, prior_rows: int) -> DataFrame:
+    """Each group's sketch, merged with `prior_rows` values that are typical of its language."""
+    language = ["lang", "rule"]
+    pooled = quantile_sketch.merge(sketches, language)
+    priors = quantile_sketch.resized(pooled, language, prior_rows)
+    borrowed = lookup(sketches.select(*_KEYS).distinct(), priors, language, "inner")
+    return quantile_sketch.merge(sketches.unionByName(borrowed), _KEYS)
 
 
 def text_counts(text: Column) -> Column:

@@ -31,6 +31,14 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sketches.groupBy(*keys, "bucket").agg(F.sum("count").alias("count"))
 
 
+def resized(sketches: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """Each sketch as one of `count` values with the same distribution, in at most as many rows."""
+    whole = Window.partitionBy(*keys)
+    so_far, total = F.sum("count").over(whole.orderBy("bucket")), F.sum("count").over(whole)
+    share = F.round(so_far * count / total) - F.round((so_far - F.col("count")) * count / total)
+    return sketches.withColumn("count", share.cast("long")).where("count > 0")
+
+
 def bucket_value() -> Column:
     """The value that stands for all values in a row's `bucket`."""
     middle = F.pow(F.lit(_GROWTH), "bucket") * 2 / (_GROWTH + 1)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from pricemill.llm import quantile_sketch
-from pricemill.llm.quality_rules import drop_low_quality, judge_quality
+from pricemill.llm.quality_rules import RULES, drop_low_quality, judge_quality
 from tests.llm import corpus
 from tests.support import planned, values
 
@@ -94,6 +94,22 @@ def test_where_quartiles_coincide_the_limits_follow_the_tails_but_not_the_junk(s
     ]
 
 
+def test_every_fence_follows_its_source_and_barely_moves_with_two_more_rows(spark):
+    def unusual(seed):
+        lines = corpus.prose(seed, 96, syllables="Kaal* loom mii nee& Suun taa").split("\n")
+        return "\n".join(lines + lines[: seed % 3])
+
+    sizes = [49, 51, 300]
+    rows = [(n, corpus.prose(n), "en", "plain") for n in range(3000)]
+    rows += [(n, unusual(n), "en", f"unusual {size}") for size in sizes for n in range(size)]
+    judged = judge_quality(corpus.documents(spark, rows))
+    found = values(judged.selectExpr("source", "inline(fences)").distinct())
+    for name in RULES:
+        high = {source: fence for source, rule, _, fence in found if rule == name}
+        assert high["plain"] < high["unusual 300"], name
+        assert high["unusual 49"] == pytest.approx(high["unusual 51"], rel=0.1), name
+
+
 def test_an_empty_table_has_no_verdicts(spark):
     assert values(judge_quality(corpus.documents(spark, []))) == []
 
