@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from pricemill.llm.arrays import mix, offsets_of, row_sums, rows_and_places, unpacked, word_hashes
 from pricemill.llm.documents import row_key, stepwise, whole_text, wrapped
-from pricemill.llm.meetings import arrange_meetings
+from pricemill.llm.meetings import arrange_meetings, find_contacts
 from pricemill.llm.tally import BLOCK_BYTES, map_with_counts
 from pricemill.operators.graphs import connected_components
 from pricemill.operators.keyed import lookup
@@ -145,9 +145,9 @@ class JaccardJoin:
         index = sets.selectExpr("id", "explode(indexed) AS signature", "true AS indexed")
         probes = index.union(sets.selectExpr("id", "explode(probed)", "false"))
         items = sets.select("id", "weight", "copies", "n_shingles", "shared")
-        ratio = self._prefixes.ratio
+        contacts, ratio = find_contacts(index, probes, scratch), self._prefixes.ratio
         return (
-            arrange_meetings(items, index, probes, self.cell_tokens, scratch)
+            arrange_meetings(items, contacts, self.cell_tokens, scratch)
             .groupBy("batch")
             .applyInArrow(
                 lambda seats: _verify(seats, ratio), "id long, root long, linked_rows long"

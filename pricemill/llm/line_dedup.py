@@ -1,14 +1,14 @@
 """Remove lines that repeat an earlier line of the corpus, exactly or within a few edits.
 
-Equal lines are merged first. Each distinct line is then cut into one segment more than the edits
-allowed, so a line that is close to it contains one of the segments unchanged, near its old place
-(Li, Deng, Wang and Feng, "Pass-Join", 2011). Segments are indexed by the length of their line and
-their number. A line probes the few substrings that could be a segment of a line of its own length
-or a little shorter, and the candidates are verified by their edit distance.
+Equal lines are merged first. The segments of each distinct line are indexed by the length of their
+line and their number. A line probes the few substrings that could be a segment of a line of its own
+length or a little shorter, and the candidates are verified by their edit distance.
+
+A segment that many lines share would make all of them candidates of each other. Such lines are cut
+again, until the groups are small or consist of near copies, whose comparisons end early.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,20 +17,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricemill.functions.binding import let
-from pricemill.llm.arrays import mix, offsets_of, rows_and_places, text_spans
+from pricemill.llm.arrays import mix, rows_and_places
 from pricemill.llm.documents import row_key, stepwise, unwrapped, whole_text, wrapped
 from pricemill.llm.edit_distance import MAX_EDITS, within_edits
-from pricemill.llm.meetings import arrange_meetings
+from pricemill.llm.meetings import arrange_meetings, batch_of, find_contacts
+from pricemill.llm.segments import Segments, code_points
+from pricemill.operators.bloom import narrowed
+from pricemill.operators.keyed import union_all
 from pricemill.operators.staging import Scratch, materialize
 
 _NOT_BLANK = r"[^\x20\x09-\x0D]"
-_HASH_BASE = 0x9E3779B97F4A7C15
-_HASHED_AT_ONCE = 1 << 17
 _PAIRS_AT_ONCE = 1 << 17
+_POSTING = "id long, signature long, indexed boolean"
+# New cuts are chosen from this much of a group. They decide the work, never the result.
+_SAMPLED_LINES = 100
+_SAMPLED_CHARS = 1 << 22
 
 
 def dedup_lines(
-    docs: DataFrame, max_edits: int = 2, min_fuzzy_chars: int = 20, *, cell_chars: int = 1 << 21
+    docs: DataFrame,
+    max_edits: int = 2,
+    min_fuzzy_chars: int = 20,
+    *,
+    cell_chars: int = 1 << 21,
+    heavy_postings: int = 256,
 ) -> DataFrame:
     """The rows with repeated lines taken out of `text`, and with `n_lines` and `n_lines_removed`.
 
@@ -45,7 +55,8 @@ def dedup_lines(
     with stepwise(docs.sparkSession) as scratch:
         lines = scratch.materialize(_first_occurrences(docs))
         fuzzy = lines.where(F.col("weight") >= min_fuzzy_chars)
-        echoes = scratch.materialize(_echoes(fuzzy, Segments(max_edits), cell_chars, scratch))
+        seatings = _seatings(fuzzy, Segments(max_edits), cell_chars, heavy_postings, scratch)
+        echoes = scratch.materialize(union_all(_echoes(seats, max_edits) for seats in seatings))
         kept = materialize(
             lines.join(echoes, "id", "left_anti")
             .groupBy("first.row_key")
@@ -73,18 +84,72 @@ def _first_occurrences(docs: DataFrame) -> DataFrame:
     )
 
 
-def _echoes(lines: DataFrame, segments: "Segments", cell_chars: int, scratch: Scratch) -> DataFrame:
-    """The `id`s of the lines that are close to an earlier one, some more than once."""
+def _seatings(
+    lines: DataFrame, segments: Segments, cell_chars: int, heavy_postings: int, scratch: Scratch
+) -> Iterator[DataFrame]:
+    """Tables of lines in meetings, each line with the `postings` by which it seeks partners."""
 
     def postings(probing: bool) -> DataFrame:
-        return lines.select("id", "line").mapInArrow(
-            lambda batches: segments.postings(batches, probing),
-            "id long, signature long, indexed boolean",
-        )
+        listed = lines.select("id", "line")
+        return listed.mapInArrow(lambda batches: segments.postings(batches, probing), _POSTING)
+
+    contacts = find_contacts(postings(False), postings(True), scratch)
+    heavy = scratch.materialize(_loads(contacts).where(F.col("postings") > heavy_postings))
+    uncut = []
+    while (cuts := _better_cuts(contacts, heavy, lines, segments, scratch)) is not None:
+        uncut.append(contacts.join(cuts, "signature", "left_anti"))
+        asked = contacts.drop("first").join(cuts, "signature")
+        concerned = scratch.materialize(narrowed(lines, asked, ["id"]))
+        asked = asked.join(concerned.select("id", "line"), "id")
+        finer = asked.mapInArrow(segments.finer_postings, f"{_POSTING}, weight int")
+        finer = scratch.materialize(finer)
+        is_heavy = (F.count("*") > heavy_postings) | (F.sum("weight") > cell_chars)
+        loads = _loads(finer, is_heavy.alias("is_heavy")).where("hosts > 0 AND postings > 1")
+        loads = scratch.materialize(loads)
+        small = finer.join(loads.where("NOT is_heavy"), "signature", "left_semi")
+        yield _own_meetings(small, concerned).withColumn("batch", batch_of(finer, cell_chars))
+        heavy = loads.where("is_heavy")
+        contacts = finer.drop("weight").join(heavy.select("signature", "first"), "signature")
+
+    contacts = union_all([*uncut, contacts])
+    own = F.collect_set(F.struct("signature", "indexed")).alias("postings")
+    sought = scratch.materialize(contacts.groupBy("id").agg(own))
+    yield arrange_meetings(lines, contacts, cell_chars, scratch).join(sought, "id")
+
+
+def _loads(postings: DataFrame, *more: Column) -> DataFrame:
+    """For each signature, the number of its `postings` and `hosts`, and the `first` of these."""
+    figures = ["count(*) postings", "count_if(indexed) hosts", "min(IF(indexed, id, NULL)) first"]
+    return postings.groupBy("signature").agg(*map(F.expr, figures), *more)
+
+
+def _own_meetings(postings: DataFrame, lines: DataFrame) -> DataFrame:
+    """A meeting for each signature, which has few postings."""
+    roles = ["true AS is_host", "true AS is_guest", "array(struct(signature, indexed)) AS postings"]
+    return postings.selectExpr("id", "signature AS meeting", *roles).join(lines, "id")
+
+
+def _better_cuts(
+    contacts: DataFrame, heavy: DataFrame, lines: DataFrame, segments: Segments, scratch: Scratch
+) -> DataFrame | None:
+    """The `cuts` for those `heavy` signatures that they split well, or None without any."""
+    if heavy.isEmpty():
+        return None
+    hosts = contacts.where("indexed").join(heavy.select("signature", "hosts"), "signature")
+    drawn = hosts.selectExpr("signature", "id", "pmod(xxhash64(signature, id), hosts) AS draw")
+    drawn = scratch.materialize(drawn.where(F.col("draw") < _SAMPLED_LINES).distinct())
+    sample = narrowed(lines, drawn, ["id"]).join(drawn, "id")
+    sample = sample.where(f"draw * weight < {_SAMPLED_CHARS}").select("signature", "draw", "line")
+    cuts = sample.groupBy("signature").applyInArrow(
+        lambda rows: segments.better_cuts(rows.sort_by("draw")), "signature long, cuts array<long>"
+    )
+    return None if (cuts := scratch.materialize(cuts)).isEmpty() else cuts
+
 
-    seats = arrange_meetings(lines, postings(False), postings(True), cell_chars, scratch)
+def _echoes(seats: DataFrame, edits: int) -> DataFrame:
+    """The `id`s of the lines that are close to an earlier one in a meeting, some more than once."""
     flat = seats.select("*", "first.row_key.*", "first.number").drop("first")
-    return flat.groupBy("batch").applyInArrow(lambda batch: segments.echoes(batch), "id long")
+    return flat.groupBy("batch").applyInArrow(lambda batch: _echoes_in(batch, edits), "id long")
 
 
 def _rebuilt(lines: Column, kept: Column) -> Column:
@@ -97,84 +162,27 @@ def _rebuilt(lines: Column, kept: Column) -> Column:
     return let(F.array_compact(numbers), from_blanks)
 
 
-def code_points(lines: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The code points of some strings, and their offsets."""
-    codes = np.frombuffer("".join(lines.to_pylist()).encode("utf-32-le"), "<u4")
-    return codes, offsets_of(pc.utf8_length(lines).to_numpy())
-
-
-@dataclass(frozen=True)
-class Segments:
-    """The segment index for lines at most `edits` apart."""
-
-    edits: int
-
-    def probes(self) -> list[tuple[int, int, int]]:
-        """Where to look: by how much the other line is shorter, which segment, and its shift.
-
-        If any segment survives, then so does one with at most as many edits before it as there are
-        segments before it, and likewise after it. That bounds its shift from both ends. The first
-        `edits` + 1 probes are the line's own segments.
-        """
-        numbers = range(self.edits + 1)
-        return [(0, number, 0) for number in numbers] + [
-            (shorter, number, shift)
-            for shorter in numbers
-            for number in numbers
-            for shift in range(-number, number + 1)
-            if abs(shorter - shift) <= self.edits - number and (shorter or shift)
-        ]
-
-    def signatures(self, lines: pa.Array | pa.ChunkedArray, probing: bool) -> np.ndarray:
-        """A row for each line with the hashes of its segments, or of all its probes."""
-        parts = self.edits + 1
-        shorter, number, shift = np.array(self.probes()[: None if probing else parts]).T
-        runs = list(text_spans(lines, _HASHED_AT_ONCE))
-        longest = max(pc.sum(pc.binary_length(lines[run]), min_count=0).as_py() for run in runs)
-        powers = np.cumprod(np.full(longest + 1, _HASH_BASE, np.uint64))
-        found = []
-        for run in runs:
-            codes, offsets = code_points(lines[run])
-            sums = np.zeros(len(codes) + 1, np.uint64)
-            np.cumsum(codes * powers[: len(codes)], out=sums[1:])
-            length = np.diff(offsets)[:, None] - shorter
-            start = offsets[:-1, None] + shift + length * number // parts
-            end = offsets[:-1, None] + shift + length * (number + 1) // parts
-            # Raising every substring to the same power makes its hash independent of its place.
-            content = (sums[end] - sums[start]) * powers[longest - start]
-            content *= pow(_HASH_BASE, -longest, 2**64)
-            found.append(mix(mix(content) + (length * parts + number).astype(np.uint64)))
-        return np.concatenate(found).view(np.int64)
-
-    def postings(
-        self, batches: Iterator[pa.RecordBatch], probing: bool
-    ) -> Iterator[pa.RecordBatch]:
-        """The `signatures` of lines, one per row."""
-        for batch in batches:
-            signatures = self.signatures(batch["line"], probing)
-            lines, width = signatures.shape
-            yield pa.record_batch(
-                {
-                    "id": np.repeat(batch["id"].to_numpy(), width),
-                    "signature": signatures.ravel(),
-                    "indexed": np.tile(np.arange(width) <= self.edits, lines),
-                }
-            )
-
-    def echoes(self, seats: pa.Table) -> pa.Table:
-        """The lines that are close to an earlier one in any of some meetings."""
-        order = ("no_id", "doc_id", "text_hash", "number")
-        seats = seats.sort_by([(name, "ascending") for name in order])
-        lines, is_echo = _Lines(seats["line"]), np.zeros(len(seats), bool)
-        keys = self.signatures(seats["line"], probing=True) ^ seats["meeting"].to_numpy()[:, None]
-        key_numbers = np.unique(keys, return_inverse=True)[1].reshape(keys.shape)
-        postings = key_numbers * len(seats) + np.arange(len(seats))[:, None]
-        index = postings[seats["is_host"].to_numpy(), : self.edits + 1].ravel()
-        probes = postings[seats["is_guest"].to_numpy()].ravel()
-        for own, others in [(probes, index), (index, probes)]:
-            for later, earlier in _earlier_matches(own, others, is_echo):
-                is_echo[later[lines.are_close(later, earlier, self.edits)]] = True
-        return seats.select(["id"]).filter(is_echo)
+def _echoes_in(seats: pa.Table, edits: int) -> pa.Table:
+    order = ("no_id", "doc_id", "text_hash", "number")
+    seats = seats.sort_by([(name, "ascending") for name in order])
+    lines, is_echo = _Lines(seats["line"]), np.zeros(len(seats), bool)
+    listed = seats["postings"].combine_chunks()
+    rows = pc.list_parent_indices(listed).to_numpy()
+    signatures, is_indexed = map(np.asarray, listed.flatten().flatten())
+    keys = mix(signatures.view(np.uint64)) ^ seats["meeting"].to_numpy().view(np.uint64)[rows]
+    postings = np.unique(keys, return_inverse=True)[1] * len(seats) + rows
+    hosts = is_indexed & seats["is_host"].to_numpy()[rows]
+    guests = seats["is_guest"].to_numpy()[rows]
+    # A guest meets the hosts before it. That leaves a host the guests before it which are no
+    # hosts, or all of them if it is no guest itself.
+    sides = [(guests, hosts), (hosts & guests, guests & ~hosts), (hosts & ~guests, guests)]
+    ids = seats["id"].to_numpy()
+    for own, others in sides:
+        for later, earlier in _earlier_matches(postings[own], postings[others], is_echo):
+            close = np.flatnonzero(lines.are_close(later, earlier, edits))
+            # A line has two seats in a meeting if it reads the same at two of its probes.
+            is_echo[later[close[ids[later[close]] != ids[earlier[close]]]]] = True
+    return seats.select(["id"]).filter(is_echo)
 
 
 def _earlier_matches(

@@ -10,10 +10,11 @@ one as a guest. No meeting is larger than two cells, and an item is shipped once
 however many signatures and partners it has there.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricemill.operators.keyed import lookup, narrowed
+from pricemill.operators.bloom import narrowed
+from pricemill.operators.keyed import lookup
 from pricemill.operators.staging import Scratch
 
 CELLS_PER_BATCH = 4
@@ -22,15 +23,13 @@ _BATCHES_PER_CORE = 3
 
 
 def arrange_meetings(
-    items: DataFrame, index: DataFrame, probes: DataFrame, cell_weight: int, scratch: Scratch
+    items: DataFrame, contacts: DataFrame, cell_weight: int, scratch: Scratch
 ) -> DataFrame:
     """The rows of `items` once per `meeting` they attend, with `is_host` and `is_guest`.
 
-    `items` is a scan with a unique `id` and a positive `weight`. `index` and `probes` have `id` and
-    `signature`; a probe also tells if its item is `indexed` under it. Small meetings share a
-    `batch`, so that a task can verify many at once.
+    `items` is a scan with a unique `id` and a positive `weight`. `contacts`, from `find_contacts`,
+    are released. Small meetings share a `batch`, so that a task can verify many at once.
     """
-    contacts = scratch.materialize(_contacts(index, probes, scratch))
     homes = scratch.materialize(contacts.groupBy("id").agg(F.min("first").alias("home")))
     members = scratch.materialize(narrowed(items, homes, ["id"]).join(homes, "id"), replacing=homes)
 
@@ -41,14 +40,22 @@ def arrange_meetings(
     placed = scratch.materialize(contacts.drop("first").join(cells, "id"), replacing=contacts)
     seats = scratch.materialize(_seats(placed), replacing=placed)
 
-    full_batches = (seats.agg(F.sum("weight")).first()[0] or 0) // (CELLS_PER_BATCH * cell_weight)
-    batches = full_batches + _BATCHES_PER_CORE * items.sparkSession.sparkContext.defaultParallelism
     seated = seats.drop("weight").join(members.drop("home"), "id")
-    return seated.withColumn("batch", F.pmod("meeting", F.lit(batches)))
+    return seated.withColumn("batch", batch_of(seats, cell_weight))
+
+
+def batch_of(seats: DataFrame, cell_weight: int) -> Column:
+    """The batch of a row's `meeting`, given a scan with the `weight` of all seats."""
+    full_batches = (seats.agg(F.sum("weight")).first()[0] or 0) // (CELLS_PER_BATCH * cell_weight)
+    batches = full_batches + _BATCHES_PER_CORE * seats.sparkSession.sparkContext.defaultParallelism
+    return F.pmod("meeting", F.lit(batches))
+
 
+def find_contacts(index: DataFrame, probes: DataFrame, scratch: Scratch) -> DataFrame:
+    """The postings that lead to another item, each with the `first` item indexed under it.
 
-def _contacts(index: DataFrame, probes: DataFrame, scratch: Scratch) -> DataFrame:
-    """The postings that lead to another item, each with the `first` item indexed under it."""
+    `index` and `probes` have `id` and `signature`; a probe also tells if its item is `indexed`.
+    """
     heads = scratch.materialize(
         index.groupBy("signature").agg(
             F.min("id").alias("first"), (F.min("id") < F.max("id")).alias("several")
@@ -58,7 +65,7 @@ def _contacts(index: DataFrame, probes: DataFrame, scratch: Scratch) -> DataFram
     # An item that is alone under a signature has no hit of its own, so its visitors speak for it.
     sides = """slice(
         array(struct(id, indexed), struct(first AS id, true AS indexed)), 1, IF(several, 1, 2))"""
-    return hits.selectExpr("signature", "first", f"inline({sides})")
+    return scratch.materialize(hits.selectExpr("signature", "first", f"inline({sides})"))
 
 
 def _seats(placed: DataFrame) -> DataFrame:

@@ -1,13 +1,17 @@
 """The edit join against the textbook distance of all pairs of lines."""
 
 import random
+import string
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from pricemill.llm import line_dedup
 from pricemill.llm.edit_distance import within_edits
-from pricemill.llm.line_dedup import Segments, code_points, dedup_lines
+from pricemill.llm.line_dedup import dedup_lines
+from pricemill.llm.segments import Segments, code_points
 from tests.llm import corpus
 from tests.support import values
 
@@ -79,6 +83,40 @@ def test_a_line_goes_if_any_earlier_line_is_close(spark, edits, cell_chars):
     assert values(found, "doc_id", "text", "n_lines", "n_lines_removed") == expected
 
 
+@pytest.mark.parametrize("edits", [0, 1, 2, 4])
+def test_a_close_line_finds_the_shorter_one_wherever_that_is_cut(edits):
+    rng, pairs = random.Random(1), [p for p in close_pairs(edits, 6) if levenshtein(*p) <= edits]
+    cuts = [[0, *sorted(rng.choices(range(len(s) + 1), k=edits)), len(s)] for _, s in pairs]
+
+    def finer(side, indexed):
+        rows = [
+            {"id": n, "line": pair[side], "signature": n, "indexed": indexed, "cuts": cuts[n]}
+            for n, pair in enumerate(pairs)
+        ]
+        [found] = Segments(edits).finer_postings([pa.RecordBatch.from_pylist(rows)])
+        return {(p["id"], p["signature"]) for p in found.to_pylist() if p["indexed"] == indexed}
+
+    assert {n for n, _ in finer(0, False) & finer(1, True)} == set(range(len(pairs)))
+
+
+def test_lines_with_a_common_prefix_are_cut_again_and_lose_no_match(spark):
+    rng, prefix = random.Random(6), "https://made-up.example/archive/items/"
+    shelves = ["".join(rng.choices(string.ascii_lowercase, k=8)) for _ in range(16)]
+    lines = [prefix + rng.choice(shelves) + "".join(rng.choices("abcd", k=9)) for _ in range(500)]
+    lines += [edited(rng, rng.choice(lines), rng.randint(1, 3)) for _ in range(140)]
+    rng.shuffle(lines)
+    codes, offsets = code_points(pa.array(lines))
+    starts, lengths = offsets[:-1], np.diff(offsets)
+    later, earlier = np.tril_indices(len(lines), -1)
+    long, short = np.where(lengths[later] >= lengths[earlier], [later, earlier], [earlier, later])
+    close = within_edits(codes, starts[long], lengths[long], starts[short], lengths[short], 2)
+
+    with patch.object(line_dedup, "_own_meetings", wraps=line_dedup._own_meetings) as levels:
+        found = dedup_lines(corpus.documents(spark, lines), heavy_postings=12)
+    assert values(found.where("text = ''"), "doc_id") == np.unique(later[close]).tolist()
+    assert levels.call_count > 1
+
+
 def test_odd_rows_keep_their_own_lines_and_a_very_long_line_is_matched(spark):
     long = corpus.prose("one line", 40_000).replace("\n", " ")
     rows = [*corpus.odd_rows(), (1, long), (None, long[:999] + "x" + long[999:] + "\nrest")]

@@ -3,7 +3,7 @@
 from collections import Counter, defaultdict
 from itertools import product
 
-from pricemill.llm.meetings import arrange_meetings
+from pricemill.llm.meetings import arrange_meetings, find_contacts
 from pricemill.operators.staging import Scratch
 from tests.llm import corpus
 from tests.support import values
@@ -16,7 +16,8 @@ def test_a_hot_signature_is_split_and_no_pair_is_lost_or_repeated(spark):
     probes = corpus.table(spark, postings, "id long, signature long, indexed boolean")
     items = spark.range(600).selectExpr("id", "1 AS weight")
     with Scratch() as scratch:
-        arranged = arrange_meetings(items, probes.where("indexed"), probes, 25, scratch)
+        contacts = find_contacts(probes.where("indexed"), probes, scratch)
+        arranged = arrange_meetings(items, contacts, 25, scratch)
         seats = values(arranged, "meeting", "id", "is_host", "is_guest")
 
     attending = defaultdict(list)
