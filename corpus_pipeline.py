@@ -2,6 +2,9 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the folder with the
 input tables. All but the last return rows with the columns of the documents.
+
+In every stage, a text of any length is processed whole, an empty table gives an empty one, and
+further columns, whatever their names, have no effect.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,35 +18,53 @@ from pricemill.llm.queries import packed_pieces, read_table, training_labels
 from pricemill.llm.toxicity import fit_toxicity
 from pricemill.operators.staging import Scratch, materialize
 
+# Documents that have this share of their content in common are near copies.
+SIMILARITY = 0.8
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, among them all null and empty texts."""
+    """Drop the documents that the quality rules reject, among them all null and empty texts.
+
+    A null language or source is a group of its own. Repeated rows stay or go together.
+    """
     return drop_low_quality(docs)
 
 
 def filter_by_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labels and drop the documents predicted toxic. Without labels, all stay."""
+    """Learn from the labels and drop the documents predicted toxic. Without labels, all stay.
+
+    A null text is scored as an empty one. Repeated rows stay or go together.
+    """
     return fit_toxicity(docs, training_labels(spark, sf_dir)).drop_toxic(docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take repeated lines out of the texts and update `n_chars`.
 
-    A document that loses all its lines goes. One that had none, as with a null text, stays.
+    A document that loses 80 % of its text or more was a near copy, which the next stage could no
+    longer tell, so the rest of it goes too. One without lines, as with a null text, stays. Repeated
+    rows count as one document and are treated alike.
     """
     others = F.struct("*").withField("text", F.lit("")).alias("doc")
-    cleaned = dedup_lines(docs.select("doc_id", "text", others))
-    left = cleaned.where("n_lines = 0 OR n_lines_removed < n_lines")
+    cleaned = dedup_lines(docs.select("doc_id", "text", others, F.length("text").alias("before")))
+    is_own = f"n_lines_removed < n_lines AND before - length(text) < {SIMILARITY} * before"
+    left = cleaned.where(f"n_lines = 0 OR {is_own}")
     return unwrapped(left, {"text": "text", "n_chars": F.length("text").cast("long")})
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group whose 5-word shingles are at least 80 % alike."""
-    return JaccardJoin(shingle_words=5, threshold=0.8).drop_near_duplicates(docs)
+    """Keep the smallest id of each group whose 5-word shingles are at least 80 % alike.
+
+    Null and empty texts are like no other and stay. Of repeated rows with words, one stays.
+    """
+    return JaccardJoin(shingle_words=5, threshold=SIMILARITY).drop_near_duplicates(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and place their pieces, with the ids, in sequences of 2048 tokens."""
+    """Tokenise the documents and place their pieces, with the ids, in sequences of 2048 tokens.
+
+    A null or empty text is just the end-of-document id. Repeated rows are each packed.
+    """
     return packed_pieces(docs)
 
 
