@@ -50,7 +50,7 @@ class Moments(NamedTuple):
 
 @dataclass(frozen=True)
 class Whitening:
-    """The `moments` of the fitted vectors, and their `components` as rows by falling `variances`."""
+    """The fitted vectors' `moments`, and their `components` as rows by falling `variances`."""
 
     moments: Moments
     variances: np.ndarray

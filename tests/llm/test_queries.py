@@ -1,14 +1,20 @@
 """The queries on the sample tables: against their SQL, and on held-out rows."""
 
+import hashlib
+import zlib
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from pricemill import crosscheck
 from pricemill.llm import queries
-from tests.support import assert_same_records, records, sql_records
+from pricemill.llm.vocabulary import Vocabulary, tokenizer_file
+from tests.support import assert_same_records, landed_records, records, sql_records, values
 
 
 @pytest.mark.parametrize(
@@ -52,7 +58,37 @@ def test_the_quality_verdicts_agree_with_the_labels(spark, sample_dir):
     assert share(found.where("NOT base_failed"), "kept = (quality = 1)") >= 0.98
 
 
-def test_the_decoded_tokens_are_the_texts(spark, sample_dir):
-    docs = queries.read_table(spark, sample_dir, "documents")
-    found = docs.join(queries.token_digests(spark, sample_dir), "doc_id", "left")
-    assert share(found, "decoded_sha256 <=> sha2(coalesce(text, ''), 256)") == 1
+@pytest.fixture(scope="module")
+def texts(sample_dir):
+    return {row["doc_id"]: row["text"] or "" for row in landed_records(sample_dir, "documents")}
+
+
+def test_the_token_digests_are_those_of_tiktokens_ids_and_of_the_texts(spark, sample_dir, texts):
+    vocabulary = Vocabulary.from_rank_file(tokenizer_file("byte_bpe_50k.tiktoken"))
+    encoding = tiktoken.Encoding(
+        "test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={}
+    )
+
+    def digests(text):
+        ids = np.array(encoding.encode_ordinary(text), "<u4")
+        return len(ids), *(hashlib.sha256(data).hexdigest() for data in (ids, text.encode()))
+
+    expected = sorted((doc_id, *digests(text)) for doc_id, text in texts.items())
+    assert values(queries.token_digests(spark, sample_dir)) == expected
+
+
+def test_the_packed_pieces_have_the_checksums_of_the_tokenizers_ids(spark, sample_dir, texts):
+    tokenizer = Tokenizer.from_file(str(tokenizer_file("byte_bpe_50k.json")))
+    encoded = tokenizer.encode_batch(list(texts.values()), add_special_tokens=False)
+    ids = {doc_id: np.array([*each.ids, 1], "<u4") for doc_id, each in zip(texts, encoded)}
+    layout = queries.packing_layout(spark, sample_dir)
+    pieces = values(layout, "doc_id", "start", "length", "ids_crc32")
+    assert sum(length for _, _, length, _ in pieces) == sum(map(len, ids.values()))
+    for doc_id, start, length, checksum in pieces:
+        assert checksum == zlib.crc32(ids[doc_id][start : start + length])
+
+
+def test_the_shard_manifest_lists_what_was_written(spark, sample_dir, texts, tmp_path):
+    manifest = values(queries.shard_manifest(spark, sample_dir, tmp_path), "doc_id", "shard_id")
+    assert [doc_id for doc_id, _ in manifest] == sorted(texts)
+    assert values(spark.read.parquet(f"{tmp_path}/shards"), "doc_id", "shard_id") == manifest
