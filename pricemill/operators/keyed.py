@@ -9,9 +9,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# This many 8-byte hashes make a broadcast of about 100 MB.
-MAX_BROADCAST_KEYS = 2_000_000
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
@@ -51,20 +48,6 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def narrowed(
-    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_keys: int = MAX_BROADCAST_KEYS
-) -> DataFrame:
-    """Thin `rows` out at the scan, ahead of costly work and an exact join with `wanted`.
-
-    If `wanted` has at most `max_keys` rows, the hashes of its keys are broadcast and rows with any
-    other hash are dropped. If not, all rows stay. `wanted` is counted, so it should be a scan.
-    """
-    if wanted.count() > max_keys:
-        return rows
-    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted")))
-    return rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
-
-
 def keys_with_presence(
     rows: DataFrame, others: DataFrame, keys: Sequence[str], name: str
 ) -> DataFrame:
@@ -78,11 +61,6 @@ def keys_with_presence(
     )
 
 
-def missing_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct keys of `rows` that `others` lacks."""
-    return keys_with_presence(rows, others, keys, "_found").where("NOT _found").drop("_found")
-
-
 def with_group_size(rows: DataFrame, key: str, name: str) -> DataFrame:
     """Add the number of rows that share each row's `key`, without gathering them in one task."""
     return lookup(rows, rows.groupBy(key).agg(F.count("*").alias(name)), [key])

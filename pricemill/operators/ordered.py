@@ -23,19 +23,16 @@ from pyspark.sql.types import ArrayType, StructType
 
 from pricemill.functions.binding import once
 from pricemill.operators.keyed import lookup
+from pricemill.operators.staging import run_together, shuffle_partitions
 
 PIECES_PER_PARTITION = 4
 MAX_PIECES = 32_768
 SAMPLED_KEYS_PER_PIECE = 20
 
-_ADAPTIVE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
-
 
 def _cut_points(keys: DataFrame, row_count: int | None = None) -> list[dict]:
     """Sorted rows of `keys` that cut it into pieces of similar size."""
-    setting = keys.sparkSession.conf.get
-    partitions = setting(_ADAPTIVE_PARTITIONS, None) or setting("spark.sql.shuffle.partitions")
-    pieces = min(int(partitions) * PIECES_PER_PARTITION, MAX_PIECES)
+    pieces = min(shuffle_partitions(keys.sparkSession) * PIECES_PER_PARTITION, MAX_PIECES)
     row_count = keys.count() if row_count is None else row_count
     fraction = min(1.0, pieces * SAMPLED_KEYS_PER_PIECE / max(row_count, 1))
     in_order = F.expr("to_json(sort_array(collect_list(struct(*))))")
@@ -95,6 +92,38 @@ def numbered(
     return pieces.withColumns(columns).drop("_piece")
 
 
+def ranked_in_pieces(
+    make_rows: Callable[[], DataFrame], keys: DataFrame, weight: str, key_count: int | None = None
+) -> DataFrame:
+    """Begin a numbering of rows that are costly to make and about to be written, in their one pass.
+
+    `keys` is a scan with the order columns, spread like those of the rows, and is sampled while
+    these are planned. `whole_ranks` completes the numbering once they are written, with no shuffle.
+    """
+    rows, cuts = run_together(make_rows, lambda: _cut_points(keys, key_count))
+    window = f"OVER (PARTITION BY _piece ORDER BY {', '.join(keys.columns)}"
+    return _with_piece(rows, cuts, keys.schema, where="true").selectExpr(
+        "*",
+        f"row_number() {window}) AS _rank",
+        f"sum({weight}) {window} ROWS UNBOUNDED PRECEDING) AS _weight_so_far",
+        f"lead(false, 1, true) {window}) AS _ends_piece",
+    )
+
+
+def whole_ranks(written: DataFrame, rank: str, weight_so_far: str) -> tuple[DataFrame, int, int]:
+    """The rows with their gapless rank from 1 and their running weight, and the last of both."""
+    ends = written.where("_ends_piece").select("_piece", "_rank", "_weight_so_far").collect()
+    columns, totals = [], []
+    for name, local in [(rank, "_rank"), (weight_so_far, "_weight_so_far")]:
+        amounts = Counter({end["_piece"]: end[local] for end in ends})
+        pieces = range(max(amounts, default=0) + 1)
+        *offsets, total = accumulate((amounts[piece] for piece in pieces), initial=0)
+        columns.append(f"get(from_json('{offsets}', 'array<bigint>'), _piece) + {local} AS {name}")
+        totals.append(total)
+    others = "* EXCEPT (_piece, _rank, _weight_so_far, _ends_piece)"
+    return written.selectExpr(others, *columns), *totals
+
+
 class Running(NamedTuple):
     """An aggregate over the rows on one side of the current row, which is itself left out."""
 

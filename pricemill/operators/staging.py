@@ -12,6 +12,14 @@ from pricemill.sources.folders import ScratchFolder
 
 T = TypeVar("T")
 
+_ADAPTIVE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions with which a shuffle starts, which users size for their data."""
+    setting = spark.conf.get
+    return int(setting(_ADAPTIVE_PARTITIONS, None) or setting("spark.sql.shuffle.partitions"))
+
 
 def _stored(rows: DataFrame, folder: ScratchFolder) -> DataFrame:
     rows.write.mode("append").parquet(folder.path)

@@ -12,6 +12,16 @@ class Phase:
     input_table: str
     result_table: str
 
+    @property
+    def result_key(self) -> tuple[str, ...]:
+        """What stored rows tell of their request. Combos rows carry the ids of their dosages."""
+        return ("drug_name",) if self.name == "combos" else self.request
+
+    @property
+    def resumes_after_first(self) -> bool:
+        """A repeated name resumes after its first place on the list, a pack after its last."""
+        return self.result_key == ("drug_name",)
+
 
 INFO = Phase("info", ("drug_name",), "drug_names", "info_rows")
 COMBOS = Phase("combos", ("drug_name", "drug_id"), "info_rows", "combo_rows")

@@ -1,7 +1,8 @@
 """Read captured responses: does a capture answer its request, and which result rows does it give?
 
-An answer has an `outcome`, an optional `detail` and its result `rows` as an array. Bodies are
-parsed where they are scanned and only answers are shuffled, at most one per request and task.
+An answer has an `outcome`, an optional `detail` and its result `rows` as an array. Captures that
+nobody asked for are dropped unparsed. The other bodies are parsed where they are scanned and only
+answers are shuffled, at most one per request and task.
 """
 
 from collections.abc import Callable
@@ -13,6 +14,7 @@ from pricemill.functions.attempts import failure_cause, response
 from pricemill.functions.binding import let, once
 from pricemill.functions.json_text import lookup_ignoring_case, parse_json_object
 from pricemill.functions.numbers import MONEY
+from pricemill.operators.bloom import narrowed
 from pricemill.operators.keyed import latest, union_all, without_nulls
 from pricemill.phases import ADJ, COMBOS, INFO, PRICES, Phase
 
@@ -30,6 +32,9 @@ ACCEPTED = (OK, NO_COUPON, NO_ROUTING, NO_PHARMACY)
 # The service answered, but with something that needs looking into.
 QUARANTINED = (UNREADABLE_EQUIVALENTS, NO_ENTRY)
 
+# Picks one answer for each request from a phase's captures.
+Choice = Callable[[DataFrame, Phase], DataFrame]
+
 # The price types that are kept.
 PRICE_TYPES = ("COUPON", "CASH", "GOLD")
 
@@ -204,18 +209,23 @@ def newest_answers(captures: DataFrame, phase: Phase) -> DataFrame:
     return latest(attempts, phase.request, ["answered", "seq"]).drop("answered")
 
 
-def answer_requests(
-    requests: DataFrame,
-    captures: DataFrame,
-    phase: Phase,
-    choose: Callable[[DataFrame, Phase], DataFrame] = newest_answers,
+def answer_distinct_requests(
+    requests: DataFrame, captures: DataFrame, phase: Phase, choose: Choice = newest_answers
 ) -> DataFrame:
-    """The answer that `choose` gives to each of the requests, and those that need no capture."""
-    requests = requests.select(*phase.request).distinct()
-    answers = choose(captures, phase).join(requests, list(phase.request), "left_semi")
+    """Each request that was tried or needs no capture, with its other columns and its answer."""
+    answers = choose(captures, phase).join(requests, list(phase.request))
     return union_all([answers, _answer_without_pharmacy(requests)]) if phase is ADJ else answers
 
 
+def answer_requests(
+    requests: DataFrame, captures: DataFrame, phase: Phase, choose: Choice = newest_answers
+) -> DataFrame:
+    """The answer that `choose` gives to each of the requests, which may repeat."""
+    asked = narrowed(captures, requests, phase.request)
+    distinct = requests.select(*phase.request).distinct()
+    return answer_distinct_requests(distinct, asked, phase, choose)
+
+
 def result_rows(answers: DataFrame, phase: Phase) -> DataFrame:
     """The answers' result rows, numbered from 1 as `pos`, beside the answers' other columns."""
     if phase is COMBOS:

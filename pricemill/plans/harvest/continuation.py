@@ -4,53 +4,52 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricemill.operators.keyed import keys_with_presence, lookup, narrowed, union_all
+from pricemill.operators.keyed import lookup, union_all
 from pricemill.operators.staging import materialize
-from pricemill.phases import COMBOS, INFO, PHASE_NAMES, PHASES, Phase
-from pricemill.plans.harvest.answers import answer_requests
+from pricemill.phases import PHASE_NAMES, PHASES, Phase
+from pricemill.plans.harvest.session import LIST_ORDER, in_turns, listed_answers, turns_for
 from pricemill.plans.harvest.stage import StoredStage
 from pricemill.plans.harvest.work_lists import any_request, entries_of
-from pricemill.plans.recovery.backlog import remaining_requests
 from pricemill.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
 
-def _record_news(stage: StoredStage, answers: DataFrame) -> DataFrame:
+def _record_news(stage: StoredStage, requests: DataFrame, captures: DataFrame) -> DataFrame:
     """Record and return the answers that bring rows or that no earlier session has logged."""
     if not stage.answers.exists():
-        return stage.record(answers)
-    keys = [*stage.phase.request, "seq"]
+        return stage.record(lambda: turns_for(requests, captures, stage.phase))
+    answers, keys = listed_answers(requests, captures, stage.phase), [*stage.phase.request, "seq"]
     logged = stage.answers.read().where("zeroifnull(array_size(rows)) = 0").select(*keys).distinct()
     news = materialize(lookup(answers, logged, keys, "left_anti"))
     if news.isEmpty():
         log.info("skipping phase %s: no remaining request has a new capture", stage.phase.name)
         return news
-    return stage.record(news)
+    return stage.record(lambda: in_turns(news, news.select(*LIST_ORDER.values())))
 
 
 def _outcomes(requests: DataFrame, answers: DataFrame, phase: Phase) -> DataFrame:
     """Each request with what it has added. For combos, rows settle every request of their name."""
     added = answers.selectExpr(*phase.request, "seq", "bigint(array_size(rows)) AS rows_added")
     added = added.where("rows_added > 0")
-    done_by = INFO.request if phase is COMBOS else phase.request
+    done_by = phase.result_key
     done = added.selectExpr(*done_by, "true AS is_done").distinct()
     return lookup(lookup(requests, added, phase.request), done, done_by).selectExpr(
         *any_request(phase),
         "zeroifnull(rows_added) AS rows_added",
         "seq",
-        "NOT was_wanted AS newly_wanted",
+        "was_wanted IS NULL AS newly_wanted",
         "is_done IS NULL AS still_remaining",
     )
 
 
 def _continue(workspace: Workspace, stage: StoredStage, former_input: DataFrame) -> DataFrame:
     phase = stage.phase
-    remaining, wanted = remaining_requests(workspace, phase), entries_of(former_input, phase)
-    requests = materialize(keys_with_presence(remaining, wanted, phase.request, "was_wanted"))
-    captures = narrowed(workspace.read("captures"), requests, phase.request)
-    answers = _record_news(stage, answer_requests(requests, captures, phase))
-    return _outcomes(requests, answers, phase)
+    entries = entries_of(workspace.read_or_empty(phase.input_table), phase)
+    remaining = stage.ledger.remaining(entries)
+    wanted = entries_of(former_input, phase).selectExpr(*phase.request, "true AS was_wanted")
+    requests = materialize(lookup(remaining, wanted.distinct(), phase.request))
+    return _outcomes(requests, _record_news(stage, requests, workspace.read("captures")), phase)
 
 
 def continue_stored_harvest(

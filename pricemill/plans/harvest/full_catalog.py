@@ -22,6 +22,14 @@ STAGE_NAMES = ("names", *PHASE_NAMES)
 _PACKS = """drug_name string, drug_id bigint, qty int, pos int,
     generic_status string, form string, dosage string"""
 
+# What orders the rows that are each phase's work list.
+_LIST_ORDERS = {
+    INFO: ("page_id", "pos"),
+    COMBOS: ("seq", "0"),
+    PRICES: ("drug_id", "qty"),
+    ADJ: ("seq", "pos"),
+}
+
 _CATALOG_COLUMNS = """drug_name drug_id qty pos drug_class schedule generic_status form dosage
     pharmacy_id pharmacy_name type price price_status group_id bin pcn""".split()
 
@@ -57,8 +65,10 @@ class Crawl:
         if not self.is_complete(previous):
             raise MissingTableError(f"stage {name} has no work list: run stage {previous} first")
         stage = self.stages[name]
+        line_no, pos = _LIST_ORDERS[stage.phase]
         requests = complete_requests(self._prepare_input(stage.phase), stage.phase)
-        stage.run(requests, self._workspace.read("captures"))
+        entries = requests.withColumns({"line_no": F.expr(line_no), "pos": F.expr(pos)})
+        stage.run(entries, self._workspace.read("captures"))
 
     def routed_prices(self) -> DataFrame:
         """Every price row so far with its drug, its form and dosage, and a coupon's routing."""

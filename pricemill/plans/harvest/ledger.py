@@ -1,43 +1,87 @@
 """The stored tables that a phase's sessions carry on, and from which all other jobs read."""
 
-from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 
 from pricemill.operators.keyed import union_all
 from pricemill.operators.staging import run_together
 from pricemill.phases import Phase
 from pricemill.plans.harvest.session import Session
-from pricemill.sources.workspace import Workspace
+from pricemill.plans.harvest.work_lists import distinct_entries
+from pricemill.sources.schemas import STORED_COLUMNS
+from pricemill.sources.workspace import Workspace, as_harvested
+
+
+class LastNumbers(NamedTuple):
+    """The highest numbers in use. Those of rows and sessions are the phase's own."""
+
+    line_no: int
+    failure_id: int
+    seq: int
+    session_id: int
 
 
 class Ledger:
-    """A phase's result table, and the repair queue and run log that all phases share."""
+    """A phase's result table, and the repair queue and run log that all phases share.
+
+    The result table itself tells what is done, whichever job has written it.
+    """
 
     def __init__(self, workspace: Workspace, phase: Phase) -> None:
         self._phase = phase
         self.stored = workspace.table(phase.result_table)
         self.queue = workspace.table("failed_requests")
         self.log = workspace.table("run_log")
+        self._requests = workspace.known_keys(self.stored, "requests", phase.result_key)
+        content = STORED_COLUMNS[phase.name]
+        self._rows = workspace.known_keys(self.stored, "rows", content, as_harvested)
+
+    def unanswered(self, requests: DataFrame) -> DataFrame:
+        """Those of some distinct requests that have no stored row."""
+        return self._requests.new_among(requests)
 
-    def prepare(self, make_session: Callable[[], Session], tag: str) -> None:
-        """Write a session's rows, failures and lines. The lines wait for `log.confirm(tag)`.
+    def remaining(self, entries: DataFrame) -> DataFrame:
+        """One entry for each request of a work list that has no stored row."""
+        return self.unanswered(distinct_entries(entries, self._phase))
+
+    def unstored(self, rows: DataFrame) -> DataFrame:
+        """The harvested rows that no stored row equals, or equalled before it was cleaned.
+
+        The time of a price counts, so an unchanged price from a new answer is a new row.
+        """
+        return self._rows.new_among(rows)
+
+    def open(self) -> LastNumbers:
+        """Do all the reading that `enter` needs, so that it can overlap with choosing answers."""
+        return run_together(self.last_numbers, self._rows.catch_up)[0]
+
+    def enter(self, session: Session, last: LastNumbers, tag: str) -> DataFrame:
+        """Store a session's new rows and failures, and give the log lines that are to follow them.
 
         The session becomes the newest of its phase. Writes that have the tag already are skipped.
         """
-        queue = self.queue.read_or_empty()
-        session, numbers = run_together(make_session, self._last_numbers)
-        line_no, failure_id, seq, last_session_id = numbers
-        session_id = last_session_id + 1
-        run_together(
-            lambda: self.stored.append(session.stored_rows(line_no), tag),
-            lambda: self.queue.replace(session.updated_queue(queue, session_id, failure_id), tag),
-            lambda: self.log.prepare_append(session.log_lines(session_id, seq), tag),
+        session_id = last.session_id + 1
+
+        def store_rows() -> None:
+            self.stored.append(self.unstored(session.stored_rows(last.line_no)), tag)
+
+        def queue_failures() -> None:
+            queue = self.queue.read_or_empty()
+            self.queue.replace(session.updated_queue(queue, session_id, last.failure_id), tag)
+
+        lines, *_ = run_together(
+            lambda: session.log_lines(session_id, last.seq), store_rows, queue_failures
         )
+        return lines
 
-    def _last_numbers(self) -> tuple[int, int, int, int]:
-        """The highest line number, failure id, log line and session of the phase that are in use.
+    def settle(self, session: Session) -> None:
+        """Take the requests that gave rows off the queue, or a repair would store them again."""
+        if self.queue.exists():
+            self.queue.replace(session.unsettled(self.queue.read()))
 
-        A repaired failure has left the queue, but its id still marks the rows that it brought.
-        """
+    def last_numbers(self) -> LastNumbers:
+        """A repaired failure has left the queue, but its id still marks the rows it brought."""
         own_session = f"IF(phase = '{self._phase.name}', session_id, NULL) AS session_id"
         numbers = union_all(
             [
@@ -46,4 +90,5 @@ class Ledger:
                 self.log.read_or_empty().selectExpr("seq", own_session),
             ]
         )
-        return numbers.selectExpr(*(f"zeroifnull(max({name}))" for name in numbers.columns)).first()
+        highest = numbers.selectExpr(*(f"zeroifnull(max({name}))" for name in LastNumbers._fields))
+        return LastNumbers(*highest.first())

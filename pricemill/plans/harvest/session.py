@@ -4,7 +4,7 @@ A session takes its requests one after the other. That order numbers its rows, i
 failures, and tells each failure which row was written last before it.
 """
 
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,38 +16,61 @@ from pricemill.functions.log_lines import (
     quoted_row,
     request_message,
 )
+from pricemill.operators.bloom import narrowed
 from pricemill.operators.keyed import lookup, union_all
-from pricemill.operators.ordered import numbered
-from pricemill.phases import ADJ, PRICES, Phase
-from pricemill.plans.harvest.answers import FAILED, QUARANTINED
-from pricemill.plans.harvest.stored_rows import rows_as_stored
-from pricemill.sources.schemas import RESULT_COLUMNS
+from pricemill.operators.ordered import ranked_in_pieces, whole_ranks
+from pricemill.phases import ADJ, Phase
+from pricemill.plans.harvest.answers import FAILED, QUARANTINED, answer_distinct_requests
+from pricemill.plans.harvest.stored_rows import LINE_STEP, line_after, rows_as_stored
+from pricemill.plans.harvest.work_lists import distinct_entries
+from pricemill.sources.schemas import RESULT_COLUMNS, STORED_COLUMNS
 from pricemill.sources.tables import single_row
 
+# Where an answer's request stands on the work list. Result rows have a line and place of their own.
+LIST_ORDER = {"line_no": "entry_line_no", "pos": "entry_pos"}
+
+_ROW_COUNT = "zeroifnull(array_size(rows))"
+
+
+def in_turns(answers: DataFrame, keys: DataFrame) -> DataFrame:
+    """The answers, ready to be written for a `Session` that takes them in the order of `keys`."""
+    return ranked_in_pieces(lambda: answers, keys, _ROW_COUNT)
+
+
+def listed_answers(
+    entries: DataFrame, captures: DataFrame, phase: Phase, entry_count: int | None = None
+) -> DataFrame:
+    """The newest answer to each request on a work list, with the columns of `LIST_ORDER`."""
+    requests = distinct_entries(entries, phase).withColumnsRenamed(LIST_ORDER)
+    asked = narrowed(captures, entries, phase.request, entry_count)
+    return answer_distinct_requests(requests, asked, phase)
+
+
+def turns_for(entries: DataFrame, captures: DataFrame, phase: Phase) -> DataFrame:
+    """The `listed_answers` in turns. In this order, the last row written is a true checkpoint."""
+    keys, count = entries.select(*LIST_ORDER).withColumnsRenamed(LIST_ORDER), entries.count()
+    make_answers = partial(listed_answers, entries, captures, phase, count)
+    return ranked_in_pieces(make_answers, keys, _ROW_COUNT, count)
+
 
 class Session:
-    """The answers of one run, taken by `order` or else in the order of their captures.
+    """The answers of one run, as they were written by way of `in_turns`.
 
     `turns` has each answer with its `turn`, its `row_count` and the number of `rows_before` it.
     """
 
-    def __init__(self, answers: DataFrame, phase: Phase, order: Sequence[str] = ()) -> None:
+    def __init__(self, written: DataFrame, phase: Phase) -> None:
         self.phase = phase
-        self._unordered = answers
-        self.turn_count = answers.count()
-        self.turns = numbered(
-            answers.selectExpr("*", "zeroifnull(array_size(rows)) AS row_count"),
-            order or ["seq", *phase.request],
-            "turn",
-            row_count=self.turn_count,
-            sums_before={"rows_before": "row_count"},
+        turns, self.turn_count, self.row_count = whole_ranks(written, "turn", "rows_so_far")
+        self.turns = turns.selectExpr(
+            "*", f"{_ROW_COUNT} AS row_count", "rows_so_far - row_count AS rows_before"
         )
 
     def stored_rows(self, last_line_no: int, *more_columns: str) -> DataFrame:
-        """The result rows, numbered on from `last_line_no`."""
-        columns = [*RESULT_COLUMNS[self.phase.name], *["fetched_at"] * (self.phase is PRICES)]
-        line_no = f"rows_before + pos + {last_line_no} AS line_no"
-        return rows_as_stored(self.turns, self.phase).selectExpr(line_no, *columns, *more_columns)
+        """The result rows, numbered in whole steps after `last_line_no`."""
+        line_no = f"{line_after(last_line_no)} + (rows_before + pos - 1) * {LINE_STEP} AS line_no"
+        rows = rows_as_stored(self.turns, self.phase)
+        return rows.selectExpr(line_no, *STORED_COLUMNS[self.phase.name], *more_columns)
 
     def request_lines(self, session_id: int, last_seq: int) -> DataFrame:
         """One log line per request, numbered on from `last_seq`."""
@@ -72,20 +95,24 @@ class Session:
         )
         return failures.withColumn("type", F.lit("COUPON")) if self.phase is ADJ else failures
 
+    def unsettled(self, queue: DataFrame) -> DataFrame:
+        """The repair queue without the requests that gave rows."""
+        own_phase = f"'{self.phase.name}' AS phase"
+        settled = self.turns.where("row_count > 0").selectExpr(own_phase, *self.phase.request)
+        return lookup(queue, settled, ["phase", *self.phase.request], "left_anti")
+
     def updated_queue(self, queue: DataFrame, session_id: int, last_failure_id: int) -> DataFrame:
-        """The repair queue without the requests that gave rows, and with the newly failed ones."""
+        """The `unsettled` queue with the requests that have newly failed."""
         keys = ["phase", *self.phase.request]
         failures = self.queue_rows(session_id, F.col("turn") + last_failure_id)
         unqueued = lookup(failures, queue.select(*keys).distinct(), keys, "left_anti")
-        settled = self._unordered.where("array_size(rows) > 0")
-        settled = settled.select(F.lit(self.phase.name).alias("phase"), *self.phase.request)
-        return union_all([lookup(queue, settled, keys, "left_anti"), unqueued])
+        return union_all([self.unsettled(queue), unqueued])
 
     def _failures(self) -> DataFrame:
         """The turns without an answer, each with its `last_success_row` if there is one."""
         last_rows = rows_as_stored(self.turns, self.phase).where("pos = row_count")
         anchors = last_rows.select(
-            F.expr("rows_before + row_count AS rows_before"),
+            F.col("rows_so_far").alias("rows_before"),
             F.struct(*RESULT_COLUMNS[self.phase.name]).alias("last_success_row"),
         )
         return lookup(self.turns.where(F.col("outcome") == FAILED), anchors, ["rows_before"])

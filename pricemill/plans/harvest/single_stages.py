@@ -2,6 +2,7 @@
 
 Each appends its typed rows to the table named after its phase and returns that table. The same rows
 go to the phase's stored table, such as `info_rows`, so the next phase and all reports see them.
+They go in work-list order, and without those that the stored table already holds.
 Requests that were tried without an answer go to `PHASE_failed` with the reason and are queued in
 `failed_requests`, and `run_log` grows last. Running a job again with the same `out_dir` adds
 only what has been answered since.

@@ -2,7 +2,7 @@
 
 A run is a session. It first writes the answers that it has chosen, and derives everything else from
 that one write: result rows, errors, quarantine, failures and the log. These are written side by
-side with the session as their tag, and the log counts only once all others do. After a stop, the
+side with the session as their tag, and the log only when all others are there. After a stop, the
 next run finishes the interrupted session from its stored answers, skipping the writes that were
 completed, before it looks for new work.
 """
@@ -13,19 +13,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricemill.operators.keyed import missing_keys, narrowed
 from pricemill.operators.staging import materialize, run_together
 from pricemill.phases import ADJ, COMBOS, INFO, PRICES, Phase
-from pricemill.plans.harvest.answers import (
-    ACCEPTED,
-    ERROR,
-    FAILED,
-    QUARANTINED,
-    answer_requests,
-    result_rows,
-)
-from pricemill.plans.harvest.ledger import Ledger
-from pricemill.plans.harvest.session import Session
+from pricemill.plans.harvest.answers import ACCEPTED, ERROR, FAILED, QUARANTINED, result_rows
+from pricemill.plans.harvest.ledger import LastNumbers, Ledger
+from pricemill.plans.harvest.session import Session, turns_for
+from pricemill.plans.harvest.work_lists import distinct_entries
 from pricemill.sources.schemas import LANDED
 from pricemill.sources.workspace import Workspace
 
@@ -41,6 +34,10 @@ RESULT_SCHEMAS = {
 }
 
 
+def _done_answers(answers: DataFrame) -> DataFrame:
+    return answers.where(F.col("outcome").isin(*ACCEPTED, ERROR))
+
+
 class Stage:
     """The tables of one phase. `tidy` is applied to result rows before they are stored."""
 
@@ -57,50 +54,62 @@ class Stage:
         self.quarantine = workspace.table(f"{phase.name}_quarantine")
         self.failed = workspace.table(f"{phase.name}_failed")
         self.log = workspace.table(f"{phase.name}_log", LANDED["run_log"])
+        self._done = workspace.known_keys(self.answers, "done", phase.request, _done_answers)
         self._tidy = tidy
 
     def is_complete(self) -> bool:
         """Whether there has been a session and the last one has logged its completion."""
-        sessions = self.answers.current_commits()
-        return bool(sessions) and self.log.find(sessions[-1].tag) is not None
+        sessions = self._sessions()
+        return sessions > 0 and self.log.find(self._tag(sessions)) is not None
 
-    def run(self, requests: DataFrame, captures: DataFrame) -> None:
-        """Answer the requests that are not done yet. Failed and quarantined ones are not done."""
+    def undone(self, entries: DataFrame) -> DataFrame:
+        """One entry for each request that is not done. Failed and quarantined ones are not done."""
+        return self._done.new_among(distinct_entries(entries, self.phase))
+
+    def run(self, entries: DataFrame, captures: DataFrame) -> None:
+        """Answer the `undone` requests of a work list, in its order."""
         if self.answers.exists():
             self.finish_interrupted()
-            done = self.answers.read().where(F.col("outcome").isin(*ACCEPTED, ERROR))
-            requests = materialize(missing_keys(requests, done, self.phase.request))
-            captures = narrowed(captures, requests, self.phase.request)
-        self.record(answer_requests(requests, captures, self.phase))
+            entries = materialize(self.undone(entries))
+        self.record(partial(turns_for, entries, captures, self.phase))
 
     def finish_interrupted(self) -> None:
         """Make up for the writes that the last session did not get to, if it was stopped."""
-        earlier = self.answers.current_commits()
-        if earlier and not self.is_complete():
-            self._publish(self.answers.read_commits(earlier[-1:]), session=len(earlier))
-
-    def record(self, answers: DataFrame) -> DataFrame:
-        """Make a new session of the answers and return them as written."""
-        session = len(self.answers.current_commits()) + 1
-        written = self.answers.append(answers, self._tag(session))
-        self._publish(written, session)
+        if (number := self._sessions()) and not self.is_complete():
+            written = self.answers.read_path(self.answers.find(self._tag(number)))
+            self._publish(written, number, self._last_numbers(number))
+
+    def record(self, make_turns: Callable[[], DataFrame]) -> DataFrame:
+        """Make a new session of some answers `in_turns`, and return them as written."""
+        number = self._sessions() + 1
+        written, last = run_together(
+            lambda: self.answers.append(make_turns(), self._tag(number)),
+            partial(self._last_numbers, number),
+        )
+        self._publish(written, number, last)
         return written
 
-    def _tag(self, session: int) -> str:
-        return f"{self.phase.name}-session-{session}"
+    def _sessions(self) -> int:
+        return len(self.answers.paths())
 
-    def _publish(self, answers: DataFrame, session: int) -> None:
-        tag = self._tag(session)
-        run_together(
-            partial(self._write_numbered, answers, session),
+    def _tag(self, number: int) -> str:
+        return f"{self.phase.name}-session-{number}"
+
+    def _publish(self, answers: DataFrame, number: int, last: LastNumbers) -> None:
+        tag = self._tag(number)
+        lines, _ = run_together(
+            lambda: self._enter(Session(answers, self.phase), last, tag),
             partial(self._write_by_outcome, answers, tag),
         )
-        self.log.confirm(tag)
+        self.log.append(lines, tag)
+
+    def _last_numbers(self, number: int) -> LastNumbers:
+        seq = self.log.read().agg(F.max("seq")).first()[0] if self.log.exists() else 0
+        return LastNumbers(line_no=0, failure_id=0, seq=seq, session_id=number - 1)
 
-    def _write_numbered(self, answers: DataFrame, session: int) -> None:
-        last_seq = self.log.read().agg(F.max("seq")).first()[0] if self.log.exists() else 0
-        lines = Session(answers, self.phase).log_lines(session, last_seq)
-        self.log.prepare_append(lines, self._tag(session))
+    def _enter(self, session: Session, last: LastNumbers, tag: str) -> DataFrame:
+        """Write what else has to precede the session's log lines, and give those."""
+        return session.log_lines(last.session_id + 1, last.seq)
 
     def _write_by_outcome(self, answers: DataFrame, tag: str) -> None:
         def having(outcomes: tuple[str, ...], *columns: str) -> DataFrame:
@@ -123,14 +132,18 @@ class Stage:
 class StoredStage(Stage):
     """A stage that also carries on the stored tables, from which all other jobs read.
 
-    Its rows are appended to the phase's result table, where they are the next phase's work. Its
-    failures join `failed_requests` for repair, and its log is a new session of `run_log`.
+    Its rows are appended to the phase's result table, unless another job has put them there, and
+    are the next phase's work. Its failures join `failed_requests` for repair, and its log is a new
+    session of `run_log`.
     """
 
     def __init__(self, workspace: Workspace, phase: Phase) -> None:
         super().__init__(workspace, phase)
-        self._ledger = Ledger(workspace, phase)
-        self.log = self._ledger.log
+        self.ledger = Ledger(workspace, phase)
+        self.log = self.ledger.log
+
+    def _last_numbers(self, number: int) -> LastNumbers:
+        return self.ledger.open()
 
-    def _write_numbered(self, answers: DataFrame, session: int) -> None:
-        self._ledger.prepare(partial(Session, answers, self.phase), self._tag(session))
+    def _enter(self, session: Session, last: LastNumbers, tag: str) -> DataFrame:
+        return self.ledger.enter(session, last, tag)

@@ -7,6 +7,14 @@ from pricemill.functions.numbers import list_text, price_text
 from pricemill.phases import COMBOS, PRICES, Phase
 from pricemill.plans.harvest.answers import result_rows
 
+# Appended rows are numbered in steps of this, which leaves room for rows that are recovered later.
+LINE_STEP = 1 << 20
+
+
+def line_after(line_no: int) -> int:
+    """The first whole step beyond a line."""
+    return (line_no // LINE_STEP + 1) * LINE_STEP
+
 
 def rows_as_stored(answers: DataFrame, phase: Phase) -> DataFrame:
     """The answers' result rows, with quantities and prices as text like the stored ones."""

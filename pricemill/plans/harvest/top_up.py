@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricemill.functions.numbers import MONEY, NO_PRICE_TEXT
-from pricemill.operators.keyed import missing_keys, narrowed, union_all
-from pricemill.operators.ordered import numbered
+from pricemill.operators.keyed import union_all
 from pricemill.operators.staging import materialize
 from pricemill.phases import ADJ, PRICES, Phase
-from pricemill.plans.harvest.answers import answer_requests
-from pricemill.plans.harvest.stored_rows import rows_as_stored
+from pricemill.plans.harvest.ledger import Ledger
+from pricemill.plans.harvest.session import Session, turns_for
 from pricemill.plans.harvest.work_lists import entries_of
-from pricemill.sources.schemas import NOTE_COLUMNS
 from pricemill.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -22,26 +20,22 @@ log = logging.getLogger(__name__)
 def append_missing(workspace: Workspace, phase: Phase, input_rows: DataFrame) -> DataFrame:
     """Append to a phase's stored table the rows of the requests it lacks, and return those rows.
 
-    The table itself tells what is done, so there is no other state to get out of step with it.
+    They go in work-list order, so that the last one is a true checkpoint.
     """
-    table = workspace.table(phase.result_table)
-    stored = table.read_or_empty().drop(*NOTE_COLUMNS).withColumn("pos", F.lit(None).cast("int"))
-    missing = materialize(missing_keys(entries_of(input_rows, phase), stored, phase.request))
+    ledger = Ledger(workspace, phase)
+    nothing = ledger.stored.read_or_empty().withColumn("pos", F.lit(None).cast("int")).limit(0)
+    missing = materialize(ledger.remaining(entries_of(input_rows, phase)))
     if missing.isEmpty():
         log.info("skipping phase %s: no request is missing", phase.name)
-        return stored.limit(0)
+        return nothing
 
-    captures = narrowed(workspace.read("captures"), missing, phase.request)
-    answers = answer_requests(missing, captures, phase)
-    content = [column for column in stored.columns if column != "line_no"]
-    rows = materialize(rows_as_stored(answers, phase).select(*content))
-    if rows.isEmpty():
+    session = Session(materialize(turns_for(missing, workspace.read("captures"), phase)), phase)
+    if not session.row_count:
         log.info("phase %s has missing requests, but no capture gives rows for them", phase.name)
-        return stored.limit(0)
+        return nothing
 
-    last_line_no = stored.agg(F.max("line_no")).first()[0] or 0
-    rows = numbered(rows, [*phase.request, "pos"], "line_no", start=last_line_no + 1)
-    return table.append(rows.select(*stored.columns))
+    ledger.settle(session)
+    return ledger.stored.append(session.stored_rows(ledger.last_numbers().line_no, "pos"))
 
 
 def top_up_prices_and_adjudications(

@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricemill.operators.keyed import union_all, without_nulls
-from pricemill.operators.staging import run_together
+from pricemill.operators.staging import Scratch, run_together
 from pricemill.phases import ADJ, COMBOS, PHASES, Phase
 from pricemill.plans.harvest.answers import FAILED, answer_requests, read_answers
-from pricemill.plans.harvest.session import CollectorSession, Session
+from pricemill.plans.harvest.session import CollectorSession, Session, in_turns
 from pricemill.plans.harvest.stored_rows import rows_as_stored
 from pricemill.plans.harvest.work_lists import any_request, work_list
-from pricemill.plans.recovery.repair import insert_after_anchors, recovered_answers
+from pricemill.plans.recovery.insertion import insert_after_anchors
+from pricemill.plans.recovery.repair import recovered_answers
+from pricemill.sources.tables import Table
 from pricemill.sources.workspace import Workspace
 
 SECTION = "with_repair"
@@ -49,11 +51,17 @@ def early_answers(captures: DataFrame, phase: Phase) -> DataFrame:
     )
 
 
+def _write_turns(table: Table, answers: DataFrame, order: list[str], tag: str) -> DataFrame:
+    with Scratch() as scratch:
+        chosen = scratch.materialize(answers)
+        return table.replace(in_turns(chosen, chosen.select(*order)), tag)
+
+
 def _first_pass(given: Workspace, fresh: Workspace, phase: Phase) -> tuple[Session, DataFrame]:
     """The session of a phase's first pass, and its rows as written."""
     chosen = answer_requests(work_list(given, phase), given.read("captures"), phase, early_answers)
-    answers = fresh.table(f"{phase.name}_first_answers").replace(chosen, _FIRST_PASS)
-    session = CollectorSession(answers, phase)
+    table, order = fresh.table(f"{phase.name}_first_answers"), ["seq", *phase.request]
+    session = CollectorSession(_write_turns(table, chosen, order, _FIRST_PASS), phase)
     origin = ["seq", "pos", *["request_drug_id"] * (phase is COMBOS)]
     rows = session.stored_rows(0, "bigint(NULL) AS failure_id", *origin)
     return session, fresh.table(phase.result_table).replace(rows, _FIRST_PASS)
@@ -64,10 +72,11 @@ def _repair(
 ) -> tuple[Session, DataFrame]:
     """The session of a phase's repair, and the whole repaired table as written."""
     recovered = recovered_answers(queue, fresh.read("captures"), first_rows, phase)
-    answers = fresh.table(f"{phase.name}_late_answers").replace(recovered, _REPAIR)
+    table = fresh.table(f"{phase.name}_late_answers")
+    answers = _write_turns(table, recovered, ["failure_id"], _REPAIR)
     rows = insert_after_anchors(first_rows, rows_as_stored(answers, phase))
     written = fresh.table(phase.result_table).replace(rows, _REPAIR)
-    return Session(answers, phase, order=["failure_id"]), written
+    return Session(answers, phase), written
 
 
 def _log_of(

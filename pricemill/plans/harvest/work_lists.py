@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricemill.functions.numbers import integer_list
-from pricemill.operators.keyed import without_nulls
+from pricemill.operators.keyed import earliest, latest, without_nulls
 from pricemill.phases import ADJ, PRICES, Phase
 from pricemill.sources.schemas import RESULT_COLUMNS
 from pricemill.sources.workspace import Workspace
@@ -34,6 +34,12 @@ def entries_of(input_rows: DataFrame, phase: Phase) -> DataFrame:
     return complete_requests(entries, phase).select("line_no", "pos", *phase.request)
 
 
+def distinct_entries(entries: DataFrame, phase: Phase) -> DataFrame:
+    """One entry for each request: that after which a run would resume if it stopped there."""
+    pick = earliest if phase.resumes_after_first else latest
+    return pick(entries.select("line_no", "pos", *phase.request), phase.request, ["line_no", "pos"])
+
+
 def work_list(workspace: Workspace, phase: Phase) -> DataFrame:
     """The work list of a phase. Fails if its input table is missing."""
     return entries_of(workspace.read(phase.input_table), phase)

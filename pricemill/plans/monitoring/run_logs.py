@@ -12,10 +12,11 @@ from pricemill.functions.json_text import is_json_object
 from pricemill.functions.log_lines import COMPLETED, FAILURE_PREFIX, REQUEST_PREFIX, SEPARATOR
 from pricemill.functions.numbers import whole_number
 from pricemill.functions.text import after_first, before_first
-from pricemill.operators.keyed import lookup
+from pricemill.operators.keyed import union_all
 from pricemill.operators.ordered import Sequences, max_before
 from pricemill.operators.staging import materialize
-from pricemill.phases import ADJ, PHASE_NAMES, PHASES, SESSION
+from pricemill.phases import ADJ, PHASE_NAMES, PHASES, SESSION, Phase
+from pricemill.sources.tables import Table
 from pricemill.sources.workspace import Workspace
 
 _NUMBER = f"([0-9]+|{log_lines.MISSING_VALUE})"
@@ -96,6 +97,19 @@ def session_checkpoints(
     return sizes.join(checkpoints(run_log), list(SESSION))
 
 
+def newest_session(run_log: Table, phase: Phase) -> DataFrame:
+    """The lines of a phase's highest session. Of the written log, only that folder is scanned."""
+    lines = run_log.read_or_empty(log_phase=phase.name).where(F.col("phase") == phase.name)
+    if written := run_log.partition_values("session_id", log_phase=phase.name):
+        lines = lines.where(F.col("session_id") >= max(map(int, written)))
+    return lines.where(F.col("session_id") == lines.agg(F.max("session_id")).scalar())
+
+
+def in_file_order(lines: DataFrame) -> DataFrame:
+    """Log lines in sorted ranges, so that a session gets few files and a long one many tasks."""
+    return lines.repartitionByRange(*SESSION, "seq").sortWithinPartitions(*SESSION, "seq")
+
+
 def newest_sessions(run_log: DataFrame) -> DataFrame:
     """The lines of each phase's two highest sessions, with `slot` current or previous."""
     age = F.row_number().over(Window.partitionBy("phase").orderBy(F.desc("session_id")))
@@ -106,21 +120,18 @@ def newest_sessions(run_log: DataFrame) -> DataFrame:
         .where("age <= 2")
         .selectExpr(*SESSION, "IF(age = 1, 'current', 'previous') AS slot")
     )
-    kept = lookup(run_log, slots, SESSION, "inner")
-    return kept.select("seq", *SESSION, "slot", "line").distinct()
+    kept = run_log.join(slots, list(SESSION))
+    return kept.select("seq", *SESSION, "slot", "line", "capture_seq").distinct()
 
 
 def rotate_run_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the log of each phase's current and previous session and drop the older ones.
 
-    Replaces `rotated_logs`, which has a folder for each phase and slot. Not every text survives as
-    a folder name, so the rows also hold their phase as `exact_phase`.
+    Replaces `run_log`, which has a folder for each phase, slot and session, so every job that reads
+    the log sees only what was kept.
     """
-    workspace = Workspace(spark, data_dir, out_dir)
-    kept = newest_sessions(workspace.read("run_log"))
-    filed = kept.withColumns({"exact_phase": F.col("phase"), "phase": F.url_encode("phase")})
-    written = workspace.table("rotated_logs", partition_by=["phase", "slot"]).replace(filed)
-    return written.withColumn("phase", F.col("exact_phase")).select(*kept.columns)
+    run_log = Workspace(spark, data_dir, out_dir).existing_table("run_log")
+    return run_log.replace(in_file_order(newest_sessions(run_log.read()))).drop("capture_seq")
 
 
 def parse_failures(run_log: DataFrame) -> DataFrame:
@@ -194,12 +205,32 @@ def log_entries(captures: DataFrame) -> DataFrame:
 def write_request_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the run log of the captured attempts, from which later runs can restart.
 
-    Replaces `request_log`, which has a folder per phase with the lines sorted by session. It also
-    holds each entry as a formatted `line`, so every job that reads `run_log` can read it.
+    The entries join `run_log` as its newest lines and sessions, in place of those that an earlier
+    call wrote. There, their numbers are raised as far as needed to follow all others. Returns the
+    entries under the numbers of their captures.
     """
     workspace = Workspace(spark, data_dir, out_dir)
+    run_log, captures = workspace.table("run_log"), workspace.read("captures")
+    logged = run_log.read_or_empty()
+    others = logged.where("capture_seq IS NULL")
+    highest = others.agg(F.max("seq"), F.max("session_id")).first()
+    lowest = captures.agg(F.min("seq"), F.min("session_id")).first()
+    numbers = {"capture_seq": F.col("seq"), "capture_session_id": F.col("session_id")}
+    if None not in (*highest, *lowest):
+        for name, last, first in zip(["seq", "session_id"], highest, lowest, strict=True):
+            numbers[name] = F.col(name) + max(last + 1 - first, 0)
+
     line = log_lines.log_line(F.col("logged_at"), F.col("level"), F.col("message"))
-    entries = log_entries(workspace.read("captures")).withColumn("line", line)
-    table = workspace.table("request_log", partition_by=["phase"])
-    in_order = entries.repartitionByRange(*SESSION, "seq").sortWithinPartitions(*SESSION, "seq")
-    return table.replace(in_order).drop("line")
+    entries = log_entries(captures).withColumns({**numbers, "line": line})
+    if logged.where("capture_seq IS NOT NULL").isEmpty():
+        written = run_log.append(in_file_order(entries))
+    else:
+        written = run_log.replace(in_file_order(union_all([entries, others])))
+    return written.where("capture_seq IS NOT NULL").selectExpr(
+        "capture_seq AS seq",
+        "phase",
+        "capture_session_id AS session_id",
+        "logged_at",
+        "level",
+        "message",
+    )

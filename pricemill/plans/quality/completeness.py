@@ -75,7 +75,7 @@ def required_fields(spark: SparkSession, data_dir: str, out_dir: str | None = No
     for phase in PHASES:
         name = phase.result_table
         rows = workspace.read(name)
-        present = columns_in_every_file(spark, workspace.current_paths(name), rows.schema)
+        present = columns_in_every_file(spark, workspace.table(name).paths(), rows.schema)
         require_columns(name, present, rows.columns)
         counts.append(missing_values(rows, name, RESULT_COLUMNS[phase.name]))
     return union_all(counts)

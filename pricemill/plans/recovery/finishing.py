@@ -2,7 +2,7 @@
 
 A phase's new rows lengthen the next phase's work list. So before anything is appended, every phase
 writes down its agenda: the entries after its checkpoint, with their answers. An agenda is done once
-the run log has its session, which counts only after the session's rows do.
+the run log has its session, which is written only after the session's rows.
 """
 
 from functools import cached_property
@@ -10,12 +10,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricemill.operators.keyed import lookup, narrowed, union_all
+from pricemill.operators.keyed import lookup, union_all
 from pricemill.operators.staging import Scratch, run_together
 from pricemill.phases import ADJ, PHASES, Phase
 from pricemill.plans.harvest.answers import FAILED, answer_requests
 from pricemill.plans.harvest.ledger import Ledger
-from pricemill.plans.harvest.session import CollectorSession, Session
+from pricemill.plans.harvest.session import CollectorSession, Session, in_turns
 from pricemill.plans.recovery.resume import Restart
 from pricemill.sources.tables import single_row
 from pricemill.sources.workspace import Workspace
@@ -34,22 +34,20 @@ class StoppedRun:
         """The session that finishes the run, from an agenda that is written if it is missing."""
         if self._agendas.find(self._tag) is None:
             self._write_agenda()
-        agenda = self._agendas.read_commits([self._agendas.find(self._tag)])
-        return CollectorSession(agenda, self._phase, order=["position"])
+        return CollectorSession(self._agendas.read_path(self._agendas.find(self._tag)), self._phase)
 
     def finish(self, session: Session) -> None:
         """Store the session's rows and failures and then its log, unless the log has it."""
         if self._ledger.log.find(self._tag) is None:
-            self._ledger.prepare(lambda: session, self._tag)
-            self._ledger.log.confirm(self._tag)
+            lines = self._ledger.enter(session, self._ledger.open(), self._tag)
+            self._ledger.log.append(lines, self._tag)
 
     @cached_property
     def _tag(self) -> str:
         """That of the last agenda, until it is done and another run of the phase has followed."""
-        agendas = self._agendas.current_commits()
-        if agendas and not self._is_superseded(agendas[-1].tag):
-            return agendas[-1].tag
-        return f"{self._phase.name}-agenda-{len(agendas) + 1}"
+        count = len(self._agendas.paths())
+        last, new = (f"{self._phase.name}-agenda-{number}" for number in (count, count + 1))
+        return last if count and not self._is_superseded(last) else new
 
     def _is_superseded(self, tag: str) -> bool:
         log = self._ledger.log
@@ -59,7 +57,7 @@ class StoppedRun:
             lines.where(F.col("phase") == self._phase.name)
             .agg(F.max(F.struct("session_id", "seq")))
             .first()
-            for lines in (log.read_commits([logged]), log.read())
+            for lines in (log.read_path(logged), log.read(log_phase=self._phase.name))
         )
         return own != newest
 
@@ -67,9 +65,9 @@ class StoppedRun:
         keys = self._phase.request
         with Scratch() as scratch:
             entries = scratch.materialize(Restart(self._workspace, self._phase).batches(*keys))
-            captures = narrowed(self._workspace.read("captures"), entries, keys)
-            answers = answer_requests(entries, captures, self._phase)
-            self._agendas.append(lookup(entries, answers, keys, "inner"), self._tag)
+            answers = answer_requests(entries, self._workspace.read("captures"), self._phase)
+            agenda = in_turns(lookup(entries, answers, keys, "inner"), entries.select("position"))
+            self._agendas.append(agenda, self._tag)
 
 
 def _described_lines(session: Session) -> DataFrame:
@@ -92,9 +90,9 @@ def finish_stopped_runs(
     """Finish each phase's stopped run from its checkpoint, and log it for the next restart.
 
     The work is what the `resume_*` jobs list when this one starts, in order and with repeats. Rows
-    are appended to the stored tables, unanswered requests join `failed_requests`, and `run_log`
-    gets a new session per phase. A rerun finishes what a stop has left, and otherwise leaves a
-    phase alone until another run of it has been logged.
+    that the stored tables do not hold yet are appended, unanswered requests join `failed_requests`,
+    and `run_log` gets a new session per phase. A rerun finishes what a stop has left, and otherwise
+    leaves a phase alone until another run of it has been logged.
 
     Returns one row per line of those sessions: REQUEST for an entry with any answer, FAILURE for
     one that was tried in vain, and COMPLETED last. An entry that was never tried has no line.

@@ -1,25 +1,26 @@
 """Put the rows of requests that failed, and were answered later, back where they were missed.
 
-Recovered rows go right after their failure's anchor, or to the end if it has none. Each job
-replaces its phase's stored table with a renumbered one, and only then takes the repaired requests
-off `failed_requests`. Recovered rows keep their `failure_id`, so a run that stops between the two
+Recovered rows go right after their failure's anchor, or to the end if it has none. Each job adds
+them to its phase's stored table in one write, and only then takes the repaired requests off
+`failed_requests`. Recovered rows keep their `failure_id`, so a run that stops between the two
 writes inserts nothing twice when it is started again. Recovered requests without an anchor are
 listed in `reports/PHASE_unanchored_repairs`.
 
-The jobs return the repaired table: `position` is a row's new line number and `line_no` the one that
-it had before any repair. With nothing to insert, the stored table is not rewritten.
+The jobs return the repaired table: `position` numbers its rows without gaps, which takes a sort
+only if the result is read, and `line_no` is the line that a row had when it was first stored.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricemill.operators.keyed import lookup, narrowed, union_all, without_nulls
+from pricemill.operators.bloom import narrowed
+from pricemill.operators.keyed import lookup, without_nulls
 from pricemill.operators.ordered import numbered
 from pricemill.operators.staging import materialize, run_together
 from pricemill.phases import ADJ, COMBOS, INFO, PRICES, Phase
 from pricemill.plans.harvest.answers import ACCEPTED, newest_answers
-from pricemill.plans.harvest.stored_rows import rows_as_stored
 from pricemill.plans.recovery.anchors import anchor_matches
+from pricemill.plans.recovery.insertion import Spacing, plan_insertion
 from pricemill.sources.schemas import RESULT_COLUMNS
 from pricemill.sources.workspace import Workspace
 
@@ -39,56 +40,33 @@ def recovered_answers(
     return accepted.join(first_failures, keys).join(anchors, "failure_id", "left")
 
 
-def insert_after_anchors(
-    stored: DataFrame, recovered: DataFrame, row_count: int | None = None
-) -> DataFrame:
-    """Both sets of rows, with `line_no` renumbered so that recovered rows follow their anchor."""
-    # Stored rows have a null `turn`, which sorts before the rows inserted at their place.
-    placed = union_all(
-        [
-            stored.selectExpr("*", "false AS at_end", "line_no AS place"),
-            recovered.selectExpr(
-                "*",
-                "anchor_line_no IS NULL AS at_end",
-                "anchor_line_no AS place",
-                "failure_id AS turn",
-            ),
-        ]
-    )
-    order = ["at_end", "place", "turn", "pos"]
-    return numbered(placed, order, "line_no", row_count=row_count).select(*stored.columns)
-
-
 def _repair(workspace: Workspace, phase: Phase) -> DataFrame:
     table = workspace.table(phase.result_table)
     original = F.expr("IF(failure_id IS NULL, coalesce(original_line_no, line_no), NULL)")
     stored = table.read_or_empty().withColumn("original_line_no", original)
     failed_list = workspace.existing_table("failed_requests")
-    queue = failed_list.read()
-
-    captures = workspace.read("captures")
-    answers, stored_count = run_together(
-        lambda: materialize(recovered_answers(queue, captures, stored, phase)), stored.count
+    queue, captures = failed_list.read(), workspace.read("captures")
+    answers, spacing = run_together(
+        lambda: materialize(recovered_answers(queue, captures, stored, phase)),
+        lambda: Spacing.of(stored),
     )
-    inserted_before = stored.where("failure_id IS NOT NULL").select("failure_id").distinct()
-    recovered = rows_as_stored(answers.join(inserted_before, "failure_id", "left_anti"), phase)
-    unanchored = answers.where("anchor_line_no IS NULL").select("failure_id", *phase.request)
-    report = workspace.json_table(f"reports/{phase.name}_unanchored_repairs")
-
-    def rewrite() -> DataFrame:
-        recovered_count = recovered.count()
-        merged = insert_after_anchors(stored, recovered, stored_count + recovered_count)
-        return table.replace(merged) if recovered_count else merged
-
-    repaired, _ = run_together(rewrite, lambda: report.replace(unanchored))
-    settled = answers.select(F.lit(phase.name).alias("phase"), *phase.request)
-    failed_list.replace(lookup(queue, settled, settled.columns, "left_anti"))
-    return repaired.selectExpr(
-        "line_no AS position",
-        "original_line_no AS line_no",
-        "failure_id",
-        *RESULT_COLUMNS[phase.name],
+
+    def report() -> None:
+        unanchored = answers.where("anchor_line_no IS NULL").select("failure_id", *phase.request)
+        workspace.json_table(f"reports/{phase.name}_unanchored_repairs").replace(unanchored)
+
+    def store() -> None:
+        insertion.store(table)
+        settled = answers.select(F.lit(phase.name).alias("phase"), *phase.request)
+        failed_list.replace(lookup(queue, settled, settled.columns, "left_anti"))
+
+    insertion, _ = run_together(lambda: plan_insertion(stored, spacing, answers, phase), report)
+    row_count = spacing.row_count + insertion.added
+    repaired, _ = run_together(
+        lambda: numbered(insertion.rows, ["line_no"], "position", row_count=row_count), store
     )
+    columns = RESULT_COLUMNS[phase.name]
+    return repaired.selectExpr("position", "original_line_no AS line_no", "failure_id", *columns)
 
 
 def repair_drug_info(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -18,7 +18,8 @@ from pricemill.operators.ordered import Sequences, min_after, numbered
 from pricemill.operators.staging import materialize, run_together
 from pricemill.phases import ADJ, ANY_REQUEST, COMBOS, INFO, PHASE_NAMES, PHASES, PRICES, Phase
 from pricemill.plans.harvest.work_lists import entries_of, work_list
-from pricemill.plans.monitoring.run_logs import SESSION, checkpoints
+from pricemill.plans.monitoring.run_logs import SESSION, checkpoints, newest_session
+from pricemill.sources.tables import Table
 from pricemill.sources.workspace import Workspace
 
 # Requests that the collector sends at a time.
@@ -37,18 +38,11 @@ def batch_no() -> Column:
     return F.expr(f"(position - 1) DIV {BATCH_SIZE} + 1 AS batch_no")
 
 
-def _resumes_by_name(phase: Phase) -> bool:
-    """Combos rows carry other ids than their request, so only the name finds the request again."""
-    return phase in (INFO, COMBOS)
-
-
-def find_checkpoint(run_log: DataFrame, results: DataFrame, phase: Phase) -> Checkpoint | None:
+def find_checkpoint(run_log: Table, results: DataFrame, phase: Phase) -> Checkpoint | None:
     """Where the phase stopped, or None if it has stored nothing."""
-    compared = INFO.request if _resumes_by_name(phase) else phase.request
-    lines = run_log.where(F.col("phase") == phase.name)
-    newest_session = lines.agg(F.max("session_id")).scalar()
+    compared = phase.result_key
     session, last_row = run_together(
-        checkpoints(lines.where(F.col("session_id") == newest_session)).first,
+        checkpoints(newest_session(run_log, phase)).first,
         results.orderBy(F.desc("line_no")).select(*compared).first,
     )
     if last_row is None:
@@ -67,7 +61,7 @@ def entries_after(entries: DataFrame, checkpoint: Checkpoint, phase: Phase) -> D
     for column, value in checkpoint.request.items():
         matching = matching.where(F.col(column).eqNullSafe(value))
     places = matching.select("line_no", "pos")
-    place = places.orderBy("line_no", "pos", ascending=_resumes_by_name(phase)).first()
+    place = places.orderBy("line_no", "pos", ascending=phase.resumes_after_first).first()
     if place is None:
         return None
     line_no, pos = place
@@ -75,22 +69,22 @@ def entries_after(entries: DataFrame, checkpoint: Checkpoint, phase: Phase) -> D
 
 
 class Restart:
-    """A phase's `checkpoint`, whether that `is_listed`, and the work that follows it."""
+    """A phase's `checkpoint`, whether that `is_listed`, and the `work` that follows it."""
 
     def __init__(self, workspace: Workspace, phase: Phase) -> None:
         entries = work_list(workspace, phase)
         results = workspace.read_or_empty(phase.result_table)
         self.checkpoint, self._entry_count = run_together(
-            lambda: find_checkpoint(workspace.read_or_empty("run_log"), results, phase),
+            lambda: find_checkpoint(workspace.table("run_log"), results, phase),
             entries.count,
         )
         rest = entries_after(entries, self.checkpoint, phase) if self.checkpoint else entries
         self.is_listed = self.checkpoint is not None and rest is not None
-        self._work = entries.limit(0) if rest is None else rest
+        self.work = entries.limit(0) if rest is None else rest
 
     def batches(self, *columns: str) -> DataFrame:
         """The given columns of the remaining entries, after their `position` and `batch_no`."""
-        work = numbered(self._work, ["line_no", "pos"], "position", row_count=self._entry_count)
+        work = numbered(self.work, ["line_no", "pos"], "position", row_count=self._entry_count)
         return work.select("position", batch_no(), *columns)
 
 

@@ -41,8 +41,7 @@ def _compact(workspace: Workspace, name: str, file_bytes: int) -> DataFrame:
     table = workspace.table(name)
     kept = without_copies(table.read_or_empty())
     if table.exists():
-        paths = workspace.current_paths(name)
-        size = sum(folders.files_and_bytes(workspace.spark, path)[1] for path in paths)
+        size = sum(folders.files_and_bytes(workspace.spark, path)[1] for path in table.paths())
         files = kept.repartitionByRange(max(math.ceil(size / file_bytes), 1), "line_no")
         kept = table.replace(files.sortWithinPartitions("line_no"))
     return kept.select(F.lit(name).alias("table_name"), "line_no", "first_line_no", "copies")

@@ -1,10 +1,13 @@
 """Merge what a new crawl has answered into what earlier runs stored."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricemill.functions.numbers import integer_list, plain_price
 from pricemill.operators.keyed import latest, lookup, union_all, without_nulls
+from pricemill.operators.staging import Scratch
 from pricemill.phases import COMBOS, INFO, PRICES, Phase
 from pricemill.plans.harvest.answers import answer_requests, result_rows
 from pricemill.plans.harvest.work_lists import work_list
@@ -20,6 +23,22 @@ def _fresh_rows(workspace: Workspace, phase: Phase) -> DataFrame:
     return result_rows(answers, phase)
 
 
+def _upsert(
+    workspace: Workspace,
+    phase: Phase,
+    stored: DataFrame,
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """Bring `current_PHASE` up to date, in the buckets where stored or fresh rows have changed."""
+    with Scratch() as scratch:
+        fresh = _fresh_rows(workspace, phase).select("pos", *RESULT_COLUMNS[phase.name])
+        fresh = scratch.materialize(fresh)
+        schema = merge(stored, fresh).schema
+        table = workspace.keyed_table(f"current_{phase.name}", schema, phase.request)
+        table.derive(merge, stored, fresh)
+    return table.read()
+
+
 def remove_regenerated_combos(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -72,18 +91,17 @@ def upsert_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Merge freshly harvested prices into the stored ones, keeping each request's newest answer.
 
     A fresh answer replaces all rows of its request, so pharmacies that it no longer lists vanish.
-    Replaces `current_prices`. Every run starts from what `price_rows` holds by then, so a rerun
-    gives the same as a first run.
+    Updates `current_prices`, in which only the buckets of changed requests are merged and written
+    anew. The result is always that of a first run over what `price_rows` holds by then.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     stored = without_nulls(workspace.read_or_empty("price_rows"), PRICES.request)
     stored = stored.withColumn("price", plain_price(F.col("price")))
-    merged = merge_prices(stored, _fresh_rows(workspace, PRICES))
-    return workspace.table("current_prices").replace(merged)
+    return _upsert(workspace, PRICES, stored, merge_prices)
 
 
 def merge_info(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Each drug's fresh row, or else its stored one, and how they differ. Names must be unique."""
+    """Each drug's fresh row, or else its last stored one, and how they differ."""
 
     def version(rows: DataFrame, name: str) -> DataFrame:
         return rows.select("drug_name", F.struct(*_INFO_VALUES).alias(name))
@@ -99,7 +117,7 @@ def merge_info(stored: DataFrame, fresh: DataFrame) -> DataFrame:
         for name in _INFO_VALUES
     ]
     return (
-        version(stored, "stored")
+        version(latest(stored, INFO.request, ["line_no"]), "stored")
         .join(version(fresh, "fresh"), "drug_name", "full")
         .selectExpr("*", "coalesce(fresh, stored) AS merged", f"{change} AS change")
         .withColumn("changed_columns", F.concat_ws(",", *differing))
@@ -110,12 +128,11 @@ def merge_info(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 def upsert_drug_info(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge freshly harvested drug info into the stored info and tell what changed for each drug.
 
-    A fresh row wins as a whole, but an error answer erases nothing. Replaces `current_info`. Every
-    run compares with the last row that `info_rows` holds for each name by then, as it was
-    harvested, so neither a rerun nor cleaning changes the verdicts.
+    A fresh row wins as a whole, but an error answer erases nothing. Updates the changed buckets of
+    `current_info`. Every run compares with the last row that `info_rows` holds for each name by
+    then, as it was harvested, so neither a rerun nor cleaning changes the verdicts.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     stored = as_harvested(workspace.table("info_rows").read_or_empty())
     named = without_nulls(stored.select("line_no", *RESULT_COLUMNS[INFO.name]), INFO.request)
-    merged = merge_info(latest(named, INFO.request, ["line_no"]), _fresh_rows(workspace, INFO))
-    return workspace.table("current_info").replace(merged)
+    return _upsert(workspace, INFO, named, merge_info)

@@ -35,11 +35,22 @@ def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
-def file_version(spark: SparkSession, path: str) -> str:
-    """A file's size and modification time, which tell when it has been replaced."""
+def content_version(spark: SparkSession, path: str) -> str:
+    """The size and modification time of a file or folder, which tell when it has changed."""
     file_system, location = _resolve(spark, path)
-    status = file_system.getFileStatus(location)
-    return f"{status.getLen()}-{status.getModificationTime()}"
+    size = file_system.getContentSummary(location).getLength()
+    return f"{size}-{file_system.getFileStatus(location).getModificationTime()}"
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def literal(name: str) -> str:
+    """A glob pattern that matches only `name`."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", name)
 
 
 class Listing(Sequence[str]):
@@ -49,8 +60,7 @@ class Listing(Sequence[str]):
     """
 
     def __init__(self, spark: SparkSession, path: str, pattern: str) -> None:
-        literal_path = re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
-        file_system, location = _resolve(spark, f"{literal_path}/{pattern}")
+        file_system, location = _resolve(spark, f"{literal(path)}/{pattern}")
         self._entries = file_system.globStatus(location) or ()
 
     def __len__(self) -> int:
@@ -59,6 +69,10 @@ class Listing(Sequence[str]):
     def __getitem__(self, place: int) -> str:
         return self._entries[place].getPath().getName()
 
+    def path(self, place: int) -> str:
+        """The whole path of an entry."""
+        return self._entries[place].getPath().toString()
+
 
 def create_empty_file(spark: SparkSession, path: str) -> None:
     """Make a file without content, unless there is one."""
@@ -66,6 +80,21 @@ def create_empty_file(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def unfinished(folder: str) -> str:
+    """A new path in a folder that readers of the folder pass over."""
+    return f"{folder}/_unfinished-{uuid.uuid4()}"
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a path at which nothing exists yet. On HDFS and local disks this is atomic."""
+    file_system, location = _resolve(spark, path)
+    _, target = _resolve(spark, new_path)
+    if file_system.exists(target):
+        raise FileExistsError(f"another writer has made {new_path}")
+    if not (file_system.mkdirs(target.getParent()) and file_system.rename(location, target)):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: the checkpoint folder, or one in the warehouse."""
     context = spark.sparkContext

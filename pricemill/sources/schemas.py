@@ -48,6 +48,12 @@ REQUIRED_COLUMNS = {
     for phase, columns in RESULT_COLUMNS.items()
 }
 
+# What a stored row says, as opposed to where it stands.
+STORED_COLUMNS = {
+    phase: [*columns, *["fetched_at"] * (phase == "prices")]
+    for phase, columns in RESULT_COLUMNS.items()
+}
+
 
 def _ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
@@ -72,6 +78,18 @@ LANDED = {
     "csv_files": "file_id bigint, folder string, file_name string, content string",
 }
 
+# How the log is written: a folder for each session. Not every phase text makes a folder name, and a
+# session lies in the current slot until a rotation finds a newer one.
+LAYOUTS = {
+    "run_log": {
+        "partition_by": ["log_phase", "slot", "session_id"],
+        "defaults": {
+            "log_phase": f"IF(phase IN {tuple(RESULT_COLUMNS)}, phase, 'other')",
+            "slot": "'current'",
+        },
+    }
+}
+
 # The info columns that cleaning changes, and where their values as harvested are kept.
 SOURCE_COLUMNS = {"description": "source_description", "image_url": "source_image_url"}
 
@@ -82,5 +100,6 @@ NOTES = {
     "combo_rows": _REPAIR_NOTES,
     "price_rows": _REPAIR_NOTES,
     "adj_rows": _REPAIR_NOTES,
+    "run_log": "capture_seq bigint",
 }
-NOTE_COLUMNS = ("original_line_no", "failure_id", *SOURCE_COLUMNS.values())
+NOTE_COLUMNS = ("original_line_no", "failure_id", "capture_seq", *SOURCE_COLUMNS.values())

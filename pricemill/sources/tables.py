@@ -1,22 +1,17 @@
 """Tables that can be replaced or appended to without ever being seen half written.
 
-Every write goes to a new numbered folder and counts once its `_SUCCESS` marker is there. The table
-is its last replacement plus the appends after it:
+A write goes to a hidden folder, which is renamed when it is complete. A replacement becomes the
+next version, and an append one more part of the newest:
 
-    prices/commit=00000001-replace/
-    prices/commit=00000002-append-session-2/
+    prices/version=00000002/write_id=8f3c.../
+    prices/version=00000002/write_id=prices-session-4/
 
-A commit of the kind `since7` stands in for all commits from number 7 on, which lets a stream fold
-its recent appends without touching the bulk of the table.
-
-Nothing is overwritten or deleted, so a job can rewrite the table it is reading and a stop at any
-point leaves the old content whole. A table has one writer at a time.
+The newest version's folder is the table, and any Parquet reader can read it. Nothing is overwritten
+or deleted, so a job can rewrite the table it is reading. A table has one writer at a time.
 """
 
-import re
-from bisect import bisect_left
+import uuid
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,35 +19,11 @@ from pyspark.sql.types import StructType
 
 from pricemill.sources import folders
 
-_COMMIT_FOLDER = re.compile(r"commit=(\d+)-(replace|append|since\d+)(?:-(.+))?")
-_COMMIT_GLOB = "commit=" + "[0-9]" * 8 + "-{replace,append,since[0-9]}*"
-_MARKER = "_SUCCESS"
-
 
 class MissingTableError(FileNotFoundError):
     """A job needs a table that has neither been landed nor written."""
 
 
-class Commit(NamedTuple):
-    """One write to a table. It may have been cut short."""
-
-    number: int
-    kind: str
-    tag: str | None
-    path: str
-
-    @property
-    def first_number(self) -> int:
-        """The lowest number among this commit and those that it makes obsolete."""
-        if self.kind == "append":
-            return self.number
-        return 0 if self.kind == "replace" else int(self.kind.removeprefix("since"))
-
-
-def _folder_name(number: int, *parts: str | None) -> str:
-    return "-".join(filter(None, [f"commit={number:08d}", *parts]))
-
-
 def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows, which the optimizer removes from any plan it is part of."""
     return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
@@ -65,10 +36,10 @@ def single_row(spark: SparkSession, **values: object) -> DataFrame:
 
 
 class Table:
-    """The table at `path`.
+    """The table at `path`. Without `schema`, the columns are those of the written files.
 
-    `base` holds the rows that the table starts with; they stay where they are until the first
-    replacement. Without `schema` or `base`, the columns are those of the written files.
+    `landed` is a Parquet path with the rows that the table starts with; they stay where they are
+    until the first replacement. `defaults` has SQL for partition columns that written rows lack.
     """
 
     def __init__(
@@ -77,18 +48,18 @@ class Table:
         path: str,
         schema: StructType | str | None = None,
         *,
-        base: DataFrame | None = None,
+        landed: str | None = None,
         partition_by: Sequence[str] = (),
+        defaults: Mapping[str, str] | None = None,
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        if schema is None and base is not None:
-            self._schema = base.schema
-        self._base = base
+        self._landed = landed
         self._partition_by = list(partition_by)
+        self._defaults = dict(defaults or {})
         self._format = file_format
         self._options = dict(options or {})
 
@@ -97,98 +68,84 @@ class Table:
         """The names of the declared columns."""
         return self._schema.names
 
+    def version(self) -> int:
+        """How often the table has been replaced."""
+        versions = folders.Listing(self.spark, self.path, "version=*")
+        return int(versions[-1].removeprefix("version=")) if versions else 0
+
     def exists(self) -> bool:
-        """Whether the table has base rows or a finished write, even an empty one."""
-        return self._base is not None or bool(self.current_commits())
-
-    def current_commits(self) -> list[Commit]:
-        """The finished writes that make up the table, oldest first. Earlier ones are obsolete."""
-        names, current = self._folder_names(), []
-        place = len(names)
-        while place:
-            place -= 1
-            if self._is_finished(commit := self._commit(names[place])):
-                current.append(commit)
-                if commit.kind != "append":
-                    place = bisect_left(names, _folder_name(commit.first_number), hi=place)
-        return current[::-1]
-
-    def find(self, tag: str) -> Commit | None:
-        """The finished write with this tag, if there is one."""
-        return next(filter(self._is_finished, self._tagged(tag)), None)
-
-    def read(self) -> DataFrame:
-        """The rows that the table holds now. Later writes do not change the returned frame."""
-        commits = self.current_commits()
-        if commits and (self._base is None or commits[0].kind == "replace"):
-            return self.read_commits(commits)
-        if self._base is None:
+        """Whether the table has landed rows or a finished write, even an empty one."""
+        return bool(self._landed or folders.Listing(self.spark, self._folder(), "write_id=*"))
+
+    def paths(self) -> list[str]:
+        """Where the current rows are: each part, after the landed rows if those still count."""
+        version = self.version()
+        folder = self._folder(version)
+        parts = [f"{folder}/{name}" for name in folders.Listing(self.spark, folder, "write_id=*")]
+        return [self._landed, *parts] if self._landed and not version else parts
+
+    def partition_values(self, name: str, **partition: object) -> list[str]:
+        """The values of a partition column, going by the folders within a written `partition`."""
+        levels = ["write_id", *self._partition_by[: self._partition_by.index(name) + 1]]
+        pattern = "/".join(f"{level}={partition.get(level, '*')}" for level in levels)
+        names = folders.Listing(self.spark, self._folder(), pattern)
+        return [each.removeprefix(f"{name}=") for each in names]
+
+    def find(self, tag: str) -> str | None:
+        """The path of the write with this tag, in any version, if there is one."""
+        found = folders.Listing(self.spark, self.path, f"version=*/write_id={folders.literal(tag)}")
+        return found.path(0) if found else None
+
+    def read(self, **partition: object) -> DataFrame:
+        """The rows that the table holds now. Later writes do not change the returned frame.
+
+        Values of `partition` columns leave all other folders unread. Landed rows are always read.
+        """
+        version, sources = self.version(), []
+        if folders.exists(self.spark, self._folder(version)):
+            written = self._scan(self._folder(version), self._schema).drop("write_id")
+            for name in partition.keys() & set(written.columns):
+                written = written.where(F.col(name) == partition[name])
+            sources.append(written.selectExpr(*self.columns) if self._schema else written)
+        if self._landed and not version:
+            sources.append(self._scan(self._landed, self._schema).selectExpr(*self.columns))
+        if not sources:
             raise MissingTableError(f"there is no table at {self.path}")
-        if not commits and self._base.columns == self.columns:
-            return self._base
-        return self.read_commits(commits).unionByName(self._base, allowMissingColumns=True)
+        return sources[0].union(sources[1]) if sources[1:] else sources[0]
 
-    def read_or_empty(self) -> DataFrame:
+    def read_or_empty(self, **partition: object) -> DataFrame:
         """Like `read`, but a table with a declared schema that does not exist has no rows."""
-        return self.read() if self.exists() else empty_rows(self.spark, self._schema)
+        return self.read(**partition) if self.exists() else empty_rows(self.spark, self._schema)
 
-    def read_commits(
-        self, commits: Sequence[Commit], schema: StructType | None = None
-    ) -> DataFrame:
-        """The rows of the given writes."""
+    def read_path(self, path: str, schema: StructType | None = None) -> DataFrame:
+        """The rows at one of the table's `paths`."""
         schema = schema or self._schema
-        if not commits:
-            return empty_rows(self.spark, schema)
-        reader = self.spark.read.format(self._format).options(basePath=self.path, **self._options)
-        rows = reader.load([commit.path for commit in commits], schema=schema)
-        return rows.selectExpr(*schema.names) if schema else rows.drop("commit")
+        rows = self._scan(path, schema)
+        return rows.selectExpr(*schema.names) if schema and self._partition_by else rows
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make `rows` the whole table and return them as written."""
-        return self._write(rows, "replace", tag)
+        return self._write(rows, tag, True)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add `rows` to the table and return them as written."""
-        return self._write(rows, "append", tag)
-
-    def prepare_append(self, rows: DataFrame, tag: str) -> None:
-        """Write `rows` ahead. They join the table only when their tag is given to `confirm`."""
-        self._write(rows, "append", tag, False)
-
-    def confirm(self, tag: str) -> None:
-        """Let the write count that `prepare_append` has just completed under this tag."""
-        folders.create_empty_file(self.spark, f"{self._tagged(tag)[-1].path}/{_MARKER}")
-
-    def replace_since(self, first: Commit, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        """Put `rows` in place of a current commit and all after it, and return them as written."""
-        kind = f"since{first.first_number}" if first.first_number else "replace"
-        return self._write(rows, kind, tag)
+        return self._write(rows, tag, False)
 
-    def _write(self, rows: DataFrame, kind: str, tag: str | None, finish: bool = True) -> DataFrame:
+    def _write(self, rows: DataFrame, tag: str | None, is_new_version: bool) -> DataFrame:
         """A write whose tag has been written before is skipped, so retries repeat no rows."""
-        commit = self.find(tag) if tag else None
-        if commit is None:
-            names = self._folder_names()
-            number = self._commit(names[-1]).number + 1 if names else 1
-            commit = self._commit(_folder_name(number, kind, tag))
-            (
-                rows.write.format(self._format)
-                .options(**self._options)
-                .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", finish)
-                .save(commit.path, partitionBy=self._partition_by or None)
-            )
-        return self.read_commits([commit], rows.schema)
-
-    def _folder_names(self, ending: str = "") -> Sequence[str]:
-        return folders.Listing(self.spark, self.path, _COMMIT_GLOB + re.escape(ending))
-
-    def _tagged(self, tag: str) -> list[Commit]:
-        commits = map(self._commit, self._folder_names(ending=f"-{tag}"))
-        return [commit for commit in commits if commit.tag == tag]
-
-    def _commit(self, name: str) -> Commit:
-        number, kind, tag = _COMMIT_FOLDER.match(name).groups()
-        return Commit(int(number), kind, tag, f"{self.path}/{name}")
-
-    def _is_finished(self, commit: Commit) -> bool:
-        return folders.exists(self.spark, f"{commit.path}/{_MARKER}")
+        if tag and (earlier := self.find(tag)):
+            return self.read_path(earlier, rows.schema)
+        lacking = [f"{sql} AS {n}" for n, sql in self._defaults.items() if n not in rows.columns]
+        writer = (rows.selectExpr("*", *lacking) if lacking else rows).write.format(self._format)
+        writer = writer.options(**self._options).partitionBy(self._partition_by)
+        unfinished, part = folders.unfinished(self.path), f"write_id={tag or uuid.uuid4()}"
+        folder = self._folder(self.version() + is_new_version)
+        writer.save(f"{unfinished}/{part}" if is_new_version else unfinished)
+        folders.rename(self.spark, unfinished, folder if is_new_version else f"{folder}/{part}")
+        return self.read_path(f"{folder}/{part}", rows.schema)
+
+    def _folder(self, version: int | None = None) -> str:
+        return f"{self.path}/version={self.version() if version is None else version:08d}"
+
+    def _scan(self, path: str, schema: StructType | None) -> DataFrame:
+        return self.spark.read.load(path, self._format, schema, **self._options)

@@ -1,8 +1,7 @@
 """The tables that a job reads and writes."""
 
 import logging
-import zlib
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricemill.sources import folders
-from pricemill.sources.schemas import LANDED, NOTE_COLUMNS, NOTES, SOURCE_COLUMNS
+from pricemill.sources.keyed_tables import KeyedTable, read_current
+from pricemill.sources.known_keys import KnownKeys
+from pricemill.sources.schemas import LANDED, LAYOUTS, NOTE_COLUMNS, NOTES, SOURCE_COLUMNS
 from pricemill.sources.tables import MissingTableError, Table, single_row
 
 log = logging.getLogger(__name__)
@@ -62,11 +63,28 @@ class Workspace:
         """
         if name in LANDED:
             schema = f"{LANDED[name]}, {NOTES[name]}" if name in NOTES else LANDED[name]
+            layout |= LAYOUTS.get(name, {})
             if folders.exists(self.spark, self.landed_path(name)):
-                reader = self.spark.read.schema(LANDED[name])
-                layout["base"] = reader.parquet(self.landed_path(name))
+                layout["landed"] = self.landed_path(name)
         return Table(self.spark, self.path(name), schema, **layout)
 
+    def keyed_table(
+        self, name: str, schema: StructType | str, keys: Sequence[str], **layout: Any
+    ) -> KeyedTable:
+        """A table that is updated by key."""
+        return KeyedTable(self.spark, self.path(name), schema, keys, **layout)
+
+    def known_keys(
+        self,
+        table: Table,
+        name: str,
+        keys: Sequence[str],
+        view: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> KnownKeys:
+        """The keys of a table's rows, kept under their `name` in the folder `keys`."""
+        path = self.path(f"keys/{table.path.rpartition('/')[2]}/{name}")
+        return KnownKeys(table, path, keys, view)
+
     def existing_table(self, name: str) -> Table:
         """Like `table`, but fails with the places it looked in if the table is missing."""
         table = self.table(name)
@@ -76,12 +94,12 @@ class Workspace:
         return table
 
     def read(self, name: str) -> DataFrame:
-        """The current rows of a table that has to exist, through its view if it has one."""
+        """The current rows of a table of any kind, which has to exist."""
+        path = self.path(name)
+        if name not in LANDED and folders.Listing(self.spark, path, "{bucket=*,_spark_metadata}"):
+            return read_current(self.spark, path).drop("bucket")
         rows = self.existing_table(name).read()
-        if name in LANDED:
-            return rows.drop(*NOTE_COLUMNS) if name in NOTES else rows
-        view = self._view(name)
-        return self.spark.sql(view.read().first().sql, written=rows) if view.exists() else rows
+        return rows.drop(*NOTE_COLUMNS) if name in NOTES else rows
 
     def read_or_empty(self, name: str) -> DataFrame:
         """The current rows of a landed table; none, with a warning, if it is missing."""
@@ -91,21 +109,6 @@ class Workspace:
         rows = table.read_or_empty()
         return rows.drop(*NOTE_COLUMNS) if name in NOTES else rows
 
-    def define_view(self, name: str, sql: str) -> None:
-        """Store the SQL by which readers get a table's rows from all that is `{written}` to it."""
-        tag = f"{zlib.crc32(sql.encode()):08x}"
-        self._view(name).replace(single_row(self.spark, sql=sql), tag)
-
-    def _view(self, name: str) -> Table:
-        return self.json_table(f"views/{name}", schema="sql string")
-
-    def current_paths(self, name: str) -> list[str]:
-        """The files and folders that hold the current rows of a landed table."""
-        commits = self.existing_table(name).current_commits()
-        paths, landed = [commit.path for commit in commits], self.landed_path(name)
-        is_replaced = bool(commits) and commits[0].kind == "replace"
-        return paths if is_replaced or not folders.exists(self.spark, landed) else [landed, *paths]
-
     def json_table(self, name: str, **layout: Any) -> Table:
         """A table of JSON lines, with nulls written out, for programs other than Spark."""
         return self.table(name, file_format="json", options={"ignoreNullFields": "false"}, **layout)

@@ -2,7 +2,7 @@
 
 Each job takes in all files that have landed since its last run with the same `out_dir`, in several
 batches, and returns its table. Schedule it as often as the table should be refreshed. Between runs,
-`Workspace.read` gives the table's current rows.
+the table's folder is plain Parquet with the current rows.
 
 No row is ever too late, so there are no watermarks. The results do not depend on the order of
 arrival, on batch sizes, on rows being delivered twice or on where a run was stopped.

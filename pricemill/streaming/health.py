@@ -1,36 +1,23 @@
 """Live figures on how the collector is doing.
 
-A redelivered row must not count twice, however late it comes. Instead of remembering every `seq`,
-these streams keep, for each block of 64 consecutive ones, a bit mask of the rows that count.
-Setting a bit again changes nothing, the state is up to 64 times smaller, and the blocks spread a
-long session or a busy hour over all tasks. The tables hold the masks, and their views add them up.
+A redelivered row must not count twice, however late it comes, so Spark's state remembers every
+`seq`. Rows are cut down to a few flags first, and a long session or a busy hour is summed up in
+each task before it is shuffled.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricemill.functions.attempts import succeeded
-from pricemill.functions.binding import once
 from pricemill.functions.log_lines import COMPLETED, FAILURE_MARKER, REQUEST_MARKER, line_time
 from pricemill.phases import SESSION
 from pricemill.sources.workspace import Workspace
-from pricemill.streaming.merged_table import keep_current
-from pricemill.streaming.redelivery import BIT, BLOCK
-from pricemill.streaming.runner import landed_stream
+from pricemill.streaming.runner import keep_current, landed_stream
 
 # Forbidden and Too Many Requests: the service is up but turns the collector away.
 REFUSED_STATUSES = (403, 429)
 
 
-def _masks(conditions: dict[str, Column]) -> list[Column]:
-    bit = F.expr(BIT)
-    return [F.bit_or(F.when(met, bit).otherwise(0)).alias(name) for name, met in conditions.items()]
-
-
-def _counts(conditions: dict[str, Column]) -> str:
-    return ", ".join(f"sum(bit_count({name})) AS {name}" for name in conditions)
-
-
 def stream_failure_rates(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -39,21 +26,21 @@ def stream_failure_rates(
     A late capture counts in the hour in which it was made. Keeps `failure_rates` current.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    counted = {
-        "attempts": F.lit(True),
-        "failures": ~succeeded(),
-        "no_response": F.col("status").isNull(),
-        "refused": F.col("status").isin(*REFUSED_STATUSES),
-    }
-    blocks = (
+    rates = (
         landed_stream(workspace, "captures")
+        .select("seq", "phase", "captured_at", "status", succeeded().alias("succeeded"))
+        .dropDuplicates(["seq"])
         .withColumn("hour_start", F.window("captured_at", "1 hour")["start"])
-        .groupBy("phase", "hour_start", F.expr(BLOCK))
-        .agg(*_masks(counted))
+        .groupBy("phase", "hour_start")
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count_if(~F.col("succeeded")).alias("failures"),
+            F.count_if(F.isnull("status")).alias("no_response"),
+            F.count_if(F.col("status").isin(*REFUSED_STATUSES)).alias("refused"),
+        )
+        .selectExpr("*", "failures / attempts AS failure_rate")
     )
-    view = f"""SELECT *, failures / attempts AS failure_rate
-        FROM (SELECT phase, hour_start, {_counts(counted)} FROM merged GROUP BY ALL)"""
-    return keep_current(workspace, "failure_rates", blocks, ["phase", "hour_start", "block"], view)
+    return keep_current(workspace, "failure_rates", rates, ["phase", "hour_start"])
 
 
 def stream_session_progress(
@@ -65,19 +52,23 @@ def stream_session_progress(
     """
     workspace = Workspace(spark, data_dir, out_dir)
     line = F.col("line")
-    counted = {"requests": line.contains(REQUEST_MARKER), "failures": line.contains(FAILURE_MARKER)}
-    blocks = (
+    facts = [
+        line_time(line).alias("logged_at"),
+        line.contains(REQUEST_MARKER).alias("is_request"),
+        line.contains(FAILURE_MARKER).alias("is_failure"),
+        line.contains(COMPLETED).alias("completes"),
+    ]
+    progress = (
         landed_stream(workspace, "run_log")
-        .withColumn("logged_at", once(line_time(line)))
-        .groupBy(*SESSION, F.expr(BLOCK))
+        .select("seq", *SESSION, *facts)
+        .dropDuplicates(["seq"])
+        .groupBy(*SESSION)
         .agg(
-            *_masks(counted),
+            F.count_if("is_request").alias("requests"),
+            F.count_if("is_failure").alias("failures"),
             F.min("logged_at").alias("started_at"),
             F.max("logged_at").alias("last_active_at"),
-            F.max_by(line.contains(COMPLETED), "seq").alias("completed"),
+            F.max_by("completes", "seq").alias("completed"),
         )
     )
-    view = f"""SELECT phase, session_id, {_counts(counted)}, min(started_at) AS started_at,
-            max(last_active_at) AS last_active_at, max_by(completed, block) AS completed
-        FROM merged GROUP BY ALL"""
-    return keep_current(workspace, "session_progress", blocks, [*SESSION, "block"], view)
+    return keep_current(workspace, "session_progress", progress, SESSION)

@@ -2,41 +2,44 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pricemill.functions.attempts import succeeded
-from pricemill.operators.keyed import union_all
-from pricemill.operators.staging import run_together
+from pricemill.operators.keyed import lookup, union_all
+from pricemill.operators.staging import Scratch, cached, run_together
 from pricemill.phases import ANY_REQUEST, PHASE_NAMES
 from pricemill.sources.tables import single_row
 from pricemill.sources.workspace import Workspace
-from pricemill.streaming.merged_table import MergedTable
-from pricemill.streaming.redelivery import catch_up_on_unseen
 from pricemill.streaming.runner import batch_tag, catch_up_by_batch, landed_stream
 
 _REQUEST = "phase string, drug_name string, drug_id bigint, qty int, pharmacy_id bigint"
-_KEY = ", ".join(ANY_REQUEST)
+_ANSWER = "seq bigint, captured_at timestamp, body string, answers bigint, batch_id bigint"
 _ROUTES = ("answered", "failed", "unknown")
 
-_NEWEST_ANSWERS = f"""SELECT {_KEY}, newest.*, answers FROM (
-    SELECT {_KEY}, max(struct(seq, captured_at, body)) AS newest, sum(answers) AS answers
-    FROM {{written}} GROUP BY ALL)"""
 
-# Each request's last success, and the failures that no success follows.
-_UNSETTLED = f"""
-    SELECT DISTINCT a.*
-    FROM {{written}} a
-    LEFT JOIN (SELECT {_KEY}, max(seq) AS seq FROM {{written}} WHERE succeeded GROUP BY ALL) s
-        ON {" AND ".join(f"a.{column} <=> s.{column}" for column in ANY_REQUEST)}
-    WHERE s.seq IS NULL OR a.seq >= s.seq"""
+def _newest_answers(stored: DataFrame, answered: DataFrame, batch_id: int) -> DataFrame:
+    """A stored row names the last batch that it has counted, so a repeated batch adds nothing."""
+    counted_before = F.max(F.when(F.col("batch_id") == batch_id, F.col("answers")))
+    return (
+        union_all([stored, answered.withColumn("answers", F.lit(1))])
+        .groupBy(*ANY_REQUEST)
+        .agg(
+            F.max(F.struct("seq", "captured_at", "body")).alias("newest"),
+            F.coalesce(counted_before, F.sum("answers")).alias("answers"),
+        )
+        .selectExpr(*ANY_REQUEST, "newest.*", "answers", f"{batch_id}L AS batch_id")
+    )
+
 
+def _stage_and_count(batch: DataFrame, scratch: Scratch) -> tuple[DataFrame, dict[str, int]]:
+    """Compute a batch once for all its writes, and count its routes as the rows go by.
 
-def _answer_changes(answered: DataFrame) -> DataFrame:
-    """The bodies, which need no shuffle since copies do them no harm, and apart their numbers."""
-    bodies = answered.selectExpr(*ANY_REQUEST, "seq", "captured_at", "body", "0L AS answers")
-    counts = answered.groupBy(*ANY_REQUEST).agg(F.count_distinct("seq").alias("answers"))
-    return union_all([bodies, counts])
+    A batch has a session of its own, so the observation leaves the caller's serializable.
+    """
+    counts = Observation()
+    metrics = [F.count_if(F.col("route") == route).alias(route) for route in _ROUTES]
+    return scratch.materialize(batch.observe(counts, *metrics)), counts.get
 
 
 def stream_ingest_captures(
@@ -44,28 +47,28 @@ def stream_ingest_captures(
 ) -> DataFrame:
     """Ingest captures as they land, keeping the newest answer to each request and their number.
 
-    Keeps `newest_answers` current, with a folder per phase. Each failed capture is appended once to
+    Keeps `newest_answers` current, partitioned by phase. Each failed capture is appended once to
     `failed_captures` and each of an unknown phase to `quarantined_captures`. A batch is entered in
-    `ingest_log` only after all three are written.
+    `ingest_log`, with its counts, only after all three are written.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     captures = landed_stream(workspace, "captures")
-    schema = f"{_REQUEST}, seq bigint, captured_at timestamp, body string, answers bigint"
-    answers = MergedTable(
-        workspace, "newest_answers", schema, _NEWEST_ANSWERS, partition_by=["phase"]
+    answers = workspace.keyed_table(
+        "newest_answers", f"{_REQUEST}, {_ANSWER}", ANY_REQUEST, partition_by=["phase"]
     )
     failed, unknown = workspace.table("failed_captures"), workspace.table("quarantined_captures")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        tag = batch_tag(batch_id)
-        routed = {route: batch.where(F.col("route") == route).drop("route") for route in _ROUTES}
-        sizes, *_ = run_together(
-            batch.groupBy("route").agg(F.count_distinct("seq")).collect,
-            partial(answers.upsert, _answer_changes(routed["answered"]), batch_id),
-            partial(failed.append, routed["failed"].distinct(), tag),
-            partial(unknown.append, routed["unknown"].distinct(), tag),
-        )
-        entry = single_row(spark, batch_id=batch_id, **dict.fromkeys(_ROUTES, 0) | dict(sizes))
+        tag, combine = batch_tag(batch_id), partial(_newest_answers, batch_id=batch_id)
+        with Scratch() as scratch:
+            rows, counts = _stage_and_count(batch, scratch)
+            routed = {name: rows.where(F.col("route") == name).drop("route") for name in _ROUTES}
+            run_together(
+                partial(answers.merge, routed["answered"], combine),
+                partial(failed.append, routed["failed"], tag),
+                partial(unknown.append, routed["unknown"], tag),
+            )
+        entry = single_row(spark, batch_id=batch_id, **dict.fromkeys(_ROUTES, 0) | counts)
         workspace.json_table("ingest_log").append(entry, tag)
 
     route = (
@@ -73,8 +76,13 @@ def stream_ingest_captures(
         .when(succeeded(), "answered")
         .otherwise("failed")
     )
-    catch_up_on_unseen(workspace, "newest_answers", captures.withColumn("route", route), write)
-    return answers.read()
+    unseen = captures.dropDuplicates(["seq"]).withColumn("route", route)
+    catch_up_by_batch(workspace, "newest_answers", unseen, write)
+    return answers.read().drop("batch_id")
+
+
+def _last_successes(*successes: DataFrame) -> DataFrame:
+    return union_all(successes).groupBy(*ANY_REQUEST).agg(F.max("success_seq").alias("success_seq"))
 
 
 def stream_open_failures(
@@ -83,16 +91,28 @@ def stream_open_failures(
     """Keep the dead letter queue current: a failure is open until a later attempt succeeds.
 
     `open_failures` shows the open attempts and loses them as they are settled; the job returns them
-    summed up by request. Behind its view it also remembers every request's newest success, which
-    settles even the failures that arrive after it. A batch reads nothing of what came before.
+    summed up by request. `last_successes` has every request's newest success, which settles even
+    the failures that arrive after it.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     attempts = landed_stream(workspace, "captures").select(
         *ANY_REQUEST, "seq", "status", "error", succeeded().alias("succeeded")
     )
-    view = "SELECT * EXCEPT (succeeded) FROM merged WHERE NOT succeeded"
-    queue = MergedTable(workspace, "open_failures", attempts.schema, _UNSETTLED, view)
-    catch_up_by_batch(workspace, "open_failures", attempts, queue.upsert)
+    settled = workspace.keyed_table("last_successes", f"{_REQUEST}, success_seq long", ANY_REQUEST)
+    queue = workspace.keyed_table("open_failures", attempts.drop("succeeded").schema, ANY_REQUEST)
+
+    def still_open(queued: DataFrame, batch: DataFrame) -> DataFrame:
+        failures = queued.unionByName(batch.where("NOT succeeded").drop("succeeded")).distinct()
+        compared = lookup(failures, settled.read(settled.buckets_of(batch)), ANY_REQUEST)
+        return compared.where("success_seq IS NULL OR seq > success_seq")
+
+    def write(batch: DataFrame, _: int) -> None:
+        with cached(batch):
+            successes = batch.where("succeeded").withColumnRenamed("seq", "success_seq")
+            settled.merge(_last_successes(successes), _last_successes)
+            queue.merge(batch, still_open)
+
+    catch_up_by_batch(workspace, "open_failures", attempts, write)
     return (
         queue.read()
         .groupBy(*ANY_REQUEST)

@@ -1,32 +1,18 @@
 """Prices as they are captured: all observations, the latest ones, and those that need routing."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricemill.operators.keyed import union_all, without_nulls
+from pricemill.operators.keyed import latest, union_all, without_nulls
 from pricemill.phases import ADJ, PRICES, Phase
 from pricemill.plans.harvest.answers import FAILED, read_answers, result_rows
 from pricemill.plans.pricing.offers import OFFER
 from pricemill.sources.schemas import RESULT_COLUMNS
 from pricemill.sources.workspace import Workspace
-from pricemill.streaming.merged_table import MergedTable, keep_current
-from pricemill.streaming.redelivery import catch_up_on_unseen
-from pricemill.streaming.runner import batch_tag, catch_up_by_batch, landed_stream
+from pricemill.streaming.runner import catch_up, catch_up_by_batch, keep_current, landed_stream
 
-_OFFER = ", ".join(OFFER)
-
-# Spark applies the limit in each task before the shuffle, so a polled offer stays small.
-_LAST_TWO = f"""SELECT * EXCEPT (age) FROM (
-    SELECT {_OFFER}, captured_at, seq, max(pos) AS pos, max_by(price, pos) AS price,
-        row_number() OVER (PARTITION BY {_OFFER} ORDER BY captured_at DESC, seq DESC) AS age
-    FROM {{written}} GROUP BY {_OFFER}, captured_at, seq)
-    WHERE age <= 2"""
-
-_LATEST_AND_PREVIOUS = f"""SELECT {_OFFER}, last.price, last.captured_at, last.seq, previous_price
-    FROM (
-        SELECT {_OFFER}, max(struct(captured_at, seq, price)) AS last,
-            IF(count(*) > 1, min(struct(captured_at, seq, price)).price, NULL) AS previous_price
-        FROM merged GROUP BY ALL)"""
+# An observation of an offer, in the order in which observations compare.
+_OBSERVATION = ("captured_at", "seq", "price")
 
 
 def _answers(captures: DataFrame, phase: Phase) -> DataFrame:
@@ -41,17 +27,36 @@ def _observations(answers: DataFrame) -> DataFrame:
 def stream_price_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Extract prices from landing captures into an append-only table of all observations.
 
-    Each capture's rows are appended exactly once to `price_observations`.
+    Each capture's rows are appended exactly once to `price_observations`: Spark's state remembers
+    the captures, and its file sink the batches.
     """
-    workspace = Workspace(spark, data_dir, out_dir)
+    workspace, name = Workspace(spark, data_dir, out_dir), "price_observations"
     answers = _answers(landed_stream(workspace, "captures"), PRICES)
-    table = workspace.table("price_observations", _observations(answers).schema)
+    rows, path = _observations(answers.dropDuplicates(["seq"])), workspace.path(name)
+    catch_up(workspace, name, rows.writeStream.format("parquet").option("path", path))
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _latest_and_previous(observations: DataFrame) -> DataFrame:
+    """One row per offer with its last two observations, of which copies count once.
+
+    Spark applies the limit in each task before the shuffle, so a polled offer stays small.
+    """
+    age = F.dense_rank().over(
+        Window.partitionBy(*OFFER).orderBy(F.desc("captured_at"), F.desc("seq"))
+    )
+    last_two = observations.withColumn("age", age).where("age <= 2")
+    return last_two.groupBy(*OFFER).agg(
+        *(F.expr(f"max(IF(age = 1, {name}, NULL)) AS {name}") for name in _OBSERVATION),
+        *(F.expr(f"max(IF(age = 2, {name}, NULL)) AS previous_{name}") for name in _OBSERVATION),
+    )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        table.append(_observations(batch.distinct()), batch_tag(batch_id))
 
-    catch_up_on_unseen(workspace, "price_observations", answers, write)
-    return table.read_or_empty()
+def _merge_offers(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    offers = stored.unionByName(changes)
+    previous = offers.select(*OFFER, *(f"previous_{name}" for name in _OBSERVATION))
+    observations = offers.select(*OFFER, *_OBSERVATION).union(previous)
+    return _latest_and_previous(observations.where("seq IS NOT NULL"))
 
 
 def stream_latest_prices(
@@ -59,27 +64,26 @@ def stream_latest_prices(
 ) -> DataFrame:
     """Keep each pharmacy's latest price for a pack current, together with the price before it.
 
-    Behind its view, `latest_prices` holds the last two observations of every offer by time. That is
-    all that a late or repeated observation can change, so the stream needs no other state.
+    `latest_prices` also tells when the previous price was observed. The last two observations are
+    all that a late or repeated one can change, so the stream needs no other state.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     observed = _observations(_answers(landed_stream(workspace, "captures"), PRICES))
-    rows = without_nulls(observed, [*OFFER, "price"])
-    rows = rows.select(*OFFER, "captured_at", "seq", "pos", "price")
-    table = MergedTable(workspace, "latest_prices", rows.schema, _LAST_TWO, _LATEST_AND_PREVIOUS)
+    rows = without_nulls(observed, [*OFFER, "price"]).select(*OFFER, *_OBSERVATION, "pos")
+    table = workspace.keyed_table("latest_prices", _latest_and_previous(rows).schema, OFFER)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(table.merged(batch), batch_id)
+    def write(batch: DataFrame, _: int) -> None:
+        table.merge(_latest_and_previous(latest(batch, [*OFFER, "seq"], ["pos"])), _merge_offers)
 
     catch_up_by_batch(workspace, "latest_prices", rows, write)
-    return table.read()
+    return table.read().select(*OFFER, "price", "captured_at", "seq", "previous_price")
 
 
 def stream_adj_backlog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Track which coupon prices still wait for their routing ids, to feed the adj phase.
 
     A coupon is WAITING without routing, OUTDATED if it was priced again since, and else CURRENT.
-    Behind its view, `adj_backlog` also remembers routing that arrived before its price.
+    Keeps `adj_backlog` current. Spark's state remembers routing that arrived before its price.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     captures = landed_stream(workspace, "captures")
@@ -101,6 +105,6 @@ def stream_adj_backlog(spark: SparkSession, data_dir: str, out_dir: str | None =
         .groupBy(*ADJ.request)
         .agg(F.max("priced_at").alias("priced_at"), F.max("routed_at").alias("routed_at"))
         .withColumn("state", F.expr(state))
+        .where("priced_at IS NOT NULL")
     )
-    view = "SELECT * EXCEPT (batch_id) FROM merged WHERE state IS NOT NULL"
-    return keep_current(workspace, "adj_backlog", backlog, ADJ.request, view)
+    return keep_current(workspace, "adj_backlog", backlog, ADJ.request)

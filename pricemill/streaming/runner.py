@@ -1,9 +1,10 @@
 """Read a landed table as a file stream, and run a stream until it has caught up."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from pricemill.sources import folders
 from pricemill.sources.schemas import LANDED
@@ -38,25 +39,19 @@ def _as_several_files(workspace: Workspace, name: str) -> tuple[str, str]:
     changes no result. Returns the folder of all deliveries and that of the current version.
     """
     spark, path = workspace.spark, workspace.landed_path(name)
-    version, deliveries = folders.file_version(spark, path), workspace.table(f"deliveries/{name}")
+    deliveries = workspace.table(f"deliveries/{name}")
+    version = folders.content_version(spark, path)
     if not deliveries.find(version):
         rows = spark.read.schema(LANDED[name]).parquet(path)
         _, size = folders.files_and_bytes(spark, path)
         files = max(size // _BYTES_PER_DELIVERY, BATCHES_PER_BACKLOG)
         options = {"maxRecordsPerFile": str(math.ceil(rows.count() / files))}
         workspace.table(f"deliveries/{name}", options=options).append(rows, version)
-    return deliveries.path, deliveries.find(version).path
+    return deliveries.path, deliveries.find(version)
 
 
-def catch_up_by_batch(
-    workspace: Workspace, name: str, stream: DataFrame, write: Callable[[DataFrame, int], None]
-) -> None:
-    """Hand all that has landed to `write`, as batches of new or changed rows with their ids.
-
-    Progress is saved in `progress/NAME`. After a stop, Spark hands the interrupted batch over again
-    under the same id.
-    """
-    writer = stream.writeStream.outputMode("update").foreachBatch(write)
+def catch_up(workspace: Workspace, name: str, writer: DataStreamWriter) -> None:
+    """Run a stream over all that has landed. Its progress and state are in `progress/NAME`."""
     progress = workspace.path(f"progress/{name}")
     query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
     try:
@@ -65,6 +60,25 @@ def catch_up_by_batch(
         query.stop()
 
 
+def catch_up_by_batch(
+    workspace: Workspace, name: str, stream: DataFrame, write: Callable[[DataFrame, int], None]
+) -> None:
+    """Hand all that has landed to `write`, as batches of new or changed rows with their ids.
+
+    After a stop, Spark hands the interrupted batch over again under the same id.
+    """
+    catch_up(workspace, name, stream.writeStream.outputMode("update").foreachBatch(write))
+
+
+def keep_current(
+    workspace: Workspace, name: str, aggregate: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """Mirror a streaming aggregate in the table `name`, and return that once it has caught up."""
+    table = workspace.keyed_table(name, aggregate.schema, keys)
+    catch_up_by_batch(workspace, name, aggregate, lambda changed, _: table.merge(changed))
+    return table.read()
+
+
 def batch_tag(batch_id: int) -> str:
     """The tag that makes a table skip a write that it has already taken from this batch."""
     return f"batch-{batch_id}"

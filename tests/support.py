@@ -15,11 +15,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pricemill import crosscheck
+from pricemill.sources.keyed_tables import KeyedTable
 from pricemill.sources.schemas import LANDED
 from pricemill.sources.tables import Table
 from pricemill.sources.workspace import Workspace
 
 
+def arrow_schema(name):
+    """The schema of a landed table."""
+    return to_arrow_schema(StructType.fromDDL(LANDED[name]))
+
+
 class Site:
     """An input folder that a test fills, and an output folder that its jobs share."""
 
@@ -33,11 +39,10 @@ class Site:
     def land(self, **tables):
         """Add one file of rows, given as dicts, to each named table. Unnamed columns are null."""
         for name, rows in tables.items():
-            schema = to_arrow_schema(StructType.fromDDL(LANDED[name]))
             folder = self.data_dir / f"{name}.parquet"
             folder.mkdir(parents=True, exist_ok=True)
             path = folder / f"part-{next(self._file_numbers):04d}.parquet"
-            pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
+            pq.write_table(pa.Table.from_pylist(list(rows), arrow_schema(name)), path)
         return self
 
     def run(self, job, **options):
@@ -129,17 +134,35 @@ def stated_records(data_dir, name):
 @contextmanager
 def stop_before_writing(table_name, skip=0):
     """Expect the job in the block to die when it gets to a write to that table, after `skip`."""
-    write, writes = Table._write, count()
+    writes = count()
+
+    def guarding(kind):
+        write = kind._write
+
+        def guarded(table, *arguments):
+            if table.path.endswith(f"/{table_name}") and next(writes) >= skip:
+                raise RuntimeError("stopped by the test")
+            return write(table, *arguments)
 
-    def guarded(table, *arguments):
-        if table.path.endswith(f"/{table_name}") and next(writes) >= skip:
-            raise RuntimeError("stopped by the test")
-        return write(table, *arguments)
+        return patch.object(kind, "_write", guarded)
 
-    with patch.object(Table, "_write", guarded), pytest.raises(Exception, match="by the test"):
+    with guarding(Table), guarding(KeyedTable), pytest.raises(Exception, match="by the test"):
         yield
 
 
+def data_files(folder):
+    """The Parquet files below a folder that readers do not pass over."""
+    found = (path.relative_to(folder) for path in Path(folder).rglob("*.parquet"))
+    return {path for path in found if not any(part.startswith("_") for part in path.parts)}
+
+
+def in_line_order(rows, *columns):
+    """The given columns of stored rows, whose line numbers must be unique, in their order."""
+    found = values(rows, "line_no", *columns)
+    assert len({row[0] for row in found}) == len(found), "two rows share a line"
+    return [row[1] if len(columns) == 1 else row[1:] for row in found]
+
+
 @contextmanager
 def settings(spark, changed):
     """Change session settings for the length of the block."""

@@ -22,7 +22,7 @@ def test_only_rows_that_are_equal_in_every_column_are_copies(site):
 
 def test_the_number_of_files_follows_the_size_of_a_table(site):
     def files():
-        return len(list(max((site.out_dir / "adj_rows").iterdir()).glob("*.parquet")))
+        return len(list(max((site.out_dir / "adj_rows").iterdir()).rglob("*.parquet")))
 
     for line_no in range(20):
         site.land(adj_rows=[{"line_no": line_no, "qty": line_no}])

@@ -17,6 +17,7 @@ from pricemill.plans.harvest.single_stages import (
     harvest_drug_info,
     harvest_prices,
 )
+from pricemill.plans.harvest.stored_rows import LINE_STEP
 from pricemill.plans.harvest.top_up import top_up_prices_and_adjudications
 from pricemill.plans.monitoring.run_logs import parse_lines
 from pricemill.sources.tables import MissingTableError
@@ -91,7 +92,7 @@ def check_info_stage(site):
         ("retried", 2, "OK", None),
     ]
     assert values(site.table("info"), "drug_name") == ["retried"]
-    assert values(site.table("info_rows"), "line_no", "drug_name") == [(1, "retried")]
+    assert values(site.table("info_rows"), "line_no", "drug_name") == [(LINE_STEP, "retried")]
     assert values(site.table("failed_requests"), "drug_name") == ["negative", "offline"]
     assert values(site.table("info_errors"), "drug_name") == ["refused"]
     assert values(site.table("info_failed"), "drug_name", "reason") == [
@@ -240,7 +241,7 @@ def test_a_stopped_harvest_skips_its_complete_stages(crawl_site):
     assert values(crawl_site.table("crawl/info"), "description") == ["Eases"]
     assert values(crawl_site.table("crawl/exploded_combos"), "qty") == [None, 30, 30]
     for table in ("names", "info", "combos"):
-        assert len(list((crawl_site.out_dir / "crawl" / table).iterdir())) == 1
+        assert len(list(crawl_site.out_dir.glob(f"crawl/{table}/version=*/write_id=*"))) == 1
 
 
 def test_a_harvest_runs_named_stages_into_chosen_places(crawl_site, tmp_path):
@@ -304,7 +305,7 @@ def test_a_top_up_that_stops_between_its_stages_repeats_nothing(unfinished_site)
     assert values(appended, "phase", "qty", "bin") == [("adj", 30, None), ("adj", 60, "012345")]
     assert site.run(top_up_prices_and_adjudications).isEmpty()
     stored = values(site.table("price_rows"), "line_no", "price")
-    assert stored == [(10, "No Price Found"), (11, "1.50"), (12, "2.00")]
+    assert stored == [(10, "No Price Found"), (LINE_STEP, "1.50"), (2 * LINE_STEP, "2.00")]
 
 
 def test_a_top_up_without_result_tables_starts_from_nothing(unfinished_site):

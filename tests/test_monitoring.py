@@ -95,7 +95,8 @@ def test_the_written_log_gives_back_every_request(spark, sample_dir, site):
             assert json.loads(message.removeprefix("Request parameters: ")) == request
     assert not entries
 
-    lines = site.table("request_log").select("seq", "phase", "session_id", "line")
+    log = site.workspace.table("run_log").read()
+    lines = log.selectExpr("capture_seq AS seq", "phase", "session_id", "line")
     assert values(run_logs.parse_lines(lines), *written.columns) == values(written)
 
 
@@ -147,7 +148,7 @@ def test_each_route_is_a_table_with_the_raw_captures(site):
     }
     site.land(captures=list(routes.values()) * 2).run(responses.route_captures)
     for route, attempt in routes.items():
-        [folder] = site.out_dir.glob(f"routed_captures/*/route={route}")
+        [folder] = site.out_dir.glob(f"routed_captures/*/*/route={route}")
         table = site.spark.read.parquet(str(folder))
         assert values(table, "drug_name", "body") == [("a", attempt["body"])]
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricemill.operators import graphs, keyed, staging
+from pricemill.operators.bloom import narrowed
 from pricemill.operators.linear import solve_symmetric
 from pricemill.operators.medians import exact_medians
 from pricemill.operators.ordered import (
@@ -103,15 +104,25 @@ def test_reductions_and_lookups_treat_null_as_a_key(spark):
     rows = frame(spark, [("a", 1, 5), ("a", 2, None), (None, 3, 7), (None, 4, 6), ("b", 5, 0)])
     assert values(keyed.latest(rows, ["grp"], ["place"]))[:2] == [(None, 4, 6), ("a", 2, None)]
     assert values(keyed.earliest(rows, ["grp"], ["place"]))[:2] == [(None, 3, 7), ("a", 1, 5)]
-    assert values(keyed.missing_keys(rows, rows.where("place IN (1, 3)"), ["grp"]), "grp") == ["b"]
+    found = keyed.keys_with_presence(rows, rows.where("place IN (1, 3)"), ["grp"], "found")
+    assert values(found) == [(None, True), ("a", True), ("b", False)]
     assert values(keyed.with_group_size(rows, "grp", "n"), "n") == [1, 2, 2, 2, 2]
 
 
-def test_rows_are_narrowed_only_while_the_keys_are_few(spark):
+def test_narrowing_treats_null_as_a_key(spark):
     rows = frame(spark, [("a", 1, 0), (None, 2, 0), ("b", 3, 0)])
-    wanted = rows.where("place < 3")
-    assert values(keyed.narrowed(rows, wanted, ["grp"], max_keys=2), "place") == [1, 2]
-    assert keyed.narrowed(rows, wanted, ["grp"], max_keys=1) is rows
+    assert values(narrowed(rows, rows.where("place < 3"), ["grp"]), "place") == [1, 2]
+    assert narrowed(rows, rows.limit(0), ["grp"]).isEmpty()
+
+
+@pytest.mark.parametrize("max_blocks", [1 << 16, 1 << 15])
+def test_narrowing_is_as_sharp_for_millions_of_keys_and_beyond_a_broadcast(spark, max_blocks):
+    wanted = spark.range(2_700_000)
+    kept = narrowed(spark.range(3_700_000), wanted, ["id"], max_broadcast_blocks=max_blocks)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert ("Broadcast" in planned(kept)) == (max_blocks == 1 << 16)
+        hits, others = kept.selectExpr("count_if(id < 2700000)", "count_if(id >= 2700000)").first()
+    assert hits == 2_700_000 and others < 5_000
 
 
 def test_lookup_lets_spark_split_a_hot_key_against_a_grouped_table(spark):

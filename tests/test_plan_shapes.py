@@ -2,7 +2,7 @@
 
 import pytest
 
-from pricemill.operators.keyed import narrowed
+from pricemill.operators.bloom import narrowed
 from pricemill.phases import ADJ, COMBOS, INFO, PRICES
 from pricemill.plans.harvest.answers import answer_requests, newest_answers, result_rows
 from pricemill.plans.harvest.work_lists import work_list
@@ -31,7 +31,10 @@ def test_bodies_are_parsed_in_one_step_and_never_shuffled(workspace, phase, shuf
     [parsing] = [n for n, step in enumerate(steps) if "from_json" in step and "body#" in step]
     assert not any("body#" in step for step in steps[:parsing])
     assert any(f"EqualTo(phase,{phase.name})" in step for step in steps)
-    assert sum("Exchange" in step for step in steps) == shuffles
+    assert sum("Exchange hashpartitioning(drug_name" in step for step in steps) == shuffles
+    # The other two build and broadcast the filter, which drops unrequested bodies unparsed.
+    assert sum("Exchange" in step for step in steps) == shuffles + 2
+    assert any("BroadcastHashJoin" in step for step in steps[parsing:])
 
 
 def test_narrowed_captures_are_dropped_before_they_are_parsed(workspace):

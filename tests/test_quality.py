@@ -70,7 +70,9 @@ def test_an_absent_column_is_named_with_its_table(site):
         site.run(required_fields)
 
 
-@pytest.mark.parametrize("where", ["data/adj_rows.parquet", "out/adj_rows/commit=00000001-append"])
+@pytest.mark.parametrize(
+    "where", ["data/adj_rows.parquet", "out/adj_rows/version=00000000/write_id=appended"]
+)
 def test_a_column_that_only_a_later_file_lacks_is_found(site, tmp_path, where):
     site.land(info_rows=[], combo_rows=[], price_rows=[], adj_rows=make.lines({}))
     site.table("adj_rows").drop("bin", "qty").write.mode("append").parquet(str(tmp_path / where))

@@ -7,7 +7,7 @@ from pricemill.plans.recovery import anchors, backlog, repair, resume
 from pricemill.plans.upkeep import formatting, images, merging
 from tests import builders as make
 from tests.builders import capture, failed_capture, failure
-from tests.support import stop_before_writing, values
+from tests.support import in_line_order, stop_before_writing, values
 
 
 def test_each_stage_feeds_the_next_and_restarts_see_its_log(site):
@@ -53,8 +53,8 @@ def test_a_request_that_fails_in_a_harvest_is_repaired_into_its_place(site):
     site.land(captures=[answered(8, 5)]).run(single_stages.harvest_prices)
     assert values(site.table("failed_requests"), "qty") == [1, 3, 4, 7]
     site.land(captures=[answered(9, 4), answered(10, 3), answered(11, 1)]).run(repair.repair_prices)
-    stored = values(site.table("price_rows").where("type = 'GOLD'"), "line_no", "qty")
-    assert stored == [(2, 2), (4, 3), (6, 4), (8, 6), (10, 5), (12, 1)]
+    stored = site.table("price_rows").where("type = 'GOLD'")
+    assert in_line_order(stored, "qty") == [2, 3, 4, 6, 5, 1]
     assert values(site.table("failed_requests"), "qty") == [7]
 
 

@@ -10,7 +10,6 @@ import pytest
 from pricemill.jobs import JOBS
 from pricemill.sources.tables import MissingTableError
 from pricemill.streaming import health, ingest, prices
-from pricemill.streaming.merged_table import MergedTable
 from tests import builders as make
 from tests.support import (
     Site,
@@ -41,10 +40,20 @@ def test_shuffled_and_repeated_rows_and_a_stop(site, sample_dir, name, source, l
     with stop_before_writing(last_written, skip=1):
         site.run(JOBS[name])
     site.land(**{source: rows[1500:] + rows[:100]})
-    assert_same_records(records(site.run(JOBS[name])), stated_records(sample_dir, name))
+    expected = stated_records(sample_dir, name)
+    assert_same_records(records(site.run(JOBS[name])), expected)
 
+    table = "newest_answers" if last_written == "ingest_log" else last_written
+    plain = site.spark.read.parquet(str(site.out_dir / table))
+    if table == "open_failures":
+        assert plain.count() == sum(row["open_failures"] for row in expected)
+    else:
+        assert_same_records(records(plain.select(*expected[0])), expected)
 
-@pytest.mark.parametrize("name", ["stream_price_rows", "stream_failure_rates"])
+
+@pytest.mark.parametrize(
+    "name", ["stream_price_rows", "stream_failure_rates", "stream_ingest_captures"]
+)
 def test_a_batch_that_was_written_but_not_recorded_counts_once(site, name):
     body = make.prices_body(make.result(1, COUPON=1, CASH=2))
     first, second = (make.capture(seq, "prices", ["a", 1, 1], body) for seq in (1, 2))
@@ -93,18 +102,6 @@ def test_the_queue_follows_failures_and_successes_in_any_order(site):
     assert queue_after(failed(2), failed(4), failed(4)) == [4]
 
 
-def test_small_batches_are_folded_together_and_leave_the_bulk_alone(site):
-    distinct = "SELECT DISTINCT id FROM {written}"
-    merged = MergedTable(site.workspace, "ids", "id bigint", distinct, max_commits=3)
-    merged.upsert(site.spark.range(-50_000, 0), 0)
-    for batch_id in (1, 2, 3, 3, 4, 5, 6):
-        merged.upsert(site.spark.range(batch_id, batch_id + 2), batch_id)
-        commits = site.workspace.table("ids").current_commits()
-        assert len(commits) <= 3
-        assert commits[0].tag == "batch-0"
-    assert values(site.table("ids").where("id >= -1"), "id") == [-1, *range(1, 8)]
-
-
 def test_a_single_file_that_is_replaced_is_taken_in_again(site):
     site.data_dir.mkdir()
     for count in (2, 5):
@@ -128,6 +125,7 @@ def test_every_answer_is_observed_once_and_an_empty_one_leaves_a_placeholder(sit
         (64, 1, 1, "COUPON", Decimal("1.01")),
         (64, 2, 1, "CASH", None),
     ]
+    assert values(site.table("price_observations")) == values(observed)
 
 
 def test_a_late_price_takes_its_place_by_time_and_the_table_shows_the_result(site):
@@ -137,7 +135,7 @@ def test_a_late_price_takes_its_place_by_time_and_the_table_shows_the_result(sit
     result = site.run(prices.stream_latest_prices)
     columns = ["type", "price", "seq", "previous_price"]
     assert values(result, *columns) == [("CASH", 9, 3, 7), ("GOLD", 5, 1, None)]
-    assert values(site.table("latest_prices")) == values(result)
+    assert values(site.table("latest_prices"), *result.columns) == values(result)
 
 
 def test_the_backlog_table_has_one_state_per_priced_coupon(site):

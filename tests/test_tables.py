@@ -12,7 +12,7 @@ from pricemill.sources import folders
 from pricemill.sources.tables import MissingTableError, Table
 from pricemill.sources.workspace import Workspace
 from tests.builders import names
-from tests.support import values
+from tests.support import data_files, planned, settings, values
 
 
 @pytest.fixture
@@ -58,28 +58,39 @@ def test_a_tag_is_not_mistaken_for_the_end_of_another_or_for_a_pattern(spark, ta
     assert table.find("batch-?") is None
 
 
-def test_a_long_history_is_not_walked_through(spark, table):
+def test_the_newest_version_is_plain_parquet_whatever_was_cut_short(spark, table):
     table.replace(spark.range(1))
-    for number in range(2, 1000):
-        obsolete = Path(table.path) / f"commit={number:08d}-since2-batch-{number}"
-        obsolete.mkdir()
-        (obsolete / "_SUCCESS").touch()
-    fetch = folders.Listing.__getitem__
-    with patch.object(folders.Listing, "__getitem__", autospec=True, side_effect=fetch) as fetched:
-        table.replace_since(table.current_commits()[-1], spark.range(5, 6), "batch-1000")
-        table.append(spark.range(9, 10), "batch-500")
-        assert values(table.read(), "id") == [0, 5]
-    assert fetched.call_count < 40
-
-
-def test_a_prepared_append_counts_once_and_only_when_confirmed(spark, table):
-    table.append(spark.range(1))
-    table.prepare_append(spark.range(1, 2), "session-1")
-    assert (values(table.read(), "id"), table.find("session-1")) == ([0], None)
-    for id_ in (2, 3):
-        table.prepare_append(spark.range(id_, id_ + 1), "session-1")
-        table.confirm("session-1")
-    assert values(table.read(), "id") == [0, 2]
+    table.replace(spark.range(1, 2), "first")
+    table.append(spark.range(2, 3))
+    with patch.object(folders, "rename", side_effect=OSError), pytest.raises(OSError):
+        table.append(spark.range(3, 4), "second")
+    assert (table.version(), table.find("second")) == (2, None)
+    assert values(spark.read.parquet(f"{table.path}/version=00000002"), "id") == [1, 2]
+
+
+def test_known_keys_follow_every_write_and_are_never_shuffled(spark, site):
+    table = site.land(drug_names=names("a", "a", None)).workspace.table("drug_names")
+    known = site.workspace.known_keys(table, "names", ["drug_name"])
+    asked = spark.sql("SELECT 0L AS line_no, explode(array('a', 'b', 'c', NULL)) AS drug_name")
+
+    def new_names():
+        return values(known.new_among(asked), "drug_name")
+
+    assert new_names() == ["b", "c"]
+    extracted = data_files(site.out_dir / "keys")
+    table.append(asked.where("drug_name = 'b'"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert new_names() == ["c"]
+        asking_side, _, stored_side = planned(known.new_among(asked)).rpartition("+- Sort")
+    assert "Exchange" in asking_side
+    assert "Bucketed: true" in stored_side and "Exchange" not in stored_side
+    assert len(data_files(site.out_dir / "keys") - extracted) == 1
+
+    site.land(drug_names=names("c"))
+    assert new_names() == []
+    table.replace(asked.where("drug_name = 'c'"))
+    assert new_names() == [None, "a", "b"]
+    assert not spark.catalog.listTables()
 
 
 def test_partitioned_appends_read_as_one_table(spark, tmp_path):

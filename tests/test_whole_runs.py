@@ -7,13 +7,14 @@ import pytest
 from pricemill.functions.log_lines import FAILURE_NAME_LABEL, FAILURE_PREFIX
 from pricemill.phases import PRICES
 from pricemill.plans.harvest.continuation import continue_stored_harvest
+from pricemill.plans.harvest.stored_rows import LINE_STEP
 from pricemill.plans.harvest.two_passes import SECTION, early_answers, harvest_with_repair
 from pricemill.plans.monitoring.run_logs import logged_failures, parse_lines
 from pricemill.plans.recovery.backlog import remaining_work
 from pricemill.plans.recovery.finishing import finish_stopped_runs
 from tests import builders as make
 from tests.builders import capture, failed_capture
-from tests.support import planned, stop_before_writing, values
+from tests.support import in_line_order, planned, stop_before_writing, values
 
 REFUSAL = {"errors": [{"message": "no such drug"}]}
 
@@ -50,14 +51,15 @@ def test_continuing_feeds_each_phase_from_the_one_before_and_then_has_nothing_to
         ("prices", "a", 2, 3, None, 1, 3, True, False),
         ("prices", "a", 2, 6, None, 0, None, True, True),
     ]
-    assert values(site.table("info_rows"), "line_no", "drug_id") == [(10, 7), (20, 8), (21, 1)]
+    stored = values(site.table("info_rows"), "line_no", "drug_id")
+    assert stored == [(10, 7), (20, 8), (LINE_STEP, 1)]
     assert values(site.table("price_rows"), "price") == ["No Price Found"]
     assert values(site.table("failed_requests"), "phase", "qty") == [("prices", 6)]
     assert values(site.run(remaining_work), "phase") == ["info", "prices"]
 
     files = set(site.out_dir.rglob("*"))
     assert values(site.run(continue_stored_harvest), "rows_added") == [0, 0]
-    assert set(site.out_dir.rglob("*")) == files
+    assert set(site.out_dir.rglob("*")) == files | set(site.out_dir.glob("keys/**/*"))
 
 
 def test_a_phase_that_is_continued_alone_survives_a_stop_and_takes_in_a_later_answer(site):
@@ -67,7 +69,7 @@ def test_a_phase_that_is_continued_alone_survives_a_stop_and_takes_in_a_later_an
         site.run(continue_stored_harvest, phase="info")
     site.land(captures=[capture(3, "info", ["b"], make.info_body(2))])
     assert values(site.run(continue_stored_harvest, phase="info"), "drug_name", "seq") == [("b", 3)]
-    assert values(site.table("info_rows"), "line_no", "drug_name") == [(1, "a"), (2, "b")]
+    assert in_line_order(site.table("info_rows"), "drug_name") == ["a", "b"]
     assert values(site.table("run_log"), "session_id") == [1, 1, 1, 2, 2]
     with pytest.raises(ValueError, match="unknown phase"):
         site.run(continue_stored_harvest, phase="names")
@@ -104,8 +106,7 @@ def test_stopped_runs_are_finished_in_list_order_even_across_another_stop(site):
         ("info", 7, "COMPLETED", None, None, 0, None),
         ("prices", 1, "COMPLETED", None, None, 0, None),
     ]
-    stored = values(site.table("info_rows"), "line_no", "drug_name")
-    assert stored == [(10, "done"), (11, "b"), (12, "a"), (13, "b")]
+    assert in_line_order(site.table("info_rows"), "drug_name") == ["done", "b", "a", "b"]
     assert values(site.table("run_log"), "seq") == list(range(70, 81))
     failures = values(site.run(logged_failures), "session_id", "drug_name", "had_success")
     assert failures == [(9, "early", False), (9, "late", True)]
