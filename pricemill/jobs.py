@@ -17,8 +17,16 @@ from pricemill.plans.models import coupon_prices, drug_classes, pharmacy_segment
 from pricemill.plans.monitoring import attempts, responses, run_logs
 from pricemill.plans.pricing import catalog, changes, comparisons, history, pharmacies
 from pricemill.plans.quality import completeness, reconciliation
-from pricemill.plans.recovery import anchors, backlog, finishing, repair, resume
-from pricemill.plans.upkeep import compaction, formatting, images, merging, result_files
+from pricemill.plans.recovery import anchors, backlog, finishing, missed, repair, resume
+from pricemill.plans.upkeep import (
+    compaction,
+    formatting,
+    images,
+    importing,
+    merging,
+    refreshing,
+    result_files,
+)
 from pricemill.streaming import health, ingest, prices
 
 _JOBS = [
@@ -40,9 +48,11 @@ _JOBS = [
     images.image_name_collisions,
     images.image_retry_failures,
     images.pending_image_downloads,
+    images.verify_drug_images,
     merging.remove_regenerated_combos,
     merging.upsert_prices,
     merging.upsert_drug_info,
+    refreshing.refresh_stored_catalog,
     compaction.compact_stored_tables,
     result_files.merge_info_files,
     result_files.load_combo_files,
@@ -51,12 +61,14 @@ _JOBS = [
     result_files.last_file_records,
     result_files.audit_result_files,
     result_files.export_result_files,
+    importing.import_result_files,
     anchors.match_anchors,
     anchors.failed_groups,
     anchors.failed_group_members,
     backlog.remaining_work,
     backlog.unanswered_requests,
     backlog.request_manifest,
+    missed.queue_missed_requests,
     repair.repair_drug_info,
     repair.repair_drug_combos,
     repair.repair_prices,

@@ -1,13 +1,13 @@
 """Plan the download of the drug images, check it, and point the catalog at the local copies."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricemill.functions.binding import once
 from pricemill.functions.log_lines import SEPARATOR
 from pricemill.functions.text import after_first, before_first
 from pricemill.functions.urls import download_name, path_name
-from pricemill.operators.keyed import with_group_size
+from pricemill.operators.keyed import latest, lookup, with_group_size, without_nulls
 from pricemill.plans.upkeep.formatting import clean_info
 from pricemill.sources.workspace import Workspace, as_harvested
 
@@ -24,6 +24,10 @@ def _with_remote_urls(workspace: Workspace) -> DataFrame:
     return as_harvested(workspace.existing_table("info_rows").read())
 
 
+def _local_path(url: Column) -> Column:
+    return F.concat(F.lit(PUBLIC_FOLDER), path_name(url))
+
+
 def download_list(info: DataFrame) -> DataFrame:
     """Each distinct image URL with the file to save it as and the number of drugs that show it."""
     return (
@@ -57,10 +61,7 @@ def localize_image_urls(
 
     Running it on its own output changes nothing.
     """
-    workspace = Workspace(spark, data_dir, out_dir)
-    return clean_info(
-        workspace, "image_url", lambda url: F.concat(F.lit(PUBLIC_FOLDER), path_name(url))
-    )
+    return clean_info(Workspace(spark, data_dir, out_dir), "image_url", _local_path)
 
 
 def colliding_names(info: DataFrame) -> DataFrame:
@@ -145,3 +146,38 @@ def pending_image_downloads(
         .where("failures <=> attempts")
         .selectExpr("image_url", "target_path", "drug_count", "coalesce(failures, 0) AS failures")
     )
+
+
+def image_verdicts(info: DataFrame, image_log: DataFrame) -> DataFrame:
+    """Each drug's `local_path`, the `held_url` that was saved there last, and a `verdict`."""
+    url = F.col("image_url")
+    last_success = F.expr("max(IF(failed, NULL, line_no)) AS saved_at")
+    tried = download_attempts(image_log).groupBy(url).agg(last_success, F.count("*").alias("tries"))
+    held = (
+        tried.where(F.col("saved_at").isNotNull() & (download_name(url) != ""))
+        .groupBy(F.concat(F.lit(PUBLIC_FOLDER), download_name(url)).alias("local_path"))
+        .agg(F.max_by(url, "saved_at").alias("held_url"))
+    )
+    named = without_nulls(info.select("line_no", "drug_name", url), ["drug_name"])
+    drugs = latest(named, ["drug_name"], ["line_no"]).withColumn("local_path", _local_path(url))
+    verdict = """CASE
+        WHEN image_url IS NULL THEN 'NO_IMAGE'
+        WHEN held_url = image_url THEN 'OK'
+        WHEN held_url IS NOT NULL THEN 'OTHER_IMAGE'
+        WHEN saved_at IS NOT NULL THEN 'MISPLACED'
+        WHEN tries > 0 THEN 'FAILED'
+        ELSE 'NOT_TRIED'
+    END AS verdict"""
+    compared = lookup(lookup(drugs, held, ["local_path"]), tried, ["image_url"])
+    return compared.selectExpr("drug_name", "image_url", "local_path", "held_url", verdict)
+
+
+def verify_drug_images(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replay the download log to tell whether each drug's local path holds its own picture.
+
+    A download replaces the file of its name, even if no drug uses its URL, and a failure erases
+    nothing. A path is OK or holds an OTHER_IMAGE. If it is empty, the picture was MISPLACED under
+    another name, FAILED or was NOT_TRIED; a drug without an address has NO_IMAGE.
+    """
+    workspace = Workspace(spark, data_dir, out_dir)
+    return image_verdicts(_with_remote_urls(workspace), workspace.read_or_empty("image_log"))
