@@ -22,7 +22,7 @@ from pricemill.operators.ordered import (
     sum_before,
 )
 from pricemill.operators.pairwise import pair_totals
-from tests.support import executed_plan, settings, values
+from tests.support import executed_plan, planned, settings, values
 
 
 @pytest.fixture(scope="module")
