@@ -118,6 +118,7 @@ def data_dir(spark, tmp_path_factory):
         "match_anchors",
         "orphan_rows",
         "price_entry_census",
+        "queue_missed_requests",
         "remove_regenerated_combos",
         "repair_adjudications",
         "repair_drug_combos",
