@@ -29,12 +29,19 @@ PIECES_PER_PARTITION = 4
 MAX_PIECES = 32_768
 SAMPLED_KEYS_PER_PIECE = 20
 
+# A task sorts this many rows faster than they could be sampled, so no piece is made smaller.
+LEAST_PIECE_ROWS = 50_000
+LEAST_PIECE_ROWS_SETTING = "spark.pricemill.leastPieceRows"
+
 
 def _cut_points(keys: DataFrame, row_count: int | None = None) -> list[dict]:
     """Sorted rows of `keys` that cut it into pieces of similar size."""
-    pieces = min(shuffle_partitions(keys.sparkSession) * PIECES_PER_PARTITION, MAX_PIECES)
-    row_count = keys.count() if row_count is None else row_count
-    fraction = min(1.0, pieces * SAMPLED_KEYS_PER_PIECE / max(row_count, 1))
+    spark, row_count = keys.sparkSession, keys.count() if row_count is None else row_count
+    full_pieces = row_count // int(spark.conf.get(LEAST_PIECE_ROWS_SETTING, str(LEAST_PIECE_ROWS)))
+    pieces = min(shuffle_partitions(spark) * PIECES_PER_PARTITION, MAX_PIECES, full_pieces)
+    if pieces < 2:
+        return []
+    fraction = min(1.0, pieces * SAMPLED_KEYS_PER_PIECE / row_count)
     in_order = F.expr("to_json(sort_array(collect_list(struct(*))))")
     sample = json.loads(keys.sample(fraction, seed=0).agg(in_order).first()[0])
     step = max(len(sample) // pieces, 1)
@@ -77,7 +84,7 @@ def numbered(
     per_piece = pieces.groupBy("_piece").agg(
         F.count("*").alias(name), *[F.sum(term).alias(sum_) for sum_, term in sums_before.items()]
     )
-    totals = {row["_piece"]: row for row in per_piece.collect()}
+    totals = {row["_piece"]: row for row in per_piece.collect()} if cuts else {}
 
     def in_earlier_pieces(column: str) -> Column:
         amounts = (totals[piece][column] if piece in totals else 0 for piece in range(len(cuts)))

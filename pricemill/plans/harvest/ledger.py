@@ -1,5 +1,6 @@
 """The stored tables that a phase's sessions carry on, and from which all other jobs read."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,9 @@ from pricemill.plans.harvest.work_lists import distinct_entries
 from pricemill.sources.schemas import STORED_COLUMNS
 from pricemill.sources.workspace import Workspace, as_harvested
 
+# Stores what has to precede a session's log lines, under a tag, and gives those lines.
+Entry = Callable[[Session, str], DataFrame]
+
 
 class LastNumbers(NamedTuple):
     """The highest numbers in use. Those of rows and sessions are the phase's own."""
@@ -45,35 +49,29 @@ class Ledger:
         """One entry for each request of a work list that has no stored row."""
         return self.unanswered(distinct_entries(entries, self._phase))
 
-    def unstored(self, rows: DataFrame) -> DataFrame:
-        """The harvested rows that no stored row equals, or equalled before it was cleaned.
-
-        The time of a price counts, so an unchanged price from a new answer is a new row.
-        """
-        return self._rows.new_among(rows)
-
-    def open(self) -> LastNumbers:
-        """Do all the reading that `enter` needs, so that it can overlap with choosing answers."""
-        return run_together(self.last_numbers, self._rows.catch_up)[0]
-
-    def enter(self, session: Session, last: LastNumbers, tag: str) -> DataFrame:
-        """Store a session's new rows and failures, and give the log lines that are to follow them.
+    def open(self) -> Entry:
+        """Do all the reading that entering one session needs, which can overlap with making it.
 
-        The session becomes the newest of its phase. Writes that have the tag already are skipped.
+        The session will be the newest of its phase. Its rows are stored unless a stored row equals
+        them, or did before it was cleaned; the time of a price counts. Writes that have the tag
+        already are skipped.
         """
+        last, unstored, queue = run_together(
+            self.last_numbers, self._rows.sieve, self.queue.read_or_empty
+        )
         session_id = last.session_id + 1
 
-        def store_rows() -> None:
-            self.stored.append(self.unstored(session.stored_rows(last.line_no)), tag)
-
-        def queue_failures() -> None:
-            queue = self.queue.read_or_empty()
-            self.queue.replace(session.updated_queue(queue, session_id, last.failure_id), tag)
-
-        lines, *_ = run_together(
-            lambda: session.log_lines(session_id, last.seq), store_rows, queue_failures
-        )
-        return lines
+        def enter(session: Session, tag: str) -> DataFrame:
+            lines, *_ = run_together(
+                lambda: session.log_lines(session_id, last.seq),
+                lambda: self.stored.append(unstored(session.stored_rows(last.line_no)), tag),
+                lambda: self.queue.replace(
+                    session.updated_queue(queue, session_id, last.failure_id), tag
+                ),
+            )
+            return lines
+
+        return enter
 
     def settle(self, session: Session) -> None:
         """Take the requests that gave rows off the queue, or a repair would store them again."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pricemill.operators.staging import materialize, run_together
 from pricemill.phases import ADJ, COMBOS, INFO, PRICES, Phase
 from pricemill.plans.harvest.answers import ACCEPTED, ERROR, FAILED, QUARANTINED, result_rows
-from pricemill.plans.harvest.ledger import LastNumbers, Ledger
+from pricemill.plans.harvest.ledger import Entry, Ledger
 from pricemill.plans.harvest.session import Session, turns_for
 from pricemill.plans.harvest.work_lists import distinct_entries
 from pricemill.sources.schemas import LANDED
@@ -50,7 +50,7 @@ class Stage:
         self.phase = phase
         self.answers = workspace.table(f"{phase.name}_answers")
         self.results = workspace.table(phase.name, RESULT_SCHEMAS[phase])
-        self.errors = workspace.table(f"{phase.name}_errors")
+        self.errors = workspace.table("info_errors", "drug_name string, err_msg string, seq bigint")
         self.quarantine = workspace.table(f"{phase.name}_quarantine")
         self.failed = workspace.table(f"{phase.name}_failed")
         self.log = workspace.table(f"{phase.name}_log", LANDED["run_log"])
@@ -77,16 +77,16 @@ class Stage:
         """Make up for the writes that the last session did not get to, if it was stopped."""
         if (number := self._sessions()) and not self.is_complete():
             written = self.answers.read_path(self.answers.find(self._tag(number)))
-            self._publish(written, number, self._last_numbers(number))
+            self._publish(written, number, self._open(number))
 
     def record(self, make_turns: Callable[[], DataFrame]) -> DataFrame:
         """Make a new session of some answers `in_turns`, and return them as written."""
         number = self._sessions() + 1
-        written, last = run_together(
+        written, enter = run_together(
             lambda: self.answers.append(make_turns(), self._tag(number)),
-            partial(self._last_numbers, number),
+            partial(self._open, number),
         )
-        self._publish(written, number, last)
+        self._publish(written, number, enter)
         return written
 
     def _sessions(self) -> int:
@@ -95,21 +95,17 @@ class Stage:
     def _tag(self, number: int) -> str:
         return f"{self.phase.name}-session-{number}"
 
-    def _publish(self, answers: DataFrame, number: int, last: LastNumbers) -> None:
+    def _publish(self, answers: DataFrame, number: int, enter: Entry) -> None:
         tag = self._tag(number)
         lines, _ = run_together(
-            lambda: self._enter(Session(answers, self.phase), last, tag),
+            lambda: enter(Session(answers, self.phase), tag),
             partial(self._write_by_outcome, answers, tag),
         )
         self.log.append(lines, tag)
 
-    def _last_numbers(self, number: int) -> LastNumbers:
-        seq = self.log.read().agg(F.max("seq")).first()[0] if self.log.exists() else 0
-        return LastNumbers(line_no=0, failure_id=0, seq=seq, session_id=number - 1)
-
-    def _enter(self, session: Session, last: LastNumbers, tag: str) -> DataFrame:
-        """Write what else has to precede the session's log lines, and give those."""
-        return session.log_lines(last.session_id + 1, last.seq)
+    def _open(self, number: int) -> Entry:
+        last_seq = self.log.read().agg(F.max("seq")).first()[0] if self.log.exists() else 0
+        return lambda session, _: session.log_lines(number, last_seq)
 
     def _write_by_outcome(self, answers: DataFrame, tag: str) -> None:
         def having(outcomes: tuple[str, ...], *columns: str) -> DataFrame:
@@ -142,8 +138,5 @@ class StoredStage(Stage):
         self.ledger = Ledger(workspace, phase)
         self.log = self.ledger.log
 
-    def _last_numbers(self, number: int) -> LastNumbers:
+    def _open(self, number: int) -> Entry:
         return self.ledger.open()
-
-    def _enter(self, session: Session, last: LastNumbers, tag: str) -> DataFrame:
-        return self.ledger.enter(session, last, tag)

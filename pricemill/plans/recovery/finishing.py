@@ -39,8 +39,8 @@ class StoppedRun:
     def finish(self, session: Session) -> None:
         """Store the session's rows and failures and then its log, unless the log has it."""
         if self._ledger.log.find(self._tag) is None:
-            lines = self._ledger.enter(session, self._ledger.open(), self._tag)
-            self._ledger.log.append(lines, self._tag)
+            enter = self._ledger.open()
+            self._ledger.log.append(enter(session, self._tag), self._tag)
 
     @cached_property
     def _tag(self) -> str:

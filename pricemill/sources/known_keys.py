@@ -37,17 +37,19 @@ class KnownKeys:
 
     def new_among(self, rows: DataFrame) -> DataFrame:
         """The rows whose keys the table does not hold now. Reduce a hot key first."""
-        folder = self.catch_up()
-        if folder is None:
-            return rows
-        is_equal = " AND ".join(f"{sql} = {name}" for name, sql in self._fingerprint.items())
-        return rows.join(self._bucketed(folder), F.expr(is_equal), "left_anti")
+        return self.sieve()(rows)
 
-    def catch_up(self) -> str | None:
-        """Take in the parts that are new. Gives the keys' folder, or None without a table."""
+    def sieve(self) -> Callable[[DataFrame], DataFrame]:
+        """`new_among` for the table as it is now, prepared for rows that are yet to be made."""
         paths = self._table.paths()
         if not paths:
-            return None
+            return lambda rows: rows
+        known = self._bucketed(self._catch_up(paths))
+        is_equal = " AND ".join(f"{sql} = {name}" for name, sql in self._fingerprint.items())
+        return lambda rows: rows.join(known, F.expr(is_equal), "left_anti")
+
+    def _catch_up(self, paths: list[str]) -> str:
+        """Take in those of the table's `paths` that are new, and give the folder with all keys."""
         folder = f"{self._path}/version-{self._table.version()}-buckets-{self._buckets}"
         if not paths[0].startswith(f"{self._table.path}/"):
             # Unlike a part, the landed rows can change.

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from pricemill.jobs import JOBS
+from pricemill.operators.ordered import LEAST_PIECE_ROWS_SETTING
 from pricemill.session import build_session
 from tests.support import Site, records
 
@@ -15,6 +16,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Cut even the tests' few rows into pieces, as large tables are.
+        LEAST_PIECE_ROWS_SETTING: "1",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

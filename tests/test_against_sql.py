@@ -4,12 +4,15 @@ import pytest
 
 from pricemill import crosscheck
 from pricemill.jobs import JOBS
-from tests.support import assert_same_records, stated_records
+from pricemill.operators.ordered import LEAST_PIECE_ROWS_SETTING
+from tests.support import assert_same_records, settings, stated_records
 
 
 @pytest.fixture(scope="module")
-def data_dir(sample_dir):
-    return sample_dir
+def data_dir(spark, sample_dir):
+    """With pieces of this size, some of the sample's sequences are cut and others stay whole."""
+    with settings(spark, {LEAST_PIECE_ROWS_SETTING: "500"}):
+        yield sample_dir
 
 
 @pytest.mark.parametrize("name", list(filter(crosscheck.covers, JOBS)))
