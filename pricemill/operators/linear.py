@@ -1,62 +1,117 @@
-"""Solve a sparse, symmetric, positive definite system of linear equations held in DataFrames."""
+"""Solve a sparse, symmetric, positive definite system of linear equations held in DataFrames.
 
+Plain conjugate gradients must store their vectors and sum them up after every product with the
+matrix. The s-step form (Chronopoulos and Gear, 1989) chains several products in one plan. The next
+steps stay within the span of those products, so they can be taken on a few coordinates, given the
+inner products of that basis. These are all that is collected.
+"""
+
+from itertools import combinations_with_replacement
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricemill.operators.staging import Scratch, materialize
 
 _TOLERANCE = 1e-11
+_STEPS_PER_PASS = 5
+
+# The search direction and the preconditioned residual, then the same pair after each product.
+_BASIS = [f"basis_{place}" for place in range(2 * (_STEPS_PER_PASS + 1))]
 
-_SUMS = [
-    "sum(residual * residual / diagonal)",
-    "sum(direction * product)",
-    "sum(residual * product / diagonal)",
-    "sum(product * product / diagonal)",
-]
+# A sum that cancels to this share of its terms has fewer than six right digits left.
+_NOISE = 1e-10
 
 
 def solve_symmetric(equations: DataFrame, couplings: DataFrame) -> DataFrame:
     """The `solution` for each `id`, by conjugate gradients preconditioned with the diagonal.
 
     `equations` has each unknown's `id`, `diagonal` entry and right-hand side `target`. `couplings`
-    has each other `entry` of the matrix once, between the ids `a` and `b`. A step multiplies the
-    matrix with a vector in one join, and four sums are all that is collected from it.
+    has each other `entry` of the matrix once, between the ids `a` and `b`. It is an
+    `ArithmeticError` if the matrix turns out not to be positive definite, or a value not finite.
     """
-    state = equations.selectExpr(
-        "id", "diagonal", "0D AS solution", "target AS residual", "target / diagonal AS direction"
-    )
+    start = [f"target / diagonal AS {name}" for name in _BASIS[:2]]
+    state = equations.selectExpr("id", "diagonal", "0D AS solution", *start)
+    mirrored = couplings.selectExpr("stack(2, a, b, b, a) AS (a, b)", "entry")
     with Scratch() as scratch:
-        matrix = scratch.materialize(
-            couplings.select("a", "b", "entry")
-            .union(couplings.select("b", "a", "entry"))
-            .union(equations.select("id", "id", "diagonal"))
-            .hint("rebalance")
-        )
-        written, first_error = None, None
+        matrix = scratch.materialize(mirrored.union(equations.selectExpr("id", "id", "0D")))
+        basis, goal = None, None
         while True:
-            products = (
-                matrix.join(state.selectExpr("id AS b", "direction"), "b")
-                .groupBy(F.col("a").alias("id"))
-                .agg(F.expr("sum(entry * direction) AS product"))
-            )
-            state = written = scratch.materialize(products.join(state, "id"), replacing=written)
-            error, curvature, mixed, squared = state.selectExpr(*_SUMS).first()
-            if not error:
-                break
-            first_error, step = first_error or error, error / curvature
-            next_error = error - 2 * step * mixed + step**2 * squared
-            state = _advanced(state, step, momentum=next_error / error)
-            if 0 <= next_error <= first_error * _TOLERANCE**2:
-                break
-        return materialize(state.select("id", "solution"))
-
-
-def _advanced(state: DataFrame, step: float, momentum: float) -> DataFrame:
-    # Spark compiles numbers into its generated code but not arrays, so all steps share that code.
-    return state.withColumn("factors", F.explode(F.lit([[step, momentum]]))).selectExpr(
+            basis = scratch.materialize(_with_products(state, matrix), replacing=basis)
+            gram = _inner_products(basis)
+            goal = gram[1, 1] * _TOLERANCE**2 if goal is None else goal
+            coordinates, is_solved = _take_steps(gram, goal)
+            state = _advanced(basis, coordinates)
+            if is_solved:
+                return materialize(state.select("id", "solution"))
+
+
+def _with_products(state: DataFrame, matrix: DataFrame) -> DataFrame:
+    """Complete the basis. A zero on the diagonal carries an unknown's columns through a product."""
+    for known in range(2, len(_BASIS), 2):
+        kept = ["diagonal", "solution", *_BASIS[:known]]
+        columns = {name: f"max({name}) FILTER (WHERE a = b)" for name in kept}
+        for factor, name in zip(kept[-2:], _BASIS[known:]):
+            columns[name] = f"sum(entry * {factor}) / {columns['diagonal']}"
+        state = (
+            matrix.join(state.withColumnRenamed("id", "b"), "b")
+            .groupBy(F.col("a").alias("id"))
+            .agg(*(F.expr(f"{sql} AS {name}") for name, sql in columns.items()))
+        )
+    return state
+
+
+def _inner_products(basis: DataFrame) -> np.ndarray:
+    """The Gram matrix of the basis, weighted with the diagonal."""
+    pairs = combinations_with_replacement(_BASIS, 2)
+    sums = basis.selectExpr(*(f"sum(diagonal * {one} * {other})" for one, other in pairs)).first()
+    gram, (rows, columns) = np.zeros((len(_BASIS),) * 2), np.triu_indices(len(_BASIS))
+    gram[rows, columns] = gram[columns, rows] = [total or 0 for total in sums]
+    return gram
+
+
+def _take_steps(gram: np.ndarray, goal: float) -> tuple[np.ndarray, bool]:
+    """The coordinates of the solution's change, the direction and the residual after a pass.
+
+    With them comes whether the residual's squared size has reached the `goal`. A pass ends early
+    where rounding would mislead its next step, which the next pass then takes in a fresh basis.
+    """
+
+    def noise(one: np.ndarray, other: np.ndarray) -> float:
+        return _NOISE * (abs(one) @ abs(gram) @ abs(other))
+
+    identity = np.eye(len(gram))
+    # Preconditioned, the matrix is the identity plus what takes a basis vector to its successor.
+    matrix = identity + np.eye(len(gram), k=-2)
+    change, direction, residual = np.zeros(len(gram)), *identity[:2]
+    is_solved = gram[1, 1] <= goal
+    for taken in range(_STEPS_PER_PASS):
+        product = matrix @ direction
+        slope, curvature = direction @ gram @ residual, direction @ gram @ product
+        is_blurred = slope < noise(direction, residual) or curvature < noise(direction, product)
+        if is_solved or (taken and is_blurred):
+            break
+        if not curvature > 0:
+            raise ArithmeticError("the equations are not finite and positive definite")
+        change = change + slope / curvature * direction
+        residual = residual - slope / curvature * product
+        direction = residual - residual @ gram @ product / curvature * direction
+        is_solved = residual @ gram @ residual + noise(residual, residual) <= goal
+    return np.array([change, direction, residual]), is_solved
+
+
+def _advanced(basis: DataFrame, coordinates: np.ndarray) -> DataFrame:
+    change, direction, residual = (
+        " + ".join(f"factors[{row}][{place}] * {name}" for place, name in enumerate(_BASIS))
+        for row in range(len(coordinates))
+    )
+    # Spark compiles numbers into its generated code but not arrays, so all passes share that code.
+    factors = f"explode(from_json('[{coordinates.tolist()}]', 'array<array<array<double>>>'))"
+    return basis.selectExpr("*", f"{factors} AS factors").selectExpr(
         "id",
         "diagonal",
-        "solution + factors[0] * direction AS solution",
-        "residual - factors[0] * product AS residual",
-        "(residual - factors[0] * product) / diagonal + factors[1] * direction AS direction",
+        f"solution + ({change}) AS solution",
+        f"{direction} AS {_BASIS[0]}",
+        f"{residual} AS {_BASIS[1]}",
     )

@@ -213,13 +213,40 @@ def test_pair_totals_equal_a_loop_over_all_pairs(spark):
         assert np.allclose(np.array(figures, dtype=float), expected[a, b])
 
 
-def test_a_linear_system_is_solved_as_by_elimination(spark):
-    matrix = np.array([[4, -1, 0, -2], [-1, 3, -1, 0], [0, -1, 2, 0], [-2, 0, 0, 9]], dtype=float)
-    target, ids = [1.0, -2.0, 0.5, 0.0], [70, 5, 31, 8]
-    equations = list(zip(ids, matrix.diagonal().tolist(), target))
+def solved(spark, matrix, target):
+    """The solution of a dense system, whose unknowns get falling ids with gaps."""
+    matrix, ids = np.array(matrix, dtype=float), range(7 * len(target), 0, -7)
+    equations = list(zip(ids, matrix.diagonal().tolist(), map(float, target)))
     couplings = [(ids[a], ids[b], matrix.item(a, b)) for a, b in zip(*np.triu(matrix, 1).nonzero())]
-    solved = solve_symmetric(
+    solution = solve_symmetric(
         spark.createDataFrame(equations, "id bigint, diagonal double, target double"),
         spark.createDataFrame(couplings, "a bigint, b bigint, entry double"),
     )
-    assert dict(values(solved)) == pytest.approx(dict(zip(ids, np.linalg.solve(matrix, target))))
+    assert values(solution, "id") == sorted(ids)
+    return [value for _, value in reversed(values(solution))]
+
+
+def test_a_linear_system_is_solved_as_by_elimination(spark):
+    matrix = [[4, -1, 0, -2], [-1, 3, -1, 0], [0, -1, 2, 0], [-2, 0, 0, 9]]
+    target = [1, -2, 0.5, 0]
+    assert solved(spark, matrix, target) == pytest.approx(np.linalg.solve(matrix, target))
+
+
+def test_heavy_couplings_under_a_light_ridge_are_solved_over_several_passes(spark):
+    rng = np.random.default_rng(0)
+    weights = np.triu(rng.random((30, 30)) * 1e4, 1)
+    weights[0] = 0
+    weights += weights.T
+    matrix, target = np.diag(1 + weights.sum(axis=0)) - weights, rng.normal(size=30)
+    assert solved(spark, matrix, target) == pytest.approx(np.linalg.solve(matrix, target), rel=1e-8)
+
+
+def test_a_system_without_unknowns_or_targets_has_nothing_to_solve(spark):
+    assert solved(spark, np.eye(0), []) == []
+    assert solved(spark, [[2, 1], [1, 2]], [0, 0]) == [0, 0]
+
+
+@pytest.mark.parametrize(("coupling", "target"), [(3, -1), (0.5, np.nan)])
+def test_an_indefinite_or_undefined_system_fails_instead_of_looping(spark, coupling, target):
+    with pytest.raises(ArithmeticError, match="positive definite"):
+        solved(spark, [[1, coupling], [coupling, 1]], [1, target])
