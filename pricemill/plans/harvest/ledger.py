@@ -61,13 +61,20 @@ class Ledger:
         )
         session_id = last.session_id + 1
 
+        def update_queue(session: Session, tag: str) -> None:
+            failures = session.unqueued(queue, session_id, last.failure_id)
+            if session.row_count:
+                self.queue.replace(union_all([session.unsettled(queue), failures]), tag)
+            else:
+                # Nothing was settled, so a poll that finds no answers never copies the queue.
+                with_all_columns = union_all([queue.limit(0), failures])
+                self.queue.append(with_all_columns, tag)
+
         def enter(session: Session, tag: str) -> DataFrame:
             lines, *_ = run_together(
                 lambda: session.log_lines(session_id, last.seq),
                 lambda: self.stored.append(unstored(session.stored_rows(last.line_no)), tag),
-                lambda: self.queue.replace(
-                    session.updated_queue(queue, session_id, last.failure_id), tag
-                ),
+                lambda: update_queue(session, tag),
             )
             return lines
 
@@ -75,7 +82,7 @@ class Ledger:
 
     def settle(self, session: Session) -> None:
         """Take the requests that gave rows off the queue, or a repair would store them again."""
-        if self.queue.exists():
+        if session.row_count and self.queue.exists():
             self.queue.replace(session.unsettled(self.queue.read()))
 
     def last_numbers(self) -> LastNumbers:

@@ -17,7 +17,7 @@ from pricemill.functions.log_lines import (
     request_message,
 )
 from pricemill.operators.bloom import narrowed
-from pricemill.operators.keyed import lookup, union_all
+from pricemill.operators.keyed import lookup
 from pricemill.operators.ordered import ranked_in_pieces, whole_ranks
 from pricemill.phases import ADJ, Phase
 from pricemill.plans.harvest.answers import FAILED, QUARANTINED, answer_distinct_requests
@@ -101,12 +101,11 @@ class Session:
         settled = self.turns.where("row_count > 0").selectExpr(own_phase, *self.phase.request)
         return lookup(queue, settled, ["phase", *self.phase.request], "left_anti")
 
-    def updated_queue(self, queue: DataFrame, session_id: int, last_failure_id: int) -> DataFrame:
-        """The `unsettled` queue with the requests that have newly failed."""
+    def unqueued(self, queue: DataFrame, session_id: int, last_failure_id: int) -> DataFrame:
+        """The `queue_rows` of the failed requests that are not on the queue yet."""
         keys = ["phase", *self.phase.request]
         failures = self.queue_rows(session_id, F.col("turn") + last_failure_id)
-        unqueued = lookup(failures, queue.select(*keys).distinct(), keys, "left_anti")
-        return union_all([self.unsettled(queue), unqueued])
+        return lookup(failures, queue.select(*keys).distinct(), keys, "left_anti")
 
     def _failures(self) -> DataFrame:
         """The turns without an answer, each with its `last_success_row` if there is one."""

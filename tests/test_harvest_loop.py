@@ -81,6 +81,24 @@ def test_a_finished_harvest_leaves_nothing_to_resume_or_to_store_again(site):
     assert in_line_order(site.table("info_rows"), "drug_name") == ["x", "y"]
 
 
+def test_a_harvest_without_answers_adds_to_the_queue_without_copying_it(site):
+    land(
+        site,
+        drug_names=make.names("queued", "new"),
+        failed_requests=[failure(7, "info", ["queued"])],
+        captures=[make.failed_capture(len(name), "info", [name]) for name in ("queued", "new")],
+    )
+    with stop_before_writing("run_log"):
+        site.run(harvest_drug_info)
+    site.run(harvest_drug_info)
+    queued = values(site.table("failed_requests"), "failure_id", "drug_name")
+    assert queued == [(7, "queued"), (9, "new")]
+    assert site.workspace.table("failed_requests").version() == 0
+
+    site.land(captures=[described(10, "queued")]).run(harvest_drug_info)
+    assert values(site.table("failed_requests"), "failure_id", "drug_name") == [(9, "new")]
+
+
 def recover(site, first_id, anchors):
     """Queue and answer new names, each after the name given for it, and repair them."""
     queue = [
