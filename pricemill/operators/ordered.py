@@ -106,6 +106,7 @@ def ranked_in_pieces(
 
     `keys` is a scan with the order columns, spread like those of the rows, and is sampled while
     these are planned. `whole_ranks` completes the numbering once they are written, with no shuffle.
+    `weight` is never null. A row also gets the `next_weight`, which is null at the end of a piece.
     """
     rows, cuts = run_together(make_rows, lambda: _cut_points(keys, key_count))
     window = f"OVER (PARTITION BY _piece ORDER BY {', '.join(keys.columns)}"
@@ -113,13 +114,14 @@ def ranked_in_pieces(
         "*",
         f"row_number() {window}) AS _rank",
         f"sum({weight}) {window} ROWS UNBOUNDED PRECEDING) AS _weight_so_far",
-        f"lead(false, 1, true) {window}) AS _ends_piece",
+        f"lead({weight}) {window}) AS next_weight",
     )
 
 
 def whole_ranks(written: DataFrame, rank: str, weight_so_far: str) -> tuple[DataFrame, int, int]:
     """The rows with their gapless rank from 1 and their running weight, and the last of both."""
-    ends = written.where("_ends_piece").select("_piece", "_rank", "_weight_so_far").collect()
+    last_rows = written.where("next_weight IS NULL")
+    ends = last_rows.select("_piece", "_rank", "_weight_so_far").collect()
     columns, totals = [], []
     for name, local in [(rank, "_rank"), (weight_so_far, "_weight_so_far")]:
         amounts = Counter({end["_piece"]: end[local] for end in ends})
@@ -127,7 +129,7 @@ def whole_ranks(written: DataFrame, rank: str, weight_so_far: str) -> tuple[Data
         *offsets, total = accumulate((amounts[piece] for piece in pieces), initial=0)
         columns.append(f"get(from_json('{offsets}', 'array<bigint>'), _piece) + {local} AS {name}")
         totals.append(total)
-    others = "* EXCEPT (_piece, _rank, _weight_so_far, _ends_piece)"
+    others = "* EXCEPT (_piece, _rank, _weight_so_far)"
     return written.selectExpr(others, *columns), *totals
 
 

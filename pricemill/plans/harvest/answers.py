@@ -68,6 +68,12 @@ PRICES_BODY = f"""struct<data: struct<apiV4Prices: struct<results: array<struct<
 _ADJ_BODY = """struct<data: struct<coupon: struct<
     adjudication_info: struct<group_id: string, bin: string, pcn: string>>>>"""
 
+# A coupon without a pharmacy cannot be asked about; it gets a row without routing ids.
+_WITHOUT_PHARMACY = {
+    "outcome": f"'{NO_PHARMACY}'",
+    "rows": "array(struct(NULL AS group_id, NULL AS bin, NULL AS pcn, 'COUPON' AS type))",
+}
+
 
 def _read_info(captures: DataFrame) -> DataFrame:
     outcome = f"""CASE
@@ -173,14 +179,6 @@ def _read_adj(captures: DataFrame) -> DataFrame:
     )
 
 
-def _answer_without_pharmacy(requests: DataFrame) -> DataFrame:
-    """A coupon without a pharmacy cannot be asked about; it gets a row without routing ids."""
-    row = "struct(NULL AS group_id, NULL AS bin, NULL AS pcn, 'COUPON' AS type)"
-    return requests.where("pharmacy_id IS NULL").selectExpr(
-        "*", f"'{NO_PHARMACY}' AS outcome", f"array({row}) AS rows"
-    )
-
-
 _READERS: dict[Phase, Callable[[DataFrame], DataFrame]] = {
     INFO: _read_info,
     COMBOS: _read_combos,
@@ -209,12 +207,32 @@ def newest_answers(captures: DataFrame, phase: Phase) -> DataFrame:
     return latest(attempts, phase.request, ["answered", "seq"]).drop("answered")
 
 
-def answer_distinct_requests(
-    requests: DataFrame, captures: DataFrame, phase: Phase, choose: Choice = newest_answers
+def answer_entries(
+    entries: DataFrame, captures: DataFrame, phase: Phase, entry_count: int | None = None
 ) -> DataFrame:
-    """Each request that was tried or needs no capture, with its other columns and its answer."""
-    answers = choose(captures, phase).join(requests, list(phase.request))
-    return union_all([answers, _answer_without_pharmacy(requests)]) if phase is ADJ else answers
+    """The newest answer to each request on a work list that was tried or needs no capture.
+
+    `line_no` and `pos` are those of the entry after which a run would resume if it stopped at the
+    request. Entries and attempts meet in one aggregate, which takes one shuffle and no join.
+    """
+    asked = narrowed(without_nulls(captures, phase.request), entries, phase.request, entry_count)
+    attempt = f"struct(outcome <> '{FAILED}' AS answered, seq, captured_at, outcome, detail, rows)"
+    sides = [
+        read_answers(asked, phase).selectExpr(*phase.request, f"{attempt} AS answer"),
+        entries.selectExpr(*phase.request, "struct(line_no, pos) AS entry"),
+    ]
+    pick = F.min if phase.resumes_after_first else F.max
+    listed = (
+        union_all(sides)
+        .groupBy(*phase.request)
+        .agg(F.max("answer").alias("answer"), pick("entry").alias("entry"))
+        .where("entry IS NOT NULL")
+        .select(*phase.request, "answer.*", "entry.*")
+    )
+    if phase is ADJ:
+        for name, value in _WITHOUT_PHARMACY.items():
+            listed = listed.withColumn(name, F.expr(f"IF(pharmacy_id IS NULL, {value}, {name})"))
+    return listed.where("outcome IS NOT NULL").drop("answered")
 
 
 def answer_requests(
@@ -223,7 +241,11 @@ def answer_requests(
     """The answer that `choose` gives to each of the requests, which may repeat."""
     asked = narrowed(captures, requests, phase.request)
     distinct = requests.select(*phase.request).distinct()
-    return answer_distinct_requests(distinct, asked, phase, choose)
+    answers = choose(asked, phase).join(distinct, list(phase.request))
+    if phase is not ADJ:
+        return answers
+    given = [f"{value} AS {name}" for name, value in _WITHOUT_PHARMACY.items()]
+    return union_all([answers, distinct.where("pharmacy_id IS NULL").selectExpr("*", *given)])
 
 
 def result_rows(answers: DataFrame, phase: Phase) -> DataFrame:

@@ -16,13 +16,11 @@ from pricemill.functions.log_lines import (
     quoted_row,
     request_message,
 )
-from pricemill.operators.bloom import narrowed
 from pricemill.operators.keyed import lookup
 from pricemill.operators.ordered import ranked_in_pieces, whole_ranks
 from pricemill.phases import ADJ, Phase
-from pricemill.plans.harvest.answers import FAILED, QUARANTINED, answer_distinct_requests
+from pricemill.plans.harvest.answers import FAILED, QUARANTINED, answer_entries
 from pricemill.plans.harvest.stored_rows import LINE_STEP, line_after, rows_as_stored
-from pricemill.plans.harvest.work_lists import distinct_entries
 from pricemill.sources.schemas import RESULT_COLUMNS, STORED_COLUMNS
 from pricemill.sources.tables import single_row
 
@@ -41,9 +39,7 @@ def listed_answers(
     entries: DataFrame, captures: DataFrame, phase: Phase, entry_count: int | None = None
 ) -> DataFrame:
     """The newest answer to each request on a work list, with the columns of `LIST_ORDER`."""
-    requests = distinct_entries(entries, phase).withColumnsRenamed(LIST_ORDER)
-    asked = narrowed(captures, entries, phase.request, entry_count)
-    return answer_distinct_requests(requests, asked, phase)
+    return answer_entries(entries, captures, phase, entry_count).withColumnsRenamed(LIST_ORDER)
 
 
 def turns_for(entries: DataFrame, captures: DataFrame, phase: Phase) -> DataFrame:
@@ -107,14 +103,22 @@ class Session:
         failures = self.queue_rows(session_id, F.col("turn") + last_failure_id)
         return lookup(failures, queue.select(*keys).distinct(), keys, "left_anti")
 
-    def _failures(self) -> DataFrame:
-        """The turns without an answer, each with its `last_success_row` if there is one."""
-        last_rows = rows_as_stored(self.turns, self.phase).where("pos = row_count")
-        anchors = last_rows.select(
+    def anchors(self) -> DataFrame:
+        """The rows that can be the `last_success_row` of a failure with so many `rows_before` it.
+
+        A turn that is followed by one with rows anchors nothing, so nearly all rows stay out of the
+        join with the failures.
+        """
+        before_gaps = self.turns.where("row_count > 0 AND zeroifnull(next_weight) = 0")
+        last_rows = rows_as_stored(before_gaps, self.phase).where("pos = row_count")
+        return last_rows.select(
             F.col("rows_so_far").alias("rows_before"),
             F.struct(*RESULT_COLUMNS[self.phase.name]).alias("last_success_row"),
         )
-        return lookup(self.turns.where(F.col("outcome") == FAILED), anchors, ["rows_before"])
+
+    def _failures(self) -> DataFrame:
+        """The turns without an answer, each with its `last_success_row` if there is one."""
+        return lookup(self.turns.where(F.col("outcome") == FAILED), self.anchors(), ["rows_before"])
 
     def _messages(self) -> DataFrame:
         """A failure gives the number, within the session, of the last row before it."""

@@ -3,8 +3,13 @@
 import pytest
 
 from pricemill.operators.bloom import narrowed
-from pricemill.phases import ADJ, COMBOS, INFO, PRICES
-from pricemill.plans.harvest.answers import answer_requests, newest_answers, result_rows
+from pricemill.phases import ADJ, COMBOS, INFO, PHASES, PRICES
+from pricemill.plans.harvest.answers import (
+    answer_entries,
+    answer_requests,
+    newest_answers,
+    result_rows,
+)
 from pricemill.plans.harvest.work_lists import work_list
 from pricemill.plans.pricing.offers import coupon_offers
 from pricemill.plans.upkeep.result_files import load_records
@@ -37,6 +42,16 @@ def test_bodies_are_parsed_in_one_step_and_never_shuffled(workspace, phase, shuf
     assert any("BroadcastHashJoin" in step for step in steps[parsing:])
 
 
+@pytest.mark.parametrize("phase", PHASES)
+def test_a_work_list_meets_its_answers_in_one_shuffle(workspace, phase):
+    plan = planned(answer_entries(work_list(workspace, phase), workspace.read("captures"), phase))
+    after_shuffle, before_shuffle = plan.split("Exchange hashpartitioning(drug_name")
+    assert "Join" not in after_shuffle and "body#" not in after_shuffle
+    assert before_shuffle.index("partial_max") < before_shuffle.index("body#")
+    assert before_shuffle.index("body#") < before_shuffle.index("BroadcastHashJoin")
+    assert f"EqualTo(phase,{phase.name})" in before_shuffle
+
+
 def test_narrowed_captures_are_dropped_before_they_are_parsed(workspace):
     captures, queue = workspace.read("captures"), workspace.read("failed_requests")
     plan = planned(newest_answers(narrowed(captures, queue, PRICES.request), PRICES))
