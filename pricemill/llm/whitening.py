@@ -61,8 +61,9 @@ class Whitening:
         """Learn from all vectors in a column.
 
         A direction without variance cannot be scaled, so there may be fewer `components` than
-        asked for, and none for an empty table or equal vectors. Of equal variances, the
-        components are any orthonormal basis of their common space.
+        asked for, and none for an empty table or equal vectors. A variance below about 1e-12 of
+        the largest is lost in rounding and counts as none. Of equal variances, the components are
+        any orthonormal basis of their common space.
         """
         moments = Moments.of(rows, column)
         return cls(moments, *_top_eigenpairs(rows.sparkSession, moments.covariance, components))
@@ -102,11 +103,13 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
 
 
 def _count_and_mean(vectors: DataFrame) -> tuple[int, np.ndarray]:
-    # A leading one makes the first sum the count.
-    entries = vectors.selectExpr("posexplode(array_prepend(vector, 1D)) AS (place, entry)")
-    sums = [total for _, total in sorted(entries.groupBy("place").sum("entry").collect())]
-    count = round(sums[0]) if sums else 0
-    return count, np.array(sums[1:]) / max(count, 1)
+    """Rounding must not move a mean out of its entries' range, or equal ones would seem to vary."""
+    # Every vector has the leading entry, so the first count is that of the vectors.
+    entries = vectors.selectExpr("posexplode(array_prepend(vector, 0D)) AS (place, entry)")
+    in_range = F.expr("least(greatest(avg(entry), min(entry)), max(entry))")
+    places = sorted(entries.groupBy("place").agg(F.count("*"), in_range).collect())
+    count = places[0][1] if places else 0
+    return count, np.array([mean * (present / count) for _, present, mean in places[1:]])
 
 
 def _scatter(vectors: DataFrame, mean: np.ndarray) -> np.ndarray:
