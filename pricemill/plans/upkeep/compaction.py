@@ -11,9 +11,14 @@ from pricemill.operators.staging import run_together
 from pricemill.phases import PHASES
 from pricemill.sources import folders
 from pricemill.sources.schemas import SOURCE_COLUMNS
+from pricemill.sources.tables import Table
 from pricemill.sources.workspace import Workspace
 
 FILE_BYTES = 256 << 20
+TASK_BYTES = 256 << 20
+
+# About what a value takes in a sort, apart from its text.
+_VALUE_BYTES = 16
 
 # These tell where a row stands and how it got there, not what it says.
 _PLACE_COLUMNS = ("line_no", "original_line_no", "failure_id")
@@ -37,28 +42,62 @@ def without_copies(rows: DataFrame) -> DataFrame:
     )
 
 
-def _compact(workspace: Workspace, name: str, file_bytes: int) -> DataFrame:
+def _bytes_in_memory(rows: DataFrame) -> tuple[int, int]:
+    """About how much memory all rows take, and how much those of the largest partition."""
+    texts = [name for name, data_type in rows.dtypes if data_type == "string"]
+    lengths = [F.coalesce(F.octet_length(name), F.lit(0)) for name in texts]
+    size = sum(lengths, F.lit(_VALUE_BYTES * len(rows.columns)).cast("long"))
+    partitions = rows.groupBy(F.spark_partition_id()).agg(F.sum(size).alias("size"))
+    total, largest = partitions.agg(F.sum("size"), F.max("size")).first()
+    return total or 0, largest or 0
+
+
+def _kept_by_file(table: Table, file_bytes: int, task_bytes: int) -> DataFrame:
+    """The table `without_copies`, in line order, with a partition for each file to be written.
+
+    Rows can take thirty times their stored size or more in memory, so the size of the files does
+    not tell how many of them a task can group or sort.
+    """
+    rows = table.read()
+    on_disk = sum(folders.files_and_bytes(table.spark, path)[1] for path in table.paths())
+    in_memory, largest_split = _bytes_in_memory(rows)
+    tasks = math.ceil(in_memory / task_bytes)
+    if largest_split > task_bytes:
+        # By line and not by content, so that a large set of copies is still reduced in many tasks.
+        rows = rows.repartition(tasks, "line_no")
+    files = max(math.ceil(on_disk / file_bytes), tasks, 1)
+    return without_copies(rows).repartitionByRange(files, "line_no").sortWithinPartitions("line_no")
+
+
+def _compact(workspace: Workspace, name: str, file_bytes: int, task_bytes: int) -> DataFrame:
     table = workspace.table(name)
-    kept = without_copies(table.read_or_empty())
     if table.exists():
-        size = sum(folders.files_and_bytes(workspace.spark, path)[1] for path in table.paths())
-        files = kept.repartitionByRange(max(math.ceil(size / file_bytes), 1), "line_no")
-        kept = table.replace(files.sortWithinPartitions("line_no"))
+        kept = table.replace(_kept_by_file(table, file_bytes, task_bytes))
+    else:
+        kept = without_copies(table.read_or_empty())
     return kept.select(F.lit(name).alias("table_name"), "line_no", "first_line_no", "copies")
 
 
 def compact_stored_tables(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, file_bytes: int = FILE_BYTES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    file_bytes: int = FILE_BYTES,
+    task_bytes: int = TASK_BYTES,
 ) -> DataFrame:
     """Replace each stored table with one that has fewer files and only the last of equal rows.
 
     Rows are equal if they differ in nothing but their line, so the same price from another sweep
-    stays. A table gets one file, in line order, for every `file_bytes` of its former size. A
-    missing table stays missing.
+    stays. A table gets one file, in line order, for every `file_bytes` of its former size. One task
+    sorts each file, so there is also at least one for every `task_bytes` that the rows take in
+    memory. A missing table stays missing.
 
     Returns each kept line with the first line and the number of the rows that it stands for. These
     two figures are written with the rows, which saves a pass; readers of the table do not see them.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    rewrites = [partial(_compact, workspace, phase.result_table, file_bytes) for phase in PHASES]
+    rewrites = [
+        partial(_compact, workspace, phase.result_table, file_bytes, task_bytes) for phase in PHASES
+    ]
     return union_all(run_together(*rewrites))

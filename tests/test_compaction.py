@@ -1,9 +1,20 @@
 """Compaction keeps the last of equal rows and sizes files by the table."""
 
+from unittest.mock import patch
+
+import pyarrow.parquet as pq
+
 from pricemill.plans.upkeep.compaction import compact_stored_tables
 from pricemill.plans.upkeep.images import localize_image_urls, pending_image_downloads
+from pricemill.sources.tables import Table
 from tests import builders as make
-from tests.support import stop_before_writing, values
+from tests.support import planned, stop_before_writing, values
+
+
+def lines_by_file(site, name):
+    """The line numbers in each file of a table's newest version, as they are stored."""
+    paths = sorted(max((site.out_dir / name).iterdir()).rglob("*.parquet"))
+    return [pq.read_table(path, columns=["line_no"])["line_no"].to_pylist() for path in paths]
 
 
 def test_only_rows_that_are_equal_in_every_column_are_copies(site):
@@ -38,3 +49,36 @@ def test_rows_that_only_cleaning_has_made_equal_both_stay(site):
     site.run(localize_image_urls)
     assert values(site.run(compact_stored_tables), "line_no", "copies") == [(30, 2), (40, 2)]
     assert values(site.run(pending_image_downloads), "image_url") == urls
+
+
+def test_a_table_that_is_small_only_on_disk_is_not_sorted_by_one_task(site):
+    # Made up for the test: 300 MB of descriptions that take next to no room in Parquet.
+    description = "x" * 25_000
+    rows = [{"line_no": n, "drug_id": n, "description": description} for n in range(12_000)]
+    for start in range(4):
+        site.land(info_rows=rows[start::4])
+    site.run(compact_stored_tables)
+    files = lines_by_file(site, "info_rows")
+    assert max(map(len, files)) * len(description) < 256 << 20
+    assert len(files) == 2
+    assert files[0] + files[1] == list(range(12_000))
+
+
+def test_a_split_too_large_for_a_task_is_spread_before_its_copies_are_counted(site):
+    def compact(**sizes):
+        with patch.object(Table, "replace", autospec=True, side_effect=Table.replace) as replace:
+            kept = site.run(compact_stored_tables, **sizes).drop("table_name")
+        return values(kept), planned(replace.call_args.args[1]).partition("partial_count")[2]
+
+    site.land(adj_rows=[{"line_no": n, "qty": n % 1000 if n % 2 else None} for n in range(2000)])
+    expected = sorted([(1998, 0, 1000), *((n + 1000, n, 2) for n in range(1, 1000, 2))])
+    kept, before_counting = compact(task_bytes=50_000)
+    assert kept == expected
+    assert "Exchange hashpartitioning(line_no" in before_counting
+    files = lines_by_file(site, "adj_rows")
+    assert max(map(len, files)) < len(expected) / 4
+    assert [line for lines in files for line in lines] == [line for line, _, _ in expected]
+
+    kept, before_counting = compact()
+    assert kept == [(line, line, 1) for line, _, _ in expected]
+    assert "FileScan" in before_counting and "Exchange" not in before_counting
