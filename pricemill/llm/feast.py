@@ -122,9 +122,12 @@ def eigenpairs(matrix: np.ndarray, interval: Interval) -> tuple[np.ndarray, np.n
     vectors = np.random.default_rng(0).standard_normal((len(matrix), interval.subspace))
     for _ in range(_MAX_PASSES):
         basis = np.linalg.qr(project(matrix, interval, vectors)).Q
-        values, rotation = np.linalg.eigh(basis.T @ matrix @ basis)
-        vectors = basis @ rotation
-        residuals = np.linalg.norm(matrix @ vectors - vectors * values, axis=0)
+        vectors = basis @ np.linalg.eigh(basis.T @ matrix @ basis).eigenvectors
+        # Rounding leaves the basis slightly off unit length, which must not scale the values.
+        vectors /= np.linalg.norm(vectors, axis=0)
+        images = matrix @ vectors
+        values = (vectors * images).sum(axis=0)
+        residuals = np.linalg.norm(images - vectors * values, axis=0)
         found = (interval.low < values) & (values < interval.high) & (residuals <= tolerance)
         if found.sum() == interval.count:
             return values[found], vectors[:, found].T
