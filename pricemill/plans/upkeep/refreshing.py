@@ -13,7 +13,7 @@ from pricemill.functions.fingerprints import row_hash
 from pricemill.operators.bloom import narrowed
 from pricemill.operators.keyed import earliest, lookup, union_all
 from pricemill.operators.ordered import numbered
-from pricemill.operators.staging import Scratch, materialize, run_together
+from pricemill.operators.staging import Scratch, cached_on_disk, materialize, run_together
 from pricemill.phases import ANY_REQUEST, INFO, PHASES, Phase
 from pricemill.plans.harvest.answers import ERROR
 from pricemill.plans.harvest.ledger import Ledger
@@ -79,7 +79,8 @@ def _refresh(workspace: Workspace, phase: Phase) -> DataFrame:
     ledger, captures = Ledger(workspace, phase), workspace.read("captures")
     entries = entries_of(workspace.read_or_empty(phase.input_table), phase)
     stored, wishes = ledger.stored.read_or_empty(), [entries.selectExpr("*", "true AS is_wanted")]
-    with Scratch() as scratch:
+    # The work list is counted, sampled, made into a filter, answered and compared with the rows.
+    with cached_on_disk(entries), Scratch() as scratch:
         session, last = run_together(
             lambda: Session(scratch.materialize(turns_for(entries, captures, phase)), phase),
             ledger.last_numbers,
@@ -94,16 +95,18 @@ def _refresh(workspace: Workspace, phase: Phase) -> DataFrame:
             "bit_xor(xxhash64(digest_before)) FILTER (WHERE action <> 'KEPT' AND rows_before > 0)",
         ).first()
         if has_changes:
-            marked = lookup(stored, units.select(*phase.result_key, "action"), phase.result_key)
+            actions = units.where("rows_before > 0").select(*phase.result_key, "action")
             # The tag names the rows that go, so a restart does not archive them twice.
             tag = f"version-{ledger.stored.version()}-rows-{abs(digest or 0):x}"
             archive = workspace.table(f"archive/{phase.result_table}")
-            run_together(
-                lambda: archive.append(marked.where("action <> 'KEPT'"), tag),
-                lambda: ledger.settle(session),
-            )
-            kept = marked.where("action = 'KEPT'").drop("action")
-            ledger.stored.replace(union_all([kept, fresh]))
+            # One join serves both the archive and the new table.
+            with cached_on_disk(lookup(stored, actions, phase.result_key)) as marked:
+                run_together(
+                    lambda: archive.append(marked.where("action <> 'KEPT'"), tag),
+                    lambda: ledger.settle(session),
+                )
+                kept = marked.where("action = 'KEPT'").drop("action")
+                ledger.stored.replace(union_all([kept, fresh]))
     return units.withColumn("phase", F.lit(phase.name))
 
 

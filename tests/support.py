@@ -184,6 +184,12 @@ def planned(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def sources_of(frame):
+    """What a frame would read now: `InMemoryRelation` if cached, `LogicalRelation` for files."""
+    leaves = frame.select("*")._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return [leaves.apply(place).nodeName() for place in range(leaves.size())]
+
+
 def executed_plan(frame):
     """Run a frame and return the plan that adaptive execution ended up with."""
     frame.toArrow()

@@ -1,6 +1,7 @@
 """Refreshing the stored tables from a crawl, importing old exports, and checking the images."""
 
 from collections import Counter
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -9,10 +10,11 @@ from pricemill import crosscheck
 from pricemill.phases import ADJ, PHASES, PRICES
 from pricemill.plans.quality.reconciliation import orphan_rows
 from pricemill.plans.recovery.backlog import remaining_work
-from pricemill.plans.upkeep import result_files
+from pricemill.plans.upkeep import refreshing, result_files
 from pricemill.plans.upkeep.images import localize_image_urls, verify_drug_images
 from pricemill.plans.upkeep.importing import import_result_files
 from pricemill.plans.upkeep.refreshing import refresh_stored_catalog
+from pricemill.sources.tables import Table
 from pricemill.sources.workspace import Workspace
 from tests import builders as make
 from tests.builders import capture
@@ -22,6 +24,7 @@ from tests.support import (
     in_line_order,
     landed_records,
     records,
+    sources_of,
     sql_database,
     sql_records,
     stop_before_writing,
@@ -87,6 +90,47 @@ def test_a_withdrawn_drug_takes_its_rows_along_even_across_a_stop(site):
     assert data_files(site.out_dir) == files
 
 
+def test_a_refresh_makes_each_work_list_and_join_once_also_of_null_and_repeated_rows(site):
+    prices = [make.price(5, "1"), make.price(None, None, qty=60), make.price(5, "3", name=None)]
+    site.land(
+        index_pages=[],
+        drug_names=make.names("Abc", None),
+        info_rows=make.lines(make.request("Abc", 1)),
+        combo_rows=make.lines(make.combo("Abc", 1, "[30, 60]"), make.combo("Abc", 1, None)) * 2,
+        price_rows=make.lines(*prices) * 2,
+        captures=[capture(1, "prices", ["Abc", 1, 30], make.prices_body(make.result(6, CASH=2)))],
+    )
+    turns_for, write, lists, writes = refreshing.turns_for, Table._write, [], {}
+
+    def answering(entries, *arguments):
+        lists.append((sources_of(entries), entries.storageLevel.useMemory))
+        return turns_for(entries, *arguments)
+
+    def writing(table, rows, *arguments):
+        writes[table.path.removeprefix(f"{site.out_dir}/")] = rows, sources_of(rows)
+        return write(table, rows, *arguments)
+
+    with patch.object(refreshing, "turns_for", answering), patch.object(Table, "_write", writing):
+        units = site.run(refresh_stored_catalog)
+    assert values(units.drop("drug_id", "pharmacy_id")) == [
+        ("adj", "Abc", 60, "FRESH", 0, 1),
+        ("combos", "Abc", None, "KEPT", 4, 4),
+        ("info", "Abc", None, "KEPT", 1, 1),
+        ("prices", None, 30, "RETIRED", 2, 0),
+        ("prices", "Abc", 30, "FRESH", 2, 1),
+        ("prices", "Abc", 60, "KEPT", 2, 2),
+    ]
+    assert values(site.table("price_rows"), "qty", "price") == [(30, "2.00"), *[(60, None)] * 2]
+    archived = values(site.table("archive/price_rows"), "line_no", "action")
+    assert archived == [(10, "FRESH")] * 2 + [(30, "RETIRED")] * 2
+
+    assert lists == [(["InMemoryRelation"], False)] * len(PHASES)
+    assert writes["price_rows"][1] == ["InMemoryRelation", "LogicalRelation"]
+    removed, sources = writes["archive/price_rows"]
+    assert sources == ["InMemoryRelation"]
+    assert "InMemoryRelation" not in sources_of(removed), "the cache outlives the job"
+
+
 def actions_by_loop(loaded, stored, phase):
     def request(row):
         return tuple(row[name] for name in phase.result_key)
