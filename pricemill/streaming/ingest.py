@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricemill.functions.attempts import succeeded
 from pricemill.operators.keyed import lookup, union_all
-from pricemill.operators.staging import Scratch, cached, run_together
+from pricemill.operators.staging import Scratch, cached, cached_on_disk, run_together
 from pricemill.phases import ANY_REQUEST, PHASE_NAMES
 from pricemill.sources.tables import single_row
 from pricemill.sources.workspace import Workspace
@@ -33,13 +33,18 @@ def _newest_answers(stored: DataFrame, answered: DataFrame, batch_id: int) -> Da
 
 
 def _stage_and_count(batch: DataFrame, scratch: Scratch) -> tuple[DataFrame, dict[str, int]]:
-    """Compute a batch once for all its writes, and count its routes as the rows go by.
+    """Stage the captures that a batch sets aside, and count all its routes as the rows go by.
 
     A batch has a session of its own, so the observation leaves the caller's serializable.
     """
     counts = Observation()
     metrics = [F.count_if(F.col("route") == route).alias(route) for route in _ROUTES]
-    return scratch.materialize(batch.observe(counts, *metrics)), counts.get
+    set_aside = batch.observe(counts, *metrics).where("route <> 'answered'")
+    return scratch.materialize(set_aside), counts.get
+
+
+def _routed(captures: DataFrame, route: str) -> DataFrame:
+    return captures.where(F.col("route") == route).drop("route")
 
 
 def stream_ingest_captures(
@@ -60,13 +65,13 @@ def stream_ingest_captures(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         tag, combine = batch_tag(batch_id), partial(_newest_answers, batch_id=batch_id)
-        with Scratch() as scratch:
-            rows, counts = _stage_and_count(batch, scratch)
-            routed = {name: rows.where(F.col("route") == name).drop("route") for name in _ROUTES}
+        # The answers, with their large bodies, stay on the executors and out of both appends.
+        with cached_on_disk(batch), Scratch() as scratch:
+            set_aside, counts = _stage_and_count(batch, scratch)
             run_together(
-                partial(answers.merge, routed["answered"], combine),
-                partial(failed.append, routed["failed"], tag),
-                partial(unknown.append, routed["unknown"], tag),
+                partial(answers.merge, _routed(batch, "answered"), combine),
+                partial(failed.append, _routed(set_aside, "failed"), tag),
+                partial(unknown.append, _routed(set_aside, "unknown"), tag),
             )
         entry = single_row(spark, batch_id=batch_id, **dict.fromkeys(_ROUTES, 0) | counts)
         workspace.json_table("ingest_log").append(entry, tag)

@@ -4,10 +4,12 @@ import random
 import shutil
 from datetime import datetime
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 
 from pricemill.jobs import JOBS
+from pricemill.operators.staging import Scratch
 from pricemill.sources.tables import MissingTableError
 from pricemill.streaming import health, ingest, prices
 from tests import builders as make
@@ -16,6 +18,7 @@ from tests.support import (
     assert_same_records,
     landed_records,
     records,
+    sources_of,
     stated_records,
     stop_before_writing,
     values,
@@ -89,6 +92,33 @@ def test_ingestion_sets_failures_aside_and_logs_a_batch_last(site):
     assert values(log, "batch_id", "answered", "failed", "unknown") == [(0, 1, 1, 1), (1, 0, 0, 0)]
 
 
+def test_ingestion_computes_a_batch_once_and_stages_only_what_it_sets_aside(site):
+    materialize, staged = Scratch.materialize, []
+
+    def staging(scratch, rows):
+        scan = materialize(scratch, rows)
+        staged.append((sources_of(rows), values(scan, "seq")))
+        return scan
+
+    first = [
+        make.capture(5, "info", [None], {}),
+        make.capture(2, "info", [None], None),
+        make.capture(3, "probe", [None], {}),
+        make.capture(4, "info", [None], {}, status=None),
+    ]
+    only_answers = [make.capture(1, "info", [None], {}), make.capture(6, None, [None], {})]
+    with patch.object(Scratch, "materialize", staging):
+        for captures in [first * 2, only_answers, first, []]:
+            answers = site.land(captures=captures).run(ingest.stream_ingest_captures)
+    assert values(answers, "phase", "seq", "answers") == [(None, 6, 1), ("info", 5, 2)]
+    assert values(site.table("failed_captures"), "seq") == [2, 4]
+    assert values(site.table("quarantined_captures"), "seq") == [3]
+    log = site.workspace.json_table("ingest_log").read()
+    counts = values(log, "batch_id", "answered", "failed", "unknown")
+    assert counts == [(0, 1, 2, 1), (1, 2, 0, 0), (2, 0, 0, 0), (3, 0, 0, 0)]
+    assert staged == [(["InMemoryRelation"], seqs) for seqs in ([2, 3, 4], [], [], [])]
+
+
 def test_the_queue_follows_failures_and_successes_in_any_order(site):
     def queue_after(*captures):
         site.land(captures=captures).run(ingest.stream_open_failures)
