Shuffle only possible copies by content in compact_stored_tables

Symptom: compact_stored_tables shuffled every whole row twice, by content and then by line, although few rows have a copy.
Evidence: On 0.02 GB it wrote 222 MB of shuffle and read 322 MB. The prices' shuffle by content took 99 MB for 1,520,037 rows that were all kept, and was read again to sample the file bounds.
Fix: Row hashes are counted first. A Bloom filter of the repeated ones, with 8 MiB of words at most, picks the rows to compare in full; all others go straight to their file. Tables that are mostly copies, or have over 22 million sets of them, are still grouped whole.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 498 -> 496 s, shuffle 3.69 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.91 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 1818 -> 1480 s, shuffle 23.09 -> 7.17 GB, spill 0.00 -> 0.00 GB, read 2.51 -> 5.75 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 511 -> 499 s, shuffle 3.72 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.96 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -9,10 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricemill.operators.staging import Scratch
+
 # At this load, one in 240 unwanted keys passes.
 KEYS_PER_BLOCK = 42
 # These hold 88 million keys in a broadcast of about 200 MB.
 MAX_BROADCAST_BLOCKS = 1 << 21
+# These hold 5.5 million keys in 8 MiB of words.
+MAX_SPLIT_BLOCKS = 1 << 17
+# With so many keys in them, half of the unwanted ones pass.
+MAX_SPLIT_KEYS = 4 * KEYS_PER_BLOCK * MAX_SPLIT_BLOCKS
 
 _WORDS = 8
 # Empty blocks have no row, and filters of equal size share their generated code.
@@ -44,3 +50,23 @@ def narrowed(
     passes = F.expr(" AND ".join(["_block = _filled", *are_set]))
     bloom = F.broadcast(bloom) if blocks <= max_broadcast_blocks else bloom
     return rows.selectExpr("*", *places).join(bloom, passes, "left_semi").drop("_block", "_bits")
+
+
+def split_by_hash(
+    rows: DataFrame, wanted: DataFrame, key: str, wanted_count: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `key`, a 64-bit hash, may be wanted, and those whose hash certainly is not.
+
+    The rows are never shuffled: unlike that of `narrowed`, this filter stops growing while it is
+    still small to broadcast. Overfilled, it only puts more of the rows on the first side.
+    """
+    needed = 1 << (wanted_count // KEYS_PER_BLOCK).bit_length()
+    blocks = min(max(needed, _LEAST_BLOCKS), MAX_SPLIT_BLOCKS)
+    block = f"xxhash64({key}) & {blocks - 1}"
+    bits = [f"shiftleft(1L, int(shiftright({key}, {6 * word}) & 63))" for word in range(_WORDS)]
+    words = [F.expr(f"bit_or({bit}) AS _word{word}") for word, bit in enumerate(bits)]
+    filled = wanted.groupBy(F.expr(f"{block} AS _filled")).agg(*words)
+    bloom = F.broadcast(scratch.materialize(filled))
+    are_set = [f"_word{word} & {bit} <> 0" for word, bit in enumerate(bits)]
+    passes = F.expr(" AND ".join([f"{block} = _filled", *are_set]))
+    return rows.join(bloom, passes, "left_semi"), rows.join(bloom, passes, "left_anti")

@@ -2,12 +2,15 @@
 
 import math
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricemill.functions.fingerprints import row_hash
+from pricemill.operators.bloom import MAX_SPLIT_KEYS, split_by_hash
 from pricemill.operators.keyed import union_all
-from pricemill.operators.staging import run_together
+from pricemill.operators.staging import Scratch, cached_on_disk, run_together
 from pricemill.phases import PHASES
 from pricemill.sources import folders
 from pricemill.sources.schemas import SOURCE_COLUMNS
@@ -24,16 +27,21 @@ _VALUE_BYTES = 16
 _PLACE_COLUMNS = ("line_no", "original_line_no", "failure_id")
 
 
+def _comparable(rows: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The rows without notes that only repeat a value, and the columns in which copies agree."""
+    for name, source in SOURCE_COLUMNS.items():
+        if source in rows.columns:
+            rows = rows.withColumn(source, F.nullif(source, name))
+    return rows, [name for name in rows.columns if name not in _PLACE_COLUMNS]
+
+
 def without_copies(rows: DataFrame) -> DataFrame:
     """The last of each set of equal rows, with the set's `first_line_no` and number of `copies`.
 
     Null equals null and text compares exactly. Cleaned rows have to be equal as harvested too,
     since anchors and image plans go by those values.
     """
-    for name, source in SOURCE_COLUMNS.items():
-        if source in rows.columns:
-            rows = rows.withColumn(source, F.nullif(source, name))
-    content = [name for name in rows.columns if name not in _PLACE_COLUMNS]
+    rows, content = _comparable(rows)
     last = [F.max_by(name, "line_no").alias(name) for name in rows.columns if name not in content]
     return (
         rows.groupBy(*content)
@@ -42,17 +50,57 @@ def without_copies(rows: DataFrame) -> DataFrame:
     )
 
 
-def _bytes_in_memory(rows: DataFrame) -> tuple[int, int]:
+class _Size(NamedTuple):
+    rows: int
+    in_memory: int
+    largest_split: int
+
+
+def _bytes_in_memory(rows: DataFrame) -> _Size:
     """About how much memory all rows take, and how much those of the largest partition."""
     texts = [name for name, data_type in rows.dtypes if data_type == "string"]
     lengths = [F.coalesce(F.octet_length(name), F.lit(0)) for name in texts]
     size = sum(lengths, F.lit(_VALUE_BYTES * len(rows.columns)).cast("long"))
-    partitions = rows.groupBy(F.spark_partition_id()).agg(F.sum(size).alias("size"))
-    total, largest = partitions.agg(F.sum("size"), F.max("size")).first()
-    return total or 0, largest or 0
+    partitions = rows.groupBy(F.spark_partition_id()).agg(
+        F.count("*").alias("rows"), F.sum(size).alias("size")
+    )
+    figures = partitions.agg(F.sum("rows"), F.sum("size"), F.max("size")).first()
+    return _Size(*(figure or 0 for figure in figures))
+
 
+def _spread(rows: DataFrame, size: _Size, task_bytes: int) -> DataFrame:
+    """The rows in partitions that a task can group."""
+    if size.largest_split <= task_bytes:
+        return rows
+    # By line and not by content, so that a large set of copies is still reduced in many tasks.
+    return rows.repartition(math.ceil(size.in_memory / task_bytes), "line_no")
 
-def _kept_by_file(table: Table, file_bytes: int, task_bytes: int) -> DataFrame:
+
+def _kept(rows: DataFrame, size: _Size, task_bytes: int, scratch: Scratch) -> DataFrame:
+    """The rows `without_copies`, of which only those that may have one are shuffled by content.
+
+    A row whose hash occurs once has no copy. The others are compared in full, so a hash never
+    decides that two rows are equal.
+    """
+    rows, content = _comparable(rows)
+    hashed = rows.selectExpr("*", f"{row_hash(content)} AS _hash")
+    # Grouping a hash takes about half the memory of grouping even a short row.
+    hashes = _spread(hashed.select("line_no", "_hash"), size, 2 * task_bytes)
+    repeated = hashes.groupBy("_hash").count().where("count > 1").select("_hash")
+    with cached_on_disk(repeated):
+        sets = repeated.count()
+        if sets > min(size.rows / 4, MAX_SPLIT_KEYS):
+            # Over half of the rows would be compared in full anyway.
+            return without_copies(_spread(rows, size, task_bytes))
+        tasks = max(math.ceil(size.in_memory / task_bytes), 1)
+        alike, single = split_by_hash(hashed, repeated.coalesce(tasks), "_hash", sets, scratch)
+    alike = scratch.materialize(alike.drop("_hash"))
+    last_copies = without_copies(_spread(alike, _bytes_in_memory(alike), task_bytes))
+    single = single.selectExpr(*rows.columns, "line_no AS first_line_no", "1L AS copies")
+    return union_all([single, last_copies])
+
+
+def _kept_by_file(table: Table, file_bytes: int, task_bytes: int, scratch: Scratch) -> DataFrame:
     """The table `without_copies`, in line order, with a partition for each file to be written.
 
     Rows can take thirty times their stored size or more in memory, so the size of the files does
@@ -60,19 +108,17 @@ def _kept_by_file(table: Table, file_bytes: int, task_bytes: int) -> DataFrame:
     """
     rows = table.read()
     on_disk = sum(folders.files_and_bytes(table.spark, path)[1] for path in table.paths())
-    in_memory, largest_split = _bytes_in_memory(rows)
-    tasks = math.ceil(in_memory / task_bytes)
-    if largest_split > task_bytes:
-        # By line and not by content, so that a large set of copies is still reduced in many tasks.
-        rows = rows.repartition(tasks, "line_no")
-    files = max(math.ceil(on_disk / file_bytes), tasks, 1)
-    return without_copies(rows).repartitionByRange(files, "line_no").sortWithinPartitions("line_no")
+    size = _bytes_in_memory(rows)
+    files = max(math.ceil(on_disk / file_bytes), math.ceil(size.in_memory / task_bytes), 1)
+    kept = _kept(rows, size, task_bytes, scratch)
+    return kept.repartitionByRange(files, "line_no").sortWithinPartitions("line_no")
 
 
 def _compact(workspace: Workspace, name: str, file_bytes: int, task_bytes: int) -> DataFrame:
     table = workspace.table(name)
     if table.exists():
-        kept = table.replace(_kept_by_file(table, file_bytes, task_bytes))
+        with Scratch() as scratch:
+            kept = table.replace(_kept_by_file(table, file_bytes, task_bytes, scratch))
     else:
         kept = without_copies(table.read_or_empty())
     return kept.select(F.lit(name).alias("table_name"), "line_no", "first_line_no", "copies")

@@ -3,7 +3,11 @@
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
+import pytest
 
+from pricemill.functions.fingerprints import row_hash
+from pricemill.operators import bloom
+from pricemill.plans.upkeep import compaction
 from pricemill.plans.upkeep.compaction import compact_stored_tables
 from pricemill.plans.upkeep.images import localize_image_urls, pending_image_downloads
 from pricemill.sources.tables import Table
@@ -82,3 +86,41 @@ def test_a_split_too_large_for_a_task_is_spread_before_its_copies_are_counted(si
     kept, before_counting = compact()
     assert kept == [(line, line, 1) for line, _, _ in expected]
     assert "FileScan" in before_counting and "Exchange" not in before_counting
+
+
+@pytest.mark.parametrize(
+    ("copies", "blocks", "compared"),
+    [(200, 1024, range(400, 450)), (200, 1, range(2000, 5200)), (2000, 1024, [7000])],
+    ids=["few copies", "overfilled filter", "mostly copies"],
+)
+def test_rows_without_a_copy_skip_the_grouping_where_that_pays(site, copies, blocks, compared):
+    without_copies, grouped = compaction.without_copies, []
+
+    def grouping(rows):
+        grouped.extend(values(rows, "line_no"))
+        return without_copies(rows)
+
+    site.land(adj_rows=[{"line_no": n, "qty": n % 5000} for n in range(5000 + copies)])
+    with (
+        patch.object(compaction, "without_copies", grouping),
+        patch.object(bloom, "MAX_SPLIT_BLOCKS", blocks),
+    ):
+        kept = values(site.run(compact_stored_tables, task_bytes=60_000).drop("table_name"))
+    assert kept == [(n, n % 5000, 1 + n // 5000) for n in range(copies, 5000 + copies)]
+    assert sum(lines_by_file(site, "adj_rows"), []) == [line for line, _, _ in kept]
+    assert len(grouped) in compared
+
+
+@pytest.mark.parametrize("hashing", [row_hash, lambda _: "7L"], ids=["apart", "colliding"])
+def test_null_values_and_repeated_lines_are_compared_exactly_whatever_their_hash(site, hashing):
+    odd = [(1, None, None), (1, None, None), (2, "a", None), (2, None, "a"), (3, "", None)]
+    odd += [(None, "b", None), (None, "c", None), (4, "c", None), (5, "a", None)]
+    plain = [(n, str(n), "p") for n in range(10, 20)]
+    rows = [dict(zip(["line_no", "bin", "pcn"], row)) for row in odd + plain]
+    site.land(adj_rows=rows, info_rows=[])
+    with patch.object(compaction, "row_hash", hashing):
+        kept = values(site.run(compact_stored_tables).drop("table_name"))
+    assert kept[:6] == [(None, None, 1), (1, 1, 2), (2, 2, 1), (3, 3, 1), (4, 4, 2), (5, 2, 2)]
+    stored = values(site.table("adj_rows"), "line_no", "bin", "pcn")
+    assert stored == [odd[place] for place in (5, 0, 3, 4, 7, 8)] + plain
+    assert site.table("info_rows").isEmpty()
