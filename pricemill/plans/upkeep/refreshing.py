@@ -95,18 +95,16 @@ def _refresh(workspace: Workspace, phase: Phase) -> DataFrame:
             "bit_xor(xxhash64(digest_before)) FILTER (WHERE action <> 'KEPT' AND rows_before > 0)",
         ).first()
         if has_changes:
-            actions = units.where("rows_before > 0").select(*phase.result_key, "action")
+            marked = lookup(stored, units.select(*phase.result_key, "action"), phase.result_key)
             # The tag names the rows that go, so a restart does not archive them twice.
             tag = f"version-{ledger.stored.version()}-rows-{abs(digest or 0):x}"
             archive = workspace.table(f"archive/{phase.result_table}")
-            # One join serves both the archive and the new table.
-            with cached_on_disk(lookup(stored, actions, phase.result_key)) as marked:
-                run_together(
-                    lambda: archive.append(marked.where("action <> 'KEPT'"), tag),
-                    lambda: ledger.settle(session),
-                )
-                kept = marked.where("action = 'KEPT'").drop("action")
-                ledger.stored.replace(union_all([kept, fresh]))
+            run_together(
+                lambda: archive.append(marked.where("action <> 'KEPT'"), tag),
+                lambda: ledger.settle(session),
+            )
+            kept = marked.where("action = 'KEPT'").drop("action")
+            ledger.stored.replace(union_all([kept, fresh]))
     return units.withColumn("phase", F.lit(phase.name))
 
 
